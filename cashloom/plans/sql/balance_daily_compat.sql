@@ -1,0 +1,3 @@
+WITH $entries, $half_year, $user_days
+SELECT user_id, day AS period, income, expense, net_balance
+FROM user_days WHERE day < DATE '2025-01-01' + 1000
