@@ -165,7 +165,7 @@ def delete_unreferenced(
     def prepare(latest: Version) -> Writes:
         ledger = ledger_at(latest)
         verdicts = store.stage(DELETE_VERDICTS, edits.check_restrict_delete(ledger, requests))
-        deletable = store.open(verdicts).where(F.col("outcome") == "deletable")
+        deletable = store.open(verdicts).where(F.col("outcome") == edits.DELETABLE)
         writes = {DELETE_VERDICTS: Append(verdicts)}
         for target, table in (("user", USERS), ("category", CATEGORIES)):
             ids = deletable.where(F.col("target") == target).select("target_id").toDF(table.key)

@@ -25,6 +25,16 @@ def date_spine(
     return days.select(F.date_add(day_literal(start), F.col("id").cast("int")).alias("date"))
 
 
+def booking_calendar(transactions: DataFrame) -> DataFrame:
+    """Every ``date`` from the first transaction's to the last's, with its number of them."""
+    days = transactions.groupBy(F.to_date("transaction_date").alias("date")).count()
+    span = days.agg(F.sequence(F.min("date"), F.max("date")).alias("all"))
+    spine = span.select(F.explode("all").alias("date"))
+    return spine.join(days, "date", "left").select(
+        "date", money.count_or_zero("count").alias("transaction_count")
+    )
+
+
 def get_balance_over_time(
     ledger: Ledger,
     granularity: str,

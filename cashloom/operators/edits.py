@@ -15,6 +15,7 @@ from cashloom.operators.intake import transaction_value_rules
 from cashloom.scale.joins import union_all
 from cashloom.schemas import CATEGORIES, CATEGORY_CHANGES, TRANSACTION_VALUES, TRANSACTIONS
 
+DELETABLE = "deletable"
 _REFERENCE_COUNTS = ("category_refs", "transaction_refs", "audit_refs")
 
 
@@ -117,7 +118,7 @@ def check_restrict_delete(ledger: Ledger, requests: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("stored") == 0, "not_found")
         .when(F.greatest(*_REFERENCE_COUNTS) > 0, "restricted")
-        .otherwise("deletable")
+        .otherwise(DELETABLE)
     )
     return (
         union_all(everywhere)

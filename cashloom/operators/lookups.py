@@ -27,6 +27,25 @@ def table_counts(ledger: Ledger) -> DataFrame:
     )
 
 
+def column_profile(ledger: Ledger) -> DataFrame:
+    """For each column of the four tables: whether it is required, and its rows and nulls."""
+    profiles = []
+    for table in TABLE_TITLES:
+        columns = [
+            F.struct(
+                F.lit(table.name).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.lit(name in table.required).alias("required"),
+                F.count("*").alias("row_count"),
+                (F.count("*") - F.count(name)).alias("null_count"),
+            )
+            for name in table.columns
+        ]
+        counted = ledger.table(table).agg(F.array(columns).alias("columns"))
+        profiles.append(counted.select(F.inline("columns")))
+    return union_all(profiles)
+
+
 def recent_audit(ledger: Ledger, n: int = 10) -> DataFrame:
     """The ``n`` newest audit entries, numbered from 1. Equal times go to the higher id."""
     newest_first = [F.desc("action_timestamp"), F.desc("audit_id")]

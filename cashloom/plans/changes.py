@@ -12,15 +12,19 @@ from cashloom.functions.periods import time_literal
 from cashloom.jobs import changes, summary
 from cashloom.jobs.batches import QUARANTINE
 from cashloom.operators import change_feed
+from cashloom.operators.edits import DELETABLE
 from cashloom.plans.defaults import output_ledger, output_store
 from cashloom.schemas import (
     AUDIT_LOG,
     CATEGORIES,
     CATEGORY_CHANGES,
+    DELETE,
     DELETE_REQUESTS,
+    INSERT,
     SYSTEM_ACTOR,
     TRANSACTION_CHANGES,
     TRANSACTIONS,
+    UPDATE,
 )
 from cashloom.sources.ledger_store import ledger_at, read_ledger
 from cashloom.sources.tables import read_table
@@ -54,6 +58,21 @@ def audit_trail(spark: SparkSession, source: str, output: str | None = None) ->
     return version.latest_write(AUDIT_LOG.name).select("seq", *AUDIT_LOG.columns)
 
 
+def audit_insert(spark: SparkSession, source: str) -> DataFrame:
+    """The audit entries that the feed's inserts would make: new values, and no old ones."""
+    return _preview_entries(spark, source, INSERT)
+
+
+def audit_update(spark: SparkSession, source: str) -> DataFrame:
+    """The audit entries that the feed's updates would make, under the user after the change."""
+    return _preview_entries(spark, source, UPDATE)
+
+
+def audit_delete(spark: SparkSession, source: str) -> DataFrame:
+    """The audit entries that the feed's deletes would make: old values, under the old user."""
+    return _preview_entries(spark, source, DELETE)
+
+
 def changes_monthly_impact(spark: SparkSession, source: str) -> DataFrame:
     """The users' months whose income or expense the change feed would restate."""
     ledger, feed = read_ledger(spark, source), read_table(spark, source, TRANSACTION_CHANGES)
@@ -102,6 +121,14 @@ def cascade_audit_delete(spark: SparkSession, source: str, output: str | None =
     return ledger_at(version).audit_log
 
 
+def delete_unreferenced(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Delete the queued users and categories that nothing refers to. Returns those deleted."""
+    requests = read_table(spark, source, DELETE_REQUESTS)
+    version = changes.delete_unreferenced(output_ledger(spark, source, output), requests)
+    verdicts = version.latest_write(changes.DELETE_VERDICTS)
+    return verdicts.where(F.col("outcome") == DELETABLE).select("target", "target_id")
+
+
 def refresh_monthly_summary(
     spark: SparkSession,
     source: str,
@@ -114,3 +141,9 @@ def refresh_monthly_summary(
     summary.merge_load(store, f"entered before {entered_since}", transactions.where(~is_new))
     merged = summary.merge_load(store, f"entered since {entered_since}", transactions.where(is_new))
     return summary.read_summary(merged)
+
+
+def _preview_entries(spark: SparkSession, source: str, action: str) -> DataFrame:
+    ledger, feed = read_ledger(spark, source), read_table(spark, source, TRANSACTION_CHANGES)
+    entries = change_feed.audit_entries(change_feed.resolve_changes(ledger, feed))
+    return entries.where(F.col("action_type") == action)

@@ -1,10 +1,16 @@
 """Setting up, storing and adding to a ledger."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cashloom.jobs import loads
 from cashloom.jobs.batches import QUARANTINE
+from cashloom.operators import intake
+from cashloom.operators.rules import REASONS, is_sound
 from cashloom.plans.defaults import output_folder, output_ledger
+from cashloom.scale.joins import union_all
 from cashloom.schemas import (
     DESTINATION,
     INCOMING_CATEGORIES,
@@ -16,6 +22,7 @@ from cashloom.schemas import (
 )
 from cashloom.sources.ledger_store import LedgerStore, read_ledger, write_ledger
 from cashloom.sources.tables import read_table, require_schema
+from cashloom.sources.workspace import side_by_side
 
 
 def build_ledger(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -33,6 +40,33 @@ def ledger_roundtrip(spark: SparkSession, source: str, output: str | None = None
     return stored[TRANSACTIONS]
 
 
+def validate_batch(spark: SparkSession, source: str) -> DataFrame:
+    """A dry run of the three single-table loads: whether each line would pass, or why not."""
+    ledger = read_ledger(spark, source)
+
+    def verdicts(incoming: Table) -> DataFrame:
+        screened = intake.screen(ledger, read_table(spark, source, incoming), incoming)
+        table_name = F.lit(incoming.name).alias("table_name")
+        return screened.select(table_name, "line_id", is_sound().alias("accepted"), REASONS)
+
+    return union_all(side_by_side(spark, [partial(verdicts, table) for table in DESTINATION]))
+
+
+def apply_defaults(spark: SparkSession, source: str) -> DataFrame:
+    """How each incoming transaction reads once typed and defaulted. Bad values show as nulls."""
+    lines = read_table(spark, source, INCOMING_TRANSACTIONS)
+    typed = intake.apply_defaults(lines, INCOMING_TRANSACTIONS)
+    return typed.select("line_id", *TRANSACTIONS.columns[1:])
+
+
+def assign_ids(spark: SparkSession, source: str) -> DataFrame:
+    """The transaction id and audit id that loading would give to each sound incoming line."""
+    ledger, lines = read_ledger(spark, source), read_table(spark, source, INCOMING_TRANSACTIONS)
+    screened = intake.screen(ledger, lines, INCOMING_TRANSACTIONS)
+    booked = intake.admit_transactions(ledger, screened)
+    return booked.select("line_id", "transaction_id", "audit_id")
+
+
 def load_users(
     spark: SparkSession, source: str, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:

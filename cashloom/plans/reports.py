@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.jobs.reports import headers_with_row_counts, publish_monthly_report
 from cashloom.operators import lookups, views
-from cashloom.operators.cash_flow import get_balance_over_time
+from cashloom.operators.cash_flow import booking_calendar, get_balance_over_time
 from cashloom.operators.category_totals import BOTH, get_category_totals
 from cashloom.operators.monthly_report import category_part, header_part, top_part
 from cashloom.plans.defaults import END, MONTH, START, YEAR, output_store
@@ -179,6 +179,16 @@ def balance_monthly(
     return get_balance_over_time(read_ledger(spark, source), "monthly", start, end, user_id)
 
 
+def date_spine(spark: SparkSession, source: str) -> DataFrame:
+    """The gapless calendar that the ledger spans, which shows the days without any entry."""
+    return booking_calendar(read_ledger(spark, source).transactions)
+
+
+def ledger_scan(spark: SparkSession, source: str) -> DataFrame:
+    """Read every column of the four tables with its declared type, counting rows and nulls."""
+    return lookups.column_profile(read_ledger(spark, source))
+
+
 def list_users(spark: SparkSession, source: str) -> DataFrame:
     """Every account exactly as stored. A missing or mistyped column is an error."""
     return read_ledger(spark, source).users

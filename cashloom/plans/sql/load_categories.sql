@@ -1,32 +1,6 @@
-WITH RECURSIVE $real_dates,
-sound AS (
-    SELECT line_id, category_id, user_id, name, description, lower(type) AS type, parent_category_id,
-           if(created_at = 'DEFAULT', received_at, moment) AS created_at,
-           is_active <> 'FALSE' AS is_active
-    FROM incoming_categories i LEFT JOIN real_dates ON text = i.created_at
-    WHERE user_id IN (SELECT user_id FROM ledger_users) AND length(name) <= 50
-      AND coalesce(length(description), 0) <= 255 AND lower(i.type) IN ('income', 'expense')
-      AND (i.created_at = 'DEFAULT' OR moment IS NOT NULL)
-      AND i.is_active IN ('TRUE', 'FALSE', 'DEFAULT')
-), rivals AS (
-    FROM (FROM sound UNION ALL BY NAME FROM ledger_categories)
-), unrivalled AS MATERIALIZED (
-    FROM sound s
-    WHERE NOT EXISTS (FROM rivals r
-                      WHERE coalesce(r.line_id < s.line_id, true) AND r.category_id = s.category_id)
-      AND NOT EXISTS (FROM rivals r
-                      WHERE coalesce(r.line_id < s.line_id, true) AND r.user_id = s.user_id
-                        AND r.type = s.type
-                        AND lower(strip_accents(r.name)) = lower(strip_accents(s.name)))
-), accepted AS (
-    FROM unrivalled
-    WHERE parent_category_id IS NULL OR parent_category_id IN (SELECT category_id FROM ledger_categories)
-    UNION ALL
-    SELECT child.* FROM unrivalled child
-    JOIN accepted parent ON parent.category_id = child.parent_category_id AND parent.line_id < child.line_id
-)
+WITH RECURSIVE $real_dates, $accepted_categories
 SELECT * REPLACE (coalesce(category_id,
                            (SELECT coalesce(max(category_id), 0)
-                            FROM (FROM accepted UNION ALL BY NAME FROM ledger_categories))
+                            FROM (FROM accepted_categories UNION ALL BY NAME FROM ledger_categories))
                            + row_number() OVER (PARTITION BY category_id ORDER BY line_id)) AS category_id)
-FROM accepted
+FROM accepted_categories

@@ -1,28 +1,6 @@
-WITH $real_dates,
-sound AS (
-    SELECT line_id, user_id, username, email, full_name,
-           if(registration_date = 'DEFAULT', received_at, registered.moment) AS registration_date,
-           login.moment AS last_login, is_active <> 'FALSE' AS is_active
-    FROM incoming_users i
-    LEFT JOIN real_dates registered ON registered.text = i.registration_date
-    LEFT JOIN real_dates login ON login.text = i.last_login
-    WHERE length(username) <= 50 AND length(email) <= 100 AND length(full_name) <= 100
-      AND regexp_matches(email, '(?s)@.*[.]') AND i.is_active IN ('TRUE', 'FALSE', 'DEFAULT')
-      AND (i.registration_date = 'DEFAULT' OR registered.moment IS NOT NULL)
-      AND (coalesce(i.last_login, 'DEFAULT') = 'DEFAULT' OR login.moment IS NOT NULL)
-), rivals AS (
-    SELECT line_id, user_id, lower(strip_accents(username)) AS username,
-           lower(strip_accents(email)) AS email
-    FROM (FROM sound UNION ALL BY NAME FROM ledger_users)
-), accepted AS (
-    FROM sound s
-    WHERE NOT EXISTS (FROM rivals r
-                      WHERE coalesce(r.line_id < s.line_id, true)
-                        AND (r.user_id = s.user_id OR r.username = lower(strip_accents(s.username))
-                             OR r.email = lower(strip_accents(s.email))))
-)
+WITH $real_dates, $accepted_users
 SELECT * REPLACE (coalesce(user_id,
                            (SELECT coalesce(max(user_id), 0)
-                            FROM (FROM accepted UNION ALL BY NAME FROM ledger_users))
+                            FROM (FROM accepted_users UNION ALL BY NAME FROM ledger_users))
                            + row_number() OVER (PARTITION BY user_id ORDER BY line_id)) AS user_id)
-FROM accepted
+FROM accepted_users

@@ -1,13 +1,12 @@
 """Consecutive ids in input order, without sorting all rows in one task."""
 
-from collections.abc import Iterable
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashloom.scale.joins import union_all
-from cashloom.scale.pieces import wanted_pieces, with_cuts_below
+from cashloom.scale.pieces import number_array, wanted_pieces, with_cuts_below
 
 
 def highest_id(column: str, *tables: DataFrame) -> int:
@@ -26,13 +25,9 @@ def assign_ids(rows: DataFrame, name: str, order_by: str, last_id: int) -> DataF
     pieces = wanted_pieces(rows.sparkSession)
     quantiles = rows.approxQuantile(order_by, [n / pieces for n in range(1, pieces)], 0.25 / pieces)
     cuts = sorted(set(quantiles)) or [0.0]
-    ranged = with_cuts_below(rows, "_range", _array(cuts, "D"), F.col(order_by), len(cuts))
+    ranged = with_cuts_below(rows, "_range", number_array(cuts), F.col(order_by), len(cuts))
 
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=last_id)
     place = F.row_number().over(Window.partitionBy("_range").orderBy(order_by))
-    return ranged.withColumn(name, F.get(_array(starts, "L"), "_range") + place).drop("_range")
-
-
-def _array(numbers: Iterable[float], type_suffix: str) -> Column:
-    return F.expr(f"array({', '.join(f'{number!r}{type_suffix}' for number in numbers)})")
+    return ranged.withColumn(name, F.get(number_array(starts), "_range") + place).drop("_range")

@@ -1,5 +1,7 @@
 """Cutting an ordered run of rows into consecutive pieces that each fit one task."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,12 @@ def wanted_pieces(spark: SparkSession) -> int:
     return min(partitions * _PIECES_PER_PARTITION, MAX_PIECES)
 
 
+def number_array(numbers: Iterable[float]) -> Column:
+    """A literal array of longs or doubles. One call to the JVM builds it, whatever its length."""
+    literals = (f"{n}L" if isinstance(n, int) else f"{n!r}D" for n in numbers)
+    return F.expr(f"array({', '.join(literals)})")
+
+
 def with_cuts_below(
     rows: DataFrame, name: str, cuts: Column, value: Column, max_cuts: int
 ) -> DataFrame:

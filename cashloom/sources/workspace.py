@@ -8,6 +8,7 @@ optimizer true sizes and prunable columns for the steps that follow.
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 from uuid import uuid4
 
@@ -48,6 +49,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(purpose: str, *frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames at the same time."""
+    actions = [partial(materialize, rows, purpose) for rows in frames]
+    return side_by_side(frames[0].sparkSession, actions)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark actions at the same time, in the caller's job group."""
     with ThreadPoolExecutor() as pool:
