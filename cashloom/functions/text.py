@@ -1,5 +1,9 @@
 """Comparing text, and reading amounts, times and flags from the text that senders write."""
 
+import re
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +16,37 @@ OMITTED = "DEFAULT"
 _NUMBER_SHAPE = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})?\z"
 
+_COMBINING_ACCENTS = r"[\u0300-\u036f]"
+# Latin, Greek and Cyrillic: the blocks in which letters are precomposed with those accents.
+_ACCENTED_CODE_POINTS = range(0xC0, 0x2000)
+# Letters whose stroke counts as an accent, although Unicode does not decompose them.
+_STROKED_LETTERS = {"Đ": "D", "Ħ": "H", "Ł": "L", "Ø": "O"}
+
+
+def folded(column: Column | str) -> Column:
+    """A key that is equal for texts that differ only in case or accents. Spaces still count.
+
+    A collation would say the same, but all tasks of an executor queue for its one collator.
+    """
+    accented, bare = _accent_table()
+    capitals = F.regexp_replace(F.upper(F.lower(column)), _COMBINING_ACCENTS, "")
+    is_ascii = F.octet_length(column) == F.length(column)
+    return F.when(is_ascii, F.upper(column)).otherwise(F.translate(capitals, accented, bare))
+
+
+@cache
+def _accent_table() -> tuple[str, str]:
+    """All accented capitals, and the same letters without their accents."""
+    letters = dict(_STROKED_LETTERS)
+    for letter in map(chr, _ACCENTED_CODE_POINTS):
+        bare = re.sub(_COMBINING_ACCENTS, "", unicodedata.normalize("NFD", letter))
+        if letter.isupper() and len(bare) == 1 and bare != letter:
+            letters[letter] = bare
+    return "".join(letters), "".join(letters.values())
+
 
-def ignoring_case_and_accents(column: str) -> Column:
-    """Text that joins and groups without regard to case or accents. Spaces still count."""
+def alphabetical(column: str) -> Column:
+    """Sort key that orders text as a dictionary does, whatever its case and accents."""
     return F.collate(column, "UNICODE_CI_AI")
 
 

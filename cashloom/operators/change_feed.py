@@ -4,9 +4,6 @@
 entries and the effect on totals are all read off its result, which is called the journal.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,17 +73,13 @@ def resolve_changes(ledger: Ledger, feed: DataFrame) -> DataFrame:
 
 def _first_fault() -> Column:
     """The first rule that a change breaks whatever state its row is in, or null."""
-
-    def any_broken(checked: list[rules.Rule]) -> Column:
-        return reduce(operator.or_, (rule.broken for rule in checked))
-
     required = [name for name in TRANSACTION_VALUES if name in TRANSACTIONS.required]
     unknown_user, unknown_category = rules.stored_references()
     return (
         F.when(rules.known_operation().broken, "unknown_op")
         .when(F.col("op") == DELETE, None)
-        .when(any_broken(rules.not_null(required)), "null_value")
-        .when(any_broken(rules.lengths(TRANSACTION_VALUES)), "too_long")
+        .when(rules.any_broken(rules.not_null(required)), "null_value")
+        .when(rules.any_broken(rules.lengths(TRANSACTION_VALUES)), "too_long")
         .when(rules.known_type().broken, "bad_type")
         .when(rules.positive_amount().broken, "not_positive")
         .when(unknown_user.broken, "unknown_user")

@@ -4,9 +4,7 @@ Every check returns ``table_name``, ``row_id``, ``rule``, ``column_name`` and ``
 one row per fault. A check looks at its own rule only; a row's other faults do not matter to it.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +30,7 @@ def violations(rows: DataFrame, table: Table, checked: Sequence[Rule]) -> DataFr
         for rule in checked
     ]
     found = (
-        rows.where(reduce(operator.or_, (rule.broken for rule in checked)))
+        rows.where(rules.any_broken(checked))
         .select(
             F.lit(table.name).alias("table_name"),
             F.col(table.key).alias("row_id"),

@@ -1,6 +1,8 @@
 """The ledger's integrity rules, each stated once and used by checks, loads and streams alike."""
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +32,10 @@ def with_reasons(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.withColumn(REASONS, F.concat_ws(",", *earlier, *found))
 
 
+def any_broken(rules: Sequence[Rule]) -> Column:
+    return reduce(operator.or_, (rule.broken for rule in rules))
+
+
 def is_sound() -> Column:
     return F.col(REASONS) == ""
 
@@ -143,11 +149,11 @@ def stored_references() -> list[Rule]:
 
 
 class UniqueKey(NamedTuple):
-    """Expressions whose values, taken together, only one row may hold."""
+    """Columns whose values only one row may hold together, each with the form it compares in."""
 
     name: str
     column: str
-    parts: Callable[[], list[Column]]
+    parts: Mapping[str, Callable[[str], Column]]
 
     @property
     def flag(self) -> str:
@@ -158,16 +164,12 @@ class UniqueKey(NamedTuple):
         return Rule(self.name, self.column, F.col(self.flag), f"{self.column} is already taken")
 
 
-USER_ID_KEY = UniqueKey("primary_key", "user_id", lambda: [F.col("user_id")])
-CATEGORY_ID_KEY = UniqueKey("primary_key", "category_id", lambda: [F.col("category_id")])
-USERNAME_KEY = UniqueKey(
-    "unique_user", "username", lambda: [text.ignoring_case_and_accents("username")]
-)
-EMAIL_KEY = UniqueKey("unique_user", "email", lambda: [text.ignoring_case_and_accents("email")])
+USER_ID_KEY = UniqueKey("primary_key", "user_id", {"user_id": F.col})
+CATEGORY_ID_KEY = UniqueKey("primary_key", "category_id", {"category_id": F.col})
+USERNAME_KEY = UniqueKey("unique_user", "username", {"username": text.folded})
+EMAIL_KEY = UniqueKey("unique_user", "email", {"email": text.folded})
 CATEGORY_NAME_KEY = UniqueKey(
-    "unique_category",
-    "name",
-    lambda: [F.col("user_id"), F.lower("type"), text.ignoring_case_and_accents("name")],
+    "unique_category", "name", {"user_id": F.col, "type": F.lower, "name": text.folded}
 )
 
 
@@ -181,16 +183,13 @@ def with_taken(
     """
     flagged = lines
     for key in keys:
-        parts = {f"part_{number}": part for number, part in enumerate(key.parts())}
-        named = [part.alias(name) for name, part in parts.items()]
-        claims = competing
-        for part in parts.values():
-            claims &= part.isNotNull()
+        value = [form(name).alias(name) for name, form in key.parts.items()]
+        claims = reduce(operator.and_, map(F.isnotnull, key.parts), competing)
         winners = (
             lines.where(claims)
-            .groupBy(named)
+            .groupBy(value)
             .agg(F.min("line_id").alias("line_id"))
-            .join(stored.select(named), list(parts), "left_anti")
+            .join(stored.select(value), list(key.parts), "left_anti")
             .select("line_id", F.lit(False).alias(key.flag))
         )
         flagged = flagged.join(winners, "line_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cashloom.functions import money
 from cashloom.functions.periods import year_and_month
-from cashloom.functions.text import ignoring_case_and_accents
+from cashloom.functions.text import alphabetical
 from cashloom.ledger import Ledger
 from cashloom.operators.arguments import in_report_order, require_choice
 from cashloom.scale.windows import top_ranks
@@ -150,7 +150,7 @@ def category_hierarchy(ledger: Ledger, ordered: bool = False) -> DataFrame:
         .join(_usernames(ledger), "user_id")
         .select(*parents.columns, "child_category_id", "child_category_name", "user_id", "username")
     )
-    names = map(ignoring_case_and_accents, ["parent_category_name", "child_category_name"])
+    names = map(alphabetical, ["parent_category_name", "child_category_name"])
     return in_report_order(hierarchy, None, ordered, *names, "child_category_id")
 
 

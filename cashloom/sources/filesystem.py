@@ -1,5 +1,7 @@
 """The few file operations that commits need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,7 +12,7 @@ def join(folder: str, *names: str) -> str:
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``. Nothing is ever overwritten or removed."""
+    """The Hadoop file system that holds ``location``. Nothing is ever overwritten."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -45,3 +47,14 @@ class FileSystem:
         finally:
             stream.close()
         return not self.exists(path) and self._files.rename(draft, self._path(path))
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder with a random name in ``parent``, and remove just that afterwards."""
+        name = join(parent, f"scratch-{uuid4().hex}")
+        made = self._path(name)
+        self._files.mkdirs(made)
+        try:
+            yield name
+        finally:
+            self._files.delete(made, True)

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from cashloom.errors import StorageError
 from cashloom.sources.filesystem import FileSystem, join
 from cashloom.sources.tables import read_checked
-from cashloom.sources.workspace import side_by_side
+from cashloom.sources.workspace import scratch_space, side_by_side
 
 COMMITS = "_commits"
 DATA = "data"
@@ -152,7 +152,8 @@ class TableStore:
         if latest.holds(batch):
             _, number = latest.batches[batch.name]
             return self.version(number)
-        return latest.commit(prepare(latest), batch)
+        with scratch_space(self.spark):
+            return latest.commit(prepare(latest), batch)
 
     def publish(self, version: Version) -> None:
         tables = {name: [asdict(p) for p in parts] for name, parts in version.tables.items()}

@@ -1,10 +1,11 @@
 """Typed scans of Parquet tables, each stored as a file or folder ``<table name>.parquet``."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cashloom.errors import SchemaError
+from cashloom.errors import SchemaError, StorageError
 from cashloom.schemas import Table
 from cashloom.sources.filesystem import join
 
@@ -32,7 +33,11 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
     Without the check, Spark would fill a missing column with nulls and report wrong totals.
     """
-    require_schema(spark.read.parquet(path).schema, schema, path)
+    try:
+        found = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        raise StorageError(f"No readable table at {path}: {error.getCondition()}") from error
+    require_schema(found, schema, path)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -3,11 +3,16 @@
 Results that several steps read, and every pass of an iterative job, are written there as
 Parquet. That cuts their lineage in a way that survives the loss of executors, and it gives the
 optimizer true sizes and prunable columns for the steps that follow.
+
+Jobs that store their results remove their intermediate tables again. A DataFrame that is handed
+to the caller may still need them, so those stay in the application's own subfolder.
 """
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 from uuid import uuid4
@@ -16,12 +21,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.errors import StorageError
-from cashloom.sources.filesystem import join
+from cashloom.sources.filesystem import FileSystem, join
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -37,14 +44,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's part of the shared folder."""
-    application = f"cashloom-{spark.sparkContext.applicationId}"
-    return join(shared_folder(spark), application, f"{purpose}-{uuid4().hex}")
+    return join(_application_folder(spark), f"{purpose}-{uuid4().hex}")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Whatever is materialized within the block lasts only until the block ends."""
+    parent = _application_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent) as folder:
+        outer = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and read them from there."""
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = join(_scratch_folder.get() or _application_folder(spark), f"{purpose}-{uuid4().hex}")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -57,6 +75,11 @@ def materialize_all(purpose: str, *frames: DataFrame) -> list[DataFrame]:
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run a few independent Spark actions at the same time, in the caller's job group."""
+    actions = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, action) for action in actions]
         return [action.result() for action in running]
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return join(shared_folder(spark), f"cashloom-{spark.sparkContext.applicationId}")

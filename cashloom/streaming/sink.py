@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cashloom.sources.filesystem import join
 from cashloom.sources.store import Batch, TableStore, Version, Writes
+from cashloom.sources.workspace import scratch_space
 
 
 def start(
@@ -28,7 +29,8 @@ def start(
     def commit(rows: DataFrame, number: int) -> None:
         batch, latest = Batch(name, number), store.latest()
         if not latest.holds(batch):
-            latest.commit(writes_for(rows, latest), batch)
+            with scratch_space(store.spark):
+                latest.commit(writes_for(rows, latest), batch)
         elif stateful:
             # Spark saves the aggregation's state only if the batch is computed.
             rows.write.format("noop").mode("append").save()

@@ -11,6 +11,7 @@ from cashloom.jobs.summary import summary_writes
 from cashloom.operators import views
 from cashloom.scale.windows import top_ranks
 from cashloom.sources.store import TableStore, Upsert, Version, Writes
+from cashloom.sources.workspace import materialize
 from cashloom.streaming import sink
 
 BALANCES = "user_balances"
@@ -37,7 +38,7 @@ def maintain_balances(
     names = users.select("user_id", "username", "full_name")
 
     def writes_for(changed: DataFrame, _: Version) -> Writes:
-        totals = store.open(store.stage("changed_balances", changed))
+        totals = materialize(changed, "balances")
         return {BALANCES: Upsert(names.join(totals, "user_id"), ("user_id",))}
 
     totals = transactions.groupBy("user_id").agg(*views.lifetime_totals())
