@@ -14,6 +14,7 @@ from cashloom.plans import (
     insights,
     learning,
     loads,
+    repairs,
     reports,
     requests,
     streams,
@@ -26,6 +27,7 @@ AREAS = (
     loads,
     changes,
     audit,
+    repairs,
     streams,
     hierarchy,
     insights,

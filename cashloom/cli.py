@@ -1,4 +1,4 @@
-"""Command line: ``python -m cashloom PLAN SOURCE [options]``. A plan's arguments are its options."""
+"""Command line: ``python -m cashloom PLAN SOURCE``, with the plan's arguments as options."""
 
 import argparse
 import inspect

@@ -15,9 +15,8 @@ from cashloom.functions.periods import time_literal
 from cashloom.jobs.batches import QUARANTINE, identify, is_strict, quarantine_of
 from cashloom.ledger import Ledger
 from cashloom.operators import change_feed, edits
-from cashloom.operators.audit import log_entries
+from cashloom.operators.audit import log_entries, with_audit_ids
 from cashloom.operators.rules import REASONS, refuse_unsound
-from cashloom.scale.numbering import assign_ids, highest_id
 from cashloom.schemas import (
     AUDIT_LOG,
     CATEGORIES,
@@ -30,7 +29,16 @@ from cashloom.schemas import (
     USERS,
 )
 from cashloom.sources.ledger_store import LedgerStore, ledger_at
-from cashloom.sources.store import Append, Batch, Replace, TableStore, Upsert, Version, Write, Writes
+from cashloom.sources.store import (
+    Append,
+    Batch,
+    Replace,
+    TableStore,
+    Upsert,
+    Version,
+    Write,
+    Writes,
+)
 from cashloom.sources.workspace import materialize
 
 APPLIED_CHANGES = "applied_changes"
@@ -71,7 +79,7 @@ def apply_feed(
             table = Upsert(change_feed.surviving_rows(journal), _BY_ID, entries.select(*_BY_ID))
         return {
             TRANSACTIONS.name: table,
-            AUDIT_LOG.name: Append(_with_audit_ids(ledger, entries, "seq")),
+            AUDIT_LOG.name: Append(with_audit_ids(ledger, entries, "seq")),
             quarantine_of(TRANSACTION_CHANGES): Append(change_feed.refused_changes(journal)),
         }
 
@@ -97,7 +105,7 @@ def update_transactions(
         updated = edits.assign(ledger.transactions, condition, assignments, now)
         matches = materialize(updated.where("matched"), "matches")
         edits.require_valid_update(ledger, matches, set(assignments))
-        numbered = _with_audit_ids(ledger, matches, "transaction_id")
+        numbered = with_audit_ids(ledger, matches, "transaction_id")
         if rewrite:
             table = Replace(updated.select(TRANSACTIONS.columns))
         else:
@@ -118,7 +126,7 @@ def delete_transactions(
     def prepare(latest: Version) -> Writes:
         ledger = ledger_at(latest)
         deleted = materialize(edits.requested_deletions(ledger.transactions, requests), "deleted")
-        numbered = _with_audit_ids(ledger, deleted, "request_id")
+        numbered = with_audit_ids(ledger, deleted, "request_id")
         return {
             TRANSACTIONS.name: _without(ledger.transactions, deleted, rewrite),
             AUDIT_LOG.name: Append(log_entries(numbered, DELETE, "requested_at", "requested_by")),
@@ -136,7 +144,7 @@ def delete_transactions_where(
 ) -> Version:
     """Delete the transactions that meet a condition, as ``delete_transactions`` does."""
     condition = F.expr(where) if isinstance(where, str) else where
-    requests = edits.deletions_where(store.ledger().transactions, condition, now, actor)
+    requests = edits.requests_to_delete(store.ledger().transactions.where(condition), now, actor)
     return delete_transactions(store, requests, rewrite, batch_id=f"{now}:{actor}:{where}")
 
 
@@ -204,10 +212,6 @@ def _journal(ledger: Ledger, feed: DataFrame, on_error: str) -> DataFrame:
     return journal
 
 
-def _with_audit_ids(ledger: Ledger, rows: DataFrame, order_by: str) -> DataFrame:
-    return assign_ids(rows, "audit_id", order_by, highest_id("audit_id", ledger.audit_log))
-
-
 def _without(rows: DataFrame, removed: DataFrame, rewrite: bool) -> Write:
     ids = removed.select(*_BY_ID)
     if rewrite:

@@ -33,7 +33,8 @@ def segment_users(ledger: Ledger, segments: int = SEGMENTS) -> DataFrame:
         earlier, centres = centres, _improved(profiles, centres)
         if np.linalg.norm(centres - earlier, axis=1).max() < _SETTLED:
             break
-    return profiles.select("user_id", "expense_count", _nearest(earlier)["segment"].alias("segment"))
+    segment = _nearest(earlier)["segment"].alias("segment")
+    return profiles.select("user_id", "expense_count", segment)
 
 
 def _profiles(ledger: Ledger) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cashloom.errors import ArgumentError
 from cashloom.functions import money
 from cashloom.functions.periods import month_index, month_index_of, month_start, time_literal
+from cashloom.operators.arguments import require_month_start
 from cashloom.scale.series import fill_gaps
 from cashloom.schemas import EXPENSE
 
@@ -33,8 +33,7 @@ def user_months(transactions: DataFrame, cutoff: date) -> DataFrame:
     Rows have the month's ``index``, ``entries`` and ``expense``, and ``idle_days``, the time
     from the user's latest transaction to the month's end.
     """
-    if cutoff.day != 1:
-        raise ArgumentError("The cutoff must be the first day of a month")
+    require_month_start(cutoff)
     index = F.col("index")
     months = (
         transactions.where(F.col("transaction_date") < time_literal(cutoff))

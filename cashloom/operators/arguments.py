@@ -31,6 +31,11 @@ def require_range(start: date | str, end: date | str) -> tuple[date, date]:
     return start, end
 
 
+def require_month_start(cutoff: date) -> None:
+    if cutoff.day != 1:
+        raise ArgumentError("The cutoff must be the first day of a month")
+
+
 def require_choice(value: str, allowed: Collection[str]) -> str:
     """The choice in lower case, if it is one of the allowed."""
     require_present(value)

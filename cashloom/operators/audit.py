@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from cashloom.functions import money
 from cashloom.functions.periods import time_literal, year_and_month
 from cashloom.ledger import Ledger
+from cashloom.scale.numbering import assign_ids, highest_id
 from cashloom.scale.windows import OrderedGroups, last_before, next_after, running_sum
 from cashloom.schemas import AUDIT_LOG, DELETE, INSERT, UPDATE
 
 
+def with_audit_ids(ledger: Ledger, rows: DataFrame, order_by: str) -> DataFrame:
+    """Give stored ``rows`` the next free ids of the ledger's audit log."""
+    return assign_ids(rows, "audit_id", order_by, highest_id("audit_id", ledger.audit_log))
+
+
 def log_entries(
     transactions: DataFrame, action: str, at: Column | str, actor: Column | str
 ) -> DataFrame:
@@ -46,6 +52,33 @@ def last_entries(log: DataFrame) -> DataFrame:
 
 def reconcile(ledger: Ledger) -> DataFrame:
     """Transactions whose stored state is not what the audit log says, with the ``finding``."""
+    stored_amount = F.col("amount").alias("stored_amount")
+    return _disagreements(ledger).select(
+        "transaction_id", "finding", "last_audit_id", "logged_amount", stored_amount
+    )
+
+
+def correcting_entries(ledger: Ledger, now: datetime, actor: str) -> DataFrame:
+    """For each finding of ``reconcile``, the entry that leads from the log's state to the table's.
+
+    The entries have no ``audit_id`` yet.
+    """
+    was_logged = ~F.col("deleted")
+    action = F.when(F.isnull("is_stored"), DELETE).when(was_logged, UPDATE).otherwise(INSERT)
+    return _disagreements(ledger).select(
+        "transaction_id",
+        F.coalesce("user_id", "logged_user_id").alias("user_id"),
+        action.alias("action_type"),
+        F.when(was_logged, F.col("logged_amount")).alias("old_amount"),
+        F.col("amount").alias("new_amount"),
+        F.when(was_logged, F.col("logged_category_id")).alias("old_category_id"),
+        F.col("category_id").alias("new_category_id"),
+        time_literal(now).alias("action_timestamp"),
+        F.lit(actor).alias("changed_by"),
+    )
+
+
+def _disagreements(ledger: Ledger) -> DataFrame:
     compared = ("user_id", "amount", "category_id")
     stored = ledger.transactions.select("transaction_id", *compared, F.lit(True).alias("is_stored"))
     agree = F.struct(*compared).eqNullSafe(F.struct(*(f"logged_{name}" for name in compared)))
@@ -58,13 +91,7 @@ def reconcile(ledger: Ledger) -> DataFrame:
     )
     return (
         stored.join(last_entries(ledger.audit_log), "transaction_id", "full")
-        .select(
-            "transaction_id",
-            finding.alias("finding"),
-            "last_audit_id",
-            "logged_amount",
-            F.col("amount").alias("stored_amount"),
-        )
+        .withColumn("finding", finding)
         .where(F.isnotnull("finding"))
     )
 

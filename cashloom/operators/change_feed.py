@@ -21,6 +21,7 @@ from cashloom.schemas import (
     TRANSACTION_CHANGES,
     TRANSACTION_VALUES,
     TRANSACTIONS,
+    UPDATE,
 )
 from cashloom.sources.workspace import materialize
 
@@ -98,8 +99,7 @@ def surviving_rows(journal: DataFrame) -> DataFrame:
 
     An insert sets both row times. An update moves ``updated_at`` only if it alters a value.
     """
-    values = F.struct(*TRANSACTION_VALUES)
-    unaltered = values.eqNullSafe(F.struct(*(f"previous.{name}" for name in TRANSACTION_VALUES)))
+    unaltered = _values_after().eqNullSafe(_values_before())
 
     def row_time(name: str, moved: Column) -> Column:
         latest = F.max_by("changed_at", F.when(moved, F.col("seq")))
@@ -109,7 +109,7 @@ def surviving_rows(journal: DataFrame) -> DataFrame:
         journal.where(is_applied())
         .groupBy("transaction_id")
         .agg(
-            F.max_by(F.when(F.col("op") != DELETE, values), "seq").alias("final"),
+            F.max_by(_values_after(), "seq").alias("final"),
             row_time("created_at", F.col("op") == INSERT),
             row_time("updated_at", ~unaltered),
         )
@@ -118,6 +118,36 @@ def surviving_rows(journal: DataFrame) -> DataFrame:
     )
 
 
+def net_changes(journal: DataFrame) -> DataFrame:
+    """Per transaction, the one change that has the effect of all its applied changes together.
+
+    Changes that cancel out, such as an insert and a later delete, leave no row.
+    """
+    before, after = F.col("before"), F.col("after")
+    op = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)
+    return (
+        journal.where(is_applied())
+        .groupBy("transaction_id")
+        .agg(
+            F.min_by(_values_before(), "seq").alias("before"),
+            F.max_by(_values_after(), "seq").alias("after"),
+            F.max("seq").alias("last_seq"),
+            F.count("*").alias("applied_count"),
+        )
+        .where(~before.eqNullSafe(after))
+        .select("transaction_id", op.alias("op"), "after.*", "last_seq", "applied_count")
+    )
+
+
+def _values_before() -> Column:
+    replaced = F.struct(*(f"previous.{name}" for name in TRANSACTION_VALUES))
+    return F.when(F.col("op") != INSERT, replaced)
+
+
+def _values_after() -> Column:
+    return F.when(F.col("op") != DELETE, F.struct(*TRANSACTION_VALUES))
+
+
 def changed_table(transactions: DataFrame, journal: DataFrame) -> DataFrame:
     """The whole transaction table after the journal's changes."""
     touched = journal.where(is_applied()).select("transaction_id").distinct()

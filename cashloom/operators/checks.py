@@ -9,11 +9,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashloom.ledger import Ledger
 from cashloom.operators import rules
 from cashloom.operators.rules import Rule, UniqueKey
-from cashloom.schemas import CATEGORY_CHANGES, TRANSACTION_CHANGES, Table
+from cashloom.scale.joins import union_all
+from cashloom.schemas import (
+    AUDIT_LOG,
+    CATEGORIES,
+    CATEGORY_CHANGES,
+    TRANSACTION_CHANGES,
+    TRANSACTIONS,
+    USERS,
+    Table,
+)
 
 _MAY_REPEAT_ROWS = (TRANSACTION_CHANGES, CATEGORY_CHANGES)
+_STORED_KEYS = {USERS: [rules.USERNAME_KEY, rules.EMAIL_KEY], CATEGORIES: [rules.CATEGORY_NAME_KEY]}
+# Referring table, its column, and the table referred to.
+_STORED_REFERENCES = [
+    (CATEGORIES, "user_id", USERS),
+    (CATEGORIES, "parent_category_id", CATEGORIES),
+    (TRANSACTIONS, "user_id", USERS),
+    (TRANSACTIONS, "category_id", CATEGORIES),
+    (AUDIT_LOG, "user_id", USERS),
+]
 
 
 def violations(rows: DataFrame, table: Table, checked: Sequence[Rule]) -> DataFrame:
@@ -63,3 +82,34 @@ def mismatched_types(transactions: DataFrame, table: Table, categories: DataFram
     """Transactions whose type is not their category's. Unknown categories pass."""
     looked_up = rules.with_category_type(transactions, categories)
     return violations(looked_up, table, [rules.type_match()])
+
+
+def stored_violations(ledger: Ledger) -> DataFrame:
+    """The faults of the four stored tables under all rules.
+
+    Of the rows that share a name or an email, the one with the lowest id passes. A repeated id
+    is reported once. The audit log may hold the history of deleted transactions.
+    """
+    value_rules = {
+        USERS: [rules.email_pattern()],
+        CATEGORIES: [rules.known_type(), rules.self_parent()],
+        TRANSACTIONS: [rules.known_type(), rules.positive_amount()],
+        AUDIT_LOG: [rules.known_operation("action_type")],
+    }
+    faults = [mismatched_types(ledger.transactions, TRANSACTIONS, ledger.categories)]
+    for table, checked in value_rules.items():
+        checked = [*rules.not_null(table.required), *rules.lengths(table.columns), *checked]
+        faults.append(violations(ledger.table(table), table, checked))
+        faults.append(_repeated_ids(ledger.table(table), table))
+    for table, keys in _STORED_KEYS.items():
+        in_id_order = ledger.table(table).withColumn("line_id", F.col(table.key))
+        faults.append(taken_keys(in_id_order, table, in_id_order.where(F.lit(False)), keys))
+    for table, column, target in _STORED_REFERENCES:
+        targets = ledger.table(target).select(target.key)
+        faults.append(dangling_references(ledger.table(table), table, column, targets))
+    return union_all(faults)
+
+
+def _repeated_ids(rows: DataFrame, table: Table) -> DataFrame:
+    repeated = Rule("primary_key", table.key, F.col("count") > 1, f"{table.key} is already taken")
+    return violations(rows.groupBy(table.key).count(), table, [repeated])

@@ -68,9 +68,9 @@ def requested_deletions(transactions: DataFrame, requests: DataFrame) -> DataFra
     return transactions.join(firsts.select("transaction_id", "request.*"), "transaction_id")
 
 
-def deletions_where(transactions: DataFrame, where: Column, now: datetime, actor: str) -> DataFrame:
-    """One delete request per transaction that meets a condition."""
-    return transactions.where(where).select(
+def requests_to_delete(transactions: DataFrame, now: datetime, actor: str) -> DataFrame:
+    """One delete request per given transaction."""
+    return transactions.select(
         F.col("transaction_id").alias("request_id"),
         "transaction_id",
         time_literal(now).alias("requested_at"),

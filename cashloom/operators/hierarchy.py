@@ -65,6 +65,13 @@ def category_cycles(categories: DataFrame) -> DataFrame:
     )
 
 
+def lowest_cycle_members(categories: DataFrame) -> DataFrame:
+    """The category with the lowest id on each cycle of parents."""
+    ends = graphs.climb(_links(categories).select("node", "parent")).ends
+    lowest = ends.where(F.col("node") == F.col("cycle_id"))
+    return categories.join(lowest, F.col("category_id") == F.col("node"), "left_semi")
+
+
 def category_rollup(ledger: Ledger, start: date | str, end: date | str) -> DataFrame:
     """Each category's totals over a range, including everything below it.
 

@@ -17,7 +17,7 @@ from cashloom.functions import money, text
 from cashloom.functions.periods import time_literal
 from cashloom.ledger import Ledger
 from cashloom.operators import rules
-from cashloom.operators.rules import REASONS, Rule, is_sound, with_reasons
+from cashloom.operators.rules import REASONS, Rule, UniqueKey, is_sound, with_reasons
 from cashloom.scale.graphs import climb
 from cashloom.scale.numbering import assign_ids, highest_id
 from cashloom.schemas import (
@@ -130,12 +130,11 @@ def _parent_links(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     )
     node = F.col("line_id").alias("node")
     parent = F.when(F.col("offered_on") < F.col("line_id"), F.col("offered_on"))
+    dangling = parent.isNull() & F.isnull("is_stored")
     children = (
         candidates.where(F.isnotnull("parent_category_id"))
         .join(parents, "parent_category_id", "left")
-        .select(
-            node, parent.alias("parent"), (parent.isNull() & F.isnull("is_stored")).alias("dangling")
-        )
+        .select(node, parent.alias("parent"), dangling.alias("dangling"))
     )
     roots = candidates.where(F.isnull("parent_category_id")).select(node)
     return children.unionByName(roots, allowMissingColumns=True)
@@ -209,7 +208,7 @@ def _value_rules(incoming: Table) -> list[Rule]:
     return [*rules.required_values(incoming), *rules.strict_types(incoming)]
 
 
-def _with_key_reasons(lines: DataFrame, stored: DataFrame, keys: list[rules.UniqueKey]) -> DataFrame:
+def _with_key_reasons(lines: DataFrame, stored: DataFrame, keys: list[UniqueKey]) -> DataFrame:
     flagged = rules.with_taken(lines, stored, keys, competing=is_sound())
     return with_reasons(flagged, [key.rule() for key in keys])
 

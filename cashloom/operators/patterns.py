@@ -8,21 +8,28 @@ from pyspark.sql import functions as F
 from cashloom.errors import ArgumentError
 from cashloom.functions import money
 from cashloom.functions.periods import (
+    day_literal,
     month_index,
     month_index_of,
     month_start,
+    time_literal,
     year_and_month,
     year_month,
 )
 from cashloom.functions.text import plain
 from cashloom.ledger import Ledger
-from cashloom.operators.arguments import require_range
+from cashloom.operators.arguments import require_month_start, require_range
 from cashloom.operators.views import amount_and_count, labelled
 from cashloom.scale.joins import skew_join
-from cashloom.schemas import TOTAL
+from cashloom.scale.windows import OrderedGroups, rank_from_top
+from cashloom.schemas import EXPENSE, TOTAL
+from cashloom.sources.workspace import materialize
 
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
+_PAYMENT = ["user_id", "category_id", "type", "amount"]
+_HABIT_MONTHS, _MIN_HABIT_MONTHS = 6, 3
+
 
 def category_month_grid(ledger: Ledger, start: date | str, end: date | str) -> DataFrame:
     """One column per month of the range for every category, its total, and that total's ``share``
@@ -55,14 +62,13 @@ def ledger_subtotals(ledger: Ledger) -> DataFrame:
 
     Users' like-named categories are pooled. Distinct users are counted exactly.
     """
-    names = ledger.categories.select("category_id", plain("name").alias("category_name"))
     uses = ledger.transactions.groupBy(
         "category_id", "user_id", "type", *year_and_month("transaction_date")
     ).agg(*amount_and_count())
     levels = ["type", "category_name", "year", "month"]
     level = len(levels) - F.bit_count(F.grouping_id())
     return (
-        uses.join(names, "category_id")
+        uses.join(_pooled_names(ledger), "category_id")
         .groupingSets([levels[: depth + 1] for depth in range(len(levels))], *levels)
         .agg(
             level.alias("level"),
@@ -76,15 +82,14 @@ def ledger_subtotals(ledger: Ledger) -> DataFrame:
 
 def recurring_payments(transactions: DataFrame, min_months: int = 3) -> DataFrame:
     """Unbroken runs of months in which a user booked the same amount in the same category."""
-    payment = ["user_id", "category_id", "type", "amount"]
-    months = transactions.groupBy(*payment, month_index("transaction_date").alias("index")).agg(
+    months = transactions.groupBy(*_PAYMENT, month_index("transaction_date").alias("index")).agg(
         F.count("*").alias("entries"), F.max("transaction_date").alias("last_date")
     )
     # Within a run, month and row number rise together, so their difference names the run.
-    run = F.col("index") - F.row_number().over(Window.partitionBy(payment).orderBy("index"))
+    run = F.col("index") - F.row_number().over(Window.partitionBy(_PAYMENT).orderBy("index"))
     return (
         months.withColumn("run", run)
-        .groupBy(*payment, "run")
+        .groupBy(*_PAYMENT, "run")
         .agg(
             year_month(F.min("last_date")).alias("first_period"),
             year_month(F.max("last_date")).alias("last_period"),
@@ -97,6 +102,71 @@ def recurring_payments(transactions: DataFrame, min_months: int = 3) -> DataFram
     )
 
 
+def upcoming_payments(transactions: DataFrame, cutoff: date, min_months: int = 3) -> DataFrame:
+    """The recurring payments that ran up to ``cutoff``, and when each is due in the month after."""
+    require_month_start(cutoff)
+    earlier = transactions.where(F.col("transaction_date") < time_literal(cutoff))
+    return (
+        recurring_payments(earlier, min_months)
+        .select(*_PAYMENT, "months", F.add_months("last_date", 1).alias("due_date"))
+        .where(F.col("due_date") >= day_literal(cutoff))
+    )
+
+
+def spending_spikes(transactions: DataFrame, factor: int = 2) -> DataFrame:
+    """Months in which a user spent over ``factor`` times their ``usual_amount`` in a category.
+
+    The usual amount is the average of those of the six months before in which they spent
+    anything there. It takes three such months to make a habit.
+    """
+    months = (
+        transactions.where(F.col("type") == EXPENSE)
+        .groupBy("user_id", "category_id", month_index("transaction_date").alias("index"))
+        .agg(F.sum("amount").alias("total_amount"))
+    )
+    before = Window.partitionBy("user_id", "category_id").orderBy("index")
+    before = before.rangeBetween(-_HABIT_MONTHS, -1)
+    earlier_total, earlier_months = F.col("earlier_total"), F.col("earlier_months")
+    return (
+        months.withColumn("earlier_total", F.sum("total_amount").over(before).cast(TOTAL))
+        .withColumn("earlier_months", F.count("*").over(before))
+        .where(earlier_months >= _MIN_HABIT_MONTHS)
+        .where(F.col("total_amount") * earlier_months > earlier_total * factor)
+        .select(
+            "user_id",
+            "category_id",
+            year_month(month_start(F.col("index"))).alias("period"),
+            "total_amount",
+            (earlier_total / earlier_months).cast(TOTAL).alias("usual_amount"),
+        )
+    )
+
+
+def peer_spending_ranks(ledger: Ledger, start: date | str, end: date | str) -> DataFrame:
+    """What each user spent under each category name, ranked among all users who spent there."""
+    spent = (
+        ledger.transactions_between(*require_range(start, end))
+        .where(F.col("type") == EXPENSE)
+        .groupBy("user_id", "category_id")
+        .agg(F.sum("amount").alias("amount"))
+        .join(_pooled_names(ledger), "category_id")
+        .groupBy("user_id", "category_name")
+        .agg(money.total("amount").alias("total_amount"))
+    )
+    spent = materialize(spent, "spending")
+    peers = spent.groupBy("category_name").agg(
+        F.count("*").alias("peer_count"), money.total("total_amount").alias("peer_total")
+    )
+    by_name = OrderedGroups.of(spent, ["category_name"], ["total_amount"], "user_id")
+    ranked = by_name.scan(spent, peer_rank=rank_from_top())
+    return skew_join(ranked, peers, ["category_name"], "inner").select(
+        *spent.columns,
+        "peer_rank",
+        "peer_count",
+        (money.ratio("total_amount", "peer_total") * F.col("peer_count")).alias("times_average"),
+    )
+
+
 def registration_cohorts(ledger: Ledger, through: date) -> DataFrame:
     """For each registration month, how many of its users book in every month up to ``through``."""
     last = month_index_of(through)
@@ -125,3 +195,7 @@ def registration_cohorts(ledger: Ledger, through: date) -> DataFrame:
         )
         .withColumn("retention", money.ratio("active_users", "cohort_size"))
     )
+
+
+def _pooled_names(ledger: Ledger) -> DataFrame:
+    return ledger.categories.select("category_id", plain("name").alias("category_name"))

@@ -1,15 +1,18 @@
 """Why reported figures disagree or go stale: late entries, shared categories and double entries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cashloom.functions import money
 from cashloom.functions.periods import year_and_month
-from cashloom.functions.text import plain
+from cashloom.functions.text import folded, plain
 from cashloom.ledger import Ledger
 from cashloom.operators.views import labelled
+from cashloom.scale.joins import skew_join
 from cashloom.schemas import TOTAL
 
+_SHARED_BY_DOUBLES = ["user_id", "category_id", "type", "amount", "transaction_day"]
+
 
 def late_entry_restatements(transactions: DataFrame) -> DataFrame:
     """Users' months that gained transactions after they ended, with the net then and now."""
@@ -59,16 +62,29 @@ def ownership_reconciliation(ledger: Ledger) -> DataFrame:
     )
 
 
+def rehomed_transactions(ledger: Ledger) -> DataFrame:
+    """Transactions in another user's category, moved to their own user's with that name and type.
+
+    Names compare without case and accents. Those whose user has no such category are left out.
+    """
+    kinds = ledger.categories.select("category_id", "user_id", "type", folded("name"))
+    kinds = kinds.toDF("category_id", "owner_id", "category_type", "name")
+    homes = kinds.groupBy(F.col("owner_id").alias("user_id"), "category_type", "name")
+    homes = homes.agg(F.min("category_id").alias("home_id"))
+    booked = ledger.transactions.join(kinds, "category_id")
+    shared = booked.where(F.col("user_id") != F.col("owner_id"))
+    moved = skew_join(shared, homes, ["user_id", "category_type", "name"], "inner")
+    return moved.withColumn("category_id", F.col("home_id")).select(ledger.transactions.columns)
+
+
 def duplicate_entries(transactions: DataFrame) -> DataFrame:
     """Groups of transactions that are alike in all but id, time of day and how they are spelled.
 
     ``excess_amount`` is what the repeats add to the reports.
     """
-    shared = ["user_id", "category_id", "type", "amount", "transaction_day"]
     entries = F.col("entry_count")
     return (
-        transactions.withColumn("transaction_day", F.to_date("transaction_date"))
-        .groupBy(*shared, plain(F.coalesce("description", F.lit(""))))
+        _alike(transactions)
         .agg(
             F.min("transaction_id").alias("first_transaction_id"),
             F.max("transaction_id").alias("last_transaction_id"),
@@ -78,8 +94,19 @@ def duplicate_entries(transactions: DataFrame) -> DataFrame:
         .select(
             "first_transaction_id",
             "last_transaction_id",
-            *shared,
+            *_SHARED_BY_DOUBLES,
             entries,
             (F.col("amount") * (entries - 1)).cast(TOTAL).alias("excess_amount"),
         )
     )
+
+
+def repeated_entries(transactions: DataFrame) -> DataFrame:
+    """All transactions of each group of ``duplicate_entries`` but the one with the lowest id."""
+    originals = _alike(transactions).agg(F.min("transaction_id").alias("transaction_id"))
+    return transactions.join(originals, "transaction_id", "left_anti")
+
+
+def _alike(transactions: DataFrame) -> GroupedData:
+    dated = transactions.withColumn("transaction_day", F.to_date("transaction_date"))
+    return dated.groupBy(*_SHARED_BY_DOUBLES, plain(F.coalesce("description", F.lit(""))))

@@ -102,12 +102,13 @@ def answer_monthly_reports(ledger: Ledger, calls: DataFrame) -> DataFrame:
 
 
 def _header_section(wanted: DataFrame, booked: DataFrame, users: DataFrame) -> DataFrame:
-    figures = ("total_income", "total_expense", "amount")
-    totals = booked.groupBy(USER_MONTH).agg(*money.flow_totals(figures))
+    totals = booked.groupBy(USER_MONTH).agg(*money.flow_totals())
     headers = wanted.join(totals, USER_MONTH, "left").join(users, "user_id")
     return headers.select(
         *_item(F.lit("header"), "user_id", "username"),
-        *(money.or_zero(name).alias(name) for name in figures),
+        money.or_zero(F.col("income") - F.col("expense")).alias("amount"),
+        money.or_zero("income").alias("total_income"),
+        money.or_zero("expense").alias("total_expense"),
     )
 
 

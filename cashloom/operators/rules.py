@@ -93,9 +93,9 @@ def known_type() -> Rule:
     return Rule("enum_domain", "type", unknown, "type must be income or expense")
 
 
-def known_operation() -> Rule:
-    unknown = ~F.upper("op").isin(*schemas.ACTIONS)
-    return Rule("enum_domain", "op", unknown, "op must be INSERT, UPDATE or DELETE")
+def known_operation(column: str = "op") -> Rule:
+    unknown = ~F.upper(column).isin(*schemas.ACTIONS)
+    return Rule("enum_domain", column, unknown, f"{column} must be INSERT, UPDATE or DELETE")
 
 
 def email_pattern() -> Rule:

@@ -13,7 +13,7 @@ from cashloom.jobs import changes, summary
 from cashloom.jobs.batches import QUARANTINE
 from cashloom.operators import change_feed
 from cashloom.operators.edits import DELETABLE
-from cashloom.plans.defaults import output_ledger, output_store
+from cashloom.plans.defaults import RUN_TIME, output_ledger, output_store
 from cashloom.schemas import (
     AUDIT_LOG,
     CATEGORIES,
@@ -73,6 +73,11 @@ def audit_delete(spark: SparkSession, source: str) -> DataFrame:
     return _preview_entries(spark, source, DELETE)
 
 
+def net_changes(spark: SparkSession, source: str) -> DataFrame:
+    """The feed boiled down to one change per transaction, to keep a copy of the ledger in step."""
+    return change_feed.net_changes(_preview_journal(spark, source))
+
+
 def changes_monthly_impact(spark: SparkSession, source: str) -> DataFrame:
     """The users' months whose income or expense the change feed would restate."""
     ledger, feed = read_ledger(spark, source), read_table(spark, source, TRANSACTION_CHANGES)
@@ -94,7 +99,7 @@ def update_transactions(
     source: str,
     where: str = "type = 'income' AND amount >= 5000.00",
     assignments: Mapping[str, object] = _DEFAULT_ASSIGNMENTS,
-    now: datetime = datetime(2025, 7, 17),
+    now: datetime = RUN_TIME,
     actor: str = SYSTEM_ACTOR,
     output: str | None = None,
 ) -> DataFrame:
@@ -143,7 +148,11 @@ def refresh_monthly_summary(
     return summary.read_summary(merged)
 
 
-def _preview_entries(spark: SparkSession, source: str, action: str) -> DataFrame:
+def _preview_journal(spark: SparkSession, source: str) -> DataFrame:
     ledger, feed = read_ledger(spark, source), read_table(spark, source, TRANSACTION_CHANGES)
-    entries = change_feed.audit_entries(change_feed.resolve_changes(ledger, feed))
+    return change_feed.resolve_changes(ledger, feed)
+
+
+def _preview_entries(spark: SparkSession, source: str, action: str) -> DataFrame:
+    entries = change_feed.audit_entries(_preview_journal(spark, source))
     return entries.where(F.col("action_type") == action)

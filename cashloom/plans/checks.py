@@ -5,7 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.operators import edits, rules
-from cashloom.operators.checks import dangling_references, mismatched_types, taken_keys, violations
+from cashloom.operators.checks import (
+    dangling_references,
+    mismatched_types,
+    stored_violations,
+    taken_keys,
+    violations,
+)
 from cashloom.operators.rules import Rule
 from cashloom.scale.joins import union_all
 from cashloom.schemas import (
@@ -120,6 +126,11 @@ def check_type_match(spark: SparkSession, source: str) -> DataFrame:
     return union_all(mismatched_types(rows, t, ledger.categories) for t, rows in tables.items())
 
 
+def check_stored_ledger(spark: SparkSession, source: str) -> DataFrame:
+    """All rules on the stored tables themselves, for a ledger that other tools have written."""
+    return stored_violations(read_ledger(spark, source))
+
+
 def check_restrict_delete(spark: SparkSession, source: str) -> DataFrame:
     """Which users and categories in the delete queue may go, and what holds the others back."""
     requests = read_table(spark, source, DELETE_REQUESTS)

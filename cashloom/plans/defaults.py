@@ -1,6 +1,6 @@
 """Arguments that plans fall back on: the reporting period, and where results are written."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +10,7 @@ from cashloom.sources.workspace import new_folder
 
 YEAR, MONTH = 2025, 6
 START, END = date(2025, 1, 1), date(2025, 6, 30)
+RUN_TIME = datetime(2025, 7, 17)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

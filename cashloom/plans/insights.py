@@ -56,6 +56,25 @@ def recurring_payments(spark: SparkSession, source: str, min_months: int = 3) ->
     return patterns.recurring_payments(read_ledger(spark, source).transactions, min_months)
 
 
+def upcoming_payments(
+    spark: SparkSession, source: str, cutoff: date = date(2025, 7, 1), min_months: int = 3
+) -> DataFrame:
+    """The standing payments to expect in the month that starts on the cutoff, with due dates."""
+    return patterns.upcoming_payments(read_ledger(spark, source).transactions, cutoff, min_months)
+
+
+def spending_spikes(spark: SparkSession, source: str, factor: int = 2) -> DataFrame:
+    """The months in which a user spent a multiple of their usual amount in a category."""
+    return patterns.spending_spikes(read_ledger(spark, source).transactions, factor)
+
+
+def peer_spending_ranks(
+    spark: SparkSession, source: str, start: date = START, end: date = END
+) -> DataFrame:
+    """How each user's spending under each category name compares with all other users'."""
+    return patterns.peer_spending_ranks(read_ledger(spark, source), start, end)
+
+
 def registration_cohorts(spark: SparkSession, source: str, through: date = END) -> DataFrame:
     """Retention: how many users of each registration month still book in later months."""
     return patterns.registration_cohorts(read_ledger(spark, source), through)

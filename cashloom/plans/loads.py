@@ -20,15 +20,18 @@ from cashloom.schemas import (
     TRANSACTIONS,
     Table,
 )
+from cashloom.sources.exports import read_export, write_export
 from cashloom.sources.ledger_store import LedgerStore, read_ledger, write_ledger
 from cashloom.sources.tables import read_table, require_schema
 from cashloom.sources.workspace import side_by_side
 
 
-def build_ledger(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Set up a validated ledger with a fresh audit log and views, and count its rows."""
-    store = LedgerStore(spark, output_folder(spark, output))
-    return loads.build_ledger(read_ledger(spark, source), store)
+def build_ledger(
+    spark: SparkSession, source: str, output: str | None = None, text_format: str | None = None
+) -> DataFrame:
+    """Set up a validated ledger from Parquet, CSV or JSON, with audit log, views and row counts."""
+    tables = read_export(spark, source, text_format) if text_format else read_ledger(spark, source)
+    return loads.build_ledger(tables, LedgerStore(spark, output_folder(spark, output)))
 
 
 def ledger_roundtrip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -40,6 +43,15 @@ def ledger_roundtrip(spark: SparkSession, source: str, output: str | None = None
     return stored[TRANSACTIONS]
 
 
+def ledger_export(
+    spark: SparkSession, source: str, output: str | None = None, text_format: str = "json"
+) -> DataFrame:
+    """Write the ledger as JSON Lines or CSV. Returns the transactions as read back."""
+    folder = output_folder(spark, output)
+    write_export(read_ledger(spark, source), folder, text_format)
+    return read_export(spark, folder, text_format).transactions
+
+
 def validate_batch(spark: SparkSession, source: str) -> DataFrame:
     """A dry run of the three single-table loads: whether each line would pass, or why not."""
     ledger = read_ledger(spark, source)

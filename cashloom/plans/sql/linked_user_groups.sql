@@ -4,6 +4,8 @@ WITH RECURSIVE ties AS (
           UNION SELECT user_id, parent_category_id FROM ledger_categories) uses
     JOIN ledger_categories own USING (category_id)
     WHERE uses.user_id <> own.user_id
+      AND uses.user_id IN (SELECT user_id FROM ledger_users)
+      AND own.user_id IN (SELECT user_id FROM ledger_users)
 ), links AS MATERIALIZED (
     FROM (SELECT one, other FROM ties UNION SELECT other, one FROM ties)
 ), reached AS (

@@ -10,8 +10,8 @@ from cashloom.schemas import Table
 from cashloom.sources.filesystem import join
 
 
-def table_path(folder: str, table: Table) -> str:
-    return join(folder, f"{table.name}.parquet")
+def table_path(folder: str, table: Table, file_format: str = "parquet") -> str:
+    return join(folder, f"{table.name}.{file_format}")
 
 
 def require_schema(found: StructType, declared: StructType, origin: str) -> None:
