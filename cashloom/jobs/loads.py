@@ -152,8 +152,9 @@ def build_ledger(source: Ledger, store: LedgerStore) -> DataFrame:
             raise StorageError(f"{store.root} already holds another ledger")
         transactions = source.transactions
         faults = materialize(intake.faulty_transactions(source, transactions), "faults")
-        accepted = transactions.join(faults, "transaction_id", "left_anti")
-        numbered = assign_ids(accepted, "audit_id", "transaction_id", last_id=0)
+        sound = transactions.join(faults, "transaction_id", "left_anti")
+        accepted = store.stage(TRANSACTIONS.name, sound)
+        numbered = assign_ids(store.open(accepted), "audit_id", "transaction_id", last_id=0)
         entries = log_entries(numbered, INSERT, "created_at", F.lit(SYSTEM_ACTOR))
         return {
             USERS.name: Replace(source.users),

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from cashloom.functions.money import count_or_zero
 from cashloom.ledger import Ledger
 from cashloom.operators import requests as queue
-from cashloom.operators.arguments import require_choice
+from cashloom.operators.arguments import require_choice, require_present
 from cashloom.operators.monthly_report import MonthlyReport, generate_monthly_report
 from cashloom.scale.joins import union_all
+from cashloom.schemas import TRANSACTIONS
 from cashloom.sources.store import Replace, TableStore, Upsert
+from cashloom.sources.workspace import materialize, scratch_space
 
 _ANSWERS = {
     queue.MONTHLY_REPORT: queue.answer_monthly_reports,
@@ -23,12 +25,18 @@ def publish_monthly_report(
 ) -> MonthlyReport:
     """Store the four parts together and return them as stored.
 
-    Each month, and each single user's report, has tables of its own, so a rerun replaces no other.
+    For all users, the month is cut out of the ledger once and shared by the parts. Each month,
+    and each single user's report, has tables of its own, so a rerun replaces no other.
     """
-    report = generate_monthly_report(ledger, year, month, user_id)
+    require_present(year, month)
     scope = f"{year}_{month:02d}" + ("" if user_id is None else f"_user_{user_id}")
-    parts = {f"{name}_{scope}": Replace(rows) for name, rows in report._asdict().items()}
-    version = store.latest().commit(parts)
+    with scratch_space(store.spark):
+        if user_id is None:
+            booked = materialize(ledger.transactions_in_month(year, month), "month")
+            ledger = ledger.with_table(TRANSACTIONS, booked)
+        report = generate_monthly_report(ledger, year, month, user_id)
+        parts = {f"{name}_{scope}": Replace(rows) for name, rows in report._asdict().items()}
+        version = store.latest().commit(parts)
     return MonthlyReport(*map(version.read, parts))
 
 
@@ -55,14 +63,15 @@ def serve(ledger: Ledger, requests: DataFrame, report: str, store: TableStore) -
     report = require_choice(report, _ANSWERS)
     checked = queue.check_requests(queue.calls_of(requests, report), ledger.users)
     calls = store.stage(f"{report}_calls", checked)
-    answers = _ANSWERS[report](ledger, store.open(calls).where("accepted"))
-    answers, by_request = answers.sortWithinPartitions("request_id"), ("request_id",)
-    version = store.latest().commit(
-        {
-            f"{report}_calls": Upsert(calls, by_request),
-            f"{report}_answers": Upsert(answers, by_request, touched=calls),
-        }
-    )
+    with scratch_space(store.spark):
+        answers = _ANSWERS[report](ledger, store.open(calls).where("accepted"))
+        answers, by_request = answers.sortWithinPartitions("request_id"), ("request_id",)
+        version = store.latest().commit(
+            {
+                f"{report}_calls": Upsert(calls, by_request),
+                f"{report}_answers": Upsert(answers, by_request, touched=calls),
+            }
+        )
     return version.latest_write(f"{report}_answers")
 
 

@@ -72,7 +72,10 @@ class Ledger:
         _, length = calendar.monthrange(year, month)
         return self.transactions_between(date(year, month, 1), date(year, month, length))
 
+    def with_table(self, table: Table, rows: DataFrame) -> Ledger:
+        """This ledger as it would be with ``rows`` in place of ``table``."""
+        return Ledger(lambda wanted: rows if wanted is table else self._open(wanted))
+
     def with_rows(self, table: Table, rows: DataFrame) -> Ledger:
         """This ledger as it would be with ``rows`` added to ``table``."""
-        extended = self.table(table).unionByName(rows.select(table.columns))
-        return Ledger(lambda wanted: extended if wanted is table else self._open(wanted))
+        return self.with_table(table, self.table(table).unionByName(rows.select(table.columns)))

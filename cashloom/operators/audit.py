@@ -156,18 +156,19 @@ def balances_as_of(ledger: Ledger, moment: datetime) -> DataFrame:
         .select("logged_user_id", "logged_category_id", "logged_amount")
         .toDF("user_id", "category_id", "amount")
     )
-    figures = ("income", "expense", "balance")
     totals = (
         existing.groupBy("user_id", "category_id")
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("entries"))
         .join(ledger.categories.select("category_id", "type"), "category_id")
         .groupBy("user_id")
-        .agg(F.sum("entries").alias("entries"), *money.flow_totals(figures))
+        .agg(F.sum("entries").alias("entries"), *money.flow_totals())
     )
     return ledger.users.join(totals, "user_id", "left").select(
         "user_id",
         money.count_or_zero("entries").alias("transaction_count"),
-        *(money.or_zero(name).alias(name) for name in figures),
+        money.or_zero("income").alias("income"),
+        money.or_zero("expense").alias("expense"),
+        money.or_zero(F.col("income") - F.col("expense")).alias("balance"),
     )
 
 

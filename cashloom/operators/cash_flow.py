@@ -25,10 +25,11 @@ def date_spine(
     return days.select(F.date_add(day_literal(start), F.col("id").cast("int")).alias("date"))
 
 
-def booking_calendar(transactions: DataFrame) -> DataFrame:
+def booking_calendar(transactions: DataFrame, compat: bool = False) -> DataFrame:
     """Every ``date`` from the first transaction's to the last's, with its number of them."""
     days = transactions.groupBy(F.to_date("transaction_date").alias("date")).count()
-    span = days.agg(F.sequence(F.min("date"), F.max("date")).alias("all"))
+    first, last = F.min("date"), F.max("date")
+    span = days.agg(F.sequence(first, compat_end(first, last) if compat else last).alias("all"))
     spine = span.select(F.explode("all").alias("date"))
     return spine.join(days, "date", "left").select(
         "date", money.count_or_zero("count").alias("transaction_count")
@@ -76,6 +77,11 @@ def get_balance_over_time(
     return arguments.in_report_order(series, user_id, ordered, "period")
 
 
+def compat_end(start: Column, end: Column) -> Column:
+    """The day on which a series stops with ``compat``."""
+    return F.least(end, F.date_add(start, COMPAT_MAX_DAYS - 1))
+
+
 def period_flows(opens: Column, closes: Column, compat: bool) -> list[Column]:
     """A period's three sums with zero for null; with ``compat``, times its number of days."""
     flows = {name: money.or_zero(name) for name in money.FLOWS}

@@ -10,9 +10,10 @@ from cashloom.functions.periods import time_literal
 from cashloom.ledger import Ledger
 from cashloom.operators import arguments
 from cashloom.operators.views import amount_and_count, labelled
+from cashloom.scale.joins import prefilter
 from cashloom.schemas import ENTRY_TYPES
 
-BOTH = "both"
+BOTH, EACH = "both", "each"
 TYPE_CHOICES = (*ENTRY_TYPES, BOTH)
 
 
@@ -28,9 +29,10 @@ def get_category_totals(
     """Total and count of every category from ``start`` through ``end``, zeros included.
 
     For ``income`` or ``expense``, both the category and the transaction must have that type.
+    ``each`` gives those two results in one pass, and ``both`` ignores the transactions' types.
     With ``compat`` the range ends at the first instant of ``end`` instead of its last.
     """
-    entry_type = arguments.require_choice(entry_type, TYPE_CHOICES)
+    entry_type = arguments.require_choice(entry_type, (*TYPE_CHOICES, EACH))
     arguments.require_user(ledger, user_id)
     start, end = arguments.require_range(start, end)
     transactions = ledger.transactions_between(start, end)
@@ -49,14 +51,17 @@ def totals_by_category(
     empty_count: int = 0,
 ) -> DataFrame:
     """Sum the given transactions for every category of a type, whoever booked them."""
+    key = ["category_id"]
     if entry_type != BOTH:
-        categories = categories.where(F.col("type") == entry_type)
-        transactions = transactions.where(F.col("type") == entry_type)
+        is_wanted = F.col("type").isin(list(ENTRY_TYPES) if entry_type == EACH else entry_type)
+        categories = categories.where(is_wanted)
+        transactions = transactions.where(is_wanted).withColumnRenamed("type", "category_type")
+        key.append("category_type")
     categories = labelled(arguments.of_user(categories, owner_id))
     if owner_id is not None:
-        transactions = transactions.join(categories, "category_id", "left_semi")
-    totals = transactions.groupBy("category_id").agg(*amount_and_count())
-    return categories.join(totals, "category_id", "left").select(
+        transactions = prefilter(transactions, categories.select("category_id"))
+    totals = transactions.groupBy(key).agg(*amount_and_count())
+    return categories.join(totals, key, "left").select(
         *categories.columns,
         money.or_zero("total_amount").alias("total_amount"),
         F.coalesce("transaction_count", F.lit(empty_count)).alias("transaction_count"),

@@ -79,53 +79,48 @@ def requests_to_delete(transactions: DataFrame, now: datetime, actor: str) -> Da
 
 
 def check_restrict_delete(ledger: Ledger, requests: DataFrame) -> DataFrame:
-    """For each requested user and category: the rows that refer to it, and whether it may go.
+    """For each requested user and category: the rows that refer to it, and whether it may go."""
+    users = _delete_verdicts(
+        "user",
+        requested=requests.select("user_id"),
+        stored=ledger.users.select("user_id"),
+        category_refs=ledger.categories.select("user_id"),
+        transaction_refs=ledger.transactions.select("user_id"),
+        audit_refs=ledger.audit_log.select("user_id"),
+    )
+    categories = _delete_verdicts(
+        "category",
+        requested=requests.select("category_id"),
+        stored=ledger.categories.select("category_id"),
+        category_refs=ledger.categories.select("parent_category_id"),
+        transaction_refs=ledger.transactions.select("category_id"),
+    )
+    return users.unionByName(categories)
 
-    Every mention of an id in any table becomes a row of one aggregation, so no join is needed
-    and a much-used id is counted up before the shuffle.
-    """
 
-    def mentions(rows: DataFrame, *columns: tuple[str, str, str]) -> DataFrame:
-        each = [
-            F.struct(
-                F.lit(target).alias("target"),
-                F.col(column).alias("target_id"),
-                F.lit(role).alias("role"),
-            )
-            for column, target, role in columns
-        ]
-        return rows.select(F.inline(F.array(each))).where(F.isnotnull("target_id"))
-
-    everywhere = [
-        mentions(
-            requests, ("user_id", "user", "requested"), ("category_id", "category", "requested")
-        ),
-        mentions(ledger.users, ("user_id", "user", "stored")),
-        mentions(
-            ledger.categories,
-            ("category_id", "category", "stored"),
-            ("user_id", "user", "category_refs"),
-            ("parent_category_id", "category", "category_refs"),
-        ),
-        mentions(
-            ledger.transactions,
-            ("user_id", "user", "transaction_refs"),
-            ("category_id", "category", "transaction_refs"),
-        ),
-        mentions(ledger.audit_log, ("user_id", "user", "audit_refs")),
-    ]
+def _delete_verdicts(target: str, **mentions: DataFrame) -> DataFrame:
+    """Judge the requested ids from ``mentions``: for each role, a frame with one column of ids.
+
+    All mentions go into one aggregation, so no join is needed and a much-used id is counted up
+    before the shuffle.
+    """
     roles = ("requested", "stored", *_REFERENCE_COUNTS)
+    everywhere = union_all(
+        ids.toDF("target_id").withColumn("role", F.lit(roles.index(role)))
+        for role, ids in mentions.items()
+    )
     outcome = (
         F.when(F.col("stored") == 0, "not_found")
         .when(F.greatest(*_REFERENCE_COUNTS) > 0, "restricted")
         .otherwise(DELETABLE)
     )
     return (
-        union_all(everywhere)
-        .groupBy("target", "target_id")
-        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in roles))
+        everywhere.where(F.isnotnull("target_id"))
+        .groupBy("target_id")
+        .agg(*(F.count_if(F.col("role") == n).alias(role) for n, role in enumerate(roles)))
         .where(F.col("requested") > 0)
-        .select("target", "target_id", *_REFERENCE_COUNTS, outcome.alias("outcome"))
+        .withColumns({"target": F.lit(target), "outcome": outcome})
+        .select("target", "target_id", *_REFERENCE_COUNTS, "outcome")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cashloom.functions import money
 from cashloom.ledger import Ledger
 from cashloom.operators.arguments import in_report_order, of_user, require_present, require_user
-from cashloom.operators.category_totals import totals_by_category
+from cashloom.operators.category_totals import EACH, totals_by_category
 from cashloom.operators.views import MONTH_TOTALS, labelled
 from cashloom.schemas import EXPENSE, INCOME
 
@@ -71,14 +71,14 @@ def category_part(
     user_id: int | None = None,
     compat: bool = False,
 ) -> DataFrame:
-    """Every category of one type with the month's transactions of that type.
+    """Every category of one type, or of ``each``, with the month's transactions of its type.
 
     A category with an empty month counts 0, or 1 with ``compat``.
     """
     booked = ledger.transactions_in_month(year, month)
     empty_count = 1 if compat else 0
     totals = totals_by_category(ledger.categories, booked, entry_type, user_id, empty_count)
-    return totals.drop("category_type")
+    return totals if entry_type == EACH else totals.drop("category_type")
 
 
 def top_part(ledger: Ledger, year: int, month: int, user_id: int | None = None) -> DataFrame:

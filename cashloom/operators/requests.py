@@ -9,14 +9,14 @@ from cashloom import errors
 from cashloom.functions import money
 from cashloom.functions.periods import GRANULARITIES, Granularity, month_index, year_and_month
 from cashloom.ledger import Ledger
-from cashloom.operators.cash_flow import COMPAT_MAX_DAYS, period_flows
+from cashloom.operators.cash_flow import compat_end, period_flows
 from cashloom.operators.category_totals import BOTH, TYPE_CHOICES
 from cashloom.operators.monthly_report import largest_transactions
 from cashloom.operators.views import USER_MONTH, amount_and_count, labelled
-from cashloom.scale.joins import skew_join, union_all
+from cashloom.scale.joins import prefilter, skew_join, union_all
 from cashloom.scale.series import fill_gaps
 from cashloom.scale.windows import OrderedGroups, rank_from_top
-from cashloom.schemas import INCOME, TIME
+from cashloom.schemas import ENTRY_TYPES, INCOME, TIME
 from cashloom.sources.workspace import materialize
 
 MONTHLY_REPORT = "monthly_report"
@@ -81,11 +81,11 @@ def answer_monthly_reports(ledger: Ledger, calls: DataFrame) -> DataFrame:
     calls = calls.toDF("request_id", *USER_MONTH)
     wanted = calls.select(USER_MONTH).distinct()
     dated = ledger.transactions.select("*", *year_and_month("transaction_date"))
-    booked = skew_join(dated, wanted, USER_MONTH, "left_semi")
+    booked = prefilter(dated, calls.select(USER_MONTH))
     sections = [
         _header_section(wanted, booked, ledger.users),
         _category_sections(wanted, dated, ledger.categories),
-        _top_section(booked, ledger.categories),
+        _top_section(wanted, booked, ledger.categories),
     ]
     ranked = _with_position(union_all(sections), [*USER_MONTH, "section"], ["amount"], "item_id")
     return skew_join(calls, ranked, USER_MONTH, "inner").select(
@@ -114,8 +114,10 @@ def _header_section(wanted: DataFrame, booked: DataFrame, users: DataFrame) -> D
 
 def _category_sections(wanted: DataFrame, dated: DataFrame, categories: DataFrame) -> DataFrame:
     cell = ["category_id", "type", "year", "month"]
-    listed = skew_join(categories, wanted, ["user_id"], "inner")
-    totals = dated.groupBy(cell).agg(*amount_and_count())
+    listed = skew_join(categories, wanted, ["user_id"], "inner").select("user_id", "name", *cell)
+    listed = materialize(listed, "listed")
+    booked = prefilter(dated, listed.select("category_id", "year", "month"))
+    totals = booked.groupBy(cell).agg(*amount_and_count())
     return listed.join(totals, cell, "left").select(
         *_item(F.col("type"), "category_id", "name"),
         money.or_zero("total_amount").alias("amount"),
@@ -123,8 +125,8 @@ def _category_sections(wanted: DataFrame, dated: DataFrame, categories: DataFram
     )
 
 
-def _top_section(booked: DataFrame, categories: DataFrame) -> DataFrame:
-    top = largest_transactions(booked, categories, USER_MONTH)
+def _top_section(wanted: DataFrame, booked: DataFrame, categories: DataFrame) -> DataFrame:
+    top = largest_transactions(booked, categories, USER_MONTH).join(wanted, USER_MONTH)
     return top.select(*_item(F.lit("top"), "transaction_id", "category_name"), "amount")
 
 
@@ -194,19 +196,22 @@ def _running_totals(ledger: Ledger, marks: DataFrame) -> DataFrame:
     ``amount`` and ``count`` cover all transactions, the ``matching_`` figures those of the
     category's own type. A category has a few rows per day at most, which bounds its window.
     """
+    callers = marks.select("user_id").distinct()
+    asked_for = skew_join(ledger.categories, callers, ["user_id"], "left_semi")
     probes = skew_join(labelled(ledger.categories), marks, ["user_id"], "inner")
-    slot = _slot(F.col("transaction_date")).alias("slot")
-    booked = ledger.transactions.groupBy("category_id", "type", slot).agg(
-        F.sum("amount").alias("amount"), F.count("*").alias("count")
+    booked = (
+        prefilter(ledger.transactions, asked_for.select("category_id"))
+        .groupBy("category_id", "type", _slot(F.col("transaction_date")).alias("slot"))
+        .agg(F.sum("amount").alias("amount"), F.count("*").alias("count"))
     )
     before = Window.partitionBy("category_id").orderBy("slot", F.asc_nulls_first("type"))
     before = before.rowsBetween(Window.unboundedPreceding, 0)
     readings = {}
     for figure in ("amount", "count"):
-        of_type = [F.sum(money.amount_of(side, figure)).over(before) for side in TYPE_CHOICES[:2]]
+        income, expense = (F.sum(money.amount_of(t, figure)).over(before) for t in ENTRY_TYPES)
         is_income = F.col("category_type") == INCOME
         readings[figure] = F.sum(figure).over(before)
-        readings[f"matching_{figure}"] = F.when(is_income, of_type[0]).otherwise(of_type[1])
+        readings[f"matching_{figure}"] = F.when(is_income, income).otherwise(expense)
     timeline = union_all([probes, booked]).withColumns(readings)
     return timeline.where(F.col("user_id").isNotNull()).drop("type")
 
@@ -222,8 +227,7 @@ def answer_balance_over_time(ledger: Ledger, calls: DataFrame, compat: bool = Fa
     last = _by_granularity(lambda step: step.index("end_date"))
     counted = {"from_day": F.col("start_date"), "to_day": F.col("end_date")}
     if compat:
-        cut_off = F.date_add("start_date", COMPAT_MAX_DAYS - 1)
-        calls = calls.withColumn("end_date", F.least("end_date", cut_off))
+        calls = calls.withColumn("end_date", compat_end(F.col("start_date"), F.col("end_date")))
         counted = {
             "from_day": _by_granularity(lambda step: step.first_day(step.index("start_date"))),
             "to_day": _by_granularity(lambda step: step.last_day(step.index("end_date"))),
@@ -231,7 +235,8 @@ def answer_balance_over_time(ledger: Ledger, calls: DataFrame, compat: bool = Fa
 
     months = F.explode(F.sequence(month_index("from_day"), month_index("to_day")))
     call_months = calls.withColumns(counted).withColumn("month", months)
-    days = ledger.transactions.groupBy("user_id", F.to_date("transaction_date").alias("day"))
+    booked = prefilter(ledger.transactions, calls.select("user_id"))
+    days = booked.groupBy("user_id", F.to_date("transaction_date").alias("day"))
     days = days.agg(*money.flow_totals()).withColumn("month", month_index("day"))
     periods = (
         skew_join(call_months, days, ["user_id", "month"], "inner")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cashloom import errors, schemas
 from cashloom.functions import text
+from cashloom.scale.joins import skew_join
 from cashloom.schemas import DESTINATION, MAX_LENGTHS, Table
 
 # Column that lists a row's faults as "column:rule,column:rule". It is empty for a sound row.
@@ -131,7 +132,8 @@ def type_match() -> Rule:
 
 
 def with_user_found(rows: DataFrame, users: DataFrame) -> DataFrame:
-    return rows.join(users.select("user_id", F.lit(True).alias("user_found")), "user_id", "left")
+    known = users.select("user_id", F.lit(True).alias("user_found"))
+    return skew_join(rows, known, ["user_id"], "left")
 
 
 def with_category_type(rows: DataFrame, categories: DataFrame) -> DataFrame:
@@ -141,7 +143,7 @@ def with_category_type(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
 def with_references(rows: DataFrame, users: DataFrame, categories: DataFrame) -> DataFrame:
     """Look up what ``stored_references`` and ``type_match`` need to know about a transaction."""
-    return with_category_type(with_user_found(rows, users), categories)
+    return with_user_found(with_category_type(rows, categories), users)
 
 
 def stored_references() -> list[Rule]:

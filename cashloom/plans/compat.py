@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from cashloom.ledger import Ledger
 from cashloom.operators import requests as queue
 from cashloom.operators import views
-from cashloom.operators.cash_flow import get_balance_over_time
-from cashloom.operators.category_totals import BOTH, get_category_totals
+from cashloom.operators.cash_flow import booking_calendar, get_balance_over_time
+from cashloom.operators.category_totals import BOTH, EACH, get_category_totals
 from cashloom.operators.monthly_report import category_part
 from cashloom.plans.defaults import END, MONTH, START, YEAR
-from cashloom.scale.joins import union_all
-from cashloom.schemas import ENTRY_TYPES, EXPENSE, INCOME, REPORT_REQUESTS
+from cashloom.schemas import EXPENSE, INCOME, REPORT_REQUESTS
 from cashloom.sources.ledger_store import read_ledger
 from cashloom.sources.tables import read_table
 
@@ -47,17 +46,13 @@ def monthly_report_categories_compat(
     spark: SparkSession, source: str, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
     """Both category sections of the monthly report, where an empty category counts 1."""
-    ledger = read_ledger(spark, source)
-    return union_all(
-        category_part(ledger, year, month, section, compat=True).select(
-            "user_id",
-            F.lit(section).alias("section"),
-            "category_id",
-            "category_name",
-            "total_amount",
-            "transaction_count",
-        )
-        for section in ENTRY_TYPES
+    return category_part(read_ledger(spark, source), year, month, EACH, compat=True).select(
+        "user_id",
+        F.col("category_type").alias("section"),
+        "category_id",
+        "category_name",
+        "total_amount",
+        "transaction_count",
     )
 
 
@@ -72,8 +67,7 @@ def category_totals_by_type_compat(
     spark: SparkSession, source: str, start: date = START, end: date = END
 ) -> DataFrame:
     """Each type's category totals over a range that ends at the first instant of its end date."""
-    ledger = read_ledger(spark, source)
-    return union_all(get_category_totals(ledger, start, end, t, compat=True) for t in ENTRY_TYPES)
+    return get_category_totals(read_ledger(spark, source), start, end, EACH, compat=True)
 
 
 def balance_daily_compat(
@@ -97,6 +91,11 @@ def balance_monthly_compat(
     return get_balance_over_time(read_ledger(spark, source), "monthly", start, end, compat=True)
 
 
+def date_spine_compat(spark: SparkSession, source: str) -> DataFrame:
+    """The part of the ledger's calendar that one series covers before it stops."""
+    return booking_calendar(read_ledger(spark, source).transactions, compat=True)
+
+
 def category_totals_compat(spark: SparkSession, source: str) -> DataFrame:
     """The legacy answers to all queued category total calls. A missing date matches nothing."""
     ledger = read_ledger(spark, source)

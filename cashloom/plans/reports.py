@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cashloom.jobs.reports import headers_with_row_counts, publish_monthly_report
 from cashloom.operators import lookups, views
 from cashloom.operators.cash_flow import booking_calendar, get_balance_over_time
-from cashloom.operators.category_totals import BOTH, get_category_totals
+from cashloom.operators.category_totals import BOTH, EACH, get_category_totals
 from cashloom.operators.monthly_report import category_part, header_part, top_part
 from cashloom.plans.defaults import END, MONTH, START, YEAR, output_store
-from cashloom.scale.joins import union_all
-from cashloom.schemas import ENTRY_TYPES, EXPENSE, INCOME
+from cashloom.schemas import EXPENSE, INCOME
 from cashloom.sources.ledger_store import read_ledger
 
 USER_OVERVIEW = """
@@ -137,13 +136,11 @@ def category_totals_by_type(
     source: str,
     start: date = START,
     end: date = END,
-    entry_type: str | None = None,
+    entry_type: str = EACH,
     user_id: int | None = None,
 ) -> DataFrame:
-    """Category totals over a range for one type; without a type, for each of the two in turn."""
-    ledger = read_ledger(spark, source)
-    types = ENTRY_TYPES if entry_type is None else [entry_type]
-    return union_all(get_category_totals(ledger, start, end, each, user_id) for each in types)
+    """Totals of income or expense categories, or of each, from transactions of the same type."""
+    return get_category_totals(read_ledger(spark, source), start, end, entry_type, user_id)
 
 
 def balance_daily(

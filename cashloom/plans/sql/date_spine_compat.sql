@@ -1,0 +1,5 @@
+WITH $entries,
+span AS (SELECT min(day) AS first_day, max(day) AS last_day FROM entries)
+SELECT first_day + n::INT AS date,
+       (SELECT count(*) FROM entries WHERE day = first_day + n::INT) AS transaction_count
+FROM span JOIN range(1000) AS offsets(n) ON n <= last_day - first_day

@@ -6,13 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most keys that ``prefilter`` broadcasts: some tens of megabytes as a hash table.
+MAX_FILTER_KEYS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *conditions: Column
+) -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always able to split over many tasks.
 
     Spark splits a skewed join only if both inputs come straight from a shuffle and no later
@@ -22,4 +27,16 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), [*same_key, *conditions], how)
+    return joined.drop(*renamed.values())
+
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out, before any shuffle, rows that a later join with ``keys`` would discard anyway.
+
+    ``keys`` has only numeric columns, which ``rows`` has too. They are counted first, and if
+    they are too many to broadcast, all rows are kept and the later join does the work.
+    """
+    if keys.count() > MAX_FILTER_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")

@@ -20,7 +20,8 @@ def min_piece_rows(spark: SparkSession) -> int:
 
 def wanted_pieces(spark: SparkSession) -> int:
     """Enough pieces to fill the shuffle partitions evenly."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return min(partitions * _PIECES_PER_PARTITION, MAX_PIECES)
 
 

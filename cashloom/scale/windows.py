@@ -110,6 +110,7 @@ class OrderedGroups:
         if count <= piece_rows:
             return cls(keys, order, row_id)
 
+        # The probes only place the cuts. Their number follows the pieces wanted, not the rows.
         step = min(_PROBES_PER_PIECE, piece_rows)
         probes = (
             rows.where(F.pmod(F.xxhash64(*keys, row_id), piece_rows // step) == 0)
@@ -144,6 +145,7 @@ class OrderedGroups:
             .groupBy(piece)
             .agg(*(s.summarize_piece(order).alias(carried[name]) for name, s in scans.items()))
         )
+        # There are at most three summaries per cut, however many rows there are.
         carries = summaries.withColumns(
             {
                 carried[name]: scan.across_pieces(

@@ -11,6 +11,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch needs more generated classes than Spark keeps, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # No job adds code to its session, so executors need not ask the session for every class.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

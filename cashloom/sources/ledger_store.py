@@ -56,15 +56,12 @@ class LedgerStore(TableStore):
         """Rewrite each ledger table as one folder of its own, transactions by month."""
         return write_ledger(self.ledger(), self.root)
 
-    def _write(self, table: str, rows: DataFrame, path: str) -> StructType:
+    def _layout(self, table: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         if table != TRANSACTIONS.name or not (MONTH_FOLDER in rows.columns or self._by_month()):
-            return super()._write(table, rows, path)
-        rows = _with_month_folder(rows)
+            return super()._layout(table, rows)
         # Rebalancing splits a busy month over many tasks, and packs quiet months together.
-        arranged = rows.hint("rebalance", MONTH_FOLDER)
-        arranged = arranged.sortWithinPartitions(MONTH_FOLDER, "user_id")
-        arranged.write.partitionBy(MONTH_FOLDER).parquet(path)
-        return rows.schema
+        balanced = _with_month_folder(rows).hint("rebalance", MONTH_FOLDER)
+        return balanced.sortWithinPartitions(MONTH_FOLDER, "user_id"), [MONTH_FOLDER]
 
     def _by_month(self) -> bool:
         parts = self.latest().tables.get(TRANSACTIONS.name)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashloom.errors import StorageError
+from cashloom.scale.joins import skew_join, union_all
 from cashloom.sources.filesystem import FileSystem, join
 from cashloom.sources.tables import read_checked
 from cashloom.sources.workspace import scratch_space, side_by_side
@@ -161,13 +162,14 @@ class TableStore:
         if not self._files.publish_text(self._commit_path(version.number), listing):
             raise StorageError(f"Another job has changed {self.root}; run this one again")
 
-    def stage(self, table: str, rows: DataFrame | Part) -> Part:
-        """Write rows that no reader sees until they are committed."""
+    def stage(self, table: str, rows: DataFrame | Part, **options: object) -> Part:
+        """Write rows, with any writer options. No reader sees them until they are committed."""
         if isinstance(rows, Part):
             return rows
         folder = f"{table}-{uuid4().hex}"
-        schema = self._write(table, rows, join(self.root, DATA, folder))
-        return Part(folder, schema.jsonValue())
+        rows, subfolders = self._layout(table, rows)
+        rows.write.options(**options).partitionBy(subfolders).parquet(join(self.root, DATA, folder))
+        return Part(folder, rows.schema.jsonValue())
 
     def path(self, part: Part) -> str:
         return part.folder if part.outside else join(self.root, DATA, part.folder)
@@ -182,12 +184,11 @@ class TableStore:
         """The rows of consecutive parts, less those that a later part has replaced."""
         rows = _numbered_union({age: self.open(part) for age, part in enumerate(parts)})
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+            rows = skew_join(rows, matching, matching.columns, "left_semi")
         keys = self._replaced_keys(parts)
         if keys is not None:
-            same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in keys.columns[:-1]]
-            later = F.col("old._part") < F.col("new._part")
-            rows = rows.alias("old").join(keys.alias("new"), [*same_key, later], "left_anti")
+            is_older = F.col("_part") < F.col("_replaced_in")
+            rows = skew_join(rows, keys, keys.columns[:-1], "left_anti", is_older)
         return rows.drop("_part")
 
     def merge(self, table: str, parts: list[Part]) -> Part:
@@ -196,7 +197,7 @@ class TableStore:
         keys = self._replaced_keys(parts)
         if keys is None:
             return merged
-        keys = keys.drop("_part")
+        keys = keys.drop("_replaced_in")
         return replace(merged, key=tuple(keys.columns), replaced=self.stage("keys", keys).folder)
 
     def unused_folders(self) -> list[str]:
@@ -207,9 +208,9 @@ class TableStore:
         names = self._files.names(data) if self._files.exists(data) else []
         return sorted(join(data, name) for name in names if name not in used)
 
-    def _write(self, table: str, rows: DataFrame, path: str) -> StructType:
-        rows.write.parquet(path)
-        return rows.schema
+    def _layout(self, table: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows as they are to be written, and the columns that divide them into subfolders."""
+        return rows, []
 
     def _replaced_keys(self, parts: list[Part]) -> DataFrame | None:
         """Every replaced key, with the number of the last part that replaces it."""
@@ -221,12 +222,11 @@ class TableStore:
         if not keys:
             return None
         key = parts[max(keys)].key
-        return _numbered_union(keys).groupBy(*key).agg(F.max("_part").alias("_part"))
+        return _numbered_union(keys).groupBy(*key).agg(F.max("_part").alias("_replaced_in"))
 
     def _commit_path(self, number: int) -> str:
         return join(self.root, COMMITS, f"{number:010d}.json")
 
 
 def _numbered_union(frames: Mapping[int, DataFrame]) -> DataFrame:
-    numbered = (rows.withColumn("_part", F.lit(number)) for number, rows in frames.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), numbered)
+    return union_all(rows.withColumn("_part", F.lit(number)) for number, rows in frames.items())

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.schemas import Table
-from cashloom.sources.store import Batch, Replace, TableStore
+from cashloom.sources.store import Batch, Replace, TableStore, Version, Writes
 from cashloom.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
-_ROWS_PER_FILE = 250_000
+_MAX_FILE_ROWS = 1_000_000
 
 
 def read_stream(
@@ -33,11 +33,11 @@ def replay_table(
     rows, folder = read_table(spark, source, table), table_path(source, table)
     if len(rows.inputFiles()) < batches:
         name = f"replayed_{table.name}"
-        version = store.commit_once(Batch(name), lambda _: {name: Replace(_cut(rows, batches))})
-        rows, folder = version.read(name), store.path(version.tables[name][0])
-    return read_stream(spark, folder, table, max(len(rows.inputFiles()) // batches, 1))
 
+        def cut(_: Version) -> Writes:
+            file_rows = min(math.ceil(rows.count() / batches), _MAX_FILE_ROWS)
+            return {name: Replace(store.stage(name, rows, maxRecordsPerFile=file_rows))}
 
-def _cut(rows: DataFrame, batches: int) -> DataFrame:
-    files_per_batch = max(math.ceil(rows.count() / batches / _ROWS_PER_FILE), 1)
-    return rows.repartition(batches * files_per_batch)
+        version = store.commit_once(Batch(name), cut)
+        rows, folder = version.read(name), store.path(version.tables[name][0])
+    return read_stream(spark, folder, table, max(round(len(rows.inputFiles()) / batches), 1))

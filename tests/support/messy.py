@@ -109,7 +109,7 @@ def _categories(dice):
         rows.category(
             number,
             dice.skewed([*USER_IDS, UNKNOWN]),
-            _type_of(number),
+            "transfer" if number in (14, 15) else _type_of(number),
             name=dice.choice([*NAMES, f"Name {number}"]),
             parent_category_id=parents.get(number),
         )
@@ -140,7 +140,7 @@ def _log_entry(dice, number):
         "old_amount": dice.choice([None, *AMOUNTS[:2]]),
         "new_amount": dice.choice([None, *AMOUNTS[:2]]),
         "old_category_id": dice.choice([None, 10, 12]),
-        "new_category_id": dice.choice([None, 10, 12, UNKNOWN]),
+        "new_category_id": dice.choice([None, 10, 14, UNKNOWN]),
         "action_timestamp": dice.moment(),
         "changed_by": dice.choice(["clerk", "Clerk", ""]),
     }

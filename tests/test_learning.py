@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from cashloom import Ledger, read_ledger
+from cashloom import read_ledger
 from cashloom.learning.category_suggestion import suggest_categories
 from cashloom.learning.expense_forecast import forecast_expense
 from cashloom.learning.lapse_risk import score_lapse_risk
@@ -31,7 +31,7 @@ def large(spark, source):
 
 def with_transactions(ledger, transactions):
     """The ledger with other transactions, in another order and other partitions."""
-    return Ledger.of(ledger.users, ledger.categories, transactions.repartition(3), ledger.audit_log)
+    return ledger.with_table(TRANSACTIONS, transactions.repartition(3))
 
 
 def measure(source, statement, predictions):

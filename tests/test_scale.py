@@ -3,16 +3,18 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cashloom.scale import graphs, windows
-from cashloom.scale.joins import skew_join
+from cashloom.catalog import PLANS
+from cashloom.plans import sql
+from cashloom.scale import graphs, joins, windows
 from cashloom.scale.numbering import assign_ids
 from cashloom.scale.pieces import MIN_ROWS_SETTING
-from tests.support.comparing import assert_same_rows, plan_of
+from tests.support.comparing import assert_same_rows, plan_of, run_sql
 
 ROWS = 30_000
 
@@ -84,11 +86,18 @@ class TestWindows:
 
 def test_a_join_with_per_key_totals_is_split(skewed):
     counts = skewed.groupBy("key").count()
-    joined = skew_join(skewed, counts, ["key"], "inner")
+    joined = joins.skew_join(skewed, counts, ["key"], "inner")
     assert_same_rows(joined, skewed.join(counts, "key").select(joined.columns))
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("name", [name for name in PLANS if name.startswith("serve_")])
+def test_a_queue_too_long_to_broadcast_gets_the_same_answers(spark, messy_folder, name):
+    with patch.object(joins, "MAX_FILTER_KEYS", 0):
+        answers = PLANS[name](spark, messy_folder)
+    assert_same_rows(answers, run_sql(messy_folder, sql.statements()[name]))
+
+
 def test_ids_are_consecutive_and_spread_however_the_order_values_lie(cluster):
     lumpy = cluster.range(ROWS).selectExpr("id", "if(id < 100, id, 1000000000000 + id) AS line")
     numbered = assign_ids(lumpy, "number", "line", last_id=2**40)
