@@ -8,8 +8,10 @@ from cashloom.operators.monthly_report import generate_monthly_report
 from cashloom.operators.views import register_views
 from cashloom.session import build_session
 from cashloom.sources.ledger_store import LedgerStore, read_ledger, write_ledger
+from cashloom.sources.tables import Folders
 
 __all__ = [
+    "Folders",
     "Ledger",
     "LedgerError",
     "LedgerStore",

@@ -15,6 +15,7 @@ from typing import get_args, get_origin
 from cashloom.catalog import PLANS
 from cashloom.errors import LedgerError
 from cashloom.session import build_session
+from cashloom.sources.tables import Folders
 
 _PARSERS = {
     date: date.fromisoformat,
@@ -28,10 +29,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     plan, master = PLANS[options.pop("plan")], options.pop("master")
     save, file_format, shown = options.pop("save"), options.pop("format"), options.pop("show")
+    source, inputs = options.pop("source"), options.pop("inputs")
     logging.basicConfig()
     logging.getLogger("cashloom").setLevel(logging.INFO)
     try:
-        result = plan(build_session(master), **options)
+        result = plan(build_session(master), Folders(source, inputs or source), **options)
     except LedgerError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -49,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(plan)
         command = commands.add_parser(name, help=summary, description=summary)
         command.add_argument("source", help="folder with the ledger's tables")
+        command.add_argument("--inputs", help="folder with the input tables, if not the source")
         _, _, *parameters = inspect.signature(plan).parameters.values()
         for parameter in parameters:
             command.add_argument(

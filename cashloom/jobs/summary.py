@@ -1,20 +1,18 @@
 """A stored monthly summary that takes in new transactions without rereading the old ones.
 
-Sums can simply be added to, but counts of distinct categories cannot. So a second table records
-which categories each user and month has used, and only a first use adds to a count.
+Sums could simply be added to, but counts of distinct categories cannot. So every load also keeps
+its totals per category, and the user-months that a load touches are summed anew from those.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.functions import money
 from cashloom.operators import views
-from cashloom.operators.views import CATEGORY_COUNTS, MONTH_TOTALS, USER_MONTH
+from cashloom.operators.views import CATEGORY_USE, USER_MONTH
 from cashloom.sources.store import Append, Batch, TableStore, Upsert, Version, Writes
 
 SUMMARY = "monthly_summary"
 _USES = "category_uses"
-_USE_KEY = [*USER_MONTH, "type", "category_id"]
 
 
 def merge_load(store: TableStore, load_id: str, transactions: DataFrame) -> Version:
@@ -23,32 +21,33 @@ def merge_load(store: TableStore, load_id: str, transactions: DataFrame) -> Vers
 
 
 def summary_writes(transactions: DataFrame, latest: Version) -> Writes:
-    """The writes that insert or update just those user-months that ``transactions`` touch."""
-    store, uses = latest.store, views.category_use(transactions)
-    if _USES in latest.tables:
-        known = latest.read(_USES, matching=uses.select(_USE_KEY)).where("is_first")
-        uses = uses.join(known.select(*_USE_KEY, "is_first"), _USE_KEY, "left")
-        uses = uses.withColumn("is_first", F.isnull("is_first"))
-    else:
-        uses = uses.withColumn("is_first", F.lit(True))
-    staged = store.stage(_USES, uses)
-    uses = store.open(staged)
+    """The writes that insert or update just those user-months that ``transactions`` touch.
 
-    months = views.month_figures(uses, counted=F.col("is_first"))
-    if SUMMARY in latest.tables:
-        stored = latest.read(SUMMARY, matching=months.select(USER_MONTH))
-        months = months.unionByName(stored.select(months.columns))
-    merged = months.groupBy(USER_MONTH).agg(
-        *(money.total(name).alias(name) for name in MONTH_TOTALS),
-        *(F.sum(name).alias(name) for name in CATEGORY_COUNTS.values()),
-        F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("merge_action"),
-        F.lit(latest.number + 1).alias("merged_in"),
+    Each row of the summary tells in which version it was inserted, and in which last updated.
+    """
+    store, this_version = latest.store, F.lit(latest.number + 1)
+    staged = store.stage(_USES, views.category_use(transactions).withColumn("since", this_version))
+    uses = store.open(staged)
+    if _USES in latest.tables:
+        uses = (
+            uses.unionByName(latest.read(_USES, matching=uses.select(USER_MONTH).distinct()))
+            .groupBy(CATEGORY_USE)
+            .agg(F.sum("amount").alias("amount"), F.min("since").alias("since"))
+        )
+    months = uses.groupBy(USER_MONTH).agg(
+        *views.month_figures(),
+        F.min("since").alias("inserted_in"),
+        this_version.alias("updated_in"),
     )
-    return {_USES: Append(staged), SUMMARY: Upsert(merged, tuple(USER_MONTH))}
+    return {_USES: Append(staged), SUMMARY: Upsert(months, tuple(USER_MONTH))}
 
 
 def read_summary(version: Version) -> DataFrame:
     """The summary, with ``merge_action`` telling what this version's load did to each row."""
-    is_fresh = F.col("merged_in") == version.number
-    action = F.when(is_fresh, F.col("merge_action")).otherwise("unchanged")
-    return version.read(SUMMARY).withColumn("merge_action", action).drop("merged_in")
+    action = (
+        F.when(F.col("inserted_in") == version.number, "inserted")
+        .when(F.col("updated_in") == version.number, "updated")
+        .otherwise("unchanged")
+    )
+    summary = version.read(SUMMARY).withColumn("merge_action", action)
+    return summary.drop("inserted_in", "updated_in")

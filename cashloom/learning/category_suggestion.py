@@ -39,6 +39,8 @@ def suggest_categories(ledger: Ledger, cutoff: date) -> Learned:
     categories = ledger.categories.select(*_SIDE, "category_id", plain("name").alias("name"))
 
     seen = _clues(past, "category_id").groupBy("category_id", "kind", "clue").count()
+    # An exact amount only tells something once it has recurred.
+    seen = seen.where((F.col("kind") != "amount") | (F.col("count") > 1))
     seen = materialize(seen.join(categories, "category_id"), "clues")
     weight = F.coalesce(*(F.when(F.col("kind") == k, w) for k, w in _CLUE_WEIGHTS.items()))
     peer_words = seen.where(F.col("kind") == "word").groupBy("type", "clue", "name").count()

@@ -126,7 +126,8 @@ def _category_sections(wanted: DataFrame, dated: DataFrame, categories: DataFram
 
 
 def _top_section(wanted: DataFrame, booked: DataFrame, categories: DataFrame) -> DataFrame:
-    top = largest_transactions(booked, categories, USER_MONTH).join(wanted, USER_MONTH)
+    asked_for = skew_join(booked, wanted, USER_MONTH, "left_semi")
+    top = largest_transactions(asked_for, categories, USER_MONTH)
     return top.select(*_item(F.lit("top"), "transaction_id", "category_name"), "amount")
 
 

@@ -27,6 +27,7 @@ from cashloom.schemas import (
 
 TOP_CATEGORIES = 3
 USER_MONTH = ["user_id", "year", "month"]
+CATEGORY_USE = [*USER_MONTH, "type", "category_id"]
 MONTH_TOTALS = ("total_income", "total_expense", "net_balance")
 CATEGORY_COUNTS = {INCOME: "income_categories_count", EXPENSE: "expense_categories_count"}
 SHORT_TABLE_NAMES = {USERS: "users", CATEGORIES: "categories", TRANSACTIONS: "transactions"}
@@ -58,19 +59,14 @@ def lifetime_totals() -> list[Column]:
 
 def category_use(transactions: DataFrame) -> DataFrame:
     """The ``amount`` per user, month, type and category."""
-    by_use = transactions.groupBy(
-        "user_id", *year_and_month("transaction_date"), "type", "category_id"
-    )
-    return by_use.agg(F.sum("amount").alias("amount"))
+    dated = transactions.select("*", *year_and_month("transaction_date"))
+    return dated.groupBy(CATEGORY_USE).agg(F.sum("amount").alias("amount"))
 
 
-def month_figures(uses: DataFrame, counted: Column) -> DataFrame:
-    """Totals per user and month of ``category_use`` rows, and how many of them are ``counted``."""
-    counts = [
-        F.count_if(counted & (F.col("type") == entry_type)).alias(name)
-        for entry_type, name in CATEGORY_COUNTS.items()
-    ]
-    return uses.groupBy(USER_MONTH).agg(*money.flow_totals(MONTH_TOTALS), *counts)
+def month_figures() -> list[Column]:
+    """Aggregates over ``category_use`` rows: a month's totals, and its categories of each type."""
+    counts = [F.count_if(F.col("type") == t).alias(name) for t, name in CATEGORY_COUNTS.items()]
+    return [*money.flow_totals(MONTH_TOTALS), *counts]
 
 
 def monthly_summary(ledger: Ledger, ordered: bool = False) -> DataFrame:
@@ -78,7 +74,7 @@ def monthly_summary(ledger: Ledger, ordered: bool = False) -> DataFrame:
 
     A user without transactions has one row with a null month and net, and zeros elsewhere.
     """
-    months = month_figures(category_use(ledger.transactions), F.lit(True))
+    months = category_use(ledger.transactions).groupBy(USER_MONTH).agg(*month_figures())
     zeros = {name: money.or_zero(name) for name in ("total_income", "total_expense")}
     zeros |= {name: money.count_or_zero(name) for name in CATEGORY_COUNTS.values()}
     summary = _usernames(ledger).join(months, "user_id", "left").withColumns(zeros)

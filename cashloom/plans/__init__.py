@@ -1,6 +1,8 @@
 """Ready-to-run entry points. Each takes a session and a source folder and returns a DataFrame.
 
 The source folder holds one ``<table name>.parquet`` per table, or is a ledger that this library
-has written. Plans that write take an ``output`` folder; without one they write to a new place in
-the shared work folder. No plan changes its source, unless that is also given as the output.
+has written. ``Folders`` pairs a ledger with a separate folder of inputs.
+
+Plans that write take an ``output`` folder; without one they write to a new place in the shared
+work folder. No plan changes its source, unless that is also given as the output.
 """

@@ -6,30 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.operators import audit
 from cashloom.sources.ledger_store import read_ledger
+from cashloom.sources.tables import Source
 
 
-def audit_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def audit_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions on which the table and the audit log disagree."""
     return audit.reconcile(read_ledger(spark, source))
 
 
-def audit_chain_breaks(spark: SparkSession, source: str) -> DataFrame:
+def audit_chain_breaks(spark: SparkSession, source: Source) -> DataFrame:
     """Audit entries that contradict the one before them: a sign of lost or altered history."""
     return audit.chain_breaks(read_ledger(spark, source).audit_log)
 
 
-def transaction_versions(spark: SparkSession, source: str) -> DataFrame:
+def transaction_versions(spark: SparkSession, source: Source) -> DataFrame:
     """A history table: every version of every transaction, and when it was valid."""
     return audit.transaction_versions(read_ledger(spark, source).audit_log)
 
 
 def balances_as_of(
-    spark: SparkSession, source: str, moment: datetime = datetime(2025, 1, 1)
+    spark: SparkSession, source: Source, moment: datetime = datetime(2025, 1, 1)
 ) -> DataFrame:
     """Every user's balance just before a past moment, rebuilt from the audit log."""
     return audit.balances_as_of(read_ledger(spark, source), moment)
 
 
-def audit_activity(spark: SparkSession, source: str) -> DataFrame:
+def audit_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Who inserted, updated and deleted how much in each month."""
     return audit.activity(read_ledger(spark, source).audit_log)

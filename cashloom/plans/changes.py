@@ -27,13 +27,13 @@ from cashloom.schemas import (
     UPDATE,
 )
 from cashloom.sources.ledger_store import ledger_at, read_ledger
-from cashloom.sources.tables import read_table
+from cashloom.sources.tables import Source, read_table
 
 _DEFAULT_ASSIGNMENTS = MappingProxyType({"amount": Decimal("5500.00")})
 
 
 def validate_changes(
-    spark: SparkSession, source: str, output: str | None = None, on_error: str = QUARANTINE
+    spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
     """Tell whether each change in the feed would apply, or else which rule stops it."""
     ledger, feed = read_ledger(spark, source), read_table(spark, source, TRANSACTION_CHANGES)
@@ -43,7 +43,7 @@ def validate_changes(
 
 
 def apply_changes(
-    spark: SparkSession, source: str, output: str | None = None, on_error: str = QUARANTINE
+    spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
     """Apply and log the change feed. Returns the new transaction table."""
     feed = read_table(spark, source, TRANSACTION_CHANGES)
@@ -51,34 +51,34 @@ def apply_changes(
     return ledger_at(version).transactions
 
 
-def audit_trail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def audit_trail(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Apply and log the change feed, writing only changed rows. Returns the new audit rows."""
     feed = read_table(spark, source, TRANSACTION_CHANGES)
     version = changes.apply_feed(output_ledger(spark, source, output), feed, rewrite=False)
     return version.latest_write(AUDIT_LOG.name).select("seq", *AUDIT_LOG.columns)
 
 
-def audit_insert(spark: SparkSession, source: str) -> DataFrame:
+def audit_insert(spark: SparkSession, source: Source) -> DataFrame:
     """The audit entries that the feed's inserts would make: new values, and no old ones."""
     return _preview_entries(spark, source, INSERT)
 
 
-def audit_update(spark: SparkSession, source: str) -> DataFrame:
+def audit_update(spark: SparkSession, source: Source) -> DataFrame:
     """The audit entries that the feed's updates would make, under the user after the change."""
     return _preview_entries(spark, source, UPDATE)
 
 
-def audit_delete(spark: SparkSession, source: str) -> DataFrame:
+def audit_delete(spark: SparkSession, source: Source) -> DataFrame:
     """The audit entries that the feed's deletes would make: old values, under the old user."""
     return _preview_entries(spark, source, DELETE)
 
 
-def net_changes(spark: SparkSession, source: str) -> DataFrame:
+def net_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The feed boiled down to one change per transaction, to keep a copy of the ledger in step."""
     return change_feed.net_changes(_preview_journal(spark, source))
 
 
-def changes_monthly_impact(spark: SparkSession, source: str) -> DataFrame:
+def changes_monthly_impact(spark: SparkSession, source: Source) -> DataFrame:
     """The users' months whose income or expense the change feed would restate."""
     ledger, feed = read_ledger(spark, source), read_table(spark, source, TRANSACTION_CHANGES)
     journal = change_feed.resolve_changes(ledger, feed)
@@ -86,7 +86,7 @@ def changes_monthly_impact(spark: SparkSession, source: str) -> DataFrame:
 
 
 def apply_category_changes(
-    spark: SparkSession, source: str, output: str | None = None, on_error: str = QUARANTINE
+    spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
     """Move and switch categories as their feed says. Returns the table with counts of changes."""
     feed = read_table(spark, source, CATEGORY_CHANGES)
@@ -96,7 +96,7 @@ def apply_category_changes(
 
 def update_transactions(
     spark: SparkSession,
-    source: str,
+    source: Source,
     where: str = "type = 'income' AND amount >= 5000.00",
     assignments: Mapping[str, object] = _DEFAULT_ASSIGNMENTS,
     now: datetime = RUN_TIME,
@@ -112,21 +112,27 @@ def update_transactions(
     return updated.select(*TRANSACTIONS.columns, matched, "old_amount")
 
 
-def delete_transactions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def delete_transactions(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Delete the transactions in the delete queue, keeping history. Returns the new audit rows."""
     requests = read_table(spark, source, DELETE_REQUESTS)
     version = changes.delete_transactions(output_ledger(spark, source, output), requests)
     return version.latest_write(AUDIT_LOG.name)
 
 
-def cascade_audit_delete(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def cascade_audit_delete(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Erase the transactions in the delete queue and their history. Returns the remaining log."""
     requests = read_table(spark, source, DELETE_REQUESTS)
     version = changes.erase_transactions(output_ledger(spark, source, output), requests)
     return ledger_at(version).audit_log
 
 
-def delete_unreferenced(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def delete_unreferenced(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Delete the queued users and categories that nothing refers to. Returns those deleted."""
     requests = read_table(spark, source, DELETE_REQUESTS)
     version = changes.delete_unreferenced(output_ledger(spark, source, output), requests)
@@ -136,7 +142,7 @@ def delete_unreferenced(spark: SparkSession, source: str, output: str | None = N
 
 def refresh_monthly_summary(
     spark: SparkSession,
-    source: str,
+    source: Source,
     entered_since: datetime = datetime(2025, 6, 1),
     output: str | None = None,
 ) -> DataFrame:
@@ -148,11 +154,11 @@ def refresh_monthly_summary(
     return summary.read_summary(merged)
 
 
-def _preview_journal(spark: SparkSession, source: str) -> DataFrame:
+def _preview_journal(spark: SparkSession, source: Source) -> DataFrame:
     ledger, feed = read_ledger(spark, source), read_table(spark, source, TRANSACTION_CHANGES)
     return change_feed.resolve_changes(ledger, feed)
 
 
-def _preview_entries(spark: SparkSession, source: str, action: str) -> DataFrame:
+def _preview_entries(spark: SparkSession, source: Source, action: str) -> DataFrame:
     entries = change_feed.audit_entries(_preview_journal(spark, source))
     return entries.where(F.col("action_type") == action)

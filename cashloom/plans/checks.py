@@ -28,20 +28,20 @@ from cashloom.schemas import (
     Table,
 )
 from cashloom.sources.ledger_store import read_ledger
-from cashloom.sources.tables import read_table
+from cashloom.sources.tables import Source, read_table
 
 
-def check_not_null(spark: SparkSession, source: str) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls in the required columns of incoming users, categories and transactions."""
     return _check(spark, source, {table: rules.required_values(table) for table in DESTINATION})
 
 
-def check_strict_types(spark: SparkSession, source: str) -> DataFrame:
+def check_strict_types(spark: SparkSession, source: Source) -> DataFrame:
     """Incoming text that is too long, and amounts, dates and flags that cannot be read."""
     return _check(spark, source, {table: rules.strict_types(table) for table in DESTINATION})
 
 
-def check_enum_domain(spark: SparkSession, source: str) -> DataFrame:
+def check_enum_domain(spark: SparkSession, source: Source) -> DataFrame:
     """Types other than income or expense, and operations other than insert, update or delete."""
     checked = {
         INCOMING_CATEGORIES: [rules.known_type()],
@@ -51,12 +51,12 @@ def check_enum_domain(spark: SparkSession, source: str) -> DataFrame:
     return _check(spark, source, checked)
 
 
-def check_email(spark: SparkSession, source: str) -> DataFrame:
+def check_email(spark: SparkSession, source: Source) -> DataFrame:
     """Incoming emails without an @ and a dot after it."""
     return _check(spark, source, {INCOMING_USERS: [rules.email_pattern()]})
 
 
-def check_positive_amount(spark: SparkSession, source: str) -> DataFrame:
+def check_positive_amount(spark: SparkSession, source: Source) -> DataFrame:
     """Incoming and changed amounts that are zero or less in whole cents."""
     checked = {
         INCOMING_TRANSACTIONS: [rules.positive_amount_text()],
@@ -65,23 +65,23 @@ def check_positive_amount(spark: SparkSession, source: str) -> DataFrame:
     return _check(spark, source, checked)
 
 
-def check_primary_key(spark: SparkSession, source: str) -> DataFrame:
+def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     """Incoming users and categories whose own id is stored or on an earlier line."""
     keys = {INCOMING_USERS: [rules.USER_ID_KEY], INCOMING_CATEGORIES: [rules.CATEGORY_ID_KEY]}
     return _check_keys(spark, source, keys)
 
 
-def check_unique_user(spark: SparkSession, source: str) -> DataFrame:
+def check_unique_user(spark: SparkSession, source: Source) -> DataFrame:
     """Incoming usernames and emails that are taken, whatever their case and accents."""
     return _check_keys(spark, source, {INCOMING_USERS: [rules.USERNAME_KEY, rules.EMAIL_KEY]})
 
 
-def check_unique_category(spark: SparkSession, source: str) -> DataFrame:
+def check_unique_category(spark: SparkSession, source: Source) -> DataFrame:
     """Incoming categories whose owner already has that name under that type."""
     return _check_keys(spark, source, {INCOMING_CATEGORIES: [rules.CATEGORY_NAME_KEY]})
 
 
-def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """References from incoming rows and the audit log to rows neither stored nor incoming.
 
     The log keeps the history of deleted transactions, so those get a rule name of their own.
@@ -108,7 +108,7 @@ def check_foreign_keys(spark: SparkSession, source: str) -> DataFrame:
     return union_all(dangling_references(rows[table], table, *link) for table, *link in links)
 
 
-def check_self_parent(spark: SparkSession, source: str) -> DataFrame:
+def check_self_parent(spark: SparkSession, source: Source) -> DataFrame:
     """Stored, incoming and changed categories that are their own parent."""
     checked = [rules.self_parent()]
     stored = violations(read_ledger(spark, source).categories, CATEGORIES, checked)
@@ -116,7 +116,7 @@ def check_self_parent(spark: SparkSession, source: str) -> DataFrame:
     return stored.unionByName(inputs)
 
 
-def check_type_match(spark: SparkSession, source: str) -> DataFrame:
+def check_type_match(spark: SparkSession, source: Source) -> DataFrame:
     """Incoming and stored transactions whose type is not that of their category."""
     ledger = read_ledger(spark, source)
     tables = {
@@ -126,23 +126,25 @@ def check_type_match(spark: SparkSession, source: str) -> DataFrame:
     return union_all(mismatched_types(rows, t, ledger.categories) for t, rows in tables.items())
 
 
-def check_stored_ledger(spark: SparkSession, source: str) -> DataFrame:
+def check_stored_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """All rules on the stored tables themselves, for a ledger that other tools have written."""
     return stored_violations(read_ledger(spark, source))
 
 
-def check_restrict_delete(spark: SparkSession, source: str) -> DataFrame:
+def check_restrict_delete(spark: SparkSession, source: Source) -> DataFrame:
     """Which users and categories in the delete queue may go, and what holds the others back."""
     requests = read_table(spark, source, DELETE_REQUESTS)
     return edits.check_restrict_delete(read_ledger(spark, source), requests)
 
 
-def _check(spark: SparkSession, source: str, checked: Mapping[Table, Sequence[Rule]]) -> DataFrame:
+def _check(
+    spark: SparkSession, source: Source, checked: Mapping[Table, Sequence[Rule]]
+) -> DataFrame:
     return union_all(violations(read_table(spark, source, t), t, checked[t]) for t in checked)
 
 
 def _check_keys(
-    spark: SparkSession, source: str, keys: Mapping[Table, Sequence[rules.UniqueKey]]
+    spark: SparkSession, source: Source, keys: Mapping[Table, Sequence[rules.UniqueKey]]
 ) -> DataFrame:
     ledger = read_ledger(spark, source)
     return union_all(

@@ -20,30 +20,30 @@ from cashloom.operators.monthly_report import category_part
 from cashloom.plans.defaults import END, MONTH, START, YEAR
 from cashloom.schemas import EXPENSE, INCOME, REPORT_REQUESTS
 from cashloom.sources.ledger_store import read_ledger
-from cashloom.sources.tables import read_table
+from cashloom.sources.tables import Source, read_table
 
 
-def monthly_category_summary_compat(spark: SparkSession, source: str) -> DataFrame:
+def monthly_category_summary_compat(spark: SparkSession, source: Source) -> DataFrame:
     """Totals per category and month, where an unused category counts 1."""
     return views.monthly_category_summary(read_ledger(spark, source), compat=True)
 
 
 def monthly_report_income_compat(
-    spark: SparkSession, source: str, year: int = YEAR, month: int = MONTH
+    spark: SparkSession, source: Source, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
     """One month's income by category, where an empty category counts 1."""
     return category_part(read_ledger(spark, source), year, month, INCOME, compat=True)
 
 
 def monthly_report_expense_compat(
-    spark: SparkSession, source: str, year: int = YEAR, month: int = MONTH
+    spark: SparkSession, source: Source, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
     """One month's expense by category, where an empty category counts 1."""
     return category_part(read_ledger(spark, source), year, month, EXPENSE, compat=True)
 
 
 def monthly_report_categories_compat(
-    spark: SparkSession, source: str, year: int = YEAR, month: int = MONTH
+    spark: SparkSession, source: Source, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
     """Both category sections of the monthly report, where an empty category counts 1."""
     return category_part(read_ledger(spark, source), year, month, EACH, compat=True).select(
@@ -57,59 +57,59 @@ def monthly_report_categories_compat(
 
 
 def category_totals_both_compat(
-    spark: SparkSession, source: str, start: date = START, end: date = END
+    spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
     """All categories' totals over a range that ends at the first instant of its end date."""
     return get_category_totals(read_ledger(spark, source), start, end, BOTH, compat=True)
 
 
 def category_totals_by_type_compat(
-    spark: SparkSession, source: str, start: date = START, end: date = END
+    spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
     """Each type's category totals over a range that ends at the first instant of its end date."""
     return get_category_totals(read_ledger(spark, source), start, end, EACH, compat=True)
 
 
 def balance_daily_compat(
-    spark: SparkSession, source: str, start: date = START, end: date = END
+    spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
     """All users' daily series, which stops after 1,000 days."""
     return get_balance_over_time(read_ledger(spark, source), "daily", start, end, compat=True)
 
 
 def balance_weekly_compat(
-    spark: SparkSession, source: str, start: date = START, end: date = END
+    spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
     """All users' weekly series, with whole edge weeks and sums multiplied by days."""
     return get_balance_over_time(read_ledger(spark, source), "weekly", start, end, compat=True)
 
 
 def balance_monthly_compat(
-    spark: SparkSession, source: str, start: date = START, end: date = END
+    spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
     """All users' monthly series, with whole edge months and sums multiplied by days."""
     return get_balance_over_time(read_ledger(spark, source), "monthly", start, end, compat=True)
 
 
-def date_spine_compat(spark: SparkSession, source: str) -> DataFrame:
+def date_spine_compat(spark: SparkSession, source: Source) -> DataFrame:
     """The part of the ledger's calendar that one series covers before it stops."""
     return booking_calendar(read_ledger(spark, source).transactions, compat=True)
 
 
-def category_totals_compat(spark: SparkSession, source: str) -> DataFrame:
+def category_totals_compat(spark: SparkSession, source: Source) -> DataFrame:
     """The legacy answers to all queued category total calls. A missing date matches nothing."""
     ledger = read_ledger(spark, source)
     calls = _accepted_calls(spark, source, ledger, queue.CATEGORY_TOTALS)
     return queue.requested_category_totals(ledger, calls, compat=True)
 
 
-def balance_over_time_compat(spark: SparkSession, source: str) -> DataFrame:
+def balance_over_time_compat(spark: SparkSession, source: Source) -> DataFrame:
     """The legacy answers to all queued calls for a series. No granularity means monthly."""
     ledger = read_ledger(spark, source)
     calls = _accepted_calls(spark, source, ledger, queue.BALANCE_OVER_TIME)
     return queue.answer_balance_over_time(ledger, calls, compat=True).drop("granularity")
 
 
-def _accepted_calls(spark: SparkSession, source: str, ledger: Ledger, report: str) -> DataFrame:
+def _accepted_calls(spark: SparkSession, source: Source, ledger: Ledger, report: str) -> DataFrame:
     calls = queue.calls_of(read_table(spark, source, REPORT_REQUESTS), report)
     return queue.check_requests(calls, ledger.users, compat=True).where("accepted")

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from cashloom.sources.ledger_store import LedgerStore
 from cashloom.sources.store import TableStore
+from cashloom.sources.tables import Source
 from cashloom.sources.workspace import new_folder
 
 YEAR, MONTH = 2025, 6
@@ -21,6 +22,6 @@ def output_store(spark: SparkSession, output: str | None) -> TableStore:
     return TableStore(spark, output_folder(spark, output))
 
 
-def output_ledger(spark: SparkSession, source: str, output: str | None) -> LedgerStore:
+def output_ledger(spark: SparkSession, source: Source, output: str | None) -> LedgerStore:
     """The ledger to change: the one at ``output``, which starts as the source's if it is new."""
     return LedgerStore.continuing(spark, output_folder(spark, output), source)

@@ -7,30 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from cashloom.operators import hierarchy
 from cashloom.plans.defaults import END, START
 from cashloom.sources.ledger_store import read_ledger
+from cashloom.sources.tables import Source
 
 
-def category_paths(spark: SparkSession, source: str) -> DataFrame:
+def category_paths(spark: SparkSession, source: Source) -> DataFrame:
     """Each category's root, depth and full path."""
     return hierarchy.category_paths(read_ledger(spark, source).categories)
 
 
-def category_cycles(spark: SparkSession, source: str) -> DataFrame:
+def category_cycles(spark: SparkSession, source: Source) -> DataFrame:
     """Cycles of parents, of any length, and the categories below them."""
     return hierarchy.category_cycles(read_ledger(spark, source).categories)
 
 
 def category_rollup(
-    spark: SparkSession, source: str, start: date = START, end: date = END
+    spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
     """Each category's totals over a range, including all categories below it."""
     return hierarchy.category_rollup(read_ledger(spark, source), start, end)
 
 
-def category_cleanup_order(spark: SparkSession, source: str) -> DataFrame:
+def category_cleanup_order(spark: SparkSession, source: Source) -> DataFrame:
     """The unused categories that can be deleted, and in which order so that no link breaks."""
     return hierarchy.category_cleanup_order(read_ledger(spark, source))
 
 
-def linked_user_groups(spark: SparkSession, source: str) -> DataFrame:
+def linked_user_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Users who share categories, and so can only be exported or closed together."""
     return hierarchy.linked_user_groups(read_ledger(spark, source))

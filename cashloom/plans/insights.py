@@ -7,91 +7,92 @@ from pyspark.sql import DataFrame, SparkSession
 from cashloom.operators import estimates, patterns, reconciliation, statements
 from cashloom.plans.defaults import END, START
 from cashloom.sources.ledger_store import read_ledger
+from cashloom.sources.tables import Source
 
 
-def running_balance(spark: SparkSession, source: str) -> DataFrame:
+def running_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Account statements: each transaction with its user's balance after it."""
     return statements.running_balance(read_ledger(spark, source).transactions)
 
 
-def monthly_trends(spark: SparkSession, source: str) -> DataFrame:
+def monthly_trends(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's months without gaps, with closing balance, changes and savings rate."""
     return statements.monthly_trends(read_ledger(spark, source).transactions)
 
 
-def overdraft_spells(spark: SparkSession, source: str) -> DataFrame:
+def overdraft_spells(spark: SparkSession, source: Source) -> DataFrame:
     """The runs of days on which a user's balance closed below zero."""
     return statements.overdraft_spells(read_ledger(spark, source).transactions)
 
 
-def late_entry_restatements(spark: SparkSession, source: str) -> DataFrame:
+def late_entry_restatements(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly reports that entries made after the month's end have outdated."""
     return reconciliation.late_entry_restatements(read_ledger(spark, source).transactions)
 
 
-def ownership_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def ownership_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Why each user's balance is not the net of their own categories."""
     return reconciliation.ownership_reconciliation(read_ledger(spark, source))
 
 
-def duplicate_entries(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_entries(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions that were entered more than once, and what the repeats add up to."""
     return reconciliation.duplicate_entries(read_ledger(spark, source).transactions)
 
 
 def category_month_grid(
-    spark: SparkSession, source: str, start: date = START, end: date = END
+    spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
     """Each category's months side by side, with its share of the owner's income or expense."""
     return patterns.category_month_grid(read_ledger(spark, source), start, end)
 
 
-def ledger_subtotals(spark: SparkSession, source: str) -> DataFrame:
+def ledger_subtotals(spark: SparkSession, source: Source) -> DataFrame:
     """Totals of all users by type, category name, year and month, with subtotals."""
     return patterns.ledger_subtotals(read_ledger(spark, source))
 
 
-def recurring_payments(spark: SparkSession, source: str, min_months: int = 3) -> DataFrame:
+def recurring_payments(spark: SparkSession, source: Source, min_months: int = 3) -> DataFrame:
     """Standing payments: the same amount in the same category, month after month."""
     return patterns.recurring_payments(read_ledger(spark, source).transactions, min_months)
 
 
 def upcoming_payments(
-    spark: SparkSession, source: str, cutoff: date = date(2025, 7, 1), min_months: int = 3
+    spark: SparkSession, source: Source, cutoff: date = date(2025, 7, 1), min_months: int = 3
 ) -> DataFrame:
     """The standing payments to expect in the month that starts on the cutoff, with due dates."""
     return patterns.upcoming_payments(read_ledger(spark, source).transactions, cutoff, min_months)
 
 
-def spending_spikes(spark: SparkSession, source: str, factor: int = 2) -> DataFrame:
+def spending_spikes(spark: SparkSession, source: Source, factor: int = 2) -> DataFrame:
     """The months in which a user spent a multiple of their usual amount in a category."""
     return patterns.spending_spikes(read_ledger(spark, source).transactions, factor)
 
 
 def peer_spending_ranks(
-    spark: SparkSession, source: str, start: date = START, end: date = END
+    spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
     """How each user's spending under each category name compares with all other users'."""
     return patterns.peer_spending_ranks(read_ledger(spark, source), start, end)
 
 
-def registration_cohorts(spark: SparkSession, source: str, through: date = END) -> DataFrame:
+def registration_cohorts(spark: SparkSession, source: Source, through: date = END) -> DataFrame:
     """Retention: how many users of each registration month still book in later months."""
     return patterns.registration_cohorts(read_ledger(spark, source), through)
 
 
-def approx_monthly_activity(spark: SparkSession, source: str) -> DataFrame:
+def approx_monthly_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated numbers of users and categories in use per month, per year and overall."""
     return estimates.monthly_activity(read_ledger(spark, source).transactions)
 
 
-def approx_amount_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_amount_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the amounts per type and month."""
     return estimates.amount_percentiles(read_ledger(spark, source).transactions)
 
 
 def approx_frequent_descriptions(
-    spark: SparkSession, source: str, min_share: float = 0.005
+    spark: SparkSession, source: Source, min_share: float = 0.005
 ) -> DataFrame:
     """The most common descriptions of income and of expenses, with estimated counts."""
     return estimates.frequent_descriptions(read_ledger(spark, source).transactions, min_share)

@@ -4,7 +4,9 @@ Plans that predict store two tables, ``predictions`` and ``evaluation``, and log
 """
 
 import logging
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,48 +19,51 @@ from cashloom.learning.unusual_transactions import flag_unusual
 from cashloom.plans.defaults import output_store
 from cashloom.sources.ledger_store import read_ledger
 from cashloom.sources.store import Replace, TableStore
+from cashloom.sources.tables import Source
+from cashloom.sources.workspace import scratch_space
 
 _log = logging.getLogger(__name__)
 
 
 def learned_category_suggestion(
-    spark: SparkSession, source: str, cutoff: date = date(2025, 4, 1), output: str | None = None
+    spark: SparkSession, source: Source, cutoff: date = date(2025, 4, 1), output: str | None = None
 ) -> DataFrame:
     """A suggested category for each transaction from ``cutoff`` on, learned from earlier ones."""
-    learned = suggest_categories(read_ledger(spark, source), cutoff)
-    return _publish(learned, output_store(spark, output))
+    learn = partial(suggest_categories, read_ledger(spark, source), cutoff)
+    return _publish(learn, output_store(spark, output))
 
 
 def learned_expense_forecast(
-    spark: SparkSession, source: str, cutoff: date = date(2025, 6, 1), output: str | None = None
+    spark: SparkSession, source: Source, cutoff: date = date(2025, 6, 1), output: str | None = None
 ) -> DataFrame:
     """Each user's expected expense in the month that starts on ``cutoff``."""
-    learned = forecast_expense(read_ledger(spark, source).transactions, cutoff)
-    return _publish(learned, output_store(spark, output))
+    learn = partial(forecast_expense, read_ledger(spark, source).transactions, cutoff)
+    return _publish(learn, output_store(spark, output))
 
 
 def learned_lapse_risk(
-    spark: SparkSession, source: str, cutoff: date = date(2025, 4, 1), output: str | None = None
+    spark: SparkSession, source: Source, cutoff: date = date(2025, 4, 1), output: str | None = None
 ) -> DataFrame:
     """How likely each recently active user is to book nothing in the quarter from ``cutoff``."""
-    learned = score_lapse_risk(read_ledger(spark, source), cutoff)
-    return _publish(learned, output_store(spark, output))
+    learn = partial(score_lapse_risk, read_ledger(spark, source), cutoff)
+    return _publish(learn, output_store(spark, output))
 
 
 def learned_spending_segments(
-    spark: SparkSession, source: str, segments: int = SEGMENTS
+    spark: SparkSession, source: Source, segments: int = SEGMENTS
 ) -> DataFrame:
     """Users grouped by how their expenses spread over category names."""
     return segment_users(read_ledger(spark, source), segments)
 
 
-def learned_unusual_transactions(spark: SparkSession, source: str) -> DataFrame:
+def learned_unusual_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Transactions whose amount, category or time of day is out of character for their user."""
     return flag_unusual(read_ledger(spark, source))
 
 
-def _publish(learned: Learned, store: TableStore) -> DataFrame:
-    tables = {name: Replace(rows) for name, rows in learned._asdict().items()}
-    version = store.latest().commit(tables)
+def _publish(learn: Callable[[], Learned], store: TableStore) -> DataFrame:
+    with scratch_space(store.spark):
+        tables = {name: Replace(rows) for name, rows in learn()._asdict().items()}
+        version = store.latest().commit(tables)
     _log.info("Evaluation in %s: %s", store.root, version.read("evaluation").first().asDict())
     return version.read("predictions")

@@ -22,19 +22,19 @@ from cashloom.schemas import (
 )
 from cashloom.sources.exports import read_export, write_export
 from cashloom.sources.ledger_store import LedgerStore, read_ledger, write_ledger
-from cashloom.sources.tables import read_table, require_schema
+from cashloom.sources.tables import Source, read_table, require_schema
 from cashloom.sources.workspace import side_by_side
 
 
 def build_ledger(
-    spark: SparkSession, source: str, output: str | None = None, text_format: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, text_format: str | None = None
 ) -> DataFrame:
     """Set up a validated ledger from Parquet, CSV or JSON, with audit log, views and row counts."""
     tables = read_export(spark, source, text_format) if text_format else read_ledger(spark, source)
     return loads.build_ledger(tables, LedgerStore(spark, output_folder(spark, output)))
 
 
-def ledger_roundtrip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def ledger_roundtrip(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the ledger and read it back. Returns the transactions with their month folder."""
     version = write_ledger(read_ledger(spark, source), output_folder(spark, output))
     stored = {table: version.read(table.name) for table in LEDGER_TABLES}
@@ -44,7 +44,7 @@ def ledger_roundtrip(spark: SparkSession, source: str, output: str | None = None
 
 
 def ledger_export(
-    spark: SparkSession, source: str, output: str | None = None, text_format: str = "json"
+    spark: SparkSession, source: Source, output: str | None = None, text_format: str = "json"
 ) -> DataFrame:
     """Write the ledger as JSON Lines or CSV. Returns the transactions as read back."""
     folder = output_folder(spark, output)
@@ -52,7 +52,7 @@ def ledger_export(
     return read_export(spark, folder, text_format).transactions
 
 
-def validate_batch(spark: SparkSession, source: str) -> DataFrame:
+def validate_batch(spark: SparkSession, source: Source) -> DataFrame:
     """A dry run of the three single-table loads: whether each line would pass, or why not."""
     ledger = read_ledger(spark, source)
 
@@ -64,14 +64,14 @@ def validate_batch(spark: SparkSession, source: str) -> DataFrame:
     return union_all(side_by_side(spark, [partial(verdicts, table) for table in DESTINATION]))
 
 
-def apply_defaults(spark: SparkSession, source: str) -> DataFrame:
+def apply_defaults(spark: SparkSession, source: Source) -> DataFrame:
     """How each incoming transaction reads once typed and defaulted. Bad values show as nulls."""
     lines = read_table(spark, source, INCOMING_TRANSACTIONS)
     typed = intake.apply_defaults(lines, INCOMING_TRANSACTIONS)
     return typed.select("line_id", *TRANSACTIONS.columns[1:])
 
 
-def assign_ids(spark: SparkSession, source: str) -> DataFrame:
+def assign_ids(spark: SparkSession, source: Source) -> DataFrame:
     """The transaction id and audit id that loading would give to each sound incoming line."""
     ledger, lines = read_ledger(spark, source), read_table(spark, source, INCOMING_TRANSACTIONS)
     screened = intake.screen(ledger, lines, INCOMING_TRANSACTIONS)
@@ -80,28 +80,28 @@ def assign_ids(spark: SparkSession, source: str) -> DataFrame:
 
 
 def load_users(
-    spark: SparkSession, source: str, output: str | None = None, on_error: str = QUARANTINE
+    spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
     """Register the incoming users that pass all rules. Returns them typed, with their ids."""
     return _load(spark, source, INCOMING_USERS, output, on_error)
 
 
 def load_categories(
-    spark: SparkSession, source: str, output: str | None = None, on_error: str = QUARANTINE
+    spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
     """Add the incoming categories that pass all rules; a parent may be on an earlier line."""
     return _load(spark, source, INCOMING_CATEGORIES, output, on_error)
 
 
 def load_transactions(
-    spark: SparkSession, source: str, output: str | None = None, on_error: str = QUARANTINE
+    spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
     """Book and log the incoming transactions that pass all rules. Returns them with their ids."""
     return _load(spark, source, INCOMING_TRANSACTIONS, output, on_error)
 
 
 def load_ledger_batch(
-    spark: SparkSession, source: str, output: str | None = None, on_error: str = QUARANTINE
+    spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
     """Load all three incoming tables in one commit. Returns each line's new id or its faults."""
     lines = {table: read_table(spark, source, table) for table in DESTINATION}
@@ -109,14 +109,14 @@ def load_ledger_batch(
     return loads.line_outcomes(loads.load_lines(store, lines, on_error))
 
 
-def bulk_insert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def bulk_insert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Book each statement of incoming transactions whole or not at all. Returns the verdicts."""
     lines = read_table(spark, source, INCOMING_TRANSACTIONS)
     return loads.insert_statements(output_ledger(spark, source, output), lines).drop("first_error")
 
 
 def _load(
-    spark: SparkSession, source: str, incoming: Table, output: str | None, on_error: str
+    spark: SparkSession, source: Source, incoming: Table, output: str | None, on_error: str
 ) -> DataFrame:
     lines = {incoming: read_table(spark, source, incoming)}
     store = output_ledger(spark, source, output)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cashloom.jobs import repairs
 from cashloom.plans.defaults import RUN_TIME, output_ledger
 from cashloom.schemas import AUDIT_LOG, CATEGORIES
+from cashloom.sources.tables import Source
 
 
 def repair_audit_log(
-    spark: SparkSession, source: str, now: datetime = RUN_TIME, output: str | None = None
+    spark: SparkSession, source: Source, now: datetime = RUN_TIME, output: str | None = None
 ) -> DataFrame:
     """Add the missing audit entries, so that log and table agree. Returns the new entries."""
     version = repairs.repair_audit_log(output_ledger(spark, source, output), now)
@@ -19,7 +20,7 @@ def repair_audit_log(
 
 
 def remove_duplicate_entries(
-    spark: SparkSession, source: str, now: datetime = RUN_TIME, output: str | None = None
+    spark: SparkSession, source: Source, now: datetime = RUN_TIME, output: str | None = None
 ) -> DataFrame:
     """Delete the repeats of transactions entered more than once. Returns the new audit rows."""
     version = repairs.remove_duplicate_entries(output_ledger(spark, source, output), now)
@@ -27,7 +28,7 @@ def remove_duplicate_entries(
 
 
 def rehome_shared_bookings(
-    spark: SparkSession, source: str, now: datetime = RUN_TIME, output: str | None = None
+    spark: SparkSession, source: Source, now: datetime = RUN_TIME, output: str | None = None
 ) -> DataFrame:
     """Move bookings in others' categories to their user's like-named ones. Returns the log rows."""
     version = repairs.rehome_shared_bookings(output_ledger(spark, source, output), now)
@@ -35,7 +36,7 @@ def rehome_shared_bookings(
 
 
 def break_category_cycles(
-    spark: SparkSession, source: str, now: datetime = RUN_TIME, output: str | None = None
+    spark: SparkSession, source: Source, now: datetime = RUN_TIME, output: str | None = None
 ) -> DataFrame:
     """Cut one link of every cycle of parents. Returns the categories that became roots."""
     version = repairs.break_category_cycles(output_ledger(spark, source, output), now)

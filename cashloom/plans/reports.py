@@ -12,6 +12,7 @@ from cashloom.operators.monthly_report import category_part, header_part, top_pa
 from cashloom.plans.defaults import END, MONTH, START, YEAR, output_store
 from cashloom.schemas import EXPENSE, INCOME
 from cashloom.sources.ledger_store import read_ledger
+from cashloom.sources.tables import Source
 
 USER_OVERVIEW = """
     WITH months AS (
@@ -43,37 +44,37 @@ USER_OVERVIEW = """
 """
 
 
-def monthly_summary(spark: SparkSession, source: str) -> DataFrame:
+def monthly_summary(spark: SparkSession, source: Source) -> DataFrame:
     """What each user earned, spent and kept in each month, and in how many categories."""
     return views.monthly_summary(read_ledger(spark, source))
 
 
-def monthly_category_summary(spark: SparkSession, source: str) -> DataFrame:
+def monthly_category_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Total and number of transactions per category and month, unused categories included."""
     return views.monthly_category_summary(read_ledger(spark, source))
 
 
-def user_balances(spark: SparkSession, source: str) -> DataFrame:
+def user_balances(spark: SparkSession, source: Source) -> DataFrame:
     """Every user's balance, lifetime income and lifetime expense."""
     return views.user_balances(read_ledger(spark, source))
 
 
-def top_expense_categories(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
+def top_expense_categories(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """Where each user has spent the most, over all time. Ties are kept."""
     return views.top_categories(read_ledger(spark, source), EXPENSE, k)
 
 
-def top_income_categories(spark: SparkSession, source: str, k: int = 3) -> DataFrame:
+def top_income_categories(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
     """Where each user has earned the most, over all time. Ties are kept."""
     return views.top_categories(read_ledger(spark, source), INCOME, k)
 
 
-def category_hierarchy(spark: SparkSession, source: str) -> DataFrame:
+def category_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """Each category beside its direct parent and its owner."""
     return views.category_hierarchy(read_ledger(spark, source))
 
 
-def sql_views(spark: SparkSession, source: str, query: str = USER_OVERVIEW) -> DataFrame:
+def sql_views(spark: SparkSession, source: Source, query: str = USER_OVERVIEW) -> DataFrame:
     """Publish the tables and standing reports by name and query them; by default, per user."""
     views.register_views(read_ledger(spark, source))
     return spark.sql(query)
@@ -81,7 +82,7 @@ def sql_views(spark: SparkSession, source: str, query: str = USER_OVERVIEW) -> D
 
 def monthly_report(
     spark: SparkSession,
-    source: str,
+    source: Source,
     year: int = YEAR,
     month: int = MONTH,
     user_id: int | None = None,
@@ -93,28 +94,28 @@ def monthly_report(
 
 
 def monthly_report_header(
-    spark: SparkSession, source: str, year: int = YEAR, month: int = MONTH
+    spark: SparkSession, source: Source, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
     """Every user's income, expense and net in one month."""
     return header_part(read_ledger(spark, source), year, month)
 
 
 def monthly_report_income(
-    spark: SparkSession, source: str, year: int = YEAR, month: int = MONTH
+    spark: SparkSession, source: Source, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
     """One month's income in every income category."""
     return category_part(read_ledger(spark, source), year, month, INCOME)
 
 
 def monthly_report_expense(
-    spark: SparkSession, source: str, year: int = YEAR, month: int = MONTH
+    spark: SparkSession, source: Source, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
     """One month's expense in every expense category."""
     return category_part(read_ledger(spark, source), year, month, EXPENSE)
 
 
 def monthly_report_top_transactions(
-    spark: SparkSession, source: str, year: int = YEAR, month: int = MONTH
+    spark: SparkSession, source: Source, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
     """The ten largest transactions that each user booked in one month."""
     return top_part(read_ledger(spark, source), year, month)
@@ -122,7 +123,7 @@ def monthly_report_top_transactions(
 
 def category_totals_both(
     spark: SparkSession,
-    source: str,
+    source: Source,
     start: date = START,
     end: date = END,
     user_id: int | None = None,
@@ -133,7 +134,7 @@ def category_totals_both(
 
 def category_totals_by_type(
     spark: SparkSession,
-    source: str,
+    source: Source,
     start: date = START,
     end: date = END,
     entry_type: str = EACH,
@@ -145,7 +146,7 @@ def category_totals_by_type(
 
 def balance_daily(
     spark: SparkSession,
-    source: str,
+    source: Source,
     start: date = START,
     end: date = END,
     user_id: int | None = None,
@@ -156,7 +157,7 @@ def balance_daily(
 
 def balance_weekly(
     spark: SparkSession,
-    source: str,
+    source: Source,
     start: date = START,
     end: date = END,
     user_id: int | None = None,
@@ -167,7 +168,7 @@ def balance_weekly(
 
 def balance_monthly(
     spark: SparkSession,
-    source: str,
+    source: Source,
     start: date = START,
     end: date = END,
     user_id: int | None = None,
@@ -176,26 +177,26 @@ def balance_monthly(
     return get_balance_over_time(read_ledger(spark, source), "monthly", start, end, user_id)
 
 
-def date_spine(spark: SparkSession, source: str) -> DataFrame:
+def date_spine(spark: SparkSession, source: Source) -> DataFrame:
     """The gapless calendar that the ledger spans, which shows the days without any entry."""
     return booking_calendar(read_ledger(spark, source).transactions)
 
 
-def ledger_scan(spark: SparkSession, source: str) -> DataFrame:
+def ledger_scan(spark: SparkSession, source: Source) -> DataFrame:
     """Read every column of the four tables with its declared type, counting rows and nulls."""
     return lookups.column_profile(read_ledger(spark, source))
 
 
-def list_users(spark: SparkSession, source: str) -> DataFrame:
+def list_users(spark: SparkSession, source: Source) -> DataFrame:
     """Every account exactly as stored. A missing or mistyped column is an error."""
     return read_ledger(spark, source).users
 
 
-def table_counts(spark: SparkSession, source: str) -> DataFrame:
+def table_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The row counts of the four ledger tables, to confirm a load."""
     return lookups.table_counts(read_ledger(spark, source))
 
 
-def recent_audit(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
+def recent_audit(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
     """The newest entries of the audit log."""
     return lookups.recent_audit(read_ledger(spark, source), n)

@@ -8,45 +8,49 @@ from cashloom.operators import requests as queue
 from cashloom.plans.defaults import output_store
 from cashloom.schemas import REPORT_REQUESTS
 from cashloom.sources.ledger_store import read_ledger
-from cashloom.sources.tables import read_table
+from cashloom.sources.tables import Source, read_table
 
 
-def check_report_requests(spark: SparkSession, source: str) -> DataFrame:
+def check_report_requests(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each queued call can be answered, and if not, the error that refuses it."""
     requests = read_table(spark, source, REPORT_REQUESTS)
     checked = queue.check_requests(requests, read_ledger(spark, source).users)
     return checked.select("request_id", "report", "accepted", "error")
 
 
-def serve_monthly_reports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def serve_monthly_reports(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Answer and store all monthly report calls, each for its own user and month."""
     return _serve(spark, source, queue.MONTHLY_REPORT, output)
 
 
-def serve_category_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def serve_category_totals(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Answer and store all category total calls, each for its own user, range and type."""
     return _serve(spark, source, queue.CATEGORY_TOTALS, output)
 
 
 def serve_balance_over_time(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Answer and store all calls for a series, each for its own user, range and granularity."""
     return _serve(spark, source, queue.BALANCE_OVER_TIME, output)
 
 
-def user_categories(spark: SparkSession, source: str) -> DataFrame:
+def user_categories(spark: SparkSession, source: Source) -> DataFrame:
     """The categories of all users who have asked for theirs."""
     calls = queue.calls_of(read_table(spark, source, REPORT_REQUESTS), queue.USER_CATEGORIES)
     return lookups.user_categories(read_ledger(spark, source), calls)
 
 
-def user_transactions(spark: SparkSession, source: str) -> DataFrame:
+def user_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """The whole history of all users who have asked for theirs, numbered from the newest."""
     calls = queue.calls_of(read_table(spark, source, REPORT_REQUESTS), queue.USER_TRANSACTIONS)
     return lookups.user_transactions(read_ledger(spark, source), calls)
 
 
-def _serve(spark: SparkSession, source: str, report: str, output: str | None) -> DataFrame:
+def _serve(spark: SparkSession, source: Source, report: str, output: str | None) -> DataFrame:
     requests = read_table(spark, source, REPORT_REQUESTS)
     return serve(read_ledger(spark, source), requests, report, output_store(spark, output))

@@ -10,10 +10,11 @@ from cashloom.plans.defaults import output_ledger, output_store
 from cashloom.schemas import AUDIT_LOG, INCOMING_TRANSACTIONS, TRANSACTION_CHANGES, TRANSACTIONS
 from cashloom.sources.ledger_store import read_ledger
 from cashloom.sources.streams import replay_table
+from cashloom.sources.tables import Source
 from cashloom.streaming import changes, totals, validation
 
 
-def stream_validate(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_validate(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Accept or reject each arriving transaction, naming the columns at fault."""
     store = output_store(spark, output)
     lines = replay_table(source, INCOMING_TRANSACTIONS, store)
@@ -21,7 +22,7 @@ def stream_validate(spark: SparkSession, source: str, output: str | None = None)
     return validation.read_verdicts(store.latest())
 
 
-def stream_audit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Keep the transactions and their audit entries current under a stream of changes."""
     store = output_ledger(spark, source, output)
     feed = replay_table(source, TRANSACTION_CHANGES, store)
@@ -30,7 +31,7 @@ def stream_audit(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def stream_balances_from_changes(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Keep every user's balance current under a stream of inserts, updates and deletes."""
     store = output_store(spark, output)
@@ -40,7 +41,7 @@ def stream_balances_from_changes(
 
 
 def stream_monthly_summary(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Keep the monthly summary current as transactions arrive in any date order."""
     store = output_store(spark, output)
@@ -50,7 +51,9 @@ def stream_monthly_summary(
     return names.join(read_summary(store.latest()), "user_id").drop("merge_action")
 
 
-def stream_user_balances(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_user_balances(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Keep balances and lifetime totals current as transactions arrive."""
     users, store = read_ledger(spark, source).users, output_store(spark, output)
     transactions = replay_table(source, TRANSACTIONS, store)
@@ -59,7 +62,7 @@ def stream_user_balances(spark: SparkSession, source: str, output: str | None =
 
 
 def stream_category_totals_from_log(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Keep category totals current from a stream of audit entries alone."""
     store = output_store(spark, output)
@@ -68,7 +71,9 @@ def stream_category_totals_from_log(
     return store.latest().read(totals.LOGGED_TOTALS)
 
 
-def stream_top_categories(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_top_categories(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Keep each user's three largest income and expense categories current."""
     categories, store = read_ledger(spark, source).categories, output_store(spark, output)
     transactions = replay_table(source, TRANSACTIONS, store)

@@ -11,7 +11,7 @@ from cashloom.ledger import Ledger
 from cashloom.schemas import AUDIT_LOG, LEDGER_TABLES, MONTH_FOLDER, TRANSACTIONS, Table
 from cashloom.sources.filesystem import FileSystem, join
 from cashloom.sources.store import COMMITS, Part, Replace, TableStore, Version
-from cashloom.sources.tables import empty_table, read_table, table_path
+from cashloom.sources.tables import Source, empty_table, folders_of, read_table, table_path
 
 
 class LedgerStore(TableStore):
@@ -22,7 +22,7 @@ class LedgerStore(TableStore):
     """
 
     @classmethod
-    def continuing(cls, spark: SparkSession, root: str, source: str) -> LedgerStore:
+    def continuing(cls, spark: SparkSession, root: str, source: Source) -> LedgerStore:
         """Open the ledger at ``root``. If there is none yet, start it from the one at ``source``.
 
         Plain Parquet tables are listed where they lie instead of being copied, so they must
@@ -32,21 +32,17 @@ class LedgerStore(TableStore):
         latest = store.latest()
         if latest.number:
             return store
-        if _is_store(spark, source):
+        if is_store(spark, source):
             write_ledger(read_ledger(spark, source), root)
             return store
-        files = FileSystem(spark, source)
+        folder = folders_of(source).ledger
+        files = FileSystem(spark, folder)
         paths = {table: files.absolute(table_path(source, table)) for table in LEDGER_TABLES}
         if not any(map(files.exists, paths.values())):
-            raise StorageError(f"No ledger in {source}")
+            raise StorageError(f"No ledger in {folder}")
         if not files.exists(paths[AUDIT_LOG]):
             del paths[AUDIT_LOG]
-        latest.commit(
-            {
-                table.name: Replace(Part(path, table.schema.jsonValue(), outside=True))
-                for table, path in paths.items()
-            }
-        )
+        latest.commit({t.name: Replace(Part.outside_at(paths[t], t.schema)) for t in paths})
         return store
 
     def ledger(self) -> Ledger:
@@ -79,9 +75,10 @@ def ledger_at(version: Version) -> Ledger:
     return Ledger(open_table)
 
 
-def read_ledger(spark: SparkSession, folder: str) -> Ledger:
+def read_ledger(spark: SparkSession, source: Source) -> Ledger:
     """Open a ledger that this library has written, or a folder of plain Parquet tables."""
-    if not _is_store(spark, folder):
+    folder = folders_of(source).ledger
+    if not is_store(spark, folder):
         return Ledger(lambda table: read_table(spark, folder, table))
     latest = LedgerStore(spark, folder).latest()
     if not latest.number:
@@ -97,9 +94,11 @@ def write_ledger(ledger: Ledger, folder: str) -> Version:
     return store.latest().commit({name: Replace(rows) for name, rows in tables.items()})
 
 
-def _with_month_folder(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn(MONTH_FOLDER, year_month("transaction_date"))
+def is_store(spark: SparkSession, source: Source) -> bool:
+    """Whether the source's ledger was written by this library, rather than being plain files."""
+    folder = folders_of(source).ledger
+    return FileSystem(spark, folder).exists(join(folder, COMMITS))
 
 
-def _is_store(spark: SparkSession, folder: str) -> bool:
-    return FileSystem(spark, folder).exists(join(folder, COMMITS))
+def _with_month_folder(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn(MONTH_FOLDER, year_month("transaction_date"))

@@ -10,6 +10,7 @@ A store takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -32,6 +33,8 @@ DATA = "data"
 # A table with this many folders has all but its first, usually by far its largest, merged.
 MAX_PARTS = 32
 
+_log = logging.getLogger(__name__)
+
 
 class Batch(NamedTuple):
     """Identifies a unit of input: a load by its name, a micro-batch by its stream and number."""
@@ -51,6 +54,10 @@ class Part:
     key: tuple[str, ...] = ()
     replaced: str | None = None
 
+    @classmethod
+    def outside_at(cls, path: str, schema: StructType) -> Part:
+        return cls(path, schema.jsonValue(), outside=True)
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -113,12 +120,15 @@ class Version:
         done = {batch.name: (batch.number, number)} if batch else {}
         version = Version(self.store, number, self.tables | written, self.batches | done)
         self.store.publish(version)
+        _log.info("Committed version %d of %s: %s", number, self.store.root, ", ".join(writes))
         return version
 
     def _parts_after(self, table: str, write: Write) -> list[Part]:
         part = self.store.stage(table, write.rows)
         earlier = [] if isinstance(write, Replace) else self.tables.get(table, [])
         if isinstance(write, Upsert) and earlier:
+            if any(other.replaced and tuple(other.key) != write.key for other in earlier):
+                raise StorageError(f"Rows of {table} were replaced by another key than {write.key}")
             keys = part if write.touched is None else self.store.stage("keys", write.touched)
             part = replace(part, key=write.key, replaced=keys.folder)
         if len(earlier) >= MAX_PARTS:
@@ -152,6 +162,7 @@ class TableStore:
         latest = self.latest()
         if latest.holds(batch):
             _, number = latest.batches[batch.name]
+            _log.info("Skipped %s, which is in version %d of %s", batch.name, number, self.root)
             return self.version(number)
         with scratch_space(self.spark):
             return latest.commit(prepare(latest), batch)

@@ -4,9 +4,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cashloom.schemas import Table
-from cashloom.sources.store import Batch, Replace, TableStore, Version, Writes
-from cashloom.sources.tables import read_table, table_path
+from cashloom.schemas import LEDGER_TABLES, Table
+from cashloom.sources.filesystem import FileSystem
+from cashloom.sources.ledger_store import is_store, read_ledger
+from cashloom.sources.store import Batch, Part, Replace, TableStore, Version, Writes
+from cashloom.sources.tables import Source, read_table, table_path
 
 REPLAY_BATCHES = 3
 _MAX_FILE_ROWS = 1_000_000
@@ -22,22 +24,30 @@ def read_stream(
 
 
 def replay_table(
-    source: str, table: Table, store: TableStore, batches: int = REPLAY_BATCHES
+    source: Source, table: Table, store: TableStore, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` micro-batches, to backfill a streaming job.
 
-    A file stream cannot divide a file, so a table with too few files is first cut into more.
-    The pieces are kept in ``store``, where a restarted stream finds the same ones again.
+    ``store`` remembers which folder is replayed, so that a restarted stream finds the same files.
     """
-    spark = store.spark
-    rows, folder = read_table(spark, source, table), table_path(source, table)
-    if len(rows.inputFiles()) < batches:
-        name = f"replayed_{table.name}"
+    name = f"replayed_{table.name}"
+
+    def prepare(_: Version) -> Writes:
+        return {name: Replace(_streamable_files(source, table, store, batches))}
 
-        def cut(_: Version) -> Writes:
-            file_rows = min(math.ceil(rows.count() / batches), _MAX_FILE_ROWS)
-            return {name: Replace(store.stage(name, rows, maxRecordsPerFile=file_rows))}
+    (folder,) = store.commit_once(Batch(name), prepare).tables[name]
+    files_per_batch = max(round(len(store.open(folder).inputFiles()) / batches), 1)
+    return read_stream(store.spark, store.path(folder), table, files_per_batch)
 
-        version = store.commit_once(Batch(name), cut)
-        rows, folder = version.read(name), store.path(version.tables[name][0])
-    return read_stream(spark, folder, table, max(round(len(rows.inputFiles()) / batches), 1))
+
+def _streamable_files(source: Source, table: Table, store: TableStore, batches: int) -> Part:
+    """The table's own folder if it will do, or else a copy: a stream cannot divide a file."""
+    spark = store.spark
+    if table in LEDGER_TABLES and is_store(spark, source):
+        rows = read_ledger(spark, source).table(table)
+    else:
+        rows, path = read_table(spark, source, table), table_path(source, table)
+        if len(rows.inputFiles()) >= max(batches, 2):
+            return Part.outside_at(FileSystem(spark, path).absolute(path), table.schema)
+    file_rows = min(math.ceil(rows.count() / batches), _MAX_FILE_ROWS)
+    return store.stage(f"replayed_{table.name}", rows, maxRecordsPerFile=file_rows)

@@ -1,16 +1,35 @@
 """Typed scans of Parquet tables, each stored as a file or folder ``<table name>.parquet``."""
 
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashloom.errors import SchemaError, StorageError
-from cashloom.schemas import Table
+from cashloom.schemas import LEDGER_TABLES, Table
 from cashloom.sources.filesystem import join
 
 
-def table_path(folder: str, table: Table, file_format: str = "parquet") -> str:
+class Folders(NamedTuple):
+    """A ledger, and a separate folder with input tables that are meant for it."""
+
+    ledger: str
+    inputs: str
+
+
+# One folder that holds all tables, or two.
+Source = str | Folders
+
+
+def folders_of(source: Source) -> Folders:
+    return source if isinstance(source, Folders) else Folders(source, source)
+
+
+def table_path(source: Source, table: Table, file_format: str = "parquet") -> str:
+    ledger, inputs = folders_of(source)
+    folder = ledger if table in LEDGER_TABLES else inputs
     return join(folder, f"{table.name}.{file_format}")
 
 
@@ -41,8 +60,8 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    return read_checked(spark, table_path(folder, table), table.schema)
+def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    return read_checked(spark, table_path(source, table), table.schema)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from cashloom.functions import money
 from cashloom.ledger import Ledger
 from cashloom.operators import change_feed
+from cashloom.operators.audit import with_audit_ids
 from cashloom.scale.joins import union_all
-from cashloom.schemas import TRANSACTION_CHANGES, TRANSACTIONS
+from cashloom.schemas import AUDIT_LOG, TRANSACTION_CHANGES, TRANSACTIONS
 from cashloom.sources.ledger_store import LedgerStore, ledger_at
 from cashloom.sources.store import Batch, Part, Replace, TableStore, Upsert, Version, Writes
-from cashloom.sources.workspace import materialize
+from cashloom.sources.workspace import materialize, scratch_space
 from cashloom.streaming import sink
 
 JOURNAL = "change_journal"
@@ -31,9 +32,10 @@ def maintain_ledger(
 ) -> StreamingQuery:
     """Keep the store's transactions, their audit entries and the refused changes current.
 
-    The entries are keyed by ``seq``: a late change would shift consecutive audit ids.
+    The entries are keyed by ``seq``, since a late change would shift consecutive audit ids.
+    ``extend_audit_log`` gives them ids.
     """
-    opening = ledger_at(store.commit_once(Batch("ledger_stream_opening"), lambda _: {}))
+    opening = _opening_ledger(store)
 
     def writes_for(batch: DataFrame, latest: Version) -> Writes:
         _, staged = _resolve_again(opening, batch, latest)
@@ -50,6 +52,18 @@ def maintain_ledger(
     return sink.start(changes, store, "ledger", writes_for, interval)
 
 
+def extend_audit_log(store: LedgerStore) -> Version:
+    """Number all streamed entries in ``seq`` order, and put them after the opening audit log.
+
+    Run this while the stream is stopped. Doing so again later revises the entries added before.
+    """
+    opening, latest = _opening_ledger(store), store.latest()
+    with scratch_space(store.spark):
+        entries = with_audit_ids(opening, materialize(latest.read(AUDIT_ENTRIES), "entries"), "seq")
+        log = opening.with_rows(AUDIT_LOG, entries).audit_log
+        return latest.commit({AUDIT_LOG.name: Replace(log)})
+
+
 def maintain_balances(
     changes: DataFrame, opening: Ledger, store: TableStore, interval: str | None = None
 ) -> StreamingQuery:
@@ -80,6 +94,11 @@ def maintain_balances(
     return sink.start(changes, store, BALANCES, writes_for, interval)
 
 
+def _opening_ledger(store: LedgerStore) -> Ledger:
+    """The ledger as it was when its stream first started."""
+    return ledger_at(store.commit_once(Batch("ledger_stream_opening"), lambda _: {}))
+
+
 def _resolve_again(
     opening: Ledger, batch: DataFrame, latest: Version
 ) -> tuple[DataFrame | None, Part]:

@@ -7,7 +7,9 @@ import pytest
 from cashloom import read_ledger
 from cashloom.catalog import PLANS
 from cashloom.cli import main
+from cashloom.schemas import TRANSACTION_CHANGES
 from tests.support.comparing import listed
+from tests.support.rows import change, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -38,3 +40,10 @@ def test_a_change_goes_to_the_output_ledger(spark, household_folder, tmp_path):
     assert main(["update_transactions", household_folder, *options, "--output", str(tmp_path)]) == 0
     changed = read_ledger(spark, str(tmp_path)).transactions.where("transaction_id = 1")
     assert listed(changed, "amount") == ["0.10"]
+
+
+def test_inputs_may_lie_apart_from_the_ledger(store, tmp_path_factory, capsys):
+    feed = {TRANSACTION_CHANGES: [change(1, "DELETE", 2)]}
+    delivery = write_tables(tmp_path_factory.mktemp("delivery"), feed)
+    assert main(["audit_delete", store.root, "--inputs", delivery]) == 0
+    assert "1200.50" in capsys.readouterr().out

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cashloom.catalog import PLANS
+from cashloom.operators import audit, views
 from cashloom.plans import sql
 from cashloom.schemas import TRANSACTION_CHANGES, TRANSACTIONS
 from cashloom.sources.store import TableStore
@@ -61,6 +62,8 @@ def test_a_late_change_revises_table_log_and_quarantine(spark, store, tmp_path):
         rows = store.ledger().transactions.where("transaction_id IN (1, 50)")
         entries, refused = map(store.latest().read, (changes.AUDIT_ENTRIES, changes.REFUSED))
         logged = sorted(listed(entries, "seq", "old_amount"))
+        changes.extend_audit_log(store)
+        assert audit.reconcile(store.ledger()).isEmpty()
         return listed(rows, "transaction_id", "amount"), logged, sorted_values(refused, "seq")
 
     updates = change(5, "UPDATE", 1, amount="1.00"), change(6, "UPDATE", 50, amount="2.00")
@@ -69,6 +72,11 @@ def test_a_late_change_revises_table_log_and_quarantine(spark, store, tmp_path):
     assert after(*late) == (["50 2.00"], ["2 5000.00", "3 None", "6 10.00"], [5])
 
 
+def test_a_stored_ledger_can_be_replayed(spark, ledger, store):
+    balances = PLANS["stream_user_balances"](spark, store.root)
+    assert_same_rows(balances, views.user_balances(ledger))
+
+
 def test_an_overtaken_category_leaves_the_ranking_and_can_return(spark, ledger, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", TRANSACTIONS)
     store = TableStore(spark, str(tmp_path / "ranking"))
