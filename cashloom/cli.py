@@ -48,8 +48,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cashloom", description="Run a report or job on a ledger.")
     commands = parser.add_subparsers(dest="plan", required=True, metavar="PLAN")
     for name, plan in PLANS.items():
-        summary = inspect.getdoc(plan)
-        command = commands.add_parser(name, help=summary, description=summary)
+        description = inspect.getdoc(plan).replace("``", "")
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("source", help="folder with the ledger's tables")
         command.add_argument("--inputs", help="folder with the input tables, if not the source")
         _, _, *parameters = inspect.signature(plan).parameters.values()

@@ -123,10 +123,11 @@ def insert_statements(
         verdicts = store.stage(STATEMENTS, intake.statement_verdicts(screened))
         failures = store.open(verdicts).where(~F.col("committed"))
         failures = failures.select("statement_id", "first_bad_line_id", "first_error")
+        committed = materialize(screened.join(failures, "statement_id", "left_anti"), "committed")
         return {
             STATEMENTS: Append(verdicts),
             FAILED_STATEMENTS: Append(screened.join(failures, "statement_id")),
-            **_bookings(store, ledger, screened.join(failures, "statement_id", "left_anti")),
+            **_bookings(store, ledger, committed),
         }
 
     version = store.commit_once(identify("statements", batch_id, lines), prepare)

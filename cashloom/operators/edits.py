@@ -11,7 +11,6 @@ from cashloom.functions.money import count_or_zero
 from cashloom.functions.periods import time_literal
 from cashloom.ledger import Ledger
 from cashloom.operators import rules
-from cashloom.operators.intake import transaction_value_rules
 from cashloom.scale.joins import union_all
 from cashloom.schemas import CATEGORIES, CATEGORY_CHANGES, TRANSACTION_VALUES, TRANSACTIONS
 
@@ -48,7 +47,12 @@ def assign(
 
 def require_valid_update(ledger: Ledger, matches: DataFrame, assigned: set[str]) -> None:
     """Refuse an update that leaves an assigned column of any matched row against the rules."""
-    checked = transaction_value_rules()
+    checked = [
+        *rules.not_null(TRANSACTIONS.required),
+        *rules.lengths(TRANSACTIONS.columns),
+        rules.known_type(),
+        rules.positive_amount(),
+    ]
     if assigned & {"user_id", "category_id"}:
         matches = rules.with_references(matches, ledger.users, ledger.categories)
         checked += rules.stored_references()

@@ -12,7 +12,7 @@ from cashloom.functions.text import plain
 # 2 ** 14 registers give distinct counts a standard error of about 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 # The rank of a percentile is off by at most 1 / accuracy.
-_PERCENTILE_ACCURACY = 2000
+_PERCENTILE_ACCURACY = 1000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -51,7 +51,7 @@ def frequent_descriptions(transactions: DataFrame, min_share: float = 0.005) ->
     to count within a quarter of ``min_share``, and the line is drawn midway between the two.
     """
     listed = math.ceil(2 / min_share)
-    tracked = math.ceil(16 / min_share)
+    tracked = math.ceil(15 / min_share)
     top = F.call_function("approx_top_k", F.col("description"), F.lit(listed), F.lit(tracked))
     return (
         transactions.select("type", plain("description").alias("description"))

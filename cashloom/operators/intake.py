@@ -108,10 +108,9 @@ def screen_categories(ledger: Ledger, lines: DataFrame) -> DataFrame:
     columns = [*INCOMING_CATEGORIES.columns, REASONS]
     lines = materialize(_with_key_reasons(lines, ledger.categories, keys).select(columns), "lines")
 
-    links = materialize(_parent_links(lines.where(is_sound()), ledger.categories), "links")
-    orphans = links.where("dangling").select(F.col("node").alias("top"))
-    doomed = climb(links.select("node", "parent")).ends.join(orphans, "top")
-    doomed = doomed.select(F.col("node").alias("line_id"), "steps")
+    chains = climb(_parent_links(lines.where(is_sound()), ledger.categories)).ends
+    orphans = chains.where("dangling").select(F.col("node").alias("top"))
+    doomed = chains.join(orphans, "top").select(F.col("node").alias("line_id"), "steps")
     parent_rules = [
         rules.self_parent(),
         Rule("foreign_key", "parent_category_id", F.col("steps") == 0, "the parent is unknown"),
@@ -148,19 +147,13 @@ def screen_transactions(ledger: Ledger, lines: DataFrame) -> DataFrame:
 
 
 def faulty_transactions(ledger: Ledger, transactions: DataFrame) -> DataFrame:
-    """``transaction_id`` and ``reasons`` of the typed rows that the insert rules would refuse."""
-    judged = _with_insert_reasons(ledger, with_reasons(transactions, transaction_value_rules()))
-    return judged.where(~is_sound()).select("transaction_id", REASONS)
-
+    """``transaction_id`` and ``reasons`` of the typed rows that cannot enter a new ledger.
 
-def transaction_value_rules() -> list[Rule]:
-    """The rules that a typed transaction must meet without a look at other tables."""
-    return [
-        *rules.not_null(TRANSACTIONS.required),
-        *rules.lengths(TRANSACTIONS.columns),
-        rules.known_type(),
-        rules.positive_amount(),
-    ]
+    A row needs its required values, a positive amount, a stored user and a category of its type.
+    """
+    own_rules = [*rules.not_null(TRANSACTIONS.required), rules.positive_amount()]
+    judged = _with_insert_reasons(ledger, with_reasons(transactions, own_rules))
+    return judged.where(~is_sound()).select("transaction_id", REASONS)
 
 
 def admit(ledger: Ledger, screened: DataFrame, incoming: Table) -> DataFrame:

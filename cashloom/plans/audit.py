@@ -10,27 +10,47 @@ from cashloom.sources.tables import Source
 
 
 def audit_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Transactions on which the table and the audit log disagree."""
+    """Transactions on which the table and the audit log disagree.
+
+    Each is compared with its latest entry. The ``finding`` is unlogged, deleted_but_stored,
+    missing_delete or values_differ; any of them means that a write went past the log.
+    """
     return audit.reconcile(read_ledger(spark, source))
 
 
 def audit_chain_breaks(spark: SparkSession, source: Source) -> DataFrame:
-    """Audit entries that contradict the one before them: a sign of lost or altered history."""
+    """Audit entries that contradict the one before them: a sign of lost or altered history.
+
+    An insert belongs at the start of a history or after a delete, and nothing else does. Any other
+    entry's old values must be the previous entry's new ones.
+    """
     return audit.chain_breaks(read_ledger(spark, source).audit_log)
 
 
 def transaction_versions(spark: SparkSession, source: Source) -> DataFrame:
-    """A history table: every version of every transaction, and when it was valid."""
+    """A history table: every version of every transaction, and when it was valid.
+
+    Each logged insert or update opens a version, and the transaction's next entry ends it. The
+    current version has a null ``valid_to``.
+    """
     return audit.transaction_versions(read_ledger(spark, source).audit_log)
 
 
 def balances_as_of(
     spark: SparkSession, source: Source, moment: datetime = datetime(2025, 1, 1)
 ) -> DataFrame:
-    """Every user's balance just before a past moment, rebuilt from the audit log."""
+    """Every user's balance just before a past moment, rebuilt from the audit log.
+
+    This is what the ledger showed at the time, before later corrections and deletions. The log has
+    no types, so each category's present type is used.
+    """
     return audit.balances_as_of(read_ledger(spark, source), moment)
 
 
 def audit_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Who inserted, updated and deleted how much in each month."""
+    """Who inserted, updated and deleted how much in each month.
+
+    Besides the counts, it shows how many users an actor touched and how much money their updates
+    shifted and their deletes removed, which is where an audit starts to look.
+    """
     return audit.activity(read_ledger(spark, source).audit_log)

@@ -35,7 +35,11 @@ _DEFAULT_ASSIGNMENTS = MappingProxyType({"amount": Decimal("5500.00")})
 def validate_changes(
     spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
-    """Tell whether each change in the feed would apply, or else which rule stops it."""
+    """Tell whether each change in the feed would apply, or else which rule stops it.
+
+    The ledger is left as it is. Changes that would apply and those that would not are written to
+    ``output`` as two tables. With ``on_error`` set to raise, any refusal is an error.
+    """
     ledger, feed = read_ledger(spark, source), read_table(spark, source, TRANSACTION_CHANGES)
     version = changes.validate_feed(ledger, feed, output_store(spark, output), on_error)
     applied, refused = map(version.read, (changes.APPLIED_CHANGES, changes.REFUSED_CHANGES))
@@ -45,14 +49,23 @@ def validate_changes(
 def apply_changes(
     spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
-    """Apply and log the change feed. Returns the new transaction table."""
+    """Apply and log the change feed. Returns the new transaction table.
+
+    Changes take effect in ``seq`` order, each once. An insert needs a free id, an update or delete
+    an existing one, and new values must pass the rules; other changes are quarantined. The whole
+    table is rewritten, and committed together with its audit rows.
+    """
     feed = read_table(spark, source, TRANSACTION_CHANGES)
     version = changes.apply_feed(output_ledger(spark, source, output), feed, on_error)
     return ledger_at(version).transactions
 
 
 def audit_trail(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Apply and log the change feed, writing only changed rows. Returns the new audit rows."""
+    """Apply and log the change feed, writing only changed rows. Returns the new audit rows.
+
+    Every applied change is logged with the amount and category before and after it, even an update
+    that alters nothing. Ids continue the log in ``seq`` order.
+    """
     feed = read_table(spark, source, TRANSACTION_CHANGES)
     version = changes.apply_feed(output_ledger(spark, source, output), feed, rewrite=False)
     return version.latest_write(AUDIT_LOG.name).select("seq", *AUDIT_LOG.columns)
@@ -74,12 +87,20 @@ def audit_delete(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def net_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """The feed boiled down to one change per transaction, to keep a copy of the ledger in step."""
+    """The feed boiled down to one change per transaction, to keep a copy of the ledger in step.
+
+    Refused changes, and those that cancel out, are gone. ``applied_count`` tells how many changes
+    a row stands for.
+    """
     return change_feed.net_changes(_preview_journal(spark, source))
 
 
 def changes_monthly_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """The users' months whose income or expense the change feed would restate."""
+    """The users' months whose income or expense the change feed would restate.
+
+    Run it before applying a feed, to learn which published reports will go stale. Moving a
+    transaction to another user or month shows on both sides.
+    """
     ledger, feed = read_ledger(spark, source), read_table(spark, source, TRANSACTION_CHANGES)
     journal = change_feed.resolve_changes(ledger, feed)
     return change_feed.monthly_impact(ledger.transactions, journal)
@@ -88,7 +109,11 @@ def changes_monthly_impact(spark: SparkSession, source: Source) -> DataFrame:
 def apply_category_changes(
     spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
-    """Move and switch categories as their feed says. Returns the table with counts of changes."""
+    """Move and switch categories as their feed says. Returns the table with counts of changes.
+
+    A change sets both the parent and the active flag, and a category's last accepted change wins.
+    Those with an unknown category or parent, a missing flag or a self-parent are quarantined.
+    """
     feed = read_table(spark, source, CATEGORY_CHANGES)
     version = changes.apply_category_feed(output_ledger(spark, source, output), feed, on_error)
     return version.read(CATEGORIES.name)
@@ -103,7 +128,11 @@ def update_transactions(
     actor: str = SYSTEM_ACTOR,
     output: str | None = None,
 ) -> DataFrame:
-    """Update and log the transactions that meet a condition. Returns all, matched or not."""
+    """Update and log the transactions that meet a condition. Returns all, matched or not.
+
+    ``where`` is a SQL condition. Every match gets an audit row, but ``updated_at`` moves only
+    where a value changes. If the assignments break a rule in any row, nothing is written.
+    """
     store = output_ledger(spark, source, output)
     version = changes.update_transactions(store, where, assignments, now, actor)
     logged = version.latest_write(AUDIT_LOG.name).select("transaction_id", "old_amount")
@@ -115,7 +144,11 @@ def update_transactions(
 def delete_transactions(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Delete the transactions in the delete queue, keeping history. Returns the new audit rows."""
+    """Delete the transactions in the delete queue, keeping history. Returns the new audit rows.
+
+    Of several requests for one transaction, the first gives the time and actor of its audit row.
+    Requests for unknown ids do nothing.
+    """
     requests = read_table(spark, source, DELETE_REQUESTS)
     version = changes.delete_transactions(output_ledger(spark, source, output), requests)
     return version.latest_write(AUDIT_LOG.name)
@@ -124,7 +157,11 @@ def delete_transactions(
 def cascade_audit_delete(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Erase the transactions in the delete queue and their history. Returns the remaining log."""
+    """Erase the transactions in the delete queue and their history. Returns the remaining log.
+
+    Unlike ``delete_transactions``, this leaves no trace in the current ledger. Older versions and
+    the source keep their files until you remove them.
+    """
     requests = read_table(spark, source, DELETE_REQUESTS)
     version = changes.erase_transactions(output_ledger(spark, source, output), requests)
     return ledger_at(version).audit_log
@@ -133,7 +170,10 @@ def cascade_audit_delete(
 def delete_unreferenced(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Delete the queued users and categories that nothing refers to. Returns those deleted."""
+    """Delete the queued users and categories that nothing refers to. Returns those deleted.
+
+    The verdicts of ``check_restrict_delete`` decide, and are stored with the change.
+    """
     requests = read_table(spark, source, DELETE_REQUESTS)
     version = changes.delete_unreferenced(output_ledger(spark, source, output), requests)
     verdicts = version.latest_write(changes.DELETE_VERDICTS)
@@ -146,7 +186,11 @@ def refresh_monthly_summary(
     entered_since: datetime = datetime(2025, 6, 1),
     output: str | None = None,
 ) -> DataFrame:
-    """Store the summary of the older entries, merge in those entered since, and return it."""
+    """Store the summary of the older entries, merge in those entered since, and return it.
+
+    New entries may be dated in any month, and only the user-months that they touch are written.
+    ``merge_action`` tells whether the merge inserted a row, updated it or left it unchanged.
+    """
     transactions, store = read_ledger(spark, source).transactions, output_store(spark, output)
     is_new = F.col("created_at") >= time_literal(entered_since)
     summary.merge_load(store, f"entered before {entered_since}", transactions.where(~is_new))

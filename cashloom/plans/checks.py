@@ -32,17 +32,27 @@ from cashloom.sources.tables import Source, read_table
 
 
 def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
-    """Nulls in the required columns of incoming users, categories and transactions."""
+    """Nulls in the required columns of incoming users, categories and transactions.
+
+    Only a true null is a fault. Empty text and the marker ``DEFAULT`` are values.
+    """
     return _check(spark, source, {table: rules.required_values(table) for table in DESTINATION})
 
 
 def check_strict_types(spark: SparkSession, source: Source) -> DataFrame:
-    """Incoming text that is too long, and amounts, dates and flags that cannot be read."""
+    """Incoming text that is too long, and amounts, dates and flags that cannot be read.
+
+    These are the values that a lenient load would cut short or turn into something else, such as
+    February 30, a bare year, or an amount with a comma or too many digits.
+    """
     return _check(spark, source, {table: rules.strict_types(table) for table in DESTINATION})
 
 
 def check_enum_domain(spark: SparkSession, source: Source) -> DataFrame:
-    """Types other than income or expense, and operations other than insert, update or delete."""
+    """Types other than income or expense, and operations other than insert, update or delete.
+
+    Case is ignored, but padding is not: ``INCOME`` passes and ``income`` with a space does not.
+    """
     checked = {
         INCOMING_CATEGORIES: [rules.known_type()],
         INCOMING_TRANSACTIONS: [rules.known_type()],
@@ -52,12 +62,19 @@ def check_enum_domain(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_email(spark: SparkSession, source: Source) -> DataFrame:
-    """Incoming emails without an @ and a dot after it."""
+    """Incoming emails without an @ and a dot after it.
+
+    The rule is loose on purpose. It catches text that is plainly no address, and nothing more.
+    """
     return _check(spark, source, {INCOMING_USERS: [rules.email_pattern()]})
 
 
 def check_positive_amount(spark: SparkSession, source: Source) -> DataFrame:
-    """Incoming and changed amounts that are zero or less in whole cents."""
+    """Incoming and changed amounts that are zero or less in whole cents.
+
+    The type gives an entry its sign, so a negative amount would count on the wrong side. Rounding
+    comes first: 0.004 fails and 0.005 passes.
+    """
     checked = {
         INCOMING_TRANSACTIONS: [rules.positive_amount_text()],
         TRANSACTION_CHANGES: [rules.positive_amount()],
@@ -66,18 +83,27 @@ def check_positive_amount(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
-    """Incoming users and categories whose own id is stored or on an earlier line."""
+    """Incoming users and categories whose own id is stored or on an earlier line.
+
+    The first line to bring a new id passes, whatever else is wrong with it.
+    """
     keys = {INCOMING_USERS: [rules.USER_ID_KEY], INCOMING_CATEGORIES: [rules.CATEGORY_ID_KEY]}
     return _check_keys(spark, source, keys)
 
 
 def check_unique_user(spark: SparkSession, source: Source) -> DataFrame:
-    """Incoming usernames and emails that are taken, whatever their case and accents."""
+    """Incoming usernames and emails that are taken, whatever their case and accents.
+
+    A value is taken if it is stored or stands on an earlier line. Spaces and punctuation count.
+    """
     return _check_keys(spark, source, {INCOMING_USERS: [rules.USERNAME_KEY, rules.EMAIL_KEY]})
 
 
 def check_unique_category(spark: SparkSession, source: Source) -> DataFrame:
-    """Incoming categories whose owner already has that name under that type."""
+    """Incoming categories whose owner already has that name under that type.
+
+    Names compare without case and accents, against stored categories and earlier lines.
+    """
     return _check_keys(spark, source, {INCOMING_CATEGORIES: [rules.CATEGORY_NAME_KEY]})
 
 
@@ -109,7 +135,10 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_self_parent(spark: SparkSession, source: Source) -> DataFrame:
-    """Stored, incoming and changed categories that are their own parent."""
+    """Stored, incoming and changed categories that are their own parent.
+
+    Longer cycles are not against the rules; ``category_cycles`` finds those.
+    """
     checked = [rules.self_parent()]
     stored = violations(read_ledger(spark, source).categories, CATEGORIES, checked)
     inputs = _check(spark, source, {INCOMING_CATEGORIES: checked, CATEGORY_CHANGES: checked})
@@ -117,7 +146,10 @@ def check_self_parent(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_type_match(spark: SparkSession, source: Source) -> DataFrame:
-    """Incoming and stored transactions whose type is not that of their category."""
+    """Incoming and stored transactions whose type is not that of their category.
+
+    The rule binds inserts only, so a stored transaction can come to break it through an update.
+    """
     ledger = read_ledger(spark, source)
     tables = {
         INCOMING_TRANSACTIONS: read_table(spark, source, INCOMING_TRANSACTIONS),
@@ -127,12 +159,21 @@ def check_type_match(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_stored_ledger(spark: SparkSession, source: Source) -> DataFrame:
-    """All rules on the stored tables themselves, for a ledger that other tools have written."""
+    """All rules on the stored tables themselves, for a ledger that other tools have written.
+
+    Plain files enforce nothing, so run this after a migration. It covers required values, lengths,
+    choices, amounts, emails, unique ids and names, references, self-parents and drifted types.
+    """
     return stored_violations(read_ledger(spark, source))
 
 
 def check_restrict_delete(spark: SparkSession, source: Source) -> DataFrame:
-    """Which users and categories in the delete queue may go, and what holds the others back."""
+    """Which users and categories in the delete queue may go, and what holds the others back.
+
+    One row per requested id, with the categories, transactions and audit entries that refer to it.
+    The ``outcome`` is not_found, restricted or deletable. Each is judged as if no other request
+    ran.
+    """
     requests = read_table(spark, source, DELETE_REQUESTS)
     return edits.check_restrict_delete(read_ledger(spark, source), requests)
 

@@ -11,27 +11,47 @@ from cashloom.sources.tables import Source
 
 
 def category_paths(spark: SparkSession, source: Source) -> DataFrame:
-    """Each category's root, depth and full path."""
+    """Each category's root, depth and full path.
+
+    The path, such as ``Housing > Rent``, is what a user sees in a picker or an export. Categories
+    on or below a cycle have no root, and nulls instead.
+    """
     return hierarchy.category_paths(read_ledger(spark, source).categories)
 
 
 def category_cycles(spark: SparkSession, source: Source) -> DataFrame:
-    """Cycles of parents, of any length, and the categories below them."""
+    """Cycles of parents, of any length, and the categories below them.
+
+    The rules refuse only a direct self-parent, so longer cycles can arise. A cycle is named by its
+    lowest id, and ``steps_to_cycle`` is 0 for its members.
+    """
     return hierarchy.category_cycles(read_ledger(spark, source).categories)
 
 
 def category_rollup(
     spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
-    """Each category's totals over a range, including all categories below it."""
+    """Each category's totals over a range, including all categories below it.
+
+    It answers what Housing cost with Rent and Utilities included, which the other reports keep
+    apart. The members of a cycle all have the same subtree.
+    """
     return hierarchy.category_rollup(read_ledger(spark, source), start, end)
 
 
 def category_cleanup_order(spark: SparkSession, source: Source) -> DataFrame:
-    """The unused categories that can be deleted, and in which order so that no link breaks."""
+    """The unused categories that can be deleted, and in which order so that no link breaks.
+
+    A category can go if nothing is booked in or below it and it is on no cycle. Delete in
+    ascending ``delete_round``: leaves first, each parent after its last child.
+    """
     return hierarchy.category_cleanup_order(read_ledger(spark, source))
 
 
 def linked_user_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Users who share categories, and so can only be exported or closed together."""
+    """Users who share categories, and so can only be exported or closed together.
+
+    Booking in another user's category, or hanging a category below it, links two users. Links
+    chain into groups, each named by its lowest user id.
+    """
     return hierarchy.linked_user_groups(read_ledger(spark, source))

@@ -11,88 +11,151 @@ from cashloom.sources.tables import Source
 
 
 def running_balance(spark: SparkSession, source: Source) -> DataFrame:
-    """Account statements: each transaction with its user's balance after it."""
+    """Account statements: each transaction with its user's balance after it.
+
+    Entries are ordered by date and then by id, starting from zero, so a user's last row shows
+    their current balance.
+    """
     return statements.running_balance(read_ledger(spark, source).transactions)
 
 
 def monthly_trends(spark: SparkSession, source: Source) -> DataFrame:
-    """Each user's months without gaps, with closing balance, changes and savings rate."""
+    """Each user's months without gaps, with closing balance, changes and savings rate.
+
+    A user's trend runs from their first month to their last. The net is compared with the month
+    before and the year before; the savings rate is net over income, and null without income.
+    """
     return statements.monthly_trends(read_ledger(spark, source).transactions)
 
 
 def overdraft_spells(spark: SparkSession, source: Source) -> DataFrame:
-    """The runs of days on which a user's balance closed below zero."""
+    """The runs of days on which a user's balance closed below zero.
+
+    Each spell has its first and last day and its lowest point. Dips within a day do not count, and
+    a spell that has not ended has a null ``end_date``.
+    """
     return statements.overdraft_spells(read_ledger(spark, source).transactions)
 
 
 def late_entry_restatements(spark: SparkSession, source: Source) -> DataFrame:
-    """The monthly reports that entries made after the month's end have outdated."""
+    """The monthly reports that entries made after the month's end have outdated.
+
+    For each such user and month: the net when the month closed, what came late and how late, and
+    the net now. These are the reports to send out again.
+    """
     return reconciliation.late_entry_restatements(read_ledger(spark, source).transactions)
 
 
 def ownership_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Why each user's balance is not the net of their own categories."""
+    """Why each user's balance is not the net of their own categories.
+
+    The two differ by what the user booked in others' categories, what others booked in theirs, and
+    transactions whose type is not their category's. One row per user gives each part.
+    """
     return reconciliation.ownership_reconciliation(read_ledger(spark, source))
 
 
 def duplicate_entries(spark: SparkSession, source: Source) -> DataFrame:
-    """Transactions that were entered more than once, and what the repeats add up to."""
+    """Transactions that were entered more than once, and what the repeats add up to.
+
+    Doubles have the same user, category, type, amount and day, and the same description apart from
+    case and outer spaces. One row per group, however large.
+    """
     return reconciliation.duplicate_entries(read_ledger(spark, source).transactions)
 
 
 def category_month_grid(
     spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
-    """Each category's months side by side, with its share of the owner's income or expense."""
+    """Each category's months side by side, with its share of the owner's income or expense.
+
+    A budget sheet with one column per month of the range, twelve at most. The share is null if the
+    owner has nothing of that type in the range.
+    """
     return patterns.category_month_grid(read_ledger(spark, source), start, end)
 
 
 def ledger_subtotals(spark: SparkSession, source: Source) -> DataFrame:
-    """Totals of all users by type, category name, year and month, with subtotals."""
+    """Totals of all users by type, category name, year and month, with subtotals.
+
+    Categories with the same name are pooled across users, which shows where money goes overall.
+    ``level`` is the number of columns that a row is grouped by.
+    """
     return patterns.ledger_subtotals(read_ledger(spark, source))
 
 
 def recurring_payments(spark: SparkSession, source: Source, min_months: int = 3) -> DataFrame:
-    """Standing payments: the same amount in the same category, month after month."""
+    """Standing payments: the same amount in the same category, month after month.
+
+    This finds rents, salaries and subscriptions. One row per unbroken run of at least
+    ``min_months``; a missed month or a new price starts another.
+    """
     return patterns.recurring_payments(read_ledger(spark, source).transactions, min_months)
 
 
 def upcoming_payments(
     spark: SparkSession, source: Source, cutoff: date = date(2025, 7, 1), min_months: int = 3
 ) -> DataFrame:
-    """The standing payments to expect in the month that starts on the cutoff, with due dates."""
+    """The standing payments to expect in the month that starts on the cutoff, with due dates.
+
+    A payment is expected if its run reached the month before, and is due a month after its last
+    booking. Only entries dated before the cutoff are used.
+    """
     return patterns.upcoming_payments(read_ledger(spark, source).transactions, cutoff, min_months)
 
 
 def spending_spikes(spark: SparkSession, source: Source, factor: int = 2) -> DataFrame:
-    """The months in which a user spent a multiple of their usual amount in a category."""
+    """The months in which a user spent a multiple of their usual amount in a category.
+
+    The usual amount is their own average over the previous half year, so no budget has to be set.
+    """
     return patterns.spending_spikes(read_ledger(spark, source).transactions, factor)
 
 
 def peer_spending_ranks(
     spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
-    """How each user's spending under each category name compares with all other users'."""
+    """How each user's spending under each category name compares with all other users'.
+
+    ``peer_rank`` 1 is the largest spender of ``peer_count``, and ``times_average`` is the user's
+    total over the peers' mean.
+    """
     return patterns.peer_spending_ranks(read_ledger(spark, source), start, end)
 
 
 def registration_cohorts(spark: SparkSession, source: Source, through: date = END) -> DataFrame:
-    """Retention: how many users of each registration month still book in later months."""
+    """Retention: how many users of each registration month still book in later months.
+
+    One row per cohort and month since registration, up to ``through``, quiet months included.
+    ``retention`` is the share of the whole cohort that booked in that month.
+    """
     return patterns.registration_cohorts(read_ledger(spark, source), through)
 
 
 def approx_monthly_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated numbers of users and categories in use per month, per year and overall."""
+    """Estimated numbers of users and categories in use per month, per year and overall.
+
+    The distinct counts come from sketches and are typically within 1%. A null month marks a year's
+    row, and a null year the overall one.
+    """
     return estimates.monthly_activity(read_ledger(spark, source).transactions)
 
 
 def approx_amount_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of the amounts per type and month."""
+    """Estimated median, 90th and 99th percentile of the amounts per type and month.
+
+    Each estimate is an amount that really occurs, and is off by about a thousandth in rank at
+    most. Count and maximum are exact.
+    """
     return estimates.amount_percentiles(read_ledger(spark, source).transactions)
 
 
 def approx_frequent_descriptions(
     spark: SparkSession, source: Source, min_share: float = 0.005
 ) -> DataFrame:
-    """The most common descriptions of income and of expenses, with estimated counts."""
+    """The most common descriptions of income and of expenses, with estimated counts.
+
+    It shows the big payees without counting every distinct text. All that reach ``min_share`` of
+    their type are listed, ignoring case and outer spaces.
+    """
     return estimates.frequent_descriptions(read_ledger(spark, source).transactions, min_share)

@@ -28,7 +28,11 @@ _log = logging.getLogger(__name__)
 def learned_category_suggestion(
     spark: SparkSession, source: Source, cutoff: date = date(2025, 4, 1), output: str | None = None
 ) -> DataFrame:
-    """A suggested category for each transaction from ``cutoff`` on, learned from earlier ones."""
+    """A suggested category for each transaction from ``cutoff`` on, learned from earlier ones.
+
+    The suggestion is one of the user's own categories of the right type, chosen from the
+    description and amount. It is null only if the user has none.
+    """
     learn = partial(suggest_categories, read_ledger(spark, source), cutoff)
     return _publish(learn, output_store(spark, output))
 
@@ -36,7 +40,11 @@ def learned_category_suggestion(
 def learned_expense_forecast(
     spark: SparkSession, source: Source, cutoff: date = date(2025, 6, 1), output: str | None = None
 ) -> DataFrame:
-    """Each user's expected expense in the month that starts on ``cutoff``."""
+    """Each user's expected expense in the month that starts on ``cutoff``.
+
+    It is learned from earlier months only, and given beside the last month's expense, which is the
+    guess that it has to beat.
+    """
     learn = partial(forecast_expense, read_ledger(spark, source).transactions, cutoff)
     return _publish(learn, output_store(spark, output))
 
@@ -44,7 +52,11 @@ def learned_expense_forecast(
 def learned_lapse_risk(
     spark: SparkSession, source: Source, cutoff: date = date(2025, 4, 1), output: str | None = None
 ) -> DataFrame:
-    """How likely each recently active user is to book nothing in the quarter from ``cutoff``."""
+    """How likely each recently active user is to book nothing in the quarter from ``cutoff``.
+
+    The risk runs from 0 to 1 and rests on how much, how regularly and how lately the user has
+    booked. It tells whom to remind before they give up their ledger.
+    """
     learn = partial(score_lapse_risk, read_ledger(spark, source), cutoff)
     return _publish(learn, output_store(spark, output))
 
@@ -52,12 +64,20 @@ def learned_lapse_risk(
 def learned_spending_segments(
     spark: SparkSession, source: Source, segments: int = SEGMENTS
 ) -> DataFrame:
-    """Users grouped by how their expenses spread over category names."""
+    """Users grouped by how their expenses spread over category names.
+
+    Only the mix counts, not the volume, so a light and a heavy user with the same habits share a
+    segment. The same ledger always gives the same segments.
+    """
     return segment_users(read_ledger(spark, source), segments)
 
 
 def learned_unusual_transactions(spark: SparkSession, source: Source) -> DataFrame:
-    """Transactions whose amount, category or time of day is out of character for their user."""
+    """Transactions whose amount, category or time of day is out of character for their user.
+
+    These are candidates for typing errors or misuse. Each row has its ``reasons`` and the figures
+    behind them.
+    """
     return flag_unusual(read_ledger(spark, source))
 
 

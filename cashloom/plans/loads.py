@@ -29,13 +29,22 @@ from cashloom.sources.workspace import side_by_side
 def build_ledger(
     spark: SparkSession, source: Source, output: str | None = None, text_format: str | None = None
 ) -> DataFrame:
-    """Set up a validated ledger from Parquet, CSV or JSON, with audit log, views and row counts."""
+    """Set up a validated ledger from Parquet, CSV or JSON, with audit log, views and row counts.
+
+    Users and categories are taken over as they are. Transactions keep their ids, but are
+    quarantined if their amount, user, category or type is unsound. The counts are read from the
+    written tables, so they confirm what is really there.
+    """
     tables = read_export(spark, source, text_format) if text_format else read_ledger(spark, source)
     return loads.build_ledger(tables, LedgerStore(spark, output_folder(spark, output)))
 
 
 def ledger_roundtrip(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the ledger and read it back. Returns the transactions with their month folder."""
+    """Store the ledger and read it back. Returns the transactions with their month folder.
+
+    Transactions go into one folder per month, so that a report on a period reads only that period.
+    With the source as ``output``, this compacts a ledger in place.
+    """
     version = write_ledger(read_ledger(spark, source), output_folder(spark, output))
     stored = {table: version.read(table.name) for table in LEDGER_TABLES}
     for table, rows in stored.items():
@@ -46,14 +55,20 @@ def ledger_roundtrip(spark: SparkSession, source: Source, output: str | None = N
 def ledger_export(
     spark: SparkSession, source: Source, output: str | None = None, text_format: str = "json"
 ) -> DataFrame:
-    """Write the ledger as JSON Lines or CSV. Returns the transactions as read back."""
+    """Write the ledger as JSON Lines or CSV. Returns the transactions as read back.
+
+    This is the way out to a database or a spreadsheet. ``build_ledger`` reads the same formats.
+    """
     folder = output_folder(spark, output)
     write_export(read_ledger(spark, source), folder, text_format)
     return read_export(spark, folder, text_format).transactions
 
 
 def validate_batch(spark: SparkSession, source: Source) -> DataFrame:
-    """A dry run of the three single-table loads: whether each line would pass, or why not."""
+    """A dry run of the three single-table loads: whether each line would pass, or why not.
+
+    ``reasons`` lists all of a line's faults as column:rule, so a sender can fix them in one go.
+    """
     ledger = read_ledger(spark, source)
 
     def verdicts(incoming: Table) -> DataFrame:
@@ -82,35 +97,56 @@ def assign_ids(spark: SparkSession, source: Source) -> DataFrame:
 def load_users(
     spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
-    """Register the incoming users that pass all rules. Returns them typed, with their ids."""
+    """Register the incoming users that pass all rules. Returns them typed, with their ids.
+
+    A line must be sound in itself, and its id, username and email must not be stored or on an
+    earlier sound line. Lines without an id get the next free ones. The others are quarantined.
+    """
     return _load(spark, source, INCOMING_USERS, output, on_error)
 
 
 def load_categories(
     spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
-    """Add the incoming categories that pass all rules; a parent may be on an earlier line."""
+    """Add the incoming categories that pass all rules; a parent may be on an earlier line.
+
+    The owner must be stored, and id and name must be free. If a line is rejected, so is everything
+    that hangs below it. Lines without an id get the next free ones.
+    """
     return _load(spark, source, INCOMING_CATEGORIES, output, on_error)
 
 
 def load_transactions(
     spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
-    """Book and log the incoming transactions that pass all rules. Returns them with their ids."""
+    """Book and log the incoming transactions that pass all rules. Returns them with their ids.
+
+    Amounts are rounded to cents, and an omitted date is the time of receipt. Ids follow the line
+    order and start above all that the table or the log has seen. Transactions, their audit rows
+    and the quarantine are committed together.
+    """
     return _load(spark, source, INCOMING_TRANSACTIONS, output, on_error)
 
 
 def load_ledger_batch(
     spark: SparkSession, source: Source, output: str | None = None, on_error: str = QUARANTINE
 ) -> DataFrame:
-    """Load all three incoming tables in one commit. Returns each line's new id or its faults."""
+    """Load all three incoming tables in one commit. Returns each line's new id or its faults.
+
+    A new user can bring their categories and transactions along in the same batch. If the user is
+    rejected, so are the rows that refer to them.
+    """
     lines = {table: read_table(spark, source, table) for table in DESTINATION}
     store = output_ledger(spark, source, output)
     return loads.line_outcomes(loads.load_lines(store, lines, on_error))
 
 
 def bulk_insert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Book each statement of incoming transactions whole or not at all. Returns the verdicts."""
+    """Book each statement of incoming transactions whole or not at all. Returns the verdicts.
+
+    Lines with the same ``statement_id`` belong together, like the rows of one import. A single bad
+    line keeps them all out, and the whole statement is set aside to be corrected and sent again.
+    """
     lines = read_table(spark, source, INCOMING_TRANSACTIONS)
     return loads.insert_statements(output_ledger(spark, source, output), lines).drop("first_error")
 

@@ -14,7 +14,11 @@ from cashloom.sources.tables import Source
 def repair_audit_log(
     spark: SparkSession, source: Source, now: datetime = RUN_TIME, output: str | None = None
 ) -> DataFrame:
-    """Add the missing audit entries, so that log and table agree. Returns the new entries."""
+    """Add the missing audit entries, so that log and table agree. Returns the new entries.
+
+    Every finding of ``audit_reconciliation`` gets one entry that leads from the logged state to
+    the stored one. The table is taken to be right, and no old entry is altered.
+    """
     version = repairs.repair_audit_log(output_ledger(spark, source, output), now)
     return version.latest_write(AUDIT_LOG.name)
 
@@ -22,7 +26,11 @@ def repair_audit_log(
 def remove_duplicate_entries(
     spark: SparkSession, source: Source, now: datetime = RUN_TIME, output: str | None = None
 ) -> DataFrame:
-    """Delete the repeats of transactions entered more than once. Returns the new audit rows."""
+    """Delete the repeats of transactions entered more than once. Returns the new audit rows.
+
+    Of each group in ``duplicate_entries``, the lowest id stays. Look at that report first: two
+    real purchases can look alike.
+    """
     version = repairs.remove_duplicate_entries(output_ledger(spark, source, output), now)
     return version.latest_write(AUDIT_LOG.name)
 
@@ -30,7 +38,11 @@ def remove_duplicate_entries(
 def rehome_shared_bookings(
     spark: SparkSession, source: Source, now: datetime = RUN_TIME, output: str | None = None
 ) -> DataFrame:
-    """Move bookings in others' categories to their user's like-named ones. Returns the log rows."""
+    """Move bookings in others' categories to their user's like-named ones. Returns the log rows.
+
+    This closes gaps that ``ownership_reconciliation`` shows, and unties the users' books. Bookings
+    whose user has no category of that name and type stay where they are.
+    """
     version = repairs.rehome_shared_bookings(output_ledger(spark, source, output), now)
     return version.latest_write(AUDIT_LOG.name).select(AUDIT_LOG.columns)
 
@@ -38,7 +50,10 @@ def rehome_shared_bookings(
 def break_category_cycles(
     spark: SparkSession, source: Source, now: datetime = RUN_TIME, output: str | None = None
 ) -> DataFrame:
-    """Cut one link of every cycle of parents. Returns the categories that became roots."""
+    """Cut one link of every cycle of parents. Returns the categories that became roots.
+
+    Afterwards ``category_cycles`` is empty and every category has a path.
+    """
     version = repairs.break_category_cycles(output_ledger(spark, source, output), now)
     changed = version.read(CATEGORIES.name).where(F.col("applied_count") > 0)
     return changed.select(CATEGORIES.columns)

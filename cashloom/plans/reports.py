@@ -45,37 +45,65 @@ USER_OVERVIEW = """
 
 
 def monthly_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """What each user earned, spent and kept in each month, and in how many categories."""
+    """What each user earned, spent and kept in each month, and in how many categories.
+
+    One row per user and month with transactions, credited to whoever booked them. A user who has
+    never booked anything still gets a row, with a null month and net, so that no account goes
+    missing from the report.
+    """
     return views.monthly_summary(read_ledger(spark, source))
 
 
 def monthly_category_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """Total and number of transactions per category and month, unused categories included."""
+    """Total and number of transactions per category and month, unused categories included.
+
+    Rows are listed under the category's owner, whoever booked in it. A category that was never
+    used has a single row with a null month and total, which makes dead categories easy to spot.
+    """
     return views.monthly_category_summary(read_ledger(spark, source))
 
 
 def user_balances(spark: SparkSession, source: Source) -> DataFrame:
-    """Every user's balance, lifetime income and lifetime expense."""
+    """Every user's balance, lifetime income and lifetime expense.
+
+    The balance is income less everything else, future-dated entries included, and 0 for an idle
+    user. A lifetime figure is null if the user has never booked that type.
+    """
     return views.user_balances(read_ledger(spark, source))
 
 
 def top_expense_categories(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
-    """Where each user has spent the most, over all time. Ties are kept."""
+    """Where each user has spent the most, over all time. Ties are kept.
+
+    One row per expense category that ranks ``k`` or better among its owner's. Unused categories
+    have a null total and share the last place, so they show up for users with few used ones.
+    """
     return views.top_categories(read_ledger(spark, source), EXPENSE, k)
 
 
 def top_income_categories(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
-    """Where each user has earned the most, over all time. Ties are kept."""
+    """Where each user has earned the most, over all time. Ties are kept.
+
+    The counterpart of ``top_expense_categories``, with the same treatment of unused categories.
+    """
     return views.top_categories(read_ledger(spark, source), INCOME, k)
 
 
 def category_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
-    """Each category beside its direct parent and its owner."""
+    """Each category beside its direct parent and its owner.
+
+    The parent columns are null for a root. Only one level is shown, whoever owns the parent;
+    ``category_paths`` follows the links all the way up.
+    """
     return views.category_hierarchy(read_ledger(spark, source))
 
 
 def sql_views(spark: SparkSession, source: Source, query: str = USER_OVERVIEW) -> DataFrame:
-    """Publish the tables and standing reports by name and query them; by default, per user."""
+    """Publish the tables and standing reports by name and query them; by default, per user.
+
+    This is the way in for analysts who write SQL. The default query gives one row per user with
+    their balance, active months, best month, largest categories, and unused and nested categories.
+    """
     views.register_views(read_ledger(spark, source))
     return spark.sql(query)
 
@@ -88,7 +116,11 @@ def monthly_report(
     user_id: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Store all four parts of a month's report; return the headers and the other parts' sizes."""
+    """Store all four parts of a month's report; return the headers and the other parts' sizes.
+
+    The parts are the header, income by category, expense by category and the ten largest
+    transactions. They appear in ``output`` together, and a rerun leaves other months as they are.
+    """
     ledger, store = read_ledger(spark, source), output_store(spark, output)
     return headers_with_row_counts(publish_monthly_report(ledger, store, year, month, user_id))
 
@@ -96,28 +128,40 @@ def monthly_report(
 def monthly_report_header(
     spark: SparkSession, source: Source, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
-    """Every user's income, expense and net in one month."""
+    """Every user's income, expense and net in one month.
+
+    One row per user, with zeros if the month is empty or does not exist.
+    """
     return header_part(read_ledger(spark, source), year, month)
 
 
 def monthly_report_income(
     spark: SparkSession, source: Source, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
-    """One month's income in every income category."""
+    """One month's income in every income category.
+
+    A transaction counts only if it is itself of type income. Categories without any have zeros.
+    """
     return category_part(read_ledger(spark, source), year, month, INCOME)
 
 
 def monthly_report_expense(
     spark: SparkSession, source: Source, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
-    """One month's expense in every expense category."""
+    """One month's expense in every expense category.
+
+    A transaction counts only if it is itself of type expense. Categories without any have zeros.
+    """
     return category_part(read_ledger(spark, source), year, month, EXPENSE)
 
 
 def monthly_report_top_transactions(
     spark: SparkSession, source: Source, year: int = YEAR, month: int = MONTH
 ) -> DataFrame:
-    """The ten largest transactions that each user booked in one month."""
+    """The ten largest transactions that each user booked in one month.
+
+    Income and expenses compete alike, and of equal amounts the lower id wins.
+    """
     return top_part(read_ledger(spark, source), year, month)
 
 
@@ -128,7 +172,11 @@ def category_totals_both(
     end: date = END,
     user_id: int | None = None,
 ) -> DataFrame:
-    """Total and count of every category over a range, whatever the transactions' own type."""
+    """Total and count of every category over a range, whatever the transactions' own type.
+
+    Both end days count whole. Every category has a row, under its owner, so the totals add up to
+    everything booked in the range.
+    """
     return get_category_totals(read_ledger(spark, source), start, end, BOTH, user_id)
 
 
@@ -140,7 +188,11 @@ def category_totals_by_type(
     entry_type: str = EACH,
     user_id: int | None = None,
 ) -> DataFrame:
-    """Totals of income or expense categories, or of each, from transactions of the same type."""
+    """Totals of income or expense categories, or of each, from transactions of the same type.
+
+    A transaction whose type has drifted from its category's counts nowhere here, unlike in
+    ``category_totals_both``.
+    """
     return get_category_totals(read_ledger(spark, source), start, end, entry_type, user_id)
 
 
@@ -151,7 +203,11 @@ def balance_daily(
     end: date = END,
     user_id: int | None = None,
 ) -> DataFrame:
-    """Income, expense and net for each user and day of a range."""
+    """Income, expense and net for each user and day of a range.
+
+    Days without transactions have zeros, so the series can be charted as it is. The net is that
+    day's own; see ``running_balance`` for a cumulative one.
+    """
     return get_balance_over_time(read_ledger(spark, source), "daily", start, end, user_id)
 
 
@@ -162,7 +218,11 @@ def balance_weekly(
     end: date = END,
     user_id: int | None = None,
 ) -> DataFrame:
-    """Income, expense and net for each user and Sunday-to-Saturday week of a range."""
+    """Income, expense and net for each user and Sunday-to-Saturday week of a range.
+
+    ``period`` is yyyyww by the week's Sunday, so the first days of January can belong to the old
+    year. The first and last week are clipped to the range, and empty weeks have zeros.
+    """
     return get_balance_over_time(read_ledger(spark, source), "weekly", start, end, user_id)
 
 
@@ -173,7 +233,11 @@ def balance_monthly(
     end: date = END,
     user_id: int | None = None,
 ) -> DataFrame:
-    """Income, expense and net for each user and calendar month of a range."""
+    """Income, expense and net for each user and calendar month of a range.
+
+    ``period`` is yyyyMM. The first and last month are clipped to the range, and empty months have
+    zeros.
+    """
     return get_balance_over_time(read_ledger(spark, source), "monthly", start, end, user_id)
 
 
@@ -198,5 +262,8 @@ def table_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def recent_audit(spark: SparkSession, source: Source, n: int = 10) -> DataFrame:
-    """The newest entries of the audit log."""
+    """The newest entries of the audit log.
+
+    ``position`` counts from the newest. Of entries with the same time, the higher id is the newer.
+    """
     return lookups.recent_audit(read_ledger(spark, source), n)

@@ -12,7 +12,11 @@ from cashloom.sources.tables import Source, read_table
 
 
 def check_report_requests(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each queued call can be answered, and if not, the error that refuses it."""
+    """Whether each queued call can be answered, and if not, the error that refuses it.
+
+    Choices are checked first, then the user, then missing arguments, then the order of the dates.
+    A call that was queued twice is judged once.
+    """
     requests = read_table(spark, source, REPORT_REQUESTS)
     checked = queue.check_requests(requests, read_ledger(spark, source).users)
     return checked.select("request_id", "report", "accepted", "error")
@@ -21,32 +25,52 @@ def check_report_requests(spark: SparkSession, source: Source) -> DataFrame:
 def serve_monthly_reports(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Answer and store all monthly report calls, each for its own user and month."""
+    """Answer and store all monthly report calls, each for its own user and month.
+
+    The answer is one long table. ``section`` is header, income, expense or top, ``item_id`` is the
+    user, category or transaction, and ``position`` ranks a section by amount. Refused calls are
+    recorded in ``output`` with their error.
+    """
     return _serve(spark, source, queue.MONTHLY_REPORT, output)
 
 
 def serve_category_totals(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Answer and store all category total calls, each for its own user, range and type."""
+    """Answer and store all category total calls, each for its own user, range and type.
+
+    One row per call and category. ``position`` puts income before expense and larger totals first.
+    Refused calls are recorded in ``output`` with their error.
+    """
     return _serve(spark, source, queue.CATEGORY_TOTALS, output)
 
 
 def serve_balance_over_time(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Answer and store all calls for a series, each for its own user, range and granularity."""
+    """Answer and store all calls for a series, each for its own user, range and granularity.
+
+    One row per call and day, week or month, without gaps and for ranges of any length. Refused
+    calls are recorded in ``output`` with their error.
+    """
     return _serve(spark, source, queue.BALANCE_OVER_TIME, output)
 
 
 def user_categories(spark: SparkSession, source: Source) -> DataFrame:
-    """The categories of all users who have asked for theirs."""
+    """The categories of all users who have asked for theirs.
+
+    Each user is answered once, however often they asked. Inactive categories are included.
+    """
     calls = queue.calls_of(read_table(spark, source, REPORT_REQUESTS), queue.USER_CATEGORIES)
     return lookups.user_categories(read_ledger(spark, source), calls)
 
 
 def user_transactions(spark: SparkSession, source: Source) -> DataFrame:
-    """The whole history of all users who have asked for theirs, numbered from the newest."""
+    """The whole history of all users who have asked for theirs, numbered from the newest.
+
+    Each user is answered once, however often they asked. Transactions of the same moment share a
+    ``position``.
+    """
     calls = queue.calls_of(read_table(spark, source, REPORT_REQUESTS), queue.USER_TRANSACTIONS)
     return lookups.user_transactions(read_ledger(spark, source), calls)
 

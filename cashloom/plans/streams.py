@@ -15,7 +15,11 @@ from cashloom.streaming import changes, totals, validation
 
 
 def stream_validate(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Accept or reject each arriving transaction, naming the columns at fault."""
+    """Accept or reject each arriving transaction, naming the columns at fault.
+
+    Accepted lines are written with typed values and the others to a quarantine, so that senders
+    hear of a fault before the next load. Nothing is booked.
+    """
     store = output_store(spark, output)
     lines = replay_table(source, INCOMING_TRANSACTIONS, store)
     validation.validate_transactions(lines, read_ledger(spark, source), store).awaitTermination()
@@ -23,7 +27,11 @@ def stream_validate(spark: SparkSession, source: Source, output: str | None = No
 
 
 def stream_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Keep the transactions and their audit entries current under a stream of changes."""
+    """Keep the transactions and their audit entries current under a stream of changes.
+
+    Changes may come late, twice or out of order; the outcome is always that of ``apply_changes``
+    on all that have arrived. Returns the audit entries, by ``seq``.
+    """
     store = output_ledger(spark, source, output)
     feed = replay_table(source, TRANSACTION_CHANGES, store)
     changes.maintain_ledger(feed, store).awaitTermination()
@@ -33,7 +41,11 @@ def stream_audit(spark: SparkSession, source: Source, output: str | None = None)
 def stream_balances_from_changes(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Keep every user's balance current under a stream of inserts, updates and deletes."""
+    """Keep every user's balance current under a stream of inserts, updates and deletes.
+
+    An update or delete takes back what it replaces, also from another user. Returns the balance
+    before the stream and now.
+    """
     store = output_store(spark, output)
     feed = replay_table(source, TRANSACTION_CHANGES, store)
     changes.maintain_balances(feed, read_ledger(spark, source), store).awaitTermination()
@@ -43,7 +55,10 @@ def stream_balances_from_changes(
 def stream_monthly_summary(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Keep the monthly summary current as transactions arrive in any date order."""
+    """Keep the monthly summary current as transactions arrive in any date order.
+
+    A back-dated entry reopens its month, however old. Users without transactions have no row.
+    """
     store = output_store(spark, output)
     transactions = replay_table(source, TRANSACTIONS, store)
     totals.maintain_monthly_summary(transactions, store).awaitTermination()
@@ -54,7 +69,10 @@ def stream_monthly_summary(
 def stream_user_balances(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Keep balances and lifetime totals current as transactions arrive."""
+    """Keep balances and lifetime totals current as transactions arrive.
+
+    The figures are those of ``user_balances``, for the users who have booked anything.
+    """
     users, store = read_ledger(spark, source).users, output_store(spark, output)
     transactions = replay_table(source, TRANSACTIONS, store)
     totals.maintain_balances(transactions, users, store).awaitTermination()
@@ -64,7 +82,11 @@ def stream_user_balances(
 def stream_category_totals_from_log(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Keep category totals current from a stream of audit entries alone."""
+    """Keep category totals current from a stream of audit entries alone.
+
+    New values add to their category and old values take away from theirs, so a consumer needs no
+    access to the transactions. A negative total points to entries missing from the log.
+    """
     store = output_store(spark, output)
     log = replay_table(source, AUDIT_LOG, store)
     totals.maintain_logged_totals(log, store).awaitTermination()
@@ -74,7 +96,10 @@ def stream_category_totals_from_log(
 def stream_top_categories(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Keep each user's three largest income and expense categories current."""
+    """Keep each user's three largest income and expense categories current.
+
+    Ties are kept, unused categories are not ranked, and an overtaken category leaves the table.
+    """
     categories, store = read_ledger(spark, source).categories, output_store(spark, output)
     transactions = replay_table(source, TRANSACTIONS, store)
     totals.maintain_top_categories(transactions, categories, store).awaitTermination()

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashloom.scale.joins import union_all
-from cashloom.scale.pieces import number_array, wanted_pieces, with_cuts_below
+from cashloom.scale.pieces import (
+    PROBES_PER_PIECE,
+    number_array,
+    probe,
+    wanted_pieces,
+    with_cuts_below,
+)
 
 
 def highest_id(column: str, *tables: DataFrame) -> int:
@@ -20,11 +26,12 @@ def assign_ids(rows: DataFrame, name: str, order_by: str, last_id: int) -> DataF
 
     The rows are cut into ranges of about equal size, however the values are spread. Each range
     is numbered by itself, starting after the rows of the ranges before it. The same rows always
-    get the same ids. ``rows`` is read three times, so pass a stored table.
+    get the same ids. ``order_by`` is read three times beforehand, so pass a stored table. What is
+    collected grows with the number of ranges, not with the rows.
     """
-    pieces = wanted_pieces(rows.sparkSession)
-    quantiles = rows.approxQuantile(order_by, [n / pieces for n in range(1, pieces)], 0.25 / pieces)
-    cuts = sorted(set(quantiles)) or [0.0]
+    piece_rows = rows.count() // wanted_pieces(rows.sparkSession)
+    probes = probe(rows, piece_rows, order_by).select(order_by).collect()
+    cuts = sorted(value for (value,) in probes)[::PROBES_PER_PIECE] or [0]
     ranged = with_cuts_below(rows, "_range", number_array(cuts), F.col(order_by), len(cuts))
 
     sizes = dict(ranged.groupBy("_range").count().collect())

@@ -10,9 +10,12 @@ MIN_ROWS_SETTING = "spark.cashloom.minPieceRows"
 _DEFAULT_MIN_ROWS = 25_000
 
 # The bound on everything that is collected or broadcast per piece, whatever the input's size.
-MAX_PIECES = 16_384
+_MAX_PIECES = 16_384
 _PIECES_PER_PARTITION = 4
 
+# About this many rows per piece are looked at to place the cuts.
+PROBES_PER_PIECE = 16
+
 
 def min_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
@@ -22,7 +25,16 @@ def wanted_pieces(spark: SparkSession) -> int:
     """Enough pieces to fill the shuffle partitions evenly."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * _PIECES_PER_PARTITION, MAX_PIECES)
+    return min(partitions * _PIECES_PER_PARTITION, _MAX_PIECES)
+
+
+def probe(rows: DataFrame, piece_rows: int, *identity: str) -> DataFrame:
+    """A few rows for every ``piece_rows``, picked by a hash of the columns that identify a row.
+
+    Probes only show where to cut. They affect how evenly the work is spread, never a result.
+    """
+    spacing = max(piece_rows // PROBES_PER_PIECE, 1)
+    return rows.where(F.pmod(F.xxhash64(*identity), spacing) == 0)
 
 
 def number_array(numbers: Iterable[float]) -> Column:

@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cashloom.scale.joins import skew_join
-from cashloom.scale.pieces import MAX_PIECES, min_piece_rows, wanted_pieces, with_cuts_below
-
-# About this many rows per piece are looked at to place the cuts.
-_PROBES_PER_PIECE = 16
+from cashloom.scale.pieces import (
+    PROBES_PER_PIECE,
+    min_piece_rows,
+    probe,
+    wanted_pieces,
+    with_cuts_below,
+)
 
 
 @dataclass(frozen=True)
@@ -110,22 +113,22 @@ class OrderedGroups:
         if count <= piece_rows:
             return cls(keys, order, row_id)
 
-        # The probes only place the cuts. Their number follows the pieces wanted, not the rows.
-        step = min(_PROBES_PER_PIECE, piece_rows)
+        # Pieces grow with the table, so the numbers of probes and of cuts do not.
+        step = PROBES_PER_PIECE
         probes = (
-            rows.where(F.pmod(F.xxhash64(*keys, row_id), piece_rows // step) == 0)
+            probe(rows, piece_rows, *keys, row_id)
             .groupBy(keys)
             .agg(F.collect_set(F.struct(F.struct(*order).alias("at"), row_id)).alias("probes"))
             .where(F.size("probes") >= step)
         )
         places = F.sort_array(F.col("probes.at"))
         every_step = F.filter(places, lambda _, index: index % step == step - 1)
-        cuts = probes.select(*keys, every_step.alias("_cuts")).limit(MAX_PIECES).toArrow()
+        large_groups = probes.select(*keys, every_step.alias("_cuts"))
+        cuts = large_groups.toArrow()
         if not cuts.num_rows:
             return cls(keys, order, row_id)
-        schema = probes.select(*keys, places.alias("_cuts")).schema
         longest = max(len(group) for group in cuts["_cuts"])
-        return cls(keys, order, row_id, spark.createDataFrame(cuts, schema), longest)
+        return cls(keys, order, row_id, spark.createDataFrame(cuts, large_groups.schema), longest)
 
     @property
     def is_split(self) -> bool:

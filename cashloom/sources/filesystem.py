@@ -24,9 +24,10 @@ class FileSystem:
     def absolute(self, path: str) -> str:
         return self._files.makeQualified(self._path(str(path))).toString()
 
-    def count(self, pattern: str) -> int:
-        """The number of paths that match a glob pattern."""
-        return len(self._files.globStatus(self._path(pattern)) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those that match a glob pattern."""
+        matches = self._files.globStatus(self._path(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def names(self, folder: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]

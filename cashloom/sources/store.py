@@ -29,6 +29,7 @@ from cashloom.sources.workspace import scratch_space, side_by_side
 
 COMMITS = "_commits"
 DATA = "data"
+_PINNED = "pinned:"
 
 # A table with this many folders has all but its first, usually by far its largest, merged.
 MAX_PARTS = 32
@@ -145,7 +146,8 @@ class TableStore:
         self.root = self._files.absolute(root)
 
     def latest(self) -> Version:
-        return self.version(self._files.count(join(self.root, COMMITS, "*.json")))
+        newest = self._files.last_name(join(self.root, COMMITS, "*.json"))
+        return self.version(int(newest.removesuffix(".json")) if newest else 0)
 
     def version(self, number: int) -> Version:
         if number == 0:
@@ -167,6 +169,10 @@ class TableStore:
         with scratch_space(self.spark):
             return latest.commit(prepare(latest), batch)
 
+    def pin(self, name: str) -> Version:
+        """The tables as they were when first pinned under ``name``. Their folders stay in use."""
+        return self.commit_once(Batch(_PINNED + name), lambda _: {})
+
     def publish(self, version: Version) -> None:
         tables = {name: [asdict(p) for p in parts] for name, parts in version.tables.items()}
         listing = json.dumps({"tables": tables, "batches": version.batches})
@@ -212,8 +218,10 @@ class TableStore:
         return replace(merged, key=tuple(keys.columns), replaced=self.stage("keys", keys).folder)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the latest version does not need: old versions and stopped writes."""
-        parts = [part for parts in self.latest().tables.values() for part in parts]
+        """Folders of stopped writes, and of versions that are neither the latest nor pinned."""
+        latest = self.latest()
+        pinned = [self.version(n) for b, (_, n) in latest.batches.items() if b.startswith(_PINNED)]
+        parts = [p for kept in (latest, *pinned) for table in kept.tables.values() for p in table]
         used = {part.folder for part in parts} | {part.replaced for part in parts}
         data = join(self.root, DATA)
         names = self._files.names(data) if self._files.exists(data) else []

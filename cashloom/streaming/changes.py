@@ -96,7 +96,7 @@ def maintain_balances(
 
 def _opening_ledger(store: LedgerStore) -> Ledger:
     """The ledger as it was when its stream first started."""
-    return ledger_at(store.commit_once(Batch("ledger_stream_opening"), lambda _: {}))
+    return ledger_at(store.pin("ledger_stream"))
 
 
 def _resolve_again(

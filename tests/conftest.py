@@ -7,19 +7,25 @@ from cashloom import LedgerStore, build_session, read_ledger
 from tests.support import households, messy
 from tests.support.rows import write_tables
 
+SMALL_TABLE_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.shuffle.partitions": "2",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "8g",
-        # Jobs on small tables end before the JVM's optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", SMALL_TABLE_SETTINGS | settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -44,7 +44,7 @@ def outcomes(request, spark, source, messy_folder):
 
     tests = [item for item in request.session.items if "outcomes" in item.fixturenames]
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    pool = ThreadPoolExecutor(max_workers=5)
+    pool = ThreadPoolExecutor(max_workers=8)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 

@@ -14,6 +14,7 @@ from cashloom.plans import sql
 from cashloom.scale import graphs, joins, windows
 from cashloom.scale.numbering import assign_ids
 from cashloom.scale.pieces import MIN_ROWS_SETTING
+from cashloom.sources.store import TableStore, Upsert
 from tests.support.comparing import assert_same_rows, plan_of, run_sql
 
 ROWS = 30_000
@@ -91,6 +92,15 @@ def test_a_join_with_per_key_totals_is_split(skewed):
     assert "skew=true" in plan_of(joined)
 
 
+def test_reading_a_table_with_replaced_rows_splits_a_hot_key(cluster, skewed, tmp_path):
+    version = TableStore(cluster, str(tmp_path)).latest()
+    for _ in range(2):
+        version = version.commit({"rows": Upsert(skewed, ("key",))})
+    stored = version.read("rows")
+    assert_same_rows(stored, skewed)
+    assert "skew=true" in plan_of(stored)
+
+
 @pytest.mark.parametrize("name", [name for name in PLANS if name.startswith("serve_")])
 def test_a_queue_too_long_to_broadcast_gets_the_same_answers(spark, messy_folder, name):
     with patch.object(joins, "MAX_FILTER_KEYS", 0):

@@ -77,6 +77,21 @@ class TestCommits:
             seen_by_both.commit({"numbers": Replace(spark.range(2))})
         assert tables.latest().read("numbers").count() == 1
 
+    def test_a_pinned_version_stays_in_use(self, spark, tables):
+        first = tables.latest().commit({"numbers": Replace(spark.range(1))})
+        second = first.commit({"numbers": Replace(spark.range(2))})
+        tables.pin("kept")
+        tables.latest().commit({"numbers": Replace(spark.range(3))})
+        assert_same_rows(tables.pin("kept").read("numbers"), second.read("numbers"))
+        assert tables.unused_folders() == [tables.path(first.tables["numbers"][0])]
+
+    def test_a_table_takes_upserts_by_one_key_only(self, spark, tables):
+        rows = spark.range(1).withColumn("label", F.lit("only"))
+        for _ in range(2):
+            tables.latest().commit({"numbers": Upsert(rows, ("id",))})
+        with pytest.raises(StorageError, match="another key"):
+            tables.latest().commit({"numbers": Upsert(rows, ("label",))})
+
     def test_upserts_and_deletions_survive_the_merging_of_folders(self, spark, tables, monkeypatch):
         monkeypatch.setattr(storage, "MAX_PARTS", 3)
 
