@@ -12,6 +12,8 @@ from functools import partial
 from types import UnionType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
+
 from cashloom.catalog import PLANS
 from cashloom.errors import LedgerError
 from cashloom.session import build_session
@@ -22,6 +24,22 @@ _PARSERS = {
     datetime: datetime.fromisoformat,
     Mapping: partial(json.loads, parse_float=Decimal),
 }
+_HELP = {
+    "actor": "who is logged as making the change",
+    "assignments": "new values by column, as a JSON object",
+    "end": "last day of the range, yyyy-MM-dd",
+    "entry_type": "income, expense or each",
+    "interval": "keep following the table's folder this often, such as '5 minutes'",
+    "now": "time of the change; give the same one to repeat a run safely",
+    "on_error": "quarantine bad rows, or raise to refuse the whole batch",
+    "output": "folder to write to, instead of a new one in the shared work folder",
+    "start": "first day of the range, yyyy-MM-dd",
+    "text_format": "json or csv",
+    "user_id": "one user, instead of all",
+    "where": "SQL condition on a transaction's columns",
+}
+# The plans' defaults for these are examples, which must never change a real ledger unasked.
+_REQUIRED = ("where", "assignments")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -34,8 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("cashloom").setLevel(logging.INFO)
     try:
         result = plan(build_session(master), Folders(source, inputs or source), **options)
-    except LedgerError as error:
-        print(f"error: {error}", file=sys.stderr)
+    except (LedgerError, AnalysisException) as error:
+        print("error:", str(error).strip().splitlines()[0], file=sys.stderr)
         return 1
     if save:
         result.write.format(file_format).option("header", True).save(save)
@@ -55,12 +73,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--inputs", help="folder with the input tables, if not the source")
         _, _, *parameters = inspect.signature(plan).parameters.values()
         for parameter in parameters:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_value_parser(parameter.annotation),
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+            _add_option(command, parameter)
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument("--format", default="parquet", help="file format for --save")
@@ -68,6 +81,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, required = parameter.name, parameter.name in _REQUIRED
+    default = datetime.now().replace(microsecond=0) if name == "now" else parameter.default
+    shown_default = "" if required or default is None else " (default: %(default)s)"
+    command.add_argument(
+        f"--{name.replace('_', '-')}",
+        type=_value_parser(parameter.annotation),
+        required=required,
+        default=default,
+        help=(_HELP.get(name, "") + shown_default).strip(),
+    )
+
+
 def _value_parser(annotation: object) -> Callable[[str], object]:
     """The function that reads a value of the annotated type from text."""
     if isinstance(annotation, UnionType):

@@ -1,86 +1,99 @@
-"""Backfills: each plan replays a source table through a streaming job and returns its result.
+"""Streaming jobs that keep tables in ``output`` current.
 
-With an ``output`` folder, a plan that was stopped goes on from its last committed batch.
+A plan replays its table in a few batches and returns the result. With an ``interval``, it instead
+follows the table's folder for new files until it is stopped. Started again with the same
+``output``, it goes on from its last committed batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.jobs.summary import read_summary
 from cashloom.plans.defaults import output_ledger, output_store
-from cashloom.schemas import AUDIT_LOG, INCOMING_TRANSACTIONS, TRANSACTION_CHANGES, TRANSACTIONS
+from cashloom.schemas import (
+    AUDIT_LOG,
+    INCOMING_TRANSACTIONS,
+    TRANSACTION_CHANGES,
+    TRANSACTIONS,
+    Table,
+)
 from cashloom.sources.ledger_store import read_ledger
-from cashloom.sources.streams import replay_table
+from cashloom.sources.store import TableStore
+from cashloom.sources.streams import follow_table, replay_table
 from cashloom.sources.tables import Source
 from cashloom.streaming import changes, totals, validation
 
 
-def stream_validate(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_validate(
+    spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Accept or reject each arriving transaction, naming the columns at fault.
 
     Accepted lines are written with typed values and the others to a quarantine, so that senders
     hear of a fault before the next load. Nothing is booked.
     """
-    store = output_store(spark, output)
-    lines = replay_table(source, INCOMING_TRANSACTIONS, store)
-    validation.validate_transactions(lines, read_ledger(spark, source), store).awaitTermination()
+    ledger, store = read_ledger(spark, source), output_store(spark, output)
+    lines = _arrivals(source, INCOMING_TRANSACTIONS, store, interval)
+    validation.validate_transactions(lines, ledger, store, interval).awaitTermination()
     return validation.read_verdicts(store.latest())
 
 
-def stream_audit(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_audit(
+    spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the transactions and their audit entries current under a stream of changes.
 
     Changes may come late, twice or out of order; the outcome is always that of ``apply_changes``
     on all that have arrived. Returns the audit entries, by ``seq``.
     """
     store = output_ledger(spark, source, output)
-    feed = replay_table(source, TRANSACTION_CHANGES, store)
-    changes.maintain_ledger(feed, store).awaitTermination()
+    feed = _arrivals(source, TRANSACTION_CHANGES, store, interval)
+    changes.maintain_ledger(feed, store, interval).awaitTermination()
     return store.latest().read(changes.AUDIT_ENTRIES)
 
 
 def stream_balances_from_changes(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep every user's balance current under a stream of inserts, updates and deletes.
 
     An update or delete takes back what it replaces, also from another user. Returns the balance
     before the stream and now.
     """
-    store = output_store(spark, output)
-    feed = replay_table(source, TRANSACTION_CHANGES, store)
-    changes.maintain_balances(feed, read_ledger(spark, source), store).awaitTermination()
+    opening, store = read_ledger(spark, source), output_store(spark, output)
+    feed = _arrivals(source, TRANSACTION_CHANGES, store, interval)
+    changes.maintain_balances(feed, opening, store, interval).awaitTermination()
     return store.latest().read(changes.BALANCES)
 
 
 def stream_monthly_summary(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the monthly summary current as transactions arrive in any date order.
 
     A back-dated entry reopens its month, however old. Users without transactions have no row.
     """
     store = output_store(spark, output)
-    transactions = replay_table(source, TRANSACTIONS, store)
-    totals.maintain_monthly_summary(transactions, store).awaitTermination()
+    transactions = _arrivals(source, TRANSACTIONS, store, interval)
+    totals.maintain_monthly_summary(transactions, store, interval).awaitTermination()
     names = read_ledger(spark, source).users.select("user_id", "username")
     return names.join(read_summary(store.latest()), "user_id").drop("merge_action")
 
 
 def stream_user_balances(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep balances and lifetime totals current as transactions arrive.
 
     The figures are those of ``user_balances``, for the users who have booked anything.
     """
     users, store = read_ledger(spark, source).users, output_store(spark, output)
-    transactions = replay_table(source, TRANSACTIONS, store)
-    totals.maintain_balances(transactions, users, store).awaitTermination()
+    transactions = _arrivals(source, TRANSACTIONS, store, interval)
+    totals.maintain_balances(transactions, users, store, interval).awaitTermination()
     return store.latest().read(totals.BALANCES)
 
 
 def stream_category_totals_from_log(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep category totals current from a stream of audit entries alone.
 
@@ -88,19 +101,23 @@ def stream_category_totals_from_log(
     access to the transactions. A negative total points to entries missing from the log.
     """
     store = output_store(spark, output)
-    log = replay_table(source, AUDIT_LOG, store)
-    totals.maintain_logged_totals(log, store).awaitTermination()
+    log = _arrivals(source, AUDIT_LOG, store, interval)
+    totals.maintain_logged_totals(log, store, interval).awaitTermination()
     return store.latest().read(totals.LOGGED_TOTALS)
 
 
 def stream_top_categories(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each user's three largest income and expense categories current.
 
     Ties are kept, unused categories are not ranked, and an overtaken category leaves the table.
     """
     categories, store = read_ledger(spark, source).categories, output_store(spark, output)
-    transactions = replay_table(source, TRANSACTIONS, store)
-    totals.maintain_top_categories(transactions, categories, store).awaitTermination()
+    transactions = _arrivals(source, TRANSACTIONS, store, interval)
+    totals.maintain_top_categories(transactions, categories, store, interval).awaitTermination()
     return store.latest().read(totals.TOP_CATEGORIES)
+
+
+def _arrivals(source: Source, table: Table, store: TableStore, interval: str | None) -> DataFrame:
+    return follow_table(source, table, store) if interval else replay_table(source, table, store)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.scale.joins import skew_join, union_all
@@ -81,7 +81,8 @@ def climb(links: DataFrame) -> Ancestry:
     if "trail" in links.columns:
         first_stretch["trail"] = F.when(is_root, "").otherwise(F.col("trail"))
     latest = materialize(links.withColumns(first_stretch).drop("parent"), "ancestry")
-    rooted = F.col("rooted")
+    rooted, stands_on = F.col("rooted"), F.col("top") == F.col("above_node")
+    extended = _extended_walk(with_trail="trail" in links.columns)
     settled, jumps = [], []
     while not latest.where(~rooted & F.col("cycle_id").isNull()).isEmpty():
         known = union_all([*settled, latest])
@@ -90,7 +91,8 @@ def climb(links: DataFrame) -> Ancestry:
         walking = latest.where(~rooted)
         for number, stop in enumerate(_STOPS, start=1):
             reached = F.when(F.col("steps") == number * stride, F.col("top"))
-            walking = _extend(walking.withColumn(stop, reached), above)
+            walking = walking.join(above, stands_on).withColumns({stop: reached, **extended})
+            walking = walking.drop(*above.columns)
         settled.append(latest.where(rooted))
         walked = materialize(walking, "ancestry")
         jumps.append(walked.select("node", *_STOPS))
@@ -98,8 +100,8 @@ def climb(links: DataFrame) -> Ancestry:
     return Ancestry(union_all([*settled, latest]).drop("rooted", "lowest"), jumps)
 
 
-def _extend(walks: DataFrame, above: DataFrame) -> DataFrame:
-    """Continue each walk with the stretch that starts where it stands.
+def _extended_walk(with_trail: bool) -> dict[str, Column]:
+    """The columns of a walk that is continued with the stretch ``above_``, starting where it is.
 
     If both have the same lowest node, that node was passed twice. The whole cycle then lies
     within the two stretches, which makes the node the cycle's lowest.
@@ -113,10 +115,9 @@ def _extend(walks: DataFrame, above: DataFrame) -> DataFrame:
         "lowest": F.least("lowest", "above_lowest"),
         "cycle_id": cycle_id,
     }
-    if "trail" in walks.columns:
+    if with_trail:
         longer["trail"] = F.when(cycle_id.isNull(), F.concat("above_trail", "trail"))
-    joined = walks.join(above, F.col("top") == F.col("above_node"))
-    return joined.withColumns(longer).drop(*above.columns)
+    return longer
 
 
 def both_directions(edges: DataFrame) -> DataFrame:

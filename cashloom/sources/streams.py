@@ -1,13 +1,15 @@
 """Parquet folders as streams."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cashloom.errors import StorageError
 from cashloom.schemas import LEDGER_TABLES, Table
 from cashloom.sources.filesystem import FileSystem
 from cashloom.sources.ledger_store import is_store, read_ledger
-from cashloom.sources.store import Batch, Part, Replace, TableStore, Version, Writes
+from cashloom.sources.store import Batch, Part, Replace, TableStore
 from cashloom.sources.tables import Source, read_table, table_path
 
 REPLAY_BATCHES = 3
@@ -23,21 +25,32 @@ def read_stream(
     return reader.option("maxFileAge", "36500d").parquet(folder).select(table.columns)
 
 
+def follow_table(source: Source, table: Table, store: TableStore) -> DataFrame:
+    """A table's folder as a stream of the files in it and of all that arrive later."""
+    own = _own_folder(store.spark, source, table)
+    if _first_choice(store, table, lambda: own).folder != own.folder:
+        raise StorageError(f"{store.root} was fed from other files, which would count twice")
+    return read_stream(store.spark, own.folder, table)
+
+
 def replay_table(
     source: Source, table: Table, store: TableStore, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` micro-batches, to backfill a streaming job.
+    """A stored table as a stream of about ``batches`` micro-batches, to backfill ``store``."""
+    folder = _first_choice(store, table, lambda: _streamable_files(source, table, store, batches))
+    files_per_batch = max(round(len(store.open(folder).inputFiles()) / batches), 1)
+    return read_stream(store.spark, store.path(folder), table, files_per_batch)
 
-    ``store`` remembers which folder is replayed, so that a restarted stream finds the same files.
-    """
-    name = f"replayed_{table.name}"
 
-    def prepare(_: Version) -> Writes:
-        return {name: Replace(_streamable_files(source, table, store, batches))}
+def _first_choice(store: TableStore, table: Table, choose: Callable[[], Part]) -> Part:
+    """The folder that ``store`` is fed from. A restarted stream must find the same files again."""
+    name = f"streamed_{table.name}"
+    return store.commit_once(Batch(name), lambda _: {name: Replace(choose())}).tables[name][0]
 
-    (folder,) = store.commit_once(Batch(name), prepare).tables[name]
-    files_per_batch = max(round(len(store.open(folder).inputFiles()) / batches), 1)
-    return read_stream(store.spark, store.path(folder), table, files_per_batch)
+
+def _own_folder(spark: SparkSession, source: Source, table: Table) -> Part:
+    path = table_path(source, table)
+    return Part.outside_at(FileSystem(spark, path).absolute(path), table.schema)
 
 
 def _streamable_files(source: Source, table: Table, store: TableStore, batches: int) -> Part:
@@ -46,8 +59,8 @@ def _streamable_files(source: Source, table: Table, store: TableStore, batches:
     if table in LEDGER_TABLES and is_store(spark, source):
         rows = read_ledger(spark, source).table(table)
     else:
-        rows, path = read_table(spark, source, table), table_path(source, table)
+        rows = read_table(spark, source, table)
         if len(rows.inputFiles()) >= max(batches, 2):
-            return Part.outside_at(FileSystem(spark, path).absolute(path), table.schema)
+            return _own_folder(spark, source, table)
     file_rows = min(math.ceil(rows.count() / batches), _MAX_FILE_ROWS)
-    return store.stage(f"replayed_{table.name}", rows, maxRecordsPerFile=file_rows)
+    return store.stage(f"streamed_{table.name}", rows, maxRecordsPerFile=file_rows)

@@ -47,3 +47,14 @@ def test_inputs_may_lie_apart_from_the_ledger(store, tmp_path_factory, capsys):
     delivery = write_tables(tmp_path_factory.mktemp("delivery"), feed)
     assert main(["audit_delete", store.root, "--inputs", delivery]) == 0
     assert "1200.50" in capsys.readouterr().out
+
+
+def test_an_update_never_falls_back_on_example_values(household_folder, capsys):
+    with pytest.raises(SystemExit):
+        main(["update_transactions", household_folder, "--where", "true"])
+    assert "required: --assignments" in capsys.readouterr().err
+
+
+def test_a_mistake_in_sql_is_one_line(household_folder, capsys):
+    assert main(["sql_views", household_folder, "--query", "SELECT amont FROM transactions"]) == 1
+    assert "Did you mean" in capsys.readouterr().err.splitlines()[-1]

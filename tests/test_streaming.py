@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cashloom.catalog import PLANS
+from cashloom.errors import StorageError
 from cashloom.operators import audit, views
 from cashloom.plans import sql
 from cashloom.schemas import TRANSACTION_CHANGES, TRANSACTIONS
 from cashloom.sources.store import TableStore
-from cashloom.sources.streams import read_stream
+from cashloom.sources.streams import follow_table, read_stream
 from cashloom.streaming import changes, totals
 from tests.support.comparing import assert_same_rows, listed, run_sql, sorted_values
 from tests.support.failures import stopping_after_commit
@@ -28,7 +29,9 @@ class Inbox:
 
     def deliver(self, *rows):
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{number}.parquet")
+        unfinished = self.folder / "_unfinished"
+        pq.write_table(arrow_table(self.table, rows), unfinished)
+        unfinished.rename(self.folder / f"{number}.parquet")
 
 
 # Each plan with the number of the commit that holds its second micro-batch.
@@ -77,6 +80,22 @@ def test_a_stored_ledger_can_be_replayed(spark, ledger, store):
     assert_same_rows(balances, views.user_balances(ledger))
 
 
+def test_a_running_stream_picks_up_new_files(spark, ledger, tmp_path):
+    inbox = Inbox(spark, tmp_path / "ledger_transactions.parquet", TRANSACTIONS)
+    store = TableStore(spark, str(tmp_path / "balances"))
+    arrivals = follow_table(str(tmp_path), TRANSACTIONS, store)
+    query = totals.maintain_balances(arrivals, ledger.users, store, interval="1 second")
+    try:
+        for number, balance in enumerate(["-10.00", "-20.00"]):
+            inbox.deliver(transaction(number))
+            query.processAllAvailable()
+            assert listed(store.latest().read(totals.BALANCES), "current_balance") == [balance]
+    finally:
+        query.stop()
+    with pytest.raises(StorageError, match="would count twice"):
+        follow_table(str(tmp_path / "elsewhere"), TRANSACTIONS, store)
+
+
 def test_an_overtaken_category_leaves_the_ranking_and_can_return(spark, ledger, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", TRANSACTIONS)
     store = TableStore(spark, str(tmp_path / "ranking"))
