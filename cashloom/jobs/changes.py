@@ -28,7 +28,7 @@ from cashloom.schemas import (
     UPDATE,
     USERS,
 )
-from cashloom.sources.ledger_store import LedgerStore, ledger_at
+from cashloom.sources.ledger_store import LedgerStore, ledger_at, retire_ids
 from cashloom.sources.store import (
     Append,
     Batch,
@@ -161,6 +161,7 @@ def erase_transactions(
         return {
             TRANSACTIONS.name: _without(ledger.transactions, erased, rewrite),
             AUDIT_LOG.name: _without(ledger.audit_log, erased, rewrite),
+            **retire_ids(erased, ledger.audit_log.select("audit_id")),
         }
 
     return store.commit_once(identify("erase", batch_id, requests), prepare)
@@ -175,9 +176,12 @@ def delete_unreferenced(
         ledger = ledger_at(latest)
         verdicts = store.stage(DELETE_VERDICTS, edits.check_restrict_delete(ledger, requests))
         deletable = store.open(verdicts).where(F.col("outcome") == edits.DELETABLE)
-        writes = {DELETE_VERDICTS: Append(verdicts)}
-        for target, table in (("user", USERS), ("category", CATEGORIES)):
-            ids = deletable.where(F.col("target") == target).select("target_id").toDF(table.key)
+        deleted = {
+            table: deletable.where(F.col("target") == target).select("target_id").toDF(table.key)
+            for target, table in (("user", USERS), ("category", CATEGORIES))
+        }
+        writes = {DELETE_VERDICTS: Append(verdicts), **retire_ids(*deleted.values())}
+        for table, ids in deleted.items():
             writes[table.name] = Replace(ledger.table(table).join(ids, table.key, "left_anti"))
         return writes
 

@@ -11,14 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.functions.periods import within_days
+from cashloom.scale.joins import union_all
 from cashloom.schemas import AUDIT_LOG, CATEGORIES, MONTH_FOLDER, TRANSACTIONS, USERS, Table
 
+# The log counts for transaction ids too, because it remembers the deleted ones.
+_ID_HOLDERS = {
+    "user_id": [USERS],
+    "category_id": [CATEGORIES],
+    "transaction_id": [TRANSACTIONS, AUDIT_LOG],
+    "audit_id": [AUDIT_LOG],
+}
+
 
 class Ledger:
     """An unchanging view of users, categories, transactions and the audit log."""
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    def __init__(
+        self, open_table: Callable[[Table], DataFrame], retired_ids: DataFrame | None = None
+    ):
+        """``retired_ids`` has the ``column_name`` and ``id`` of rows that left without a trace."""
         self._open = cache(open_table)
+        self._retired_ids = retired_ids
 
     @classmethod
     def of(
@@ -72,9 +85,16 @@ class Ledger:
         _, length = calendar.monthrange(year, month)
         return self.transactions_between(date(year, month, 1), date(year, month, length))
 
+    def highest_id(self, column: str) -> int:
+        """The highest id of that name that the ledger has ever held, 0 if there is none."""
+        held = [self.table(table).select(column).toDF("id") for table in _ID_HOLDERS[column]]
+        if self._retired_ids is not None:
+            held.append(self._retired_ids.where(F.col("column_name") == column).select("id"))
+        return union_all(held).agg(F.max("id")).first()[0] or 0
+
     def with_table(self, table: Table, rows: DataFrame) -> Ledger:
         """This ledger as it would be with ``rows`` in place of ``table``."""
-        return Ledger(lambda wanted: rows if wanted is table else self._open(wanted))
+        return Ledger(lambda t: rows if t is table else self._open(t), self._retired_ids)
 
     def with_rows(self, table: Table, rows: DataFrame) -> Ledger:
         """This ledger as it would be with ``rows`` added to ``table``."""

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from cashloom.functions import money
 from cashloom.functions.periods import time_literal, year_and_month
 from cashloom.ledger import Ledger
-from cashloom.scale.numbering import assign_ids, highest_id
+from cashloom.scale.numbering import assign_ids
 from cashloom.scale.windows import OrderedGroups, last_before, next_after, running_sum
 from cashloom.schemas import AUDIT_LOG, DELETE, INSERT, UPDATE
 
 
 def with_audit_ids(ledger: Ledger, rows: DataFrame, order_by: str) -> DataFrame:
     """Give stored ``rows`` the next free ids of the ledger's audit log."""
-    return assign_ids(rows, "audit_id", order_by, highest_id("audit_id", ledger.audit_log))
+    return assign_ids(rows, "audit_id", order_by, ledger.highest_id("audit_id"))
 
 
 def log_entries(

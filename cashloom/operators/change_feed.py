@@ -14,6 +14,7 @@ from cashloom.operators import rules
 from cashloom.scale.joins import union_all
 from cashloom.scale.windows import OrderedGroups, last_before
 from cashloom.schemas import (
+    AMOUNT,
     DELETE,
     ENTRY_TYPES,
     INSERT,
@@ -178,12 +179,14 @@ def postings(journal: DataFrame) -> DataFrame:
     ``amount`` carries the weight's sign, so adding postings to any sum over the old table gives
     the same sum over the new one.
     """
-    applied = journal.where(is_applied())
-    columns = ["user_id", "type", "transaction_date", "amount"]
-    added = applied.where(F.col("op") != DELETE).select(*columns, F.lit(1).alias("weight"))
-    replaced = applied.where(F.col("op") != INSERT).select([f"previous.{c}" for c in columns])
-    taken_back = replaced.withColumns({"amount": -F.col("amount"), "weight": F.lit(-1)})
-    return added.unionByName(taken_back)
+    sides = F.stack(F.lit(2), _values_after(), F.lit(1), _values_before(), F.lit(-1))
+    amount = (F.col("values.amount") * F.col("weight")).cast(AMOUNT).alias("amount")
+    return (
+        journal.where(is_applied())
+        .select(sides.alias("values", "weight"))
+        .where(F.isnotnull("values"))
+        .select("values.user_id", "values.type", "values.transaction_date", amount, "weight")
+    )
 
 
 def monthly_impact(transactions: DataFrame, journal: DataFrame) -> DataFrame:

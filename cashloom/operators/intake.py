@@ -19,7 +19,7 @@ from cashloom.ledger import Ledger
 from cashloom.operators import rules
 from cashloom.operators.rules import REASONS, Rule, UniqueKey, is_sound, with_reasons
 from cashloom.scale.graphs import climb
-from cashloom.scale.numbering import assign_ids, highest_id
+from cashloom.scale.numbering import assign_ids
 from cashloom.schemas import (
     DESTINATION,
     INCOMING_CATEGORIES,
@@ -164,7 +164,7 @@ def admit(ledger: Ledger, screened: DataFrame, incoming: Table) -> DataFrame:
     table = DESTINATION[incoming]
     rows = apply_defaults(screened.where(is_sound()), incoming).select("line_id", *table.columns)
     brought = rows.where(F.isnotnull(table.key))
-    last_id = highest_id(table.key, ledger.table(table), brought)
+    last_id = ledger.with_rows(table, brought).highest_id(table.key)
     numbered = assign_ids(rows.where(F.isnull(table.key)), table.key, "line_id", last_id)
     return brought.unionByName(numbered)
 
@@ -172,10 +172,10 @@ def admit(ledger: Ledger, screened: DataFrame, incoming: Table) -> DataFrame:
 def admit_transactions(ledger: Ledger, screened: DataFrame) -> DataFrame:
     """The sound lines as transactions, with ``line_id``, ``submitted_by`` and an ``audit_id``.
 
-    Ids continue above those of the table and of the audit log, so a deleted id never comes back.
+    Ids continue above all that the ledger has held, so a deleted id never comes back.
     """
-    last_id = highest_id("transaction_id", ledger.transactions, ledger.audit_log)
-    audit_id = F.col("transaction_id") - last_id + highest_id("audit_id", ledger.audit_log)
+    last_id = ledger.highest_id("transaction_id")
+    audit_id = F.col("transaction_id") - last_id + ledger.highest_id("audit_id")
     rows = apply_defaults(screened.where(is_sound()), INCOMING_TRANSACTIONS)
     return assign_ids(rows, "transaction_id", "line_id", last_id).select(
         "line_id", *TRANSACTIONS.columns, "submitted_by", audit_id.alias("audit_id")

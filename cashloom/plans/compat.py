@@ -21,6 +21,7 @@ from cashloom.plans.defaults import END, MONTH, START, YEAR
 from cashloom.schemas import EXPENSE, INCOME, REPORT_REQUESTS
 from cashloom.sources.ledger_store import read_ledger
 from cashloom.sources.tables import Source, read_table
+from cashloom.sources.workspace import materialize
 
 
 def monthly_category_summary_compat(spark: SparkSession, source: Source) -> DataFrame:
@@ -112,4 +113,5 @@ def balance_over_time_compat(spark: SparkSession, source: Source) -> DataFrame:
 
 def _accepted_calls(spark: SparkSession, source: Source, ledger: Ledger, report: str) -> DataFrame:
     calls = queue.calls_of(read_table(spark, source, REPORT_REQUESTS), report)
-    return queue.check_requests(calls, ledger.users, compat=True).where("accepted")
+    checked = queue.check_requests(calls, ledger.users, compat=True)
+    return materialize(checked.where("accepted"), "calls")

@@ -5,7 +5,6 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cashloom.scale.joins import union_all
 from cashloom.scale.pieces import (
     PROBES_PER_PIECE,
     number_array,
@@ -15,12 +14,6 @@ from cashloom.scale.pieces import (
 )
 
 
-def highest_id(column: str, *tables: DataFrame) -> int:
-    """The highest value of ``column`` in any of the tables, 0 if there is none."""
-    highest = union_all(table.select(column) for table in tables).agg(F.max(column)).first()[0]
-    return 0 if highest is None else highest
-
-
 def assign_ids(rows: DataFrame, name: str, order_by: str, last_id: int) -> DataFrame:
     """Set ``name`` to ``last_id + 1``, ``last_id + 2``, ... by the unique integer ``order_by``.
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashloom.errors import StorageError
 from cashloom.functions.periods import year_month
 from cashloom.ledger import Ledger
+from cashloom.scale.joins import union_all
 from cashloom.schemas import AUDIT_LOG, LEDGER_TABLES, MONTH_FOLDER, TRANSACTIONS, Table
 from cashloom.sources.filesystem import FileSystem, join
-from cashloom.sources.store import COMMITS, Part, Replace, TableStore, Version
+from cashloom.sources.store import COMMITS, Append, Part, Replace, TableStore, Version, Writes
 from cashloom.sources.tables import Source, empty_table, folders_of, read_table, table_path
 
+RETIRED_IDS = "retired_ids"
+
 
 class LedgerStore(TableStore):
     """A ledger that jobs can change. Its transactions are kept in one folder per month.
@@ -72,7 +76,17 @@ def ledger_at(version: Version) -> Ledger:
             return version.read(table.name)
         return empty_table(version.store.spark, table.schema)
 
-    return Ledger(open_table)
+    return Ledger(open_table, version.read(RETIRED_IDS) if RETIRED_IDS in version.tables else None)
+
+
+def retire_ids(*ids: DataFrame) -> Writes:
+    """The write that keeps ids from being given out again. Each column of ``ids`` has some."""
+    highest = (
+        rows.select(F.lit(name).alias("column_name"), F.max(name).alias("id"))
+        for rows in ids
+        for name in rows.columns
+    )
+    return {RETIRED_IDS: Append(union_all(highest))}
 
 
 def read_ledger(spark: SparkSession, source: Source) -> Ledger:

@@ -130,11 +130,13 @@ class TestUpdate:
 
 class TestDelete:
     @pytest.mark.parametrize("rewrite", [True, False])
-    def test_erasing_takes_the_history_along(self, spark, store, rewrite):
+    def test_erasing_takes_the_history_along_but_frees_no_id(self, spark, store, rewrite):
         requests = frame(spark, DELETE_REQUESTS, [delete_request(1, transaction_id=39)])
         changes.erase_transactions(store, requests, rewrite)
         for rows in (store.ledger().transactions, store.ledger().audit_log):
             assert sorted_values(rows, "transaction_id") == list(range(1, 39))
+        for name in ("transaction_id", "audit_id"):
+            assert store.ledger().highest_id(name) == 39
 
     def test_only_what_nothing_refers_to_is_deleted(self, spark, ledger, store):
         parent, used, unused = 3, 6, 12

@@ -1,4 +1,7 @@
-"""Column expressions against Python's own calendar, decimals and Unicode tables."""
+"""Column expressions against Python's own calendar, decimals and Unicode tables.
+
+The malformed texts are made up for the tests.
+"""
 
 import unicodedata
 from datetime import date, datetime, timedelta

@@ -1,4 +1,7 @@
-"""Loads: what they write, what they set aside, and that they happen once or not at all."""
+"""Loads: what they write, what they set aside, and that they happen once or not at all.
+
+All names and addresses are made up for the tests.
+"""
 
 from datetime import date
 from decimal import Decimal
