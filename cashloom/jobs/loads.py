@@ -151,10 +151,8 @@ def build_ledger(source: Ledger, store: LedgerStore) -> DataFrame:
     def prepare(latest: Version) -> Writes:
         if latest.tables:
             raise StorageError(f"{store.root} already holds another ledger")
-        transactions = source.transactions
-        faults = materialize(intake.faulty_transactions(source, transactions), "faults")
-        sound = transactions.join(faults, "transaction_id", "left_anti")
-        accepted = store.stage(TRANSACTIONS.name, sound)
+        screened = intake.screen_existing_transactions(source)
+        accepted = store.stage(TRANSACTIONS.name, screened.where(is_sound()).drop(REASONS))
         numbered = assign_ids(store.open(accepted), "audit_id", "transaction_id", last_id=0)
         entries = log_entries(numbered, INSERT, "created_at", F.lit(SYSTEM_ACTOR))
         return {
@@ -162,7 +160,7 @@ def build_ledger(source: Ledger, store: LedgerStore) -> DataFrame:
             CATEGORIES.name: Replace(source.categories),
             TRANSACTIONS.name: Replace(accepted),
             AUDIT_LOG.name: Replace(entries),
-            quarantine_of(TRANSACTIONS): Replace(transactions.join(faults, "transaction_id")),
+            quarantine_of(TRANSACTIONS): Replace(screened.where(~is_sound())),
         }
 
     version = store.commit_once(Batch("build"), prepare)

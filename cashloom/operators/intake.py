@@ -19,6 +19,7 @@ from cashloom.ledger import Ledger
 from cashloom.operators import rules
 from cashloom.operators.rules import REASONS, Rule, UniqueKey, is_sound, with_reasons
 from cashloom.scale.graphs import climb
+from cashloom.scale.joins import skew_join
 from cashloom.scale.numbering import assign_ids
 from cashloom.schemas import (
     DESTINATION,
@@ -146,14 +147,17 @@ def screen_transactions(ledger: Ledger, lines: DataFrame) -> DataFrame:
     return _with_insert_reasons(ledger, lines).select(*INCOMING_TRANSACTIONS.columns, REASONS)
 
 
-def faulty_transactions(ledger: Ledger, transactions: DataFrame) -> DataFrame:
-    """``transaction_id`` and ``reasons`` of the typed rows that cannot enter a new ledger.
+def screen_existing_transactions(ledger: Ledger) -> DataFrame:
+    """The ledger's transactions, with the ``reasons`` that keep any of them out of a new ledger.
 
     A row needs its required values, a positive amount, a stored user and a category of its type.
+    Only the distinct references are looked up, and the whole table meets just the unsound ones.
     """
-    own_rules = [*rules.not_null(TRANSACTIONS.required), rules.positive_amount()]
-    judged = _with_insert_reasons(ledger, with_reasons(transactions, own_rules))
-    return judged.where(~is_sound()).select("transaction_id", REASONS)
+    references = ["user_id", "category_id", "type"]
+    judged = _with_insert_reasons(ledger, ledger.transactions.select(references).distinct())
+    unsound = materialize(judged.where(~is_sound()).select(*references, REASONS), "unsound")
+    marked = skew_join(ledger.transactions, unsound, references, "left")
+    return with_reasons(marked, [*rules.not_null(TRANSACTIONS.required), rules.positive_amount()])
 
 
 def admit(ledger: Ledger, screened: DataFrame, incoming: Table) -> DataFrame:

@@ -23,7 +23,7 @@ def skew_join(
     Spark splits a skewed join only if both inputs come straight from a shuffle and no later
     step counts on the join's partitioning. Joining rows to their own per-key totals meets
     neither condition. A null-safe comparison is partitioned on other expressions than the bare
-    keys, so it gets shuffles of its own. Keep null keys out of ``right``, or they will match.
+    keys, so it gets shuffles of its own. Unlike in a plain join, null keys match each other.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

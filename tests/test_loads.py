@@ -7,12 +7,14 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cashloom import Ledger, LedgerStore
 from cashloom.errors import RuleViolationError, StorageError
 from cashloom.jobs import loads
 from cashloom.jobs.batches import quarantine_of
 from cashloom.operators.checks import stored_violations
+from cashloom.operators.intake import screen_existing_transactions
 from cashloom.operators.lookups import table_counts
 from cashloom.schemas import (
     AUDIT_LOG,
@@ -159,6 +161,16 @@ def test_building_quarantines_bad_transactions_and_happens_once(spark, ledger, t
     assert spark.table("monthly_summary").count() == 7
 
 
+def test_a_transaction_without_an_id_or_user_cannot_enter_a_new_ledger(ledger):
+    blanked = {name: F.nullif(name, F.lit(1)) for name in ("transaction_id", "user_id")}
+    first_two = ledger.transactions.where("transaction_id <= 2").withColumns(blanked)
+    screened = screen_existing_transactions(ledger.with_table(TRANSACTIONS, first_two))
+    assert sorted_values(screened, "reasons") == [
+        "transaction_id:not_null,user_id:not_null",
+        "user_id:not_null",
+    ]
+
+
 def test_building_does_not_replace_another_ledger(ledger, store):
     with pytest.raises(StorageError, match="already holds"):
         loads.build_ledger(ledger, store)
