@@ -33,7 +33,7 @@ def stream_validate(
     """
     ledger, store = read_ledger(spark, source), output_store(spark, output)
     lines = _arrivals(source, INCOMING_TRANSACTIONS, store, interval)
-    validation.validate_transactions(lines, ledger, store, interval).awaitTermination()
+    validation.validate_transactions(lines, ledger, store, interval=interval).awaitTermination()
     return validation.read_verdicts(store.latest())
 
 
@@ -47,7 +47,7 @@ def stream_audit(
     """
     store = output_ledger(spark, source, output)
     feed = _arrivals(source, TRANSACTION_CHANGES, store, interval)
-    changes.maintain_ledger(feed, store, interval).awaitTermination()
+    changes.maintain_ledger(feed, store, interval=interval).awaitTermination()
     return store.latest().read(changes.AUDIT_ENTRIES)
 
 
@@ -61,7 +61,7 @@ def stream_balances_from_changes(
     """
     opening, store = read_ledger(spark, source), output_store(spark, output)
     feed = _arrivals(source, TRANSACTION_CHANGES, store, interval)
-    changes.maintain_balances(feed, opening, store, interval).awaitTermination()
+    changes.maintain_balances(feed, opening, store, interval=interval).awaitTermination()
     return store.latest().read(changes.BALANCES)
 
 
@@ -74,7 +74,7 @@ def stream_monthly_summary(
     """
     store = output_store(spark, output)
     transactions = _arrivals(source, TRANSACTIONS, store, interval)
-    totals.maintain_monthly_summary(transactions, store, interval).awaitTermination()
+    totals.maintain_monthly_summary(transactions, store, interval=interval).awaitTermination()
     names = read_ledger(spark, source).users.select("user_id", "username")
     return names.join(read_summary(store.latest()), "user_id").drop("merge_action")
 
@@ -88,7 +88,7 @@ def stream_user_balances(
     """
     users, store = read_ledger(spark, source).users, output_store(spark, output)
     transactions = _arrivals(source, TRANSACTIONS, store, interval)
-    totals.maintain_balances(transactions, users, store, interval).awaitTermination()
+    totals.maintain_balances(transactions, users, store, interval=interval).awaitTermination()
     return store.latest().read(totals.BALANCES)
 
 
@@ -102,7 +102,7 @@ def stream_category_totals_from_log(
     """
     store = output_store(spark, output)
     log = _arrivals(source, AUDIT_LOG, store, interval)
-    totals.maintain_logged_totals(log, store, interval).awaitTermination()
+    totals.maintain_logged_totals(log, store, interval=interval).awaitTermination()
     return store.latest().read(totals.LOGGED_TOTALS)
 
 
@@ -115,7 +115,8 @@ def stream_top_categories(
     """
     categories, store = read_ledger(spark, source).categories, output_store(spark, output)
     transactions = _arrivals(source, TRANSACTIONS, store, interval)
-    totals.maintain_top_categories(transactions, categories, store, interval).awaitTermination()
+    query = totals.maintain_top_categories(transactions, categories, store, interval=interval)
+    query.awaitTermination()
     return store.latest().read(totals.TOP_CATEGORIES)
 
 

@@ -28,7 +28,7 @@ _BY_ID = ("transaction_id",)
 
 
 def maintain_ledger(
-    changes: DataFrame, store: LedgerStore, interval: str | None = None
+    changes: DataFrame, store: LedgerStore, *, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the store's transactions, their audit entries and the refused changes current.
 
@@ -65,7 +65,7 @@ def extend_audit_log(store: LedgerStore) -> Version:
 
 
 def maintain_balances(
-    changes: DataFrame, opening: Ledger, store: TableStore, interval: str | None = None
+    changes: DataFrame, opening: Ledger, store: TableStore, *, interval: str | None = None
 ) -> StreamingQuery:
     """Keep every user's balance and number of transactions, starting from the opening ledger.
 

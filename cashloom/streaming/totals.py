@@ -21,7 +21,7 @@ TOP_CATEGORIES = "top_categories"
 
 
 def maintain_monthly_summary(
-    transactions: DataFrame, store: TableStore, interval: str | None = None
+    transactions: DataFrame, store: TableStore, *, interval: str | None = None
 ) -> StreamingQuery:
     """Merge each micro-batch into the stored monthly summary.
 
@@ -32,7 +32,7 @@ def maintain_monthly_summary(
 
 
 def maintain_balances(
-    transactions: DataFrame, users: DataFrame, store: TableStore, interval: str | None = None
+    transactions: DataFrame, users: DataFrame, store: TableStore, *, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the balance and lifetime totals of every stored user who has booked anything."""
     names = users.select("user_id", "username", "full_name")
@@ -46,7 +46,7 @@ def maintain_balances(
 
 
 def maintain_logged_totals(
-    log: DataFrame, store: TableStore, interval: str | None = None
+    log: DataFrame, store: TableStore, *, interval: str | None = None
 ) -> StreamingQuery:
     """Keep category totals from the audit log alone: new values add, and old values take away."""
     moves = log.selectExpr(
@@ -74,6 +74,7 @@ def maintain_top_categories(
     transactions: DataFrame,
     categories: DataFrame,
     store: TableStore,
+    *,
     k: int = views.TOP_CATEGORIES,
     interval: str | None = None,
 ) -> StreamingQuery:

@@ -17,7 +17,7 @@ REJECTED = quarantine_of(INCOMING_TRANSACTIONS)
 
 
 def validate_transactions(
-    lines: DataFrame, ledger: Ledger, store: TableStore, interval: str | None = None
+    lines: DataFrame, ledger: Ledger, store: TableStore, *, interval: str | None = None
 ) -> StreamingQuery:
     """Write sound lines with typed values, and the others to a quarantine with their reasons."""
 

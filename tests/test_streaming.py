@@ -102,7 +102,8 @@ def test_an_overtaken_category_leaves_the_ranking_and_can_return(spark, ledger,
 
     def leaders_after(*arrivals):
         inbox.deliver(*arrivals)
-        totals.maintain_top_categories(inbox.stream, ledger.categories, store, 1).awaitTermination()
+        query = totals.maintain_top_categories(inbox.stream, ledger.categories, store, k=1)
+        query.awaitTermination()
         return sorted_values(store.latest().read(totals.TOP_CATEGORIES), "category_id")
 
     assert leaders_after(transaction(1, 6, "5.00")) == [6]
