@@ -7,6 +7,7 @@ of one row per node. Pairs of ancestors and descendants are never listed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -134,14 +135,20 @@ def undirected_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     )
 
 
-def connected_groups(edges: DataFrame) -> DataFrame:
+def connected_groups(
+    edges: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] = lambda none: none.toDF("node", "group_id"),
+    finish_edges: int = 0,
+) -> DataFrame:
     """``node`` and ``group_id``, the lowest node connected to it, for every node with an edge.
 
     Each node is hung below its lowest neighbour and the resulting trees are contracted, until
     no edge is left. Two such passes at least halve the nodes. ``edges`` should be stored.
+    A caller that can group a small graph in one step passes that step as ``finish``, which then
+    gets the last ``finish_edges`` or fewer edges.
     """
     contractions = []
-    while not edges.isEmpty():
+    while edges.count() > finish_edges:
         lowest = F.min("neighbour")
         links = both_directions(edges).groupBy("node")
         links = links.agg(F.when(lowest < F.col("node"), lowest).alias("parent"))
@@ -150,7 +157,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         moved = edges.join(tops.toDF("low", "one"), "low").join(tops.toDF("high", "other"), "high")
         edges = materialize(undirected_edges(moved, "one", "other"), "edges")
 
-    groups = contractions.pop() if contractions else edges.toDF("node", "group_id")
+    groups = contractions.pop() if contractions and not finish_edges else finish(edges)
     for earlier in reversed(contractions):
         merged = skew_join(earlier, groups.toDF("group_id", "merged_id"), ["group_id"], "left")
         groups = merged.select("node", F.coalesce("merged_id", "group_id").alias("group_id"))
