@@ -4,13 +4,21 @@ The folder holds ``documents``, ``benchmark``, ``labels`` and ``conversations``
 ``<name>.parquet``. Results are compact reports, with digests in place of texts and token ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cashloom.llm.decontamination import find_contamination
 from cashloom.llm.frames import text_bytes
+from cashloom.llm.labels import agreed_labels, held_out, training_labels
 from cashloom.llm.packing import pack_documents
+from cashloom.llm.pii import find_personal_data, train_span_models
+from cashloom.llm.pii.rules import EXACT_KINDS
+from cashloom.llm.quality_rules import judge_quality, language_profiles
+from cashloom.llm.repeats import remove_repeats
+from cashloom.llm.resampling import fit_importance, resample
 from cashloom.llm.resharding import Shards, reshard
+from cashloom.llm.simhash import near_duplicate_groups
+from cashloom.llm.toxicity import score_toxicity, train_toxicity
 from cashloom.sources.filesystem import join
 from cashloom.sources.workspace import new_folder
 
@@ -53,6 +61,25 @@ def shard_placement(
     )
 
 
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts of the exact kinds."""
+    docs, spans = read_corpus_table(spark, folder, "documents"), F.col("pii_spans")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")
+
+    def listed(chosen: Column) -> Column:
+        names = F.transform(chosen, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(names, ",")
+
+    return find_personal_data(docs, train_span_models(docs)).select(
+        "doc_id",
+        *(count(kind.name).alias(f"n_{kind.name}") for kind in EXACT_KINDS),
+        F.sha2(listed(F.filter(spans, lambda span: span.exact)), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens."""
     pieces = pack_documents(read_corpus_table(spark, folder, "documents"), vocabulary)
@@ -65,3 +92,53 @@ def with_piece_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of ``held_out`` rows."""
+    docs, labels = (read_corpus_table(spark, folder, t) for t in ("documents", "labels"))
+    model = train_toxicity(docs, training_labels(labels, "toxic"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out().alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("toxic").cast("int").alias("predicted"),
+    )
+
+
+def repeat_removal_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to repeated passages, and a digest of what is left."""
+    n_bytes = F.length(text_bytes()).cast("long")
+    return remove_repeats(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and whether it is distributed like one of the corpus's languages."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return judge_quality(docs.select("doc_id", "text"), language_profiles(docs)).drop("text")
+
+
+def importance_sample(spark: SparkSession, folder: str, fraction: float | None = None) -> DataFrame:
+    """Draw the documents that most resemble those labelled as good, and tell each one's fate.
+
+    By default the fraction that is kept is that of good documents among the labels, or all if
+    there are none. The labels of ``held_out`` rows are not used.
+    """
+    docs, labels = (read_corpus_table(spark, folder, t) for t in ("documents", "labels"))
+    labels = agreed_labels(training_labels(labels, "quality"))
+    if fraction is None:
+        (fraction,) = labels.agg(F.coalesce(F.avg("label"), F.lit(1.0))).first()
+    log_ratios = fit_importance(docs, labels.where("label = 1"))
+    return resample(docs, log_ratios, fraction).withColumn("held_out", held_out())

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 SYLLABLES = ["ka", "lo", "mi", "ne", "ru", "sta", "vé", "zo", "pü", "ti", "bra", "do"]
 FUNCTION_WORDS = ["the", "of", "and", "to", "in", "a", "is", "that"]
-ODD_TEXTS = [None, "", " \t\n", "x", "\x00\x01", "😀 İß  日本語。", "a\r\nb\x0bc\x0cd"]
+ODD_TEXTS = [None, "", " \t\n", "x", "\x00\x01", "😀 İß\u00a0\u2003日本語。", "a\r\nb\x0bc\x0cd"]
 
 
 def prose(seed: int, words: int) -> str:

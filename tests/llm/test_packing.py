@@ -12,7 +12,7 @@ from cashloom.llm.queries import packed_pieces
 from cashloom.llm.tokenizing import CachedTokenizer, default_vocabulary
 from tests.llm.support import corpus, in_any_order, prose, rows_of, with_clashes, with_odd_rows
 
-SCRAPS = [" ", " ", "\n", "\n", "\t", " ", "　", "\x85", "a", "é", "'s", "1", ".", "😀"]
+SCRAPS = [" ", " ", "\n", "\n", "\t", "\u00a0", "\u3000", "\x85", "a", "é", "'s", "1", ".", "😀"]
 
 
 @pytest.fixture(scope="module")
