@@ -7,17 +7,17 @@ benefit from everyone else's.
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.functions.periods import month_index_of
 from cashloom.learning import user_months as panel
 from cashloom.learning.evaluation import Learned, evaluate
+from cashloom.learning.regression import linear_score
 from cashloom.sources.workspace import materialize
 
-# With fewer examples than this, a user's recent average is the better forecast.
-_MIN_TRAINING_ROWS = 100
+# What the regression starts from: a user will spend their average of the last quarter.
+_RULE_OF_THUMB = {"quarter_level": 1.0}
 # ln(1 + amount) of the largest total that can be stored.
 _MAX_LEVEL = 46.0
 
@@ -34,11 +34,7 @@ def forecast_expense(transactions: DataFrame, cutoff: date) -> Learned:
     months = materialize(months.withColumn("label", F.lead(level).over(panel.history())), "months")
 
     index, latest = F.col("index"), month_index_of(cutoff) - 1
-    training = months.where(index < latest - 1)
-    score = F.col("quarter_level")
-    if training.count() >= _MIN_TRAINING_ROWS:
-        regression = LinearRegression(solver="normal", regParam=0.001)
-        score = panel.linear_score(regression, training, list(features))
+    score = linear_score(months.where(index < latest - 1), list(features), _RULE_OF_THUMB)
     score = F.least(F.greatest(score, F.lit(0.0)), F.lit(_MAX_LEVEL))
 
     def squared_error(guess: Column) -> Column:

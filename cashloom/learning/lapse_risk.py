@@ -5,23 +5,23 @@ have none. Every earlier month end at which a user was active is a training exam
 logistic regression.
 """
 
+import math
 from datetime import date
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cashloom.functions.periods import month_index, month_index_of
 from cashloom.learning import user_months as panel
 from cashloom.learning.evaluation import Learned, evaluate
+from cashloom.learning.regression import INTERCEPT, log_odds
 from cashloom.ledger import Ledger
 from cashloom.sources.workspace import materialize
 
 HORIZON_MONTHS = 3
-# With fewer lapsing or staying examples than this, the days of silence serve as the score.
-_MIN_EXAMPLES_PER_OUTCOME = 20
-_EVEN_ODDS_IDLE_DAYS = 45
+# What the regression starts from: the odds of lapsing grow with silence, and are even at 45 days.
+_RULE_OF_THUMB = {"idleness": 1.0, INTERCEPT: -math.log1p(45)}
 
 
 def score_lapse_risk(ledger: Ledger, cutoff: date) -> Learned:
@@ -45,12 +45,8 @@ def score_lapse_risk(ledger: Ledger, cutoff: date) -> Learned:
 
     index, latest = F.col("index"), month_index_of(cutoff) - 1
     training = active.where(index <= latest - 2 * HORIZON_MONTHS)
-    outcomes = training.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
-    log_odds = F.log(F.col("idle_days") / _EVEN_ODDS_IDLE_DAYS)
-    if min(outcomes) >= _MIN_EXAMPLES_PER_OUTCOME:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3)
-        log_odds = panel.linear_score(regression, training, list(features))
-    scored = active.withColumn("risk", F.round(1 / (1 + F.exp(-log_odds)), 6))
+    score = log_odds(training, list(features), _RULE_OF_THUMB)
+    scored = active.withColumn("risk", F.round(1 / (1 + F.exp(-score)), 6))
 
     held_out = scored.where(index == latest - HORIZON_MONTHS)
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(held_out)

@@ -1,125 +1,120 @@
 """Grouping users by the kinds of expense that they book.
 
 A user's profile is the share of their expense transactions under each category name. Profiles
-are clustered by k-means. MLlib's version draws its starting points per partition, so its
-segments change with the cluster's size; this one starts from the data's spread and sums whole
-numbers, and always gives the same segments. Only the centres, of fixed size, are collected.
+are clustered by k-means. Users name their categories freely, so profiles and centres are both
+tables with a row per name, and only a few figures per segment are collected. MLlib's k-means
+needs a fixed number of dimensions and draws its starting points per partition; this one starts
+from the data's spread and sums whole numbers, so it always gives the same segments.
 """
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cashloom.functions.text import plain
 from cashloom.ledger import Ledger
-from cashloom.scale.pieces import number_array
+from cashloom.scale.joins import skew_join
 from cashloom.schemas import EXPENSE
 from cashloom.sources.workspace import materialize
 
 SEGMENTS = 5
-# Names are hashed to this many dimensions, which bounds a profile however many names there are.
-_DIMENSIONS = 1024
 _WHOLE = 1_000_000
-_MAX_PASSES = 20
-# The centres count as settled once none moves farther than this, in shares.
-_SETTLED = 0.02
+# The segments count as settled once a pass lowers the squared distances by less than this share.
+_SETTLED = 0.005
 
 
 def segment_users(ledger: Ledger, segments: int = SEGMENTS) -> DataFrame:
     """``expense_count`` and ``segment``, from 0, of every user who has booked an expense."""
-    profiles = materialize(_profiles(ledger), "profiles")
-    centres = _starting_centres(profiles, segments)
-    for _ in range(_MAX_PASSES):
-        earlier, centres = centres, _improved(profiles, centres)
-        if np.linalg.norm(centres - earlier, axis=1).max() < _SETTLED:
-            break
-    segment = _nearest(earlier)["segment"].alias("segment")
-    return profiles.select("user_id", "expense_count", segment)
-
-
-def _profiles(ledger: Ledger) -> DataFrame:
-    """Per user, ``profile``: the ``dimension`` and ``share``, in millionths, of each name used."""
-    dimension = F.pmod(F.xxhash64(plain("name")), _DIMENSIONS).cast("int").alias("dimension")
+    shares = materialize(name_shares(ledger), "profiles")
+    centres, scatter = _starting_centres(shares, segments), math.inf
+    while True:
+        members = materialize(_nearest(shares, materialize(centres, "centres")), "segments")
+        tallies = members.groupBy("segment").agg(*_tallies()).collect()
+        earlier, scatter = scatter, int(sum(tally.scatter for tally in tallies))
+        if not scatter or scatter >= earlier * (1 - _SETTLED):
+            return members.drop("distance")
+        centres = _means(shares, *_refilled(members, tallies, segments))
+
+
+def _tallies() -> list[Column]:
+    return [
+        F.count("*").alias("size"),
+        F.sum(F.col("distance").cast("decimal(20)")).alias("scatter"),
+        F.max(F.struct("distance", "user_id")).alias("farthest"),
+    ]
+
+
+def _refilled(
+    members: DataFrame, tallies: list[Row], segments: int
+) -> tuple[DataFrame, dict[int, int]]:
+    """Members and sizes after the worst served users have founded any empty segments anew."""
+    sizes, segment = {tally.segment: tally.size for tally in tallies}, F.col("segment")
+    donors = sorted((t for t in tallies if t.size > 1), key=lambda t: t.farthest, reverse=True)
+    for empty, donor in zip(sorted(set(range(segments)) - set(sizes)), donors, strict=False):
+        segment = F.when(F.col("user_id") == donor.farthest.user_id, empty).otherwise(segment)
+        sizes |= {empty: 1, donor.segment: donor.size - 1}
+    return members.withColumn("segment", segment), sizes
+
+
+def name_shares(ledger: Ledger) -> DataFrame:
+    """Per user and ``name``: the user's ``expense_count``, and the ``share`` in millionths."""
     counts = (
         ledger.transactions.where(F.col("type") == EXPENSE)
         .groupBy("user_id", "category_id")
         .count()
-        .join(ledger.categories.select("category_id", dimension), "category_id")
-        .groupBy("user_id", "dimension")
+        .join(ledger.categories.select("category_id", plain("name").alias("name")), "category_id")
+        .groupBy("user_id", "name")
         .agg(F.sum("count").alias("count"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("count").alias("expense_count"),
-            F.sort_array(F.collect_list(F.struct("dimension", "count"))).alias("counts"),
-        )
     )
-
-    def as_share(entry: Column) -> Column:
-        share = F.round(entry["count"] / F.col("expense_count") * _WHOLE).cast("long")
-        return F.struct(entry["dimension"].alias("dimension"), share.alias("share"))
-
-    profile = F.transform("counts", as_share).alias("profile")
-    return counts.select("user_id", "expense_count", profile)
-
-
-def _starting_centres(profiles: DataFrame, segments: int) -> np.ndarray:
-    """The mean profile, and copies of it shifted along the names on which users differ most."""
-    _, (mean,), (mean_square,) = _moments(profiles, F.lit(0), 1)
-    spread = np.sqrt(np.maximum(mean_square - mean**2, 0))
-    centres = np.tile(mean, (segments, 1))
-    for segment, dimension in enumerate(np.argsort(-spread, kind="stable")[: segments - 1], 1):
-        centres[segment, dimension] += 2 * spread[dimension]
-    return centres
-
-
-def _improved(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Move each centre to its members' mean, and an empty one to the worst served profile."""
-    nearest = _nearest(centres)
-    sizes, means, _ = _moments(profiles, nearest["segment"], len(centres))
-    improved = np.where(sizes[:, None] > 0, means, centres)
-    if sizes.any() and not sizes.all():
-        worst = profiles.orderBy(nearest["distance"].desc(), "user_id").first()
-        empty = np.argmin(sizes)
-        improved[empty] = 0
-        for dimension, share in worst["profile"]:
-            improved[empty, dimension] = share / _WHOLE
-    return improved
-
-
-def _moments(
-    profiles: DataFrame, segment: Column, segments: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each segment's number of users, and its mean share and mean squared share per dimension."""
-    entries = profiles.withColumn("segment", segment)
-    entries = entries.select("segment", F.posexplode("profile").alias("place", "entry"))
-    share = F.col("entry.share")
-    sums = entries.groupBy("segment", F.col("entry.dimension")).agg(
-        F.count_if(F.col("place") == 0), F.sum(share), F.sum((share * share).cast("decimal(20)"))
+    totals = counts.groupBy("user_id").agg(F.sum("count").alias("expense_count"))
+    share = F.round(F.col("count") / F.col("expense_count") * _WHOLE).cast("long").alias("share")
+    with_totals = skew_join(counts, totals, ["user_id"], "inner")
+    return with_totals.select("user_id", "expense_count", "name", share)
+
+
+def _starting_centres(shares: DataFrame, segments: int) -> DataFrame:
+    """The mean profile, and copies of it shifted along the names on which users differ most.
+
+    Centres have a row per ``name``, and a column for each segment that is named by its number.
+    """
+    users, share = max(shares.select("user_id").distinct().count(), 1), F.col("share")
+    mean = F.sum(share) / users
+    mean_square = F.sum((share * share).cast("decimal(20)")).cast("double") / users
+    spread = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0)))
+    names = shares.groupBy("name").agg(mean.alias("mean"), spread.alias("spread"))
+    widest = names.orderBy(F.desc("spread"), "name").take(segments - 1)
+    shifts = [F.when(F.col("name") == row.name, 2 * row.spread).otherwise(0) for row in widest]
+    centres = (F.round(F.col("mean") + shift).cast("long") for shift in [0, *shifts])
+    return names.select("name", *(centre.alias(str(n)) for n, centre in enumerate(centres)))
+
+
+def _means(shares: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    sums = {n: F.sum(F.when(F.col("segment") == n, F.col("share")).otherwise(0)) for n in sizes}
+    return (
+        skew_join(shares, members.select("user_id", "segment"), ["user_id"], "inner")
+        .groupBy("name")
+        .agg(*(F.round(sums[n] / sizes[n]).cast("long").alias(str(n)) for n in sorted(sizes)))
     )
-    sizes, shares, squares = np.zeros(segments), *np.zeros((2, segments, _DIMENSIONS))
-    for number, dimension, users, share_sum, square_sum in sums.collect():
-        sizes[number] += users
-        shares[number, dimension] = share_sum / _WHOLE
-        squares[number, dimension] = float(square_sum) / _WHOLE**2
-    divisor = np.maximum(sizes, 1)[:, None]
-    return sizes, shares / divisor, squares / divisor
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The squared ``distance`` to the nearest centre, and that centre's ``segment``."""
-    options = [
-        F.struct(_distance(centre).alias("distance"), F.lit(segment).alias("segment"))
-        for segment, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(options))
-
 
-def _distance(centre: np.ndarray) -> Column:
-    """Start from the distance of an empty profile, and correct it for each name in use."""
-    coordinates = number_array(centre.tolist())
 
-    def correct(distance: Column, entry: Column) -> Column:
-        share = entry["share"] / _WHOLE
-        return distance + share * (share - 2 * F.get(coordinates, entry["dimension"]))
+def _nearest(shares: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each user's nearest ``segment``, and the squared ``distance`` to it.
 
-    return F.aggregate("profile", F.lit(float(centre @ centre)), correct)
+    That is the distance of an empty profile, corrected for each name that the user has.
+    """
+    numbers, share = centres.columns[1:], F.col("share")
+    norms = centres.agg(*(F.sum(F.col(n) * F.col(n)) for n in numbers)).first()
+    options = (
+        F.struct(
+            (F.sum(share * (share - 2 * F.col(n))) + (norm or 0)).alias("distance"),
+            F.lit(int(n)).alias("segment"),
+        )
+        for n, norm in zip(numbers, norms, strict=True)
+    )
+    return (
+        skew_join(shares, centres, ["name"], "inner")
+        .groupBy("user_id", "expense_count")
+        .agg(F.array_min(F.array(*options)).alias("nearest"))
+        .select("user_id", "expense_count", "nearest.segment", "nearest.distance")
+    )

@@ -1,10 +1,8 @@
-"""Each user's history as one row per month, and linear models on top of it."""
+"""Each user's history as one row per month."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml import Estimator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -14,9 +12,6 @@ from cashloom.operators.arguments import require_month_start
 from cashloom.scale.series import fill_gaps
 from cashloom.schemas import EXPENSE
 
-# Fitted weights vary in their last digits with the order in which tasks finish.
-_WEIGHT_DIGITS = 5
-
 
 def history() -> WindowSpec:
     """A user's months in order. The calendar bounds its size."""
@@ -56,12 +51,3 @@ def user_months(transactions: DataFrame, cutoff: date) -> DataFrame:
 
 def with_features(months: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     return months.withColumns({name: value.cast("double") for name, value in features.items()})
-
-
-def linear_score(estimator: Estimator, training: DataFrame, features: Sequence[str]) -> Column:
-    """Fit a linear model to ``label`` and give its score as a plain column expression."""
-    vectors = array_to_vector(F.array(*features)).alias("features")
-    model = estimator.fit(training.select(vectors, "label"))
-    weights = [round(float(weight), _WEIGHT_DIGITS) for weight in model.coefficients]
-    terms = (F.col(name) * weight for name, weight in zip(features, weights, strict=True))
-    return sum(terms, F.lit(round(model.intercept, _WEIGHT_DIGITS)))

@@ -10,7 +10,8 @@ from cashloom import read_ledger
 from cashloom.learning.category_suggestion import suggest_categories
 from cashloom.learning.expense_forecast import forecast_expense
 from cashloom.learning.lapse_risk import score_lapse_risk
-from cashloom.learning.spending_segments import segment_users
+from cashloom.learning.regression import linear_score, log_odds
+from cashloom.learning.spending_segments import name_shares, segment_users
 from cashloom.learning.unusual_transactions import flag_unusual
 from cashloom.schemas import CATEGORIES, TRANSACTIONS
 from tests.support.comparing import assert_same_rows, listed, run_sql
@@ -147,6 +148,23 @@ class TestSegments:
         assert first == second != third == fourth
 
 
+def test_thousands_of_names_stay_apart_in_the_profiles(ledger_of):
+    numbers = range(3000)
+    booked = [transaction(number, number) for number in numbers]
+    built = ledger_of({CATEGORIES: [*map(category, numbers)], TRANSACTIONS: booked})
+    assert name_shares(built).count() == 3000
+
+
+@pytest.mark.parametrize("fit", [linear_score, log_odds])
+def test_every_example_moves_a_regression_away_from_its_rule_of_thumb(spark, fit):
+    def score_after(count):
+        examples = spark.range(count).selectExpr("1D AS x", "0D AS label")
+        return spark.sql("SELECT 1D AS x").select(fit(examples, ["x"], {"x": 2.0})).first()[0]
+
+    scores = [score_after(count) for count in (0, 1, 10, 1000)]
+    assert scores[0] == 2 and scores[0] > scores[1] > scores[2] > scores[3] < 0.01
+
+
 def test_planted_oddities_are_flagged_and_habits_are_not(ledger_of):
     dice = random.Random(2)
     habits = [
