@@ -17,6 +17,7 @@ _NUMBER_SHAPE = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})?\z"
 
 _COMBINING_ACCENTS = r"[\u0300-\u036f]"
+_MARKS_ON_ASCII = r"(?<=\p{ASCII})\p{Mn}+"
 # Latin, Greek and Cyrillic: the blocks in which letters are precomposed with those accents.
 _ACCENTED_CODE_POINTS = range(0xC0, 0x2000)
 # Letters whose stroke counts as an accent, although Unicode does not decompose them.
@@ -26,12 +27,20 @@ _STROKED_LETTERS = {"Đ": "D", "Ħ": "H", "Ł": "L", "Ø": "O"}
 def folded(column: Column | str) -> Column:
     """A key that is equal for texts that differ only in case or accents. Spaces still count.
 
-    A collation would say the same, but all tasks of an executor queue for its one collator.
+    All tasks of an executor queue for its one collator, so the usual accents are stripped first.
+    Only what is still not ASCII then, as in other scripts, is compared by collation.
     """
-    accented, bare = _accent_table()
+
+    def is_ascii(value: Column | str) -> Column:
+        return F.octet_length(value) == F.length(value)
+
     capitals = F.regexp_replace(F.upper(F.lower(column)), _COMBINING_ACCENTS, "")
-    is_ascii = F.octet_length(column) == F.length(column)
-    return F.when(is_ascii, F.upper(column)).otherwise(F.translate(capitals, accented, bare))
+    stripped = F.regexp_replace(F.translate(capitals, *_accent_table()), _MARKS_ON_ASCII, "")
+    bare = F.when(is_ascii(column), F.upper(column)).otherwise(stripped)
+    return F.struct(
+        F.when(is_ascii(bare), bare).alias("ascii"),
+        alphabetical(F.when(~is_ascii(bare), bare)).alias("collated"),
+    )
 
 
 @cache
@@ -45,7 +54,7 @@ def _accent_table() -> tuple[str, str]:
     return "".join(letters), "".join(letters.values())
 
 
-def alphabetical(column: str) -> Column:
+def alphabetical(column: Column | str) -> Column:
     """Sort key that orders text as a dictionary does, whatever its case and accents."""
     return F.collate(column, "UNICODE_CI_AI")
 

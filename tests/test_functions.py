@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cashloom.functions import periods, text
 
@@ -72,8 +73,12 @@ def test_folding_ignores_case_and_accents_but_nothing_else(spark):
         ["家賃"],
         ["🧾"],
         ["💡"],
+        ["\u304c", "\u304b\u3099"],
+        ["\u0622", "\u0627\u0653"],
+        ["\u0958", "\u0915\u093c"],
+        ["\ud55c", "\u1112\u1161\u11ab"],
+        ["e", "e\u1dc4"],
     ]
-    keys = iter(evaluate(spark, text.folded, [name for names in alike for name in names]))
-    groups = [{next(keys) for _ in names} for names in alike]
-    assert [len(group) for group in groups] == [1] * len(alike)
-    assert len(set.union(*groups)) == len(alike)
+    rows = spark.createDataFrame(pa.table({"name": [name for names in alike for name in names]}))
+    groups = rows.groupBy(text.folded("name")).agg(F.collect_list("name")).collect()
+    assert sorted(sorted(names) for _, names in groups) == sorted(map(sorted, alike))
