@@ -18,6 +18,7 @@ from cashloom.plans import (
     reports,
     requests,
     streams,
+    upkeep,
 )
 
 AREAS = (
@@ -26,6 +27,7 @@ AREAS = (
     checks,
     loads,
     changes,
+    upkeep,
     audit,
     repairs,
     streams,

@@ -23,6 +23,7 @@ _PARSERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
     Mapping: partial(json.loads, parse_float=Decimal),
+    Sequence: json.loads,
 }
 _HELP = {
     "actor": "who is logged as making the change",
@@ -33,13 +34,14 @@ _HELP = {
     "now": "time of the change; give the same one to repeat a run safely",
     "on_error": "quarantine bad rows, or raise to refuse the whole batch",
     "output": "folder to write to, instead of a new one in the shared work folder",
+    "renames": "a JSON list of [name, type, new name, new type]",
     "start": "first day of the range, yyyy-MM-dd",
     "text_format": "json or csv",
     "user_id": "one user, instead of all",
     "where": "SQL condition on a transaction's columns",
 }
 # The plans' defaults for these are examples, which must never change a real ledger unasked.
-_REQUIRED = ("where", "assignments")
+_REQUIRED = ("where", "assignments", "renames")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -82,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    name, required = parameter.name, parameter.name in _REQUIRED
+    name, required = parameter.name, parameter.name in _REQUIRED and bool(parameter.default)
     default = datetime.now().replace(microsecond=0) if name == "now" else parameter.default
     shown_default = "" if required or default is None else " (default: %(default)s)"
     command.add_argument(

@@ -1,6 +1,8 @@
 """What all writing jobs share: telling a rerun from new input, and what to do with bad rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.operators.arguments import require_choice
@@ -21,6 +23,11 @@ def quarantine_of(table: Table) -> str:
     return f"quarantined_{table.name}"
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A hash that can be summed over rows. Spark's own skips nulls, so their places are added."""
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28)")
+
+
 def identify(job: str, batch_id: str | None, *inputs: DataFrame) -> Batch:
     """Name a batch by ``batch_id`` or, without one, by a fingerprint of its rows.
 
@@ -28,7 +35,7 @@ def identify(job: str, batch_id: str | None, *inputs: DataFrame) -> Batch:
     if it is sent again under another path.
     """
     if batch_id is None:
-        hashes = union_all(rows.select(F.xxhash64(*rows.columns).alias("hash")) for rows in inputs)
-        count, digest = hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(20)"))).first()
+        hashes = union_all(rows.select(row_hash(rows.columns).alias("hash")) for rows in inputs)
+        count, digest = hashes.agg(F.count("*"), F.sum("hash")).first()
         batch_id = f"{count}/{digest}"
     return Batch(f"{job}:{batch_id}")

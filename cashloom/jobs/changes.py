@@ -1,8 +1,7 @@
 """Changing and deleting rows of a stored ledger.
 
-Jobs on transactions take ``rewrite``. If true they write the whole new table, which suits a
-batch that touches much of it. If false they write only the changed rows, and readers leave out
-the replaced ones until the ledger is compacted.
+Jobs on transactions write only the changed rows and the ids that they replace. Readers leave the
+replaced rows out until the ledger is compacted.
 """
 
 from collections.abc import Mapping
@@ -28,22 +27,14 @@ from cashloom.schemas import (
     UPDATE,
     USERS,
 )
-from cashloom.sources.ledger_store import LedgerStore, ledger_at, retire_ids
-from cashloom.sources.store import (
-    Append,
-    Batch,
-    Replace,
-    TableStore,
-    Upsert,
-    Version,
-    Write,
-    Writes,
-)
+from cashloom.sources.ledger_store import LedgerStore, ledger_at, removal, retire_ids
+from cashloom.sources.store import Append, Batch, Replace, TableStore, Upsert, Version, Writes
 from cashloom.sources.workspace import materialize, scratch_space
 
 APPLIED_CHANGES = "applied_changes"
 REFUSED_CHANGES = "refused_changes"
 DELETE_VERDICTS = "delete_verdicts"
+ARCHIVE = "archived_transactions"
 _BY_ID = ("transaction_id",)
 
 
@@ -65,7 +56,6 @@ def apply_feed(
     store: LedgerStore,
     feed: DataFrame,
     on_error: str = QUARANTINE,
-    rewrite: bool = True,
     batch_id: str | None = None,
 ) -> Version:
     """Apply a change feed: the new table, its audit rows and the refused changes, in one commit."""
@@ -74,10 +64,7 @@ def apply_feed(
         ledger = ledger_at(latest)
         journal = _journal(ledger, feed, on_error)
         entries = change_feed.audit_entries(journal)
-        if rewrite:
-            table = Replace(change_feed.changed_table(ledger.transactions, journal))
-        else:
-            table = Upsert(change_feed.surviving_rows(journal), _BY_ID, entries.select(*_BY_ID))
+        table = Upsert(change_feed.surviving_rows(journal), _BY_ID, entries.select(*_BY_ID))
         return {
             TRANSACTIONS.name: table,
             AUDIT_LOG.name: Append(with_audit_ids(ledger, entries, "seq")),
@@ -93,11 +80,11 @@ def update_transactions(
     assignments: Mapping[str, object],
     now: datetime,
     actor: str = SYSTEM_ACTOR,
-    rewrite: bool = True,
 ) -> Version:
     """Update the transactions that meet a condition, and log each of them, changed or not.
 
-    Nothing is written if the assignments break a rule in any row.
+    Nothing is written if the assignments break a rule in any row. The stored matches also tell
+    their ``old_amount``, and the version that they were ``updated_in``.
     """
     condition = F.expr(where) if isinstance(where, str) else where
 
@@ -107,10 +94,8 @@ def update_transactions(
         matches = materialize(updated.where("matched"), "matches")
         edits.require_valid_update(ledger, matches, set(assignments))
         numbered = with_audit_ids(ledger, matches, "transaction_id")
-        if rewrite:
-            table = Replace(updated.select(TRANSACTIONS.columns))
-        else:
-            table = Upsert(matches.select(TRANSACTIONS.columns), _BY_ID)
+        trace = {"old_amount": F.col("previous.amount"), "updated_in": F.lit(latest.number + 1)}
+        table = Upsert(matches.withColumns(trace).select(*TRANSACTIONS.columns, *trace), _BY_ID)
         return {
             TRANSACTIONS.name: table,
             AUDIT_LOG.name: Append(log_entries(numbered, UPDATE, time_literal(now), F.lit(actor))),
@@ -120,7 +105,7 @@ def update_transactions(
 
 
 def delete_transactions(
-    store: LedgerStore, requests: DataFrame, rewrite: bool = True, batch_id: str | None = None
+    store: LedgerStore, requests: DataFrame, batch_id: str | None = None
 ) -> Version:
     """Delete the requested transactions. Their history stays, and each deletion is logged."""
 
@@ -129,7 +114,7 @@ def delete_transactions(
         deleted = materialize(edits.requested_deletions(ledger.transactions, requests), "deleted")
         numbered = with_audit_ids(ledger, deleted, "request_id")
         return {
-            TRANSACTIONS.name: _without(ledger.transactions, deleted, rewrite),
+            TRANSACTIONS.name: removal(ledger, TRANSACTIONS, deleted),
             AUDIT_LOG.name: Append(log_entries(numbered, DELETE, "requested_at", "requested_by")),
         }
 
@@ -141,16 +126,28 @@ def delete_transactions_where(
     where: Column | str,
     now: datetime,
     actor: str = SYSTEM_ACTOR,
-    rewrite: bool = True,
+    archive: bool = False,
 ) -> Version:
-    """Delete the transactions that meet a condition, as ``delete_transactions`` does."""
-    condition = F.expr(where) if isinstance(where, str) else where
-    requests = edits.requests_to_delete(store.ledger().transactions.where(condition), now, actor)
-    return delete_transactions(store, requests, rewrite, batch_id=f"{now}:{actor}:{where}")
+    """Delete and log the transactions that meet a condition; where it is null, they stay.
+
+    With ``archive`` the same commit adds them, unchanged, to ``archived_transactions``.
+    """
+
+    def prepare(latest: Version) -> Writes:
+        ledger = ledger_at(latest)
+        deleted = materialize(ledger.transactions.where(where), "deleted")
+        numbered = with_audit_ids(ledger, deleted, "transaction_id")
+        return {
+            TRANSACTIONS.name: removal(ledger, TRANSACTIONS, deleted),
+            AUDIT_LOG.name: Append(log_entries(numbered, DELETE, time_literal(now), F.lit(actor))),
+            **({ARCHIVE: Append(deleted)} if archive else {}),
+        }
+
+    return store.commit_once(Batch(f"delete:{now}:{actor}:{archive}:{where}"), prepare)
 
 
 def erase_transactions(
-    store: LedgerStore, requests: DataFrame, rewrite: bool = True, batch_id: str | None = None
+    store: LedgerStore, requests: DataFrame, batch_id: str | None = None
 ) -> Version:
     """Delete the requested transactions together with their whole history, and log nothing."""
 
@@ -158,10 +155,12 @@ def erase_transactions(
         ledger = ledger_at(latest)
         erased = edits.requested_deletions(ledger.transactions, requests).select(*_BY_ID)
         erased = materialize(erased, "deleted")
+        history = ledger.audit_log.join(erased, "transaction_id", "left_semi").select("audit_id")
+        history = materialize(history, "history")
         return {
-            TRANSACTIONS.name: _without(ledger.transactions, erased, rewrite),
-            AUDIT_LOG.name: _without(ledger.audit_log, erased, rewrite),
-            **retire_ids(erased, ledger.audit_log.select("audit_id")),
+            TRANSACTIONS.name: removal(ledger, TRANSACTIONS, erased),
+            AUDIT_LOG.name: removal(ledger, AUDIT_LOG, history),
+            **retire_ids(erased, history),
         }
 
     return store.commit_once(identify("erase", batch_id, requests), prepare)
@@ -182,7 +181,7 @@ def delete_unreferenced(
         }
         writes = {DELETE_VERDICTS: Append(verdicts), **retire_ids(*deleted.values())}
         for table, ids in deleted.items():
-            writes[table.name] = Replace(ledger.table(table).join(ids, table.key, "left_anti"))
+            writes[table.name] = removal(ledger, table, ids)
         return writes
 
     return store.commit_once(identify("delete-unreferenced", batch_id, requests), prepare)
@@ -215,10 +214,3 @@ def _journal(ledger: Ledger, feed: DataFrame, on_error: str) -> DataFrame:
         refused = change_feed.refused_changes(journal)
         refuse_unsound(refused.withColumnRenamed("outcome", REASONS), "seq")
     return journal
-
-
-def _without(rows: DataFrame, removed: DataFrame, rewrite: bool) -> Write:
-    ids = removed.select(*_BY_ID)
-    if rewrite:
-        return Replace(rows.join(ids, "transaction_id", "left_anti").select(rows.columns))
-    return Upsert(rows.where(F.lit(False)), _BY_ID, ids)

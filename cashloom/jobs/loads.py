@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.errors import StorageError
+from cashloom.errors import RuleViolationError, StorageError
 from cashloom.jobs.batches import QUARANTINE, RAISE, identify, is_strict, quarantine_of
 from cashloom.ledger import Ledger
 from cashloom.operators import intake
@@ -29,7 +29,7 @@ from cashloom.schemas import (
     Table,
 )
 from cashloom.sources.ledger_store import LedgerStore, ledger_at
-from cashloom.sources.store import Append, Batch, Replace, Version, Write, Writes
+from cashloom.sources.store import Append, Replace, Version, Write, Writes
 from cashloom.sources.workspace import materialize
 
 STATEMENTS = "statements"
@@ -146,11 +146,16 @@ def build_ledger(source: Ledger, store: LedgerStore) -> DataFrame:
 
     Transactions keep their ids but must pass the insert rules; the others are quarantined. The
     audit log starts afresh, with one insert per accepted transaction at its ``created_at``.
+    A source with a repeated user or category id is refused, and so is a store that was built from
+    other rows than these.
     """
 
     def prepare(latest: Version) -> Writes:
         if latest.tables:
             raise StorageError(f"{store.root} already holds another ledger")
+        for table in (USERS, CATEGORIES):
+            if repeated := intake.repeated_ids(source, table).first():
+                raise RuleViolationError(f"{table.key} {repeated[0]} is on several rows")
         screened = intake.screen_existing_transactions(source)
         accepted = store.stage(TRANSACTIONS.name, screened.where(is_sound()).drop(REASONS))
         numbered = assign_ids(store.open(accepted), "audit_id", "transaction_id", last_id=0)
@@ -163,7 +168,8 @@ def build_ledger(source: Ledger, store: LedgerStore) -> DataFrame:
             quarantine_of(TRANSACTIONS): Replace(screened.where(~is_sound())),
         }
 
-    version = store.commit_once(Batch("build"), prepare)
+    given = source.users, source.categories, source.transactions
+    version = store.commit_once(identify("build", None, *given), prepare)
     ledger = ledger_at(version)
     register_views(ledger)
     rejected = version.read(quarantine_of(TRANSACTIONS)).count()

@@ -43,7 +43,7 @@ def remove_duplicate_entries(
     repeats = reconciliation.repeated_entries(store.ledger().transactions)
     requests = edits.requests_to_delete(repeats, now, actor)
     batch_id = f"duplicates:{now}:{actor}"
-    return changes.delete_transactions(store, requests, rewrite=False, batch_id=batch_id)
+    return changes.delete_transactions(store, requests, batch_id=batch_id)
 
 
 def rehome_shared_bookings(store: LedgerStore, now: datetime, actor: str = SYSTEM_ACTOR) -> Version:
@@ -57,7 +57,7 @@ def rehome_shared_bookings(store: LedgerStore, now: datetime, actor: str = SYSTE
     }
     with scratch_space(store.spark):
         feed = materialize(moved.withColumns(as_change).select(TRANSACTION_CHANGES.columns), "feed")
-        return changes.apply_feed(store, feed, rewrite=False, batch_id=f"rehome:{now}:{actor}")
+        return changes.apply_feed(store, feed, batch_id=f"rehome:{now}:{actor}")
 
 
 def break_category_cycles(store: LedgerStore, now: datetime) -> Version:

@@ -3,21 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.functions.money import count_or_zero
+from cashloom.functions.money import count_or_zero, total
 from cashloom.ledger import Ledger
+from cashloom.operators import books
 from cashloom.operators import requests as queue
-from cashloom.operators.arguments import require_choice, require_present
+from cashloom.operators.arguments import of_users, require_choice, require_present
 from cashloom.operators.monthly_report import MonthlyReport, generate_monthly_report
 from cashloom.scale.joins import union_all
 from cashloom.schemas import TRANSACTIONS
 from cashloom.sources.store import Replace, TableStore, Upsert
 from cashloom.sources.workspace import materialize, scratch_space
 
-_ANSWERS = {
+ANSWERS = {
     queue.MONTHLY_REPORT: queue.answer_monthly_reports,
     queue.CATEGORY_TOTALS: queue.answer_category_totals,
     queue.BALANCE_OVER_TIME: queue.answer_balance_over_time,
 }
+_BOOK = "exported_"
+# The column that each part's control total sums, where there is one.
+_SUMMED = {
+    "transactions": "amount",
+    "monthly_summary": "net_balance",
+    "top_expense_categories": "total_amount",
+    "top_income_categories": "total_amount",
+}
 
 
 def publish_monthly_report(
@@ -60,11 +69,11 @@ def serve(ledger: Ledger, requests: DataFrame, report: str, store: TableStore) -
     ``<report>_answers`` is sorted by request within its files, so that ``read_answer`` can skip
     most of them. Both gather the results of successive queues; a call served again is replaced.
     """
-    report = require_choice(report, _ANSWERS)
+    report = require_choice(report, ANSWERS)
     checked = queue.check_requests(queue.calls_of(requests, report), ledger.users)
     calls = store.stage(f"{report}_calls", checked)
     with scratch_space(store.spark):
-        answers = _ANSWERS[report](ledger, store.open(calls).where("accepted"))
+        answers = ANSWERS[report](ledger, store.open(calls).where("accepted"))
         answers, by_request = answers.sortWithinPartitions("request_id"), ("request_id",)
         version = store.latest().commit(
             {
@@ -83,3 +92,38 @@ def read_answer(store: TableStore, report: str, request_id: int) -> DataFrame:
 def refused_calls(store: TableStore, report: str) -> DataFrame:
     """The recorded calls that got no answer, with their ``error``."""
     return store.latest().read(f"{report}_calls").where(~F.col("accepted"))
+
+
+def export_books(ledger: Ledger, users: DataFrame, store: TableStore) -> DataFrame:
+    """Store all parts of the stored ``users``' books, in place of earlier exports of theirs.
+
+    Returns each user's ``row_count`` and ``total_amount`` per ``part``, read from what was written.
+    Files are sorted by user, so that ``read_book`` can skip most of them.
+    """
+    exported = store.stage("keys", of_users(ledger.users, users).select("user_id"))
+    asking = store.open(exported)
+    parts = {part: books.book_part(ledger, part, asking) for part in books.PARTS}
+    version = store.latest().commit(
+        {
+            _BOOK + part: Upsert(rows.sortWithinPartitions("user_id"), ("user_id",), exported)
+            for part, rows in parts.items()
+        }
+    )
+    written = union_all(
+        version.latest_write(_BOOK + part).select(
+            "user_id", F.lit(part).alias("part"), F.expr(_SUMMED.get(part, "0")).alias("amount")
+        )
+        for part in parts
+    )
+    every_part = asking.withColumn("part", F.explode(F.lit(list(parts))))
+    return (
+        union_all([written.withColumn("written", F.lit(True)), every_part])
+        .groupBy("user_id", "part")
+        .agg(F.count("written").alias("row_count"), total("amount").alias("total_amount"))
+    )
+
+
+def read_book(store: TableStore, part: str, user_id: int) -> DataFrame:
+    """One part of a user's exported books."""
+    name = _BOOK + require_choice(part, books.PARTS)
+    return store.latest().read(name, where=F.col("user_id") == user_id)

@@ -1,18 +1,29 @@
-"""A stored monthly summary that takes in new transactions without rereading the old ones.
+"""A stored monthly summary that takes in new transactions without summing the old ones again.
 
-Sums could simply be added to, but counts of distinct categories cannot. So every load also keeps
-its totals per category, and the user-months that a load touches are summed anew from those.
+Sums could simply be added to, but counts of distinct categories cannot. So the totals per
+category are kept too, in one folder per month, and the user-months that a load touches are
+summed anew from those.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cashloom.functions import money
+from cashloom.functions.periods import time_literal, year_and_month, year_month
+from cashloom.jobs.batches import row_hash
 from cashloom.operators import views
 from cashloom.operators.views import CATEGORY_USE, USER_MONTH
-from cashloom.sources.store import Append, Batch, TableStore, Upsert, Version, Writes
+from cashloom.schemas import MONTH_FOLDER
+from cashloom.sources.store import Batch, Replace, TableStore, Upsert, Version, Writes
+from cashloom.sources.workspace import materialize, scratch_space
 
 SUMMARY = "monthly_summary"
-_USES = "category_uses"
+USES = "category_uses"
+_CONTROLS = "merged_months"
+_SUMMED = ("user_id", "category_id", "type", "amount")
+_USE_KEY = (MONTH_FOLDER, "user_id")
 
 
 def merge_load(store: TableStore, load_id: str, transactions: DataFrame) -> Version:
@@ -20,26 +31,39 @@ def merge_load(store: TableStore, load_id: str, transactions: DataFrame) -> Vers
     return store.commit_once(Batch(load_id), lambda latest: summary_writes(transactions, latest))
 
 
-def summary_writes(transactions: DataFrame, latest: Version) -> Writes:
-    """The writes that insert or update just those user-months that ``transactions`` touch.
+def refresh(store: TableStore, transactions: DataFrame) -> Version:
+    """Bring the summary up to date with a whole table of transactions, as often as you like.
 
-    Each row of the summary tells in which version it was inserted, and in which last updated.
+    The store remembers how far ``created_at`` has been merged, and merges only later entries. It
+    also keeps a checksum of each month's merged rows. If those no longer match, because one was
+    changed, deleted or entered with an earlier time, that month alone is summed again.
     """
-    store, this_version = latest.store, F.lit(latest.number + 1)
-    staged = store.stage(_USES, views.category_use(transactions).withColumn("since", this_version))
-    uses = store.open(staged)
-    if _USES in latest.tables:
-        uses = (
-            uses.unionByName(latest.read(_USES, matching=uses.select(USER_MONTH).distinct()))
-            .groupBy(CATEGORY_USE)
-            .agg(F.sum("amount").alias("amount"), F.min("since").alias("since"))
+    latest, month = store.latest(), year_month("transaction_date")
+    merged = latest.read(_CONTROLS).collect() if latest.number else []
+    reached = max((control.entered_until for control in merged), default=datetime.min)
+    is_new = F.col("created_at") > time_literal(reached) if merged else F.lit(True)
+    with scratch_space(store.spark):
+        controls = transactions.groupBy(month.alias("month")).agg(
+            F.max("created_at").alias("entered_until"),
+            F.sum(row_hash(_SUMMED)).alias("checksum"),
+            F.sum(F.when(~is_new, row_hash(_SUMMED))).alias("old_checksum"),
         )
-    months = uses.groupBy(USER_MONTH).agg(
-        *views.month_figures(),
-        F.min("since").alias("inserted_in"),
-        this_version.alias("updated_in"),
-    )
-    return {_USES: Append(staged), SUMMARY: Upsert(months, tuple(USER_MONTH))}
+        controls = materialize(controls, "controls")
+        found, kept = controls.collect(), {(row.month, row.checksum) for row in merged}
+        if latest.number and kept == {(row.month, row.checksum) for row in found}:
+            return latest
+        old = {(row.month, row.old_checksum) for row in found if row.old_checksum is not None}
+        stale = sorted({number for number, _ in kept ^ old})
+        shifts = _category_sums(transactions.where(is_new | month.isin(stale)))
+        if stale:
+            outdated = latest.read(USES, where=F.col(MONTH_FOLDER).isin(stale))
+            shifts = shifts.union(outdated.select(*CATEGORY_USE, -F.col("amount"), -F.col("entries")))
+        return latest.commit({**_merged(shifts, latest), _CONTROLS: Replace(controls)})
+
+
+def summary_writes(transactions: DataFrame, latest: Version) -> Writes:
+    """The writes that insert or update just those user-months that ``transactions`` touch."""
+    return _merged(_category_sums(transactions), latest)
 
 
 def read_summary(version: Version) -> DataFrame:
@@ -51,3 +75,44 @@ def read_summary(version: Version) -> DataFrame:
     )
     summary = version.read(SUMMARY).withColumn("merge_action", action)
     return summary.drop("inserted_in", "updated_in")
+
+
+def _category_sums(transactions: DataFrame) -> DataFrame:
+    dated = transactions.select("*", *year_and_month("transaction_date"))
+    return dated.groupBy(CATEGORY_USE).agg(
+        F.sum("amount").alias("amount"), F.count("*").alias("entries")
+    )
+
+
+def _merged(shifts: DataFrame, latest: Version) -> Writes:
+    """Add ``shifts`` to the stored totals, reading only the folders of their months.
+
+    Each row of the summary tells in which version it was inserted, and in which last updated.
+    """
+    this_version = F.lit(latest.number + 1)
+    placed = {MONTH_FOLDER: F.col("year") * 100 + F.col("month"), "since": this_version}
+    uses = materialize(shifts.withColumns(placed), "shifts")
+    touched = uses.select(MONTH_FOLDER, *USER_MONTH).distinct()
+    touched = latest.store.stage("keys", touched, in_subfolders=False)
+    if USES in latest.tables:
+        keys = latest.store.open(touched).select(*_USE_KEY)
+        months = [number for (number,) in keys.select(MONTH_FOLDER).distinct().collect()]
+        summed = (
+            uses.unionByName(latest.read(USES, keys, F.col(MONTH_FOLDER).isin(months)))
+            .groupBy(MONTH_FOLDER, *CATEGORY_USE)
+            .agg(
+                money.total("amount").alias("amount"),
+                F.sum("entries").alias("entries"),
+                F.min("since").alias("since"),
+            )
+        )
+        uses = materialize(summed.where(F.col("entries") > 0), "uses")
+    figures = uses.groupBy(USER_MONTH).agg(
+        *views.month_figures(),
+        F.min("since").alias("inserted_in"),
+        this_version.alias("updated_in"),
+    )
+    return {
+        USES: Upsert(uses, _USE_KEY, touched),
+        SUMMARY: Upsert(figures, tuple(USER_MONTH), touched),
+    }

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cashloom.functions.text import plain
 from cashloom.ledger import Ledger
-from cashloom.scale.joins import skew_join
+from cashloom.scale.joins import join_own_totals, skew_join
 from cashloom.schemas import TIME, TOTAL
 from cashloom.sources.workspace import materialize
 
@@ -46,7 +46,8 @@ def flag_unusual(
         F.log("amount").cast("decimal(8,3)").alias("level"),
         _day_part().alias("day_part"),
     )
-    judged = skew_join(entries, _habits(entries, ledger), ["user_id", "category_id"], "inner")
+    habits, pair = materialize(_habits(entries, ledger), "habits"), ["user_id", "category_id"]
+    judged = join_own_totals(entries, habits, pair, "entries", "transaction_id")
     typical, variance = _expected_level()
     scores = {
         "typical_amount": F.exp(typical).cast(TOTAL),

@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.functions.periods import within_days
+from cashloom.functions.periods import within_days, year_and_month, year_month
 from cashloom.scale.joins import union_all
 from cashloom.schemas import AUDIT_LOG, CATEGORIES, MONTH_FOLDER, TRANSACTIONS, USERS, Table
 
@@ -27,11 +27,18 @@ class Ledger:
     """An unchanging view of users, categories, transactions and the audit log."""
 
     def __init__(
-        self, open_table: Callable[[Table], DataFrame], retired_ids: DataFrame | None = None
+        self,
+        open_table: Callable[[Table], DataFrame],
+        retired_ids: DataFrame | None = None,
+        highest: Callable[[Table, str], int | None] | None = None,
     ):
-        """``retired_ids`` has the ``column_name`` and ``id`` of rows that left without a trace."""
+        """``retired_ids`` has the ``column_name`` and ``id`` of rows that left without a trace.
+
+        ``highest`` gives a column's highest value, for a source that knows it without a scan.
+        """
         self._open = cache(open_table)
-        self._retired_ids = retired_ids
+        self.retired_ids = retired_ids
+        self._highest = highest or (lambda table, column: _highest(self._open(table), column))
 
     @classmethod
     def of(
@@ -82,20 +89,53 @@ class Ledger:
         """Transactions dated in a calendar month. A month that does not exist has none."""
         if not (MINYEAR <= year <= MAXYEAR and 1 <= month <= 12):
             return self.transactions.where(F.lit(False))
-        _, length = calendar.monthrange(year, month)
-        return self.transactions_between(date(year, month, 1), date(year, month, length))
+        return self.transactions_between(date(year, month, 1), _last_day(year, month))
+
+    def transactions_in_months(self, named: DataFrame) -> DataFrame:
+        """Transactions dated in any ``year`` and ``month`` of ``named``, with those two columns.
+
+        The months, whose number the calendar bounds, become filters on the scan.
+        """
+        real = named.where(F.col("year").between(MINYEAR, MAXYEAR) & F.col("month").between(1, 12))
+        months = sorted(real.select("year", "month").distinct().collect())
+        rows = self._open(TRANSACTIONS)
+        by_folder = MONTH_FOLDER in rows.columns
+        month = F.col(MONTH_FOLDER) if by_folder else year_month("transaction_date")
+        rows = rows.where(month.isin([year * 100 + number for year, number in months]))
+        if months:
+            span = date(*months[0], 1), _last_day(*months[-1])
+            rows = rows.where(within_days("transaction_date", *span))
+        return rows.select(*TRANSACTIONS.columns, *year_and_month("transaction_date"))
 
     def highest_id(self, column: str) -> int:
         """The highest id of that name that the ledger has ever held, 0 if there is none."""
-        held = [self.table(table).select(column).toDF("id") for table in _ID_HOLDERS[column]]
-        if self._retired_ids is not None:
-            held.append(self._retired_ids.where(F.col("column_name") == column).select("id"))
-        return union_all(held).agg(F.max("id")).first()[0] or 0
+        held = [self._highest(table, column) for table in _ID_HOLDERS[column]]
+        if self.retired_ids is not None:
+            held.append(_highest(self.retired_ids.where(F.col("column_name") == column), "id"))
+        return _greatest(*held) or 0
 
     def with_table(self, table: Table, rows: DataFrame) -> Ledger:
         """This ledger as it would be with ``rows`` in place of ``table``."""
-        return Ledger(lambda t: rows if t is table else self._open(t), self._retired_ids)
+        return Ledger(lambda t: rows if t is table else self._open(t), self.retired_ids)
 
     def with_rows(self, table: Table, rows: DataFrame) -> Ledger:
         """This ledger as it would be with ``rows`` added to ``table``."""
-        return self.with_table(table, self.table(table).unionByName(rows.select(table.columns)))
+
+        def highest(other: Table, column: str) -> int | None:
+            added = _highest(rows, column) if other is table else None
+            return _greatest(self._highest(other, column), added)
+
+        grown = self.with_table(table, self.table(table).unionByName(rows.select(table.columns)))
+        return Ledger(grown._open, self.retired_ids, highest)
+
+
+def _highest(rows: DataFrame, column: str) -> int | None:
+    return rows.agg(F.max(column)).first()[0]
+
+
+def _greatest(*ids: int | None) -> int | None:
+    return max((value for value in ids if value is not None), default=None)
+
+
+def _last_day(year: int, month: int) -> date:
+    return date(year, month, calendar.monthrange(year, month)[1])

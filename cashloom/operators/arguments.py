@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cashloom import errors
 from cashloom.errors import ArgumentError
 from cashloom.ledger import Ledger
+from cashloom.scale.joins import skew_join
 
 
 def require_user(ledger: Ledger, user_id: int | None) -> None:
@@ -49,6 +50,13 @@ def of_user(rows: DataFrame, user_id: int | None) -> DataFrame:
     return rows if user_id is None else rows.where(F.col("user_id") == user_id)
 
 
+def of_users(rows: DataFrame, users: int | DataFrame | None) -> DataFrame:
+    """As ``of_user``, or the rows of every ``user_id`` in a DataFrame."""
+    if isinstance(users, DataFrame):
+        return skew_join(rows, users.select("user_id").distinct(), ["user_id"], "left_semi")
+    return of_user(rows, users)
+
+
 def in_report_order(
     rows: DataFrame, user_id: int | None, ordered: bool | None, *order: Column | str
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Income, expense and net per day, week or month, with the gaps filled."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.functions import money
@@ -12,24 +12,11 @@ from cashloom.operators import arguments
 from cashloom.scale.series import fill_gaps
 from cashloom.schemas import TOTAL
 
-# The length at which a series ends with ``compat``.
-COMPAT_MAX_DAYS = 1000
 
-
-def date_spine(
-    spark: SparkSession, start: date | str, end: date | str, compat: bool = False
-) -> DataFrame:
-    """One ``date`` per day from ``start`` through ``end``."""
-    start, end = _calendar(start, end, compat)
-    days = spark.range((end - start).days + 1)
-    return days.select(F.date_add(day_literal(start), F.col("id").cast("int")).alias("date"))
-
-
-def booking_calendar(transactions: DataFrame, compat: bool = False) -> DataFrame:
+def booking_calendar(transactions: DataFrame) -> DataFrame:
     """Every ``date`` from the first transaction's to the last's, with its number of them."""
     days = transactions.groupBy(F.to_date("transaction_date").alias("date")).count()
-    first, last = F.min("date"), F.max("date")
-    span = days.agg(F.sequence(first, compat_end(first, last) if compat else last).alias("all"))
+    span = days.agg(F.sequence(F.min("date"), F.max("date")).alias("all"))
     spine = span.select(F.explode("all").alias("date"))
     return spine.join(days, "date", "left").select(
         "date", money.count_or_zero("count").alias("transaction_count")
@@ -48,12 +35,12 @@ def get_balance_over_time(
     """Each period's own income, expense and net, for one user or all. It is no running balance.
 
     Weeks run from Sunday to Saturday. The first and last week or month are clipped to the range.
-    With ``compat`` they count whole, every sum is multiplied by the period's days within the
-    range, and the series ends after 1,000 days.
+    With ``compat`` they count whole, and every sum is multiplied by the period's days within the
+    range.
     """
     step = GRANULARITIES[arguments.require_choice(granularity, GRANULARITIES)]
     arguments.require_user(ledger, user_id)
-    start, end = _calendar(start, end, compat)
+    start, end = arguments.require_range(start, end)
     counted = step.whole_periods(start, end) if compat else (start, end)
 
     booked = arguments.of_user(ledger.transactions_between(*counted), user_id)
@@ -77,11 +64,6 @@ def get_balance_over_time(
     return arguments.in_report_order(series, user_id, ordered, "period")
 
 
-def compat_end(start: Column, end: Column) -> Column:
-    """The day on which a series stops with ``compat``."""
-    return F.least(end, F.date_add(start, COMPAT_MAX_DAYS - 1))
-
-
 def period_flows(opens: Column, closes: Column, compat: bool) -> list[Column]:
     """A period's three sums with zero for null; with ``compat``, times its number of days."""
     flows = {name: money.or_zero(name) for name in money.FLOWS}
@@ -89,10 +71,3 @@ def period_flows(opens: Column, closes: Column, compat: bool) -> list[Column]:
         days = F.datediff(closes, opens) + 1
         flows = {name: (flow * days).cast(TOTAL) for name, flow in flows.items()}
     return [flow.alias(name) for name, flow in flows.items()]
-
-
-def _calendar(start: date | str, end: date | str, compat: bool) -> tuple[date, date]:
-    start, end = arguments.require_range(start, end)
-    if compat:
-        end = start + min(end - start, timedelta(days=COMPAT_MAX_DAYS - 1))
-    return start, end

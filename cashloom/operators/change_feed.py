@@ -11,7 +11,7 @@ from cashloom.functions import money
 from cashloom.functions.periods import year_and_month
 from cashloom.ledger import Ledger
 from cashloom.operators import rules
-from cashloom.scale.joins import union_all
+from cashloom.scale.joins import prefilter, union_all
 from cashloom.scale.windows import OrderedGroups, last_before
 from cashloom.schemas import (
     AMOUNT,
@@ -26,7 +26,7 @@ from cashloom.schemas import (
 )
 from cashloom.sources.workspace import materialize
 
-APPLIED = "applied"
+APPLIED, _DUPLICATE_ID, _NO_SUCH_ROW = "applied", "duplicate_id", "no_such_row"
 _ROW_TIMES = ("created_at", "updated_at")
 
 
@@ -35,20 +35,39 @@ def is_applied() -> Column:
 
 
 def resolve_changes(ledger: Ledger, feed: DataFrame) -> DataFrame:
-    """Each distinct change with its ``outcome`` and the ``previous`` values that it replaces.
+    """Each distinct change with its ``outcome`` and the ``previous`` values that it replaces."""
+    targets = feed.select("transaction_id").distinct()
+    stored = ledger.transactions.join(targets, "transaction_id", "left_semi")
+    return replay(screen_changes(ledger, feed), stored, histories(feed))
+
+
+def histories(feed: DataFrame) -> OrderedGroups:
+    """Each transaction's changes in order. ``feed`` should be stored."""
+    return OrderedGroups.of(feed, ["transaction_id"], ["seq"], "seq")
+
+
+def screen_changes(ledger: Ledger, feed: DataFrame) -> DataFrame:
+    """Each distinct change, with an ``outcome`` only if it is unsound whatever its row's state."""
+    changes = feed.withColumns({"op": F.upper("op"), "type": F.lower("type")})
+    changes = changes.select(TRANSACTION_CHANGES.columns).distinct()
+    changes = rules.with_references(changes, ledger.users, ledger.categories)
+    return changes.select(*TRANSACTION_CHANGES.columns, _first_fault().alias("outcome"))
+
+
+def reopened(journal: DataFrame) -> DataFrame:
+    """The journal's changes as they were screened, to be replayed together with late ones."""
+    fault = F.when(~F.col("outcome").isin(APPLIED, _DUPLICATE_ID, _NO_SUCH_ROW), F.col("outcome"))
+    return journal.select(*TRANSACTION_CHANGES.columns, fault.alias("outcome"))
+
+
+def replay(changes: DataFrame, stored: DataFrame, by_seq: OrderedGroups) -> DataFrame:
+    """The journal of screened ``changes`` to the ``stored`` transactions.
 
     No loop over a transaction's changes is needed. After any well-formed insert the row is
     present and after any delete it is absent, whether or not that change applied. So one look
     back tells if a change applies, and a second finds the last applied values. The stored row
     takes part as an insert before all changes.
     """
-    by_seq = OrderedGroups.of(feed, ["transaction_id"], ["seq"], "seq")
-    changes = feed.withColumns({"op": F.upper("op"), "type": F.lower("type")})
-    changes = changes.select(TRANSACTION_CHANGES.columns).distinct()
-    changes = rules.with_references(changes, ledger.users, ledger.categories)
-    changes = changes.select(*TRANSACTION_CHANGES.columns, _first_fault().alias("outcome"))
-    targets = feed.select("transaction_id").distinct()
-    stored = ledger.transactions.join(targets, "transaction_id", "left_semi")
     events = union_all([changes, stored.withColumn("op", F.lit(INSERT))])
     if by_seq.is_split:
         events = materialize(events, "changes")
@@ -58,13 +77,13 @@ def resolve_changes(ledger: Ledger, feed: DataFrame) -> DataFrame:
     present = F.coalesce("present", F.lit(False))
     outcome = (
         F.when(~well_formed, F.col("outcome"))
-        .when((op == INSERT) & present, "duplicate_id")
-        .when((op != INSERT) & ~present, "no_such_row")
+        .when((op == INSERT) & present, _DUPLICATE_ID)
+        .when((op != INSERT) & ~present, _NO_SUCH_ROW)
         .otherwise(APPLIED)
     )
     judged = by_seq.scan(events, present=last_before(leaves_present)).withColumn("outcome", outcome)
 
-    written = F.when(is_applied(), F.struct(*TRANSACTION_VALUES, *_ROW_TIMES))
+    written = F.when(is_applied(), row_state())
     previous = F.when(is_applied() & (op != INSERT), F.col("previous"))
     return (
         by_seq.scan(judged, previous=last_before(written))
@@ -96,7 +115,17 @@ def refused_changes(journal: DataFrame) -> DataFrame:
 
 
 def surviving_rows(journal: DataFrame) -> DataFrame:
-    """The final row of every transaction that an applied change touches and none leaves deleted.
+    """The final row of every transaction that a change has touched and not left deleted."""
+    return end_states(journal).where(F.isnotnull("after")).select("transaction_id", "after.*")
+
+
+def row_state() -> Column:
+    """All of a transaction but its id, as one value."""
+    return F.struct(*TRANSACTION_VALUES, *_ROW_TIMES)
+
+
+def end_states(journal: DataFrame) -> DataFrame:
+    """Each touched transaction's ``row_state``, ``before`` and ``after``; null if it is absent.
 
     An insert sets both row times. An update moves ``updated_at`` only if it alters a value.
     """
@@ -110,12 +139,13 @@ def surviving_rows(journal: DataFrame) -> DataFrame:
         journal.where(is_applied())
         .groupBy("transaction_id")
         .agg(
+            F.min_by("previous", "seq").alias("before"),
             F.max_by(_values_after(), "seq").alias("final"),
             row_time("created_at", F.col("op") == INSERT),
             row_time("updated_at", ~unaltered),
         )
-        .where(F.isnotnull("final"))
-        .select("transaction_id", "final.*", *_ROW_TIMES)
+        .select("*", "final.*")
+        .select("transaction_id", "before", F.when(F.isnotnull("final"), row_state()).alias("after"))
     )
 
 
@@ -149,17 +179,11 @@ def _values_after() -> Column:
     return F.when(F.col("op") != DELETE, F.struct(*TRANSACTION_VALUES))
 
 
-def changed_table(transactions: DataFrame, journal: DataFrame) -> DataFrame:
-    """The whole transaction table after the journal's changes."""
-    touched = journal.where(is_applied()).select("transaction_id").distinct()
-    untouched = transactions.join(touched, "transaction_id", "left_anti")
-    return untouched.unionByName(surviving_rows(journal))
-
-
-def audit_entries(journal: DataFrame) -> DataFrame:
-    """``seq`` and the audit log's columns, except the id, for every applied change."""
+def audit_entries(journal: DataFrame, *carried: str) -> DataFrame:
+    """``carried``, ``seq`` and the audit log's columns but its id, for every applied change."""
     remains = F.col("op") != DELETE
     return journal.where(is_applied()).select(
+        *carried,
         "seq",
         "transaction_id",
         F.when(remains, F.col("user_id")).otherwise(F.col("previous.user_id")).alias("user_id"),
@@ -189,18 +213,25 @@ def postings(journal: DataFrame) -> DataFrame:
     )
 
 
-def monthly_impact(transactions: DataFrame, journal: DataFrame) -> DataFrame:
-    """Income and expense before and after the changes, for each user and month that they alter."""
-    entries = union_all([transactions.withColumn("stored", F.col("amount")), postings(journal)])
-    figures = [
-        money.total(money.amount_of(entry_type, amount)).alias(f"{entry_type}_{moment}")
-        for entry_type in ENTRY_TYPES
-        for moment, amount in (("before", "stored"), ("after", "amount"))
-    ]
-    income, expense = (F.col(f"{t}_after") - F.col(f"{t}_before") for t in ENTRY_TYPES)
-    return (
-        entries.groupBy("user_id", *year_and_month("transaction_date"))
-        .agg(*figures)
-        .where((income != 0) | (expense != 0))
-        .withColumn("net_change", (income - expense).cast(TOTAL))
-    )
+def monthly_impact(ledger: Ledger, journal: DataFrame) -> DataFrame:
+    """Income and expense before and after the changes, for each user and month that they alter.
+
+    The changes are summed first, so only the altered months of the ledger are read.
+    """
+    month = ["user_id", "year", "month"]
+
+    def sums(entries: DataFrame, suffix: str) -> DataFrame:
+        figures = (money.total(money.amount_of(t)).alias(f"{t}_{suffix}") for t in ENTRY_TYPES)
+        return entries.groupBy(month).agg(*figures)
+
+    income, expense = (F.col(f"{entry_type}_shift") for entry_type in ENTRY_TYPES)
+    shifts = sums(postings(journal).select("*", *year_and_month("transaction_date")), "shift")
+    shifts = materialize(shifts.where((income != 0) | (expense != 0)), "shifts")
+    stored = sums(prefilter(ledger.transactions_in_months(shifts), shifts.select(month)), "stored")
+    figures = []
+    for entry_type, shift in zip(ENTRY_TYPES, (income, expense), strict=True):
+        before = money.or_zero(f"{entry_type}_stored")
+        after = (before + shift).cast(TOTAL)
+        figures += [before.alias(f"{entry_type}_before"), after.alias(f"{entry_type}_after")]
+    net_change = (income - expense).cast(TOTAL).alias("net_change")
+    return shifts.join(stored, month, "left").select(*month, *figures, net_change)

@@ -17,23 +17,29 @@ PATH_SEPARATOR = " > "
 
 
 def category_paths(categories: DataFrame) -> DataFrame:
-    """Every category's root, depth and path of names; all null if its parents run into a cycle."""
-    links = _links(categories).select(
+    """Every category's root, depth and path of names; all null if its parents run into a cycle.
+
+    The links are climbed without names first, so that no path is ever built around a cycle.
+    """
+    links = materialize(_links(categories).select("node", "parent", "user_id", "name"), "links")
+    looping = graphs.climb(links.drop("name")).ends.where(F.isnotnull("cycle_id"))
+    rooted = links.join(looping, "node", "left_anti").select(
         "node", "parent", "user_id", F.concat(F.lit(PATH_SEPARATOR), "name").alias("trail")
     )
     names = categories.select(F.col("category_id").alias("top"), F.col("name").alias("top_name"))
-    rooted = F.isnull("cycle_id")
-    return (
-        graphs.climb(links)
+    paths = (
+        graphs.climb(rooted)
         .ends.join(names, "top")
         .select(
-            F.col("node").alias("category_id"),
+            "node",
             "user_id",
-            F.when(rooted, F.col("top")).alias("root_category_id"),
-            F.when(rooted, F.col("steps")).cast("int").alias("depth"),
-            F.when(rooted, F.concat_ws("", "top_name", "trail")).alias("path"),
+            F.col("top").alias("root_category_id"),
+            F.col("steps").cast("int").alias("depth"),
+            F.concat("top_name", "trail").alias("path"),
         )
     )
+    everything = union_all([paths, looping.select("node", "user_id")])
+    return everything.withColumnRenamed("node", "category_id")
 
 
 def category_cycles(categories: DataFrame) -> DataFrame:
@@ -72,6 +78,17 @@ def lowest_cycle_members(categories: DataFrame) -> DataFrame:
     return categories.join(lowest, F.col("category_id") == F.col("node"), "left_semi")
 
 
+def with_ancestors(categories: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``category_id`` of those ``categories`` that are ``chosen`` or lie above a chosen one."""
+    ancestry = graphs.climb(_links(categories).select("node", "parent"))
+    seeds = ancestry.ends.join(chosen.toDF("node"), "node", "left_semi")
+    seeds = materialize(seeds.select("node", "cycle_id"), "seeds")
+    above = ancestry.sum_subtrees(seeds.select("node")).select("node")
+    cycles = seeds.select("cycle_id").distinct()
+    around = skew_join(ancestry.cycle_members(), cycles, ["cycle_id"], "left_semi")
+    return above.union(around.select("node")).distinct().toDF("category_id")
+
+
 def category_rollup(ledger: Ledger, start: date | str, end: date | str) -> DataFrame:
     """Each category's totals over a range, including everything below it.
 

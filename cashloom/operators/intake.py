@@ -150,14 +150,28 @@ def screen_transactions(ledger: Ledger, lines: DataFrame) -> DataFrame:
 def screen_existing_transactions(ledger: Ledger) -> DataFrame:
     """The ledger's transactions, with the ``reasons`` that keep any of them out of a new ledger.
 
-    A row needs its required values, a positive amount, a stored user and a category of its type.
-    Only the distinct references are looked up, and the whole table meets just the unsound ones.
+    A row needs its required values, an id that no other row has, a positive amount, a stored user
+    and a category of its type, which is income or expense in lower case. Only the distinct
+    references are looked up, and the whole table meets just the unsound references and ids.
     """
     references = ["user_id", "category_id", "type"]
     judged = _with_insert_reasons(ledger, ledger.transactions.select(references).distinct())
     unsound = materialize(judged.where(~is_sound()).select(*references, REASONS), "unsound")
     marked = skew_join(ledger.transactions, unsound, references, "left")
-    return with_reasons(marked, [*rules.not_null(TRANSACTIONS.required), rules.positive_amount()])
+    repeated = materialize(repeated_ids(ledger, TRANSACTIONS), "repeated")
+    own_rules = [
+        *rules.not_null(TRANSACTIONS.required),
+        rules.positive_amount(),
+        Rule("primary_key", "transaction_id", F.col("copies") > 1, "the id is on several rows"),
+        Rule("lower_case", "type", F.col("type") != F.lower("type"), "type must be in lower case"),
+    ]
+    return with_reasons(marked.join(repeated, "transaction_id", "left"), own_rules).drop("copies")
+
+
+def repeated_ids(ledger: Ledger, table: Table) -> DataFrame:
+    """The ids that several rows of the table have, with their number of ``copies``."""
+    counted = ledger.table(table).groupBy(table.key).agg(F.count("*").alias("copies"))
+    return counted.where(F.col("copies") > 1)
 
 
 def admit(ledger: Ledger, screened: DataFrame, incoming: Table) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashloom.ledger import Ledger
-from cashloom.operators.arguments import of_user
-from cashloom.scale.joins import skew_join, union_all
+from cashloom.operators.arguments import of_users
+from cashloom.scale.joins import union_all
 from cashloom.scale.windows import OrderedGroups, rank_from_top
 from cashloom.schemas import AUDIT_LOG, CATEGORIES, TRANSACTIONS, USERS
+from cashloom.sources.workspace import materialize
 
 TABLE_TITLES = {
     USERS: "Users",
@@ -55,7 +56,7 @@ def recent_audit(ledger: Ledger, n: int = 10) -> DataFrame:
 
 def user_categories(ledger: Ledger, users: int | DataFrame) -> DataFrame:
     """All categories of one user, or of every ``user_id`` in a DataFrame."""
-    return _of_users(ledger.categories, users)
+    return of_users(ledger.categories, users)
 
 
 def user_transactions(ledger: Ledger, users: int | DataFrame) -> DataFrame:
@@ -63,16 +64,11 @@ def user_transactions(ledger: Ledger, users: int | DataFrame) -> DataFrame:
 
     ``position`` counts from the user's newest transaction; equal dates share one.
     """
-    by_date = OrderedGroups.of(
-        ledger.transactions, ["user_id"], ["transaction_date"], "transaction_id"
-    )
-    history = by_date.scan(_of_users(ledger.transactions, users), position=rank_from_top())
+    booked = of_users(ledger.transactions, users)
+    if isinstance(users, DataFrame):
+        booked = materialize(booked, "histories")
+    by_date = OrderedGroups.of(booked, ["user_id"], ["transaction_date"], "transaction_id")
+    history = by_date.scan(booked, position=rank_from_top())
     if isinstance(users, DataFrame):
         return history
     return history.orderBy("position", "transaction_id")
-
-
-def _of_users(rows: DataFrame, users: int | DataFrame) -> DataFrame:
-    if isinstance(users, DataFrame):
-        return skew_join(rows, users.select("user_id").distinct(), ["user_id"], "left_semi")
-    return of_user(rows, users)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cashloom import errors
 from cashloom.functions import money
-from cashloom.functions.periods import GRANULARITIES, Granularity, month_index, year_and_month
+from cashloom.functions.periods import GRANULARITIES, Granularity, month_index
 from cashloom.ledger import Ledger
-from cashloom.operators.cash_flow import compat_end, period_flows
+from cashloom.operators.cash_flow import period_flows
 from cashloom.operators.category_totals import BOTH, TYPE_CHOICES
 from cashloom.operators.monthly_report import largest_transactions
 from cashloom.operators.views import USER_MONTH, amount_and_count, labelled
@@ -26,6 +26,11 @@ USER_CATEGORIES = "user_categories"
 USER_TRANSACTIONS = "user_transactions"
 REPORTS = (MONTHLY_REPORT, CATEGORY_TOTALS, BALANCE_OVER_TIME, USER_CATEGORIES, USER_TRANSACTIONS)
 
+# The legacy ledger answers a call for a series with this many days at most.
+COMPAT_MAX_DAYS = 1000
+
+_CATEGORY_CELL = ["category_id", "type", "year", "month"]
+
 
 def calls_of(requests: DataFrame, report: str) -> DataFrame:
     return requests.where(F.col("report") == report)
@@ -75,16 +80,21 @@ def _first_error(compat: bool) -> Column:
 def answer_monthly_reports(ledger: Ledger, calls: DataFrame) -> DataFrame:
     """All four sections of the monthly report for each accepted call, as rows of one table.
 
-    A user's month is worked out once, however many calls ask for it.
+    A user's month is worked out once, however many calls ask for it. The sections share one scan
+    of the months that are asked for.
     """
     calls = calls.select("request_id", "user_id", "report_year", "report_month")
     calls = calls.toDF("request_id", *USER_MONTH)
     wanted = calls.select(USER_MONTH).distinct()
-    dated = ledger.transactions.select("*", *year_and_month("transaction_date"))
-    booked = prefilter(dated, calls.select(USER_MONTH))
+    listed = skew_join(ledger.categories, wanted, ["user_id"], "inner")
+    listed = materialize(listed.select("user_id", "name", *_CATEGORY_CELL), "listed")
+    dated = ledger.transactions_in_months(wanted)
+    dated = dated.select("transaction_id", "user_id", "amount", *_CATEGORY_CELL)
+    booked = prefilter(dated, wanted, listed.select("category_id", "year", "month"))
+    booked = materialize(booked, "booked")
     sections = [
         _header_section(wanted, booked, ledger.users),
-        _category_sections(wanted, dated, ledger.categories),
+        _category_sections(listed, booked),
         _top_section(wanted, booked, ledger.categories),
     ]
     ranked = _with_position(union_all(sections), [*USER_MONTH, "section"], ["amount"], "item_id")
@@ -112,13 +122,9 @@ def _header_section(wanted: DataFrame, booked: DataFrame, users: DataFrame) -> D
     )
 
 
-def _category_sections(wanted: DataFrame, dated: DataFrame, categories: DataFrame) -> DataFrame:
-    cell = ["category_id", "type", "year", "month"]
-    listed = skew_join(categories, wanted, ["user_id"], "inner").select("user_id", "name", *cell)
-    listed = materialize(listed, "listed")
-    booked = prefilter(dated, listed.select("category_id", "year", "month"))
-    totals = booked.groupBy(cell).agg(*amount_and_count())
-    return listed.join(totals, cell, "left").select(
+def _category_sections(listed: DataFrame, booked: DataFrame) -> DataFrame:
+    totals = booked.groupBy(_CATEGORY_CELL).agg(*amount_and_count())
+    return listed.join(totals, _CATEGORY_CELL, "left").select(
         *_item(F.col("type"), "category_id", "name"),
         money.or_zero("total_amount").alias("amount"),
         money.count_or_zero("transaction_count").alias("transaction_count"),
@@ -204,6 +210,7 @@ def _running_totals(ledger: Ledger, marks: DataFrame) -> DataFrame:
         prefilter(ledger.transactions, asked_for.select("category_id"))
         .groupBy("category_id", "type", _slot(F.col("transaction_date")).alias("slot"))
         .agg(F.sum("amount").alias("amount"), F.count("*").alias("count"))
+        .join(asked_for, "category_id", "left_semi")
     )
     before = Window.partitionBy("category_id").orderBy("slot", F.asc_nulls_first("type"))
     before = before.rowsBetween(Window.unboundedPreceding, 0)
@@ -221,14 +228,16 @@ def answer_balance_over_time(ledger: Ledger, calls: DataFrame, compat: bool = Fa
     """The gapless daily, weekly or monthly series of each accepted call.
 
     Calls meet the users' daily totals month by month, so a call never sees more than a month of
-    days outside its range. ``compat`` is as for ``get_balance_over_time``.
+    days outside its range. ``compat`` is as for ``get_balance_over_time``, and also ends each
+    answer where the legacy ledger does.
     """
     calls = calls.select("request_id", "user_id", "granularity", "start_date", "end_date")
     first = _by_granularity(lambda step: step.index("start_date"))
     last = _by_granularity(lambda step: step.index("end_date"))
     counted = {"from_day": F.col("start_date"), "to_day": F.col("end_date")}
     if compat:
-        calls = calls.withColumn("end_date", compat_end(F.col("start_date"), F.col("end_date")))
+        legacy_end = F.date_add("start_date", COMPAT_MAX_DAYS - 1)
+        calls = calls.withColumn("end_date", F.least("end_date", legacy_end))
         counted = {
             "from_day": _by_granularity(lambda step: step.first_day(step.index("start_date"))),
             "to_day": _by_granularity(lambda step: step.last_day(step.index("end_date"))),

@@ -5,12 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashloom import errors, schemas
 from cashloom.functions import text
-from cashloom.scale.joins import skew_join
+from cashloom.scale.joins import skew_join, union_all
 from cashloom.schemas import DESTINATION, MAX_LENGTHS, Table
 
 # Column that lists a row's faults as "column:rule,column:rule". It is empty for a sound row.
@@ -197,3 +197,32 @@ def with_taken(
         flagged = flagged.join(winners, "line_id", "left")
         flagged = flagged.withColumn(key.flag, F.coalesce(key.flag, claims))
     return flagged
+
+
+def with_held_by_others(
+    lines: DataFrame, stored: DataFrame, key: UniqueKey, holder: str, competing: Column
+) -> DataFrame:
+    """As ``with_taken`` for updates: a value is no obstacle where the line's ``holder`` has it.
+
+    Only a value's first two claimants matter. The first may use it until the second appears.
+    """
+    value = F.struct(*(form(name).alias(name) for name, form in key.parts.items())).alias("value")
+    asked = lines.where(competing).select(value, holder, "line_id")
+    claims = union_all([stored.select(value, holder), asked])
+    # A stored claim has no line, and so sorts before all others.
+    moment = F.struct("line_id")
+    in_turn = Window.partitionBy("value").orderBy("since", holder)
+    tenures = (
+        claims.groupBy("value", holder)
+        .agg(F.min(moment).alias("since"))
+        .withColumn("turn", F.row_number().over(in_turn))
+        .where(F.col("turn") <= 2)
+        .groupBy("value")
+        .agg(
+            F.min_by(holder, "turn").alias(holder),
+            F.struct(F.max(F.when(F.col("turn") == 2, F.col("since"))).alias("end")).alias("tenure"),
+        )
+    )
+    lost = F.isnull("tenure") | (moment > F.col("tenure.end")).eqNullSafe(True)
+    held = skew_join(lines.select("*", value), tenures, ["value", holder], "left")
+    return held.select(*lines.columns, (competing & lost).alias(key.flag))

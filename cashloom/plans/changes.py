@@ -52,8 +52,8 @@ def apply_changes(
     """Apply and log the change feed. Returns the new transaction table.
 
     Changes take effect in ``seq`` order, each once. An insert needs a free id, an update or delete
-    an existing one, and new values must pass the rules; other changes are quarantined. The whole
-    table is rewritten, and committed together with its audit rows.
+    an existing one, and new values must pass the rules; other changes are quarantined. Only the
+    changed rows are written, and they are committed together with their audit rows.
     """
     feed = read_table(spark, source, TRANSACTION_CHANGES)
     version = changes.apply_feed(output_ledger(spark, source, output), feed, on_error)
@@ -61,13 +61,13 @@ def apply_changes(
 
 
 def audit_trail(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Apply and log the change feed, writing only changed rows. Returns the new audit rows.
+    """Apply and log the change feed. Returns the new audit rows.
 
     Every applied change is logged with the amount and category before and after it, even an update
     that alters nothing. Ids continue the log in ``seq`` order.
     """
     feed = read_table(spark, source, TRANSACTION_CHANGES)
-    version = changes.apply_feed(output_ledger(spark, source, output), feed, rewrite=False)
+    version = changes.apply_feed(output_ledger(spark, source, output), feed)
     return version.latest_write(AUDIT_LOG.name).select("seq", *AUDIT_LOG.columns)
 
 
@@ -103,7 +103,7 @@ def changes_monthly_impact(spark: SparkSession, source: Source) -> DataFrame:
     """
     ledger, feed = read_ledger(spark, source), read_table(spark, source, TRANSACTION_CHANGES)
     journal = change_feed.resolve_changes(ledger, feed)
-    return change_feed.monthly_impact(ledger.transactions, journal)
+    return change_feed.monthly_impact(ledger, journal)
 
 
 def apply_category_changes(
@@ -135,22 +135,33 @@ def update_transactions(
     """
     store = output_ledger(spark, source, output)
     version = changes.update_transactions(store, where, assignments, now, actor)
-    logged = version.latest_write(AUDIT_LOG.name).select("transaction_id", "old_amount")
-    updated = ledger_at(version).transactions.join(logged, "transaction_id", "left")
-    matched = F.isnotnull("old_amount").alias("matched")
-    return updated.select(*TRANSACTIONS.columns, matched, "old_amount")
+    matched = F.col("updated_in").eqNullSafe(version.number)
+    return version.read(TRANSACTIONS.name).select(
+        *TRANSACTIONS.columns,
+        matched.alias("matched"),
+        F.when(matched, F.col("old_amount")).alias("old_amount"),
+    )
 
 
 def delete_transactions(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    where: str | None = None,
+    now: datetime = RUN_TIME,
+    actor: str = SYSTEM_ACTOR,
 ) -> DataFrame:
     """Delete the transactions in the delete queue, keeping history. Returns the new audit rows.
 
     Of several requests for one transaction, the first gives the time and actor of its audit row.
-    Requests for unknown ids do nothing.
+    Requests for unknown ids do nothing. Given ``where``, the transactions that meet that
+    condition are deleted instead, at ``now`` and by ``actor``.
     """
-    requests = read_table(spark, source, DELETE_REQUESTS)
-    version = changes.delete_transactions(output_ledger(spark, source, output), requests)
+    store = output_ledger(spark, source, output)
+    if where is None:
+        version = changes.delete_transactions(store, read_table(spark, source, DELETE_REQUESTS))
+    else:
+        version = changes.delete_transactions_where(store, where, now, actor)
     return version.latest_write(AUDIT_LOG.name)
 
 
@@ -186,16 +197,18 @@ def refresh_monthly_summary(
     entered_since: datetime = datetime(2025, 6, 1),
     output: str | None = None,
 ) -> DataFrame:
-    """Store the summary of the older entries, merge in those entered since, and return it.
+    """Merge newly entered transactions into the stored monthly summary, and return it.
 
     New entries may be dated in any month, and only the user-months that they touch are written.
-    ``merge_action`` tells whether the merge inserted a row, updated it or left it unchanged.
+    ``merge_action`` tells whether the last merge inserted a row, updated it or left it unchanged.
+    A new ``output`` starts from the entries before ``entered_since``; a used one goes on from
+    where it was.
     """
     transactions, store = read_ledger(spark, source).transactions, output_store(spark, output)
-    is_new = F.col("created_at") >= time_literal(entered_since)
-    summary.merge_load(store, f"entered before {entered_since}", transactions.where(~is_new))
-    merged = summary.merge_load(store, f"entered since {entered_since}", transactions.where(is_new))
-    return summary.read_summary(merged)
+    if not store.latest().number:
+        is_older = F.col("created_at") < time_literal(entered_since)
+        summary.refresh(store, transactions.where(is_older))
+    return summary.read_summary(summary.refresh(store, transactions))
 
 
 def _preview_journal(spark: SparkSession, source: Source) -> DataFrame:

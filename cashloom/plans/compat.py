@@ -2,8 +2,8 @@
 
 Those numbers differ from the right ones in five ways. A category without transactions counts 1.
 A range of category totals ends at the first instant of its end date. The first and last week or
-month of a series count whole. Weekly and monthly sums are multiplied by the period's days. A
-series stops after 1,000 days.
+month of a series count whole. Weekly and monthly sums are multiplied by the period's days. The
+answer to a queued call for a series stops after 1,000 days.
 """
 
 from datetime import date
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cashloom.ledger import Ledger
 from cashloom.operators import requests as queue
 from cashloom.operators import views
-from cashloom.operators.cash_flow import booking_calendar, get_balance_over_time
+from cashloom.operators.cash_flow import get_balance_over_time
 from cashloom.operators.category_totals import BOTH, EACH, get_category_totals
 from cashloom.operators.monthly_report import category_part
 from cashloom.plans.defaults import END, MONTH, START, YEAR
@@ -71,13 +71,6 @@ def category_totals_by_type_compat(
     return get_category_totals(read_ledger(spark, source), start, end, EACH, compat=True)
 
 
-def balance_daily_compat(
-    spark: SparkSession, source: Source, start: date = START, end: date = END
-) -> DataFrame:
-    """All users' daily series, which stops after 1,000 days."""
-    return get_balance_over_time(read_ledger(spark, source), "daily", start, end, compat=True)
-
-
 def balance_weekly_compat(
     spark: SparkSession, source: Source, start: date = START, end: date = END
 ) -> DataFrame:
@@ -92,11 +85,6 @@ def balance_monthly_compat(
     return get_balance_over_time(read_ledger(spark, source), "monthly", start, end, compat=True)
 
 
-def date_spine_compat(spark: SparkSession, source: Source) -> DataFrame:
-    """The part of the ledger's calendar that one series covers before it stops."""
-    return booking_calendar(read_ledger(spark, source).transactions, compat=True)
-
-
 def category_totals_compat(spark: SparkSession, source: Source) -> DataFrame:
     """The legacy answers to all queued category total calls. A missing date matches nothing."""
     ledger = read_ledger(spark, source)

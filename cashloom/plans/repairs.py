@@ -7,43 +7,55 @@ from pyspark.sql import functions as F
 
 from cashloom.jobs import repairs
 from cashloom.plans.defaults import RUN_TIME, output_ledger
-from cashloom.schemas import AUDIT_LOG, CATEGORIES
+from cashloom.schemas import AUDIT_LOG, CATEGORIES, SYSTEM_ACTOR
 from cashloom.sources.tables import Source
 
 
 def repair_audit_log(
-    spark: SparkSession, source: Source, now: datetime = RUN_TIME, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    now: datetime = RUN_TIME,
+    output: str | None = None,
+    actor: str = SYSTEM_ACTOR,
 ) -> DataFrame:
     """Add the missing audit entries, so that log and table agree. Returns the new entries.
 
     Every finding of ``audit_reconciliation`` gets one entry that leads from the logged state to
     the stored one. The table is taken to be right, and no old entry is altered.
     """
-    version = repairs.repair_audit_log(output_ledger(spark, source, output), now)
+    version = repairs.repair_audit_log(output_ledger(spark, source, output), now, actor)
     return version.latest_write(AUDIT_LOG.name)
 
 
 def remove_duplicate_entries(
-    spark: SparkSession, source: Source, now: datetime = RUN_TIME, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    now: datetime = RUN_TIME,
+    output: str | None = None,
+    actor: str = SYSTEM_ACTOR,
 ) -> DataFrame:
     """Delete the repeats of transactions entered more than once. Returns the new audit rows.
 
     Of each group in ``duplicate_entries``, the lowest id stays. Look at that report first: two
     real purchases can look alike.
     """
-    version = repairs.remove_duplicate_entries(output_ledger(spark, source, output), now)
+    version = repairs.remove_duplicate_entries(output_ledger(spark, source, output), now, actor)
     return version.latest_write(AUDIT_LOG.name)
 
 
 def rehome_shared_bookings(
-    spark: SparkSession, source: Source, now: datetime = RUN_TIME, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    now: datetime = RUN_TIME,
+    output: str | None = None,
+    actor: str = SYSTEM_ACTOR,
 ) -> DataFrame:
     """Move bookings in others' categories to their user's like-named ones. Returns the log rows.
 
     This closes gaps that ``ownership_reconciliation`` shows, and unties the users' books. Bookings
     whose user has no category of that name and type stay where they are.
     """
-    version = repairs.rehome_shared_bookings(output_ledger(spark, source, output), now)
+    version = repairs.rehome_shared_bookings(output_ledger(spark, source, output), now, actor)
     return version.latest_write(AUDIT_LOG.name).select(AUDIT_LOG.columns)
 
 

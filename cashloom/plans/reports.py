@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cashloom.jobs.reports import headers_with_row_counts, publish_monthly_report
 from cashloom.operators import lookups, views
+from cashloom.operators.books import booked_by, owned_by
 from cashloom.operators.cash_flow import booking_calendar, get_balance_over_time
 from cashloom.operators.category_totals import BOTH, EACH, get_category_totals
 from cashloom.operators.monthly_report import category_part, header_part, top_part
@@ -44,58 +45,69 @@ USER_OVERVIEW = """
 """
 
 
-def monthly_summary(spark: SparkSession, source: Source) -> DataFrame:
+def monthly_summary(spark: SparkSession, source: Source, user_id: int | None = None) -> DataFrame:
     """What each user earned, spent and kept in each month, and in how many categories.
 
     One row per user and month with transactions, credited to whoever booked them. A user who has
     never booked anything still gets a row, with a null month and net, so that no account goes
     missing from the report.
     """
-    return views.monthly_summary(read_ledger(spark, source))
+    ledger = booked_by(read_ledger(spark, source), user_id)
+    return views.monthly_summary(ledger, ordered=user_id is not None)
 
 
-def monthly_category_summary(spark: SparkSession, source: Source) -> DataFrame:
+def monthly_category_summary(
+    spark: SparkSession, source: Source, user_id: int | None = None
+) -> DataFrame:
     """Total and number of transactions per category and month, unused categories included.
 
     Rows are listed under the category's owner, whoever booked in it. A category that was never
     used has a single row with a null month and total, which makes dead categories easy to spot.
     """
-    return views.monthly_category_summary(read_ledger(spark, source))
+    ledger = owned_by(read_ledger(spark, source), user_id)
+    return views.monthly_category_summary(ledger, ordered=user_id is not None)
 
 
-def user_balances(spark: SparkSession, source: Source) -> DataFrame:
+def user_balances(spark: SparkSession, source: Source, user_id: int | None = None) -> DataFrame:
     """Every user's balance, lifetime income and lifetime expense.
 
     The balance is income less everything else, future-dated entries included, and 0 for an idle
     user. A lifetime figure is null if the user has never booked that type.
     """
-    return views.user_balances(read_ledger(spark, source))
+    return views.user_balances(booked_by(read_ledger(spark, source), user_id))
 
 
-def top_expense_categories(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
+def top_expense_categories(
+    spark: SparkSession, source: Source, k: int = 3, user_id: int | None = None
+) -> DataFrame:
     """Where each user has spent the most, over all time. Ties are kept.
 
     One row per expense category that ranks ``k`` or better among its owner's. Unused categories
     have a null total and share the last place, so they show up for users with few used ones.
     """
-    return views.top_categories(read_ledger(spark, source), EXPENSE, k)
+    return views.top_categories(owned_by(read_ledger(spark, source), user_id), EXPENSE, k)
 
 
-def top_income_categories(spark: SparkSession, source: Source, k: int = 3) -> DataFrame:
+def top_income_categories(
+    spark: SparkSession, source: Source, k: int = 3, user_id: int | None = None
+) -> DataFrame:
     """Where each user has earned the most, over all time. Ties are kept.
 
     The counterpart of ``top_expense_categories``, with the same treatment of unused categories.
     """
-    return views.top_categories(read_ledger(spark, source), INCOME, k)
+    return views.top_categories(owned_by(read_ledger(spark, source), user_id), INCOME, k)
 
 
-def category_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
+def category_hierarchy(
+    spark: SparkSession, source: Source, user_id: int | None = None
+) -> DataFrame:
     """Each category beside its direct parent and its owner.
 
     The parent columns are null for a root. Only one level is shown, whoever owns the parent;
     ``category_paths`` follows the links all the way up.
     """
-    return views.category_hierarchy(read_ledger(spark, source))
+    ledger = booked_by(read_ledger(spark, source), user_id)
+    return views.category_hierarchy(ledger, ordered=user_id is not None)
 
 
 def sql_views(spark: SparkSession, source: Source, query: str = USER_OVERVIEW) -> DataFrame:

@@ -56,23 +56,31 @@ def serve_balance_over_time(
     return _serve(spark, source, queue.BALANCE_OVER_TIME, output)
 
 
-def user_categories(spark: SparkSession, source: Source) -> DataFrame:
-    """The categories of all users who have asked for theirs.
+def user_categories(spark: SparkSession, source: Source, user_id: int | None = None) -> DataFrame:
+    """The categories of one user, or of all who have asked for theirs.
 
     Each user is answered once, however often they asked. Inactive categories are included.
     """
-    calls = queue.calls_of(read_table(spark, source, REPORT_REQUESTS), queue.USER_CATEGORIES)
-    return lookups.user_categories(read_ledger(spark, source), calls)
+    callers = _callers(spark, source, user_id, queue.USER_CATEGORIES)
+    return lookups.user_categories(read_ledger(spark, source), callers)
 
 
-def user_transactions(spark: SparkSession, source: Source) -> DataFrame:
-    """The whole history of all users who have asked for theirs, numbered from the newest.
+def user_transactions(spark: SparkSession, source: Source, user_id: int | None = None) -> DataFrame:
+    """The whole history of one user, or of all who have asked for theirs, newest first.
 
     Each user is answered once, however often they asked. Transactions of the same moment share a
     ``position``.
     """
-    calls = queue.calls_of(read_table(spark, source, REPORT_REQUESTS), queue.USER_TRANSACTIONS)
-    return lookups.user_transactions(read_ledger(spark, source), calls)
+    callers = _callers(spark, source, user_id, queue.USER_TRANSACTIONS)
+    return lookups.user_transactions(read_ledger(spark, source), callers)
+
+
+def _callers(
+    spark: SparkSession, source: Source, user_id: int | None, report: str
+) -> int | DataFrame:
+    if user_id is not None:
+        return user_id
+    return queue.calls_of(read_table(spark, source, REPORT_REQUESTS), report)
 
 
 def _serve(spark: SparkSession, source: Source, report: str, output: str | None) -> DataFrame:

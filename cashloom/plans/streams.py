@@ -40,7 +40,7 @@ def stream_validate(
 def stream_audit(
     spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the transactions and their audit entries current under a stream of changes.
+    """Keep the transactions and the ledger's audit log current under a stream of changes.
 
     Changes may come late, twice or out of order; the outcome is always that of ``apply_changes``
     on all that have arrived. Returns the audit entries, by ``seq``.
@@ -48,7 +48,7 @@ def stream_audit(
     store = output_ledger(spark, source, output)
     feed = _arrivals(source, TRANSACTION_CHANGES, store, interval)
     changes.maintain_ledger(feed, store, interval=interval).awaitTermination()
-    return store.latest().read(changes.AUDIT_ENTRIES)
+    return changes.streamed_entries(store.latest())
 
 
 def stream_balances_from_changes(

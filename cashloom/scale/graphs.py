@@ -69,7 +69,7 @@ def climb(links: DataFrame) -> Ancestry:
     """Follow ``links``: one row per ``node``, with a ``parent`` that is a node or null.
 
     The ends keep any other columns. A text column ``trail`` is joined up along the way, from just
-    below the root down to the node.
+    below the root down to the node; pass one only with links that have no cycle.
     """
     is_root = F.col("parent").isNull()
     first_stretch = {
@@ -117,7 +117,7 @@ def _extended_walk(with_trail: bool) -> dict[str, Column]:
         "cycle_id": cycle_id,
     }
     if with_trail:
-        longer["trail"] = F.when(cycle_id.isNull(), F.concat("above_trail", "trail"))
+        longer["trail"] = F.concat("above_trail", "trail")
     return longer
 
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cashloom.scale.pieces import wanted_pieces
+
 # The most keys that ``prefilter`` broadcasts: some tens of megabytes as a hash table.
 MAX_FILTER_KEYS = 1_000_000
 
@@ -31,12 +33,35 @@ def skew_join(
     return joined.drop(*renamed.values())
 
 
-def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Leave out, before any shuffle, rows that a later join with ``keys`` would discard anyway.
+def join_own_totals(
+    rows: DataFrame, totals: DataFrame, keys: Sequence[str], count: str, row_id: str
+) -> DataFrame:
+    """Give each row the stored ``totals`` of its key, whose column ``count`` counts those rows.
+
+    A key with more rows than one piece is salted by ``row_id``, without waiting for adaptive
+    execution to notice. There are fewer such keys than pieces, which bounds their broadcast.
+    """
+    keys, (all_rows,) = list(keys), totals.agg(F.sum(count)).first()
+    piece_rows = (all_rows or 0) // wanted_pieces(rows.sparkSession) + 1
+    totals = totals.withColumn("_salts", F.ceil(F.col(count) / piece_rows))
+    busy = F.broadcast(totals.where(F.col("_salts") > 1).select(*keys, "_salts"))
+    salt = F.coalesce(F.pmod(F.xxhash64(row_id), F.col("_salts")), F.lit(0))
+    salted = rows.join(busy, keys, "left").withColumn("_salt", salt).drop("_salts")
+    repeated = totals.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted.join(repeated, [*keys, "_salt"]).drop("_salt", "_salts")
+
+
+def prefilter(rows: DataFrame, *key_sets: DataFrame) -> DataFrame:
+    """Leave out, before any shuffle, rows that later joins with ``key_sets`` would all discard.
 
-    ``keys`` has only numeric columns, which ``rows`` has too. They are counted first, and if
-    they are too many to broadcast, all rows are kept and the later join does the work.
+    Each set has only numeric columns, which ``rows`` has too. They are counted first, and if one
+    is too large to broadcast, all rows are kept and the later joins do the work.
     """
-    if keys.count() > MAX_FILTER_KEYS:
+    if any(keys.count() > MAX_FILTER_KEYS for keys in key_sets):
         return rows
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    flags = [f"_wanted_{number}" for number in range(len(key_sets))]
+    flagged = rows
+    for keys, flag in zip(key_sets, flags, strict=True):
+        wanted = F.broadcast(keys.distinct().withColumn(flag, F.lit(True)))
+        flagged = flagged.join(wanted, keys.columns, "left")
+    return flagged.where(F.coalesce(*flags)).select(rows.columns)

@@ -1,6 +1,8 @@
 """Cutting an ordered run of rows into consecutive pieces that each fit one task."""
 
+import heapq
 from collections.abc import Iterable
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ _PIECES_PER_PARTITION = 4
 # About this many rows per piece are looked at to place the cuts.
 PROBES_PER_PIECE = 16
 
+_COVER_CUTS = 127
+_COVER_RANGES = 16
+
 
 def min_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
@@ -58,3 +63,26 @@ def with_cuts_below(
         step = F.when(F.try_element_at(cuts, probe) < value, probe).otherwise(below)
         rows = rows.withColumn(name, step)
     return rows
+
+
+def covering_ranges(rows: DataFrame, column: str) -> Column:
+    """A condition of a few ranges that holds for every value of an integer column of ``rows``.
+
+    Unlike a join, it reaches Parquet scans, which then skip the row groups and pages between the
+    ranges. To find the widest gaps, the values are grouped between a fixed number of quantiles,
+    and within those by the powers of two of their distances from either end.
+    """
+    shares, value = number_array(n / _COVER_CUTS for n in range(_COVER_CUTS)), F.col(column)
+    cuts = sorted(set(rows.agg(F.percentile_approx(value, shares)).first()[0] or []))
+    if not cuts:
+        return F.lit(False)
+    sides = (F.get(number_array(cuts), F.col("_cut") - back) for back in (0, 1))
+    scales = (F.floor(F.log2(F.abs(value.cast("double") - side))) for side in sides)
+    cells = with_cuts_below(rows, "_cut", number_array(cuts), value, len(cuts))
+    cells = cells.groupBy("_cut", *scales).agg(F.min(value), F.max(value))
+    spans = sorted(cell[-2:] for cell in cells.collect())
+    gaps = [(high, low) for (_, high), (low, _) in pairwise(spans)]
+    widest = heapq.nlargest(_COVER_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = [spans[0][0], *chain.from_iterable(sorted(widest)), spans[-1][1]]
+    ranges = (f"{column} >= {a}L AND {column} <= {b}L" for a, b in zip(edges[::2], edges[1::2]))
+    return F.expr(" OR ".join(ranges))

@@ -12,7 +12,16 @@ from cashloom.ledger import Ledger
 from cashloom.scale.joins import union_all
 from cashloom.schemas import AUDIT_LOG, LEDGER_TABLES, MONTH_FOLDER, TRANSACTIONS, Table
 from cashloom.sources.filesystem import FileSystem, join
-from cashloom.sources.store import COMMITS, Append, Part, Replace, TableStore, Version, Writes
+from cashloom.sources.store import (
+    COMMITS,
+    Append,
+    Part,
+    Replace,
+    TableStore,
+    Upsert,
+    Version,
+    Writes,
+)
 from cashloom.sources.tables import Source, empty_table, folders_of, read_table, table_path
 
 RETIRED_IDS = "retired_ids"
@@ -57,11 +66,9 @@ class LedgerStore(TableStore):
         return write_ledger(self.ledger(), self.root)
 
     def _layout(self, table: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        if table != TRANSACTIONS.name or not (MONTH_FOLDER in rows.columns or self._by_month()):
-            return super()._layout(table, rows)
-        # Rebalancing splits a busy month over many tasks, and packs quiet months together.
-        balanced = _with_month_folder(rows).hint("rebalance", MONTH_FOLDER)
-        return balanced.sortWithinPartitions(MONTH_FOLDER, "user_id"), [MONTH_FOLDER]
+        if table == TRANSACTIONS.name and self._by_month():
+            rows = _with_month_folder(rows)
+        return super()._layout(table, rows)
 
     def _by_month(self) -> bool:
         parts = self.latest().tables.get(TRANSACTIONS.name)
@@ -76,7 +83,14 @@ def ledger_at(version: Version) -> Ledger:
             return version.read(table.name)
         return empty_table(version.store.spark, table.schema)
 
-    return Ledger(open_table, version.read(RETIRED_IDS) if RETIRED_IDS in version.tables else None)
+    retired = version.read(RETIRED_IDS) if RETIRED_IDS in version.tables else None
+    return Ledger(open_table, retired, lambda table, column: version.highest(table.name, column))
+
+
+def removal(ledger: Ledger, table: Table, removed: DataFrame) -> Upsert:
+    """The write that takes the rows with the ids in ``removed`` out of a table."""
+    nothing = ledger.table(table).where(F.lit(False))
+    return Upsert(nothing, (table.key,), removed.select(table.key))
 
 
 def retire_ids(*ids: DataFrame) -> Writes:
@@ -101,9 +115,11 @@ def read_ledger(spark: SparkSession, source: Source) -> Ledger:
 
 
 def write_ledger(ledger: Ledger, folder: str) -> Version:
-    """Store all four tables at once, in place of any ledger that the folder held."""
+    """Store the four tables and the retired ids, in place of any ledger that the folder held."""
     tables = {table.name: ledger.table(table) for table in LEDGER_TABLES}
     tables[TRANSACTIONS.name] = _with_month_folder(ledger.transactions)
+    if ledger.retired_ids is not None:
+        tables[RETIRED_IDS] = ledger.retired_ids.groupBy("column_name").agg(F.max("id").alias("id"))
     store = LedgerStore(ledger.users.sparkSession, folder)
     return store.latest().commit({name: Replace(rows) for name, rows in tables.items()})
 

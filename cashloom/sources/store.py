@@ -17,19 +17,19 @@ from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cashloom.errors import StorageError
 from cashloom.scale.joins import skew_join, union_all
+from cashloom.schemas import MONTH_FOLDER
 from cashloom.sources.filesystem import FileSystem, join
 from cashloom.sources.tables import read_checked
 from cashloom.sources.workspace import scratch_space, side_by_side
 
 COMMITS = "_commits"
 DATA = "data"
-_PINNED = "pinned:"
 
 # A table with this many folders has all but its first, usually by far its largest, merged.
 MAX_PARTS = 32
@@ -99,12 +99,30 @@ class Version:
     tables: dict[str, list[Part]] = field(default_factory=dict)
     # For each batch name, its latest committed number and the version that holds it.
     batches: dict[str, tuple[int, int]] = field(default_factory=dict)
+    # The highest ids that have been looked up, by folder and column. Folders never change.
+    highest_ids: dict[str, dict[str, int | None]] = field(default_factory=dict)
 
-    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or only those that agree with a row of ``matching`` in its columns."""
+    def read(
+        self, table: str, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The table's rows, or only those that agree with a row of ``matching`` in its columns.
+
+        ``where``, a condition on the table's key, lets the scans skip folders and row groups.
+        """
         if table not in self.tables:
             raise StorageError(f"No complete table {table} in {self.store.root}")
-        return self.store.combine(self.tables[table], matching)
+        return self.store.combine(self.tables[table], matching, where)
+
+    def highest(self, table: str, column: str) -> int | None:
+        """The highest value in the table's folders, each of which is scanned for it only once."""
+        parts = self.tables.get(table, [])
+        known = [self.highest_ids.setdefault(part.folder, {}) for part in parts]
+        new = {n: self.store.open(part) for n, part in enumerate(parts) if column not in known[n]}
+        if new:
+            found = dict(_numbered_union(new).groupBy("_part").agg(F.max(column)).collect())
+            for number in new:
+                known[number][column] = found.get(number)
+        return max((ids[column] for ids in known if ids[column] is not None), default=None)
 
     def holds(self, batch: Batch) -> bool:
         return batch.name in self.batches and batch.number <= self.batches[batch.name][0]
@@ -119,7 +137,10 @@ class Version:
         written = dict(zip(writes, side_by_side(self.store.spark, actions), strict=True))
         number = self.number + 1
         done = {batch.name: (batch.number, number)} if batch else {}
-        version = Version(self.store, number, self.tables | written, self.batches | done)
+        tables = self.tables | written
+        listed = {part.folder for parts in tables.values() for part in parts}
+        highest = {folder: ids for folder, ids in self.highest_ids.items() if folder in listed}
+        version = Version(self.store, number, tables, self.batches | done, highest)
         self.store.publish(version)
         _log.info("Committed version %d of %s: %s", number, self.store.root, ", ".join(writes))
         return version
@@ -154,7 +175,7 @@ class TableStore:
             return Version(self)
         listing = json.loads(self._files.read_text(self._commit_path(number)))
         tables = {name: [Part(**p) for p in parts] for name, parts in listing["tables"].items()}
-        return Version(self, number, tables, listing["batches"])
+        return Version(self, number, tables, listing["batches"], listing.get("highest_ids", {}))
 
     def commit_once(self, batch: Batch, prepare: Callable[[Version], Writes]) -> Version:
         """Commit the writes that ``prepare`` derives from the latest version.
@@ -169,22 +190,22 @@ class TableStore:
         with scratch_space(self.spark):
             return latest.commit(prepare(latest), batch)
 
-    def pin(self, name: str) -> Version:
-        """The tables as they were when first pinned under ``name``. Their folders stay in use."""
-        return self.commit_once(Batch(_PINNED + name), lambda _: {})
-
     def publish(self, version: Version) -> None:
         tables = {name: [asdict(p) for p in parts] for name, parts in version.tables.items()}
-        listing = json.dumps({"tables": tables, "batches": version.batches})
+        listing = json.dumps(
+            {"tables": tables, "batches": version.batches, "highest_ids": version.highest_ids}
+        )
         if not self._files.publish_text(self._commit_path(version.number), listing):
             raise StorageError(f"Another job has changed {self.root}; run this one again")
 
-    def stage(self, table: str, rows: DataFrame | Part, **options: object) -> Part:
+    def stage(
+        self, table: str, rows: DataFrame | Part, in_subfolders: bool = True, **options: object
+    ) -> Part:
         """Write rows, with any writer options. No reader sees them until they are committed."""
         if isinstance(rows, Part):
             return rows
         folder = f"{table}-{uuid4().hex}"
-        rows, subfolders = self._layout(table, rows)
+        rows, subfolders = self._layout(table, rows) if in_subfolders else (rows, [])
         rows.write.options(**options).partitionBy(subfolders).parquet(join(self.root, DATA, folder))
         return Part(folder, rows.schema.jsonValue())
 
@@ -197,12 +218,16 @@ class TableStore:
             return read_checked(self.spark, self.path(part), schema)
         return self.spark.read.schema(schema).parquet(self.path(part))
 
-    def combine(self, parts: list[Part], matching: DataFrame | None = None) -> DataFrame:
+    def combine(
+        self, parts: list[Part], matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The rows of consecutive parts, less those that a later part has replaced."""
         rows = _numbered_union({age: self.open(part) for age, part in enumerate(parts)})
+        keys = self._replaced_keys(parts)
+        if where is not None:
+            rows, keys = rows.where(where), None if keys is None else keys.where(where)
         if matching is not None:
             rows = skew_join(rows, matching, matching.columns, "left_semi")
-        keys = self._replaced_keys(parts)
         if keys is not None:
             is_older = F.col("_part") < F.col("_replaced_in")
             rows = skew_join(rows, keys, keys.columns[:-1], "left_anti", is_older)
@@ -218,10 +243,8 @@ class TableStore:
         return replace(merged, key=tuple(keys.columns), replaced=self.stage("keys", keys).folder)
 
     def unused_folders(self) -> list[str]:
-        """Folders of stopped writes, and of versions that are neither the latest nor pinned."""
-        latest = self.latest()
-        pinned = [self.version(n) for b, (_, n) in latest.batches.items() if b.startswith(_PINNED)]
-        parts = [p for kept in (latest, *pinned) for table in kept.tables.values() for p in table]
+        """Folders of stopped writes, and those that only older versions list."""
+        parts = [part for table in self.latest().tables.values() for part in table]
         used = {part.folder for part in parts} | {part.replaced for part in parts}
         data = join(self.root, DATA)
         names = self._files.names(data) if self._files.exists(data) else []
@@ -229,7 +252,11 @@ class TableStore:
 
     def _layout(self, table: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows as they are to be written, and the columns that divide them into subfolders."""
-        return rows, []
+        if MONTH_FOLDER not in rows.columns:
+            return rows, []
+        # Rebalancing splits a busy month over many tasks, and packs quiet months together.
+        balanced = rows.hint("rebalance", MONTH_FOLDER)
+        return balanced.sortWithinPartitions(MONTH_FOLDER, "user_id"), [MONTH_FOLDER]
 
     def _replaced_keys(self, parts: list[Part]) -> DataFrame | None:
         """Every replaced key, with the number of the last part that replaces it."""

@@ -1,10 +1,13 @@
 """Following a stream of inserts, updates and deletes that may come late, twice or out of order.
 
 A late change can alter what every later change of its transaction did. So the journal of all
-changes received is kept, and each micro-batch resolves the transactions that it names anew, from
-the opening ledger. Other transactions are neither resolved nor written again.
+changes received is kept in order of id, and each micro-batch replays the transactions that it
+names. Their ids go into the scans of the journal and the ledger as ranges, and other
+transactions are neither resolved nor written again.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,55 +16,73 @@ from cashloom.functions import money
 from cashloom.ledger import Ledger
 from cashloom.operators import change_feed
 from cashloom.operators.audit import with_audit_ids
-from cashloom.scale.joins import union_all
-from cashloom.schemas import AUDIT_LOG, TRANSACTION_CHANGES, TRANSACTIONS
+from cashloom.operators.change_feed import is_applied
+from cashloom.scale.joins import skew_join, union_all
+from cashloom.scale.pieces import covering_ranges
+from cashloom.schemas import AUDIT_LOG, ID, TRANSACTION_CHANGES, TRANSACTIONS
 from cashloom.sources.ledger_store import LedgerStore, ledger_at
 from cashloom.sources.store import Batch, Part, Replace, TableStore, Upsert, Version, Writes
-from cashloom.sources.workspace import materialize, scratch_space
+from cashloom.sources.tables import empty_table
+from cashloom.sources.workspace import materialize, materialize_all
 from cashloom.streaming import sink
 
 JOURNAL = "change_journal"
-AUDIT_ENTRIES = "streamed_audit_entries"
 REFUSED = "quarantined_streamed_changes"
 BALANCES = "balances"
 _BY_ID = ("transaction_id",)
 
 
+class _Arrival(NamedTuple):
+    """A micro-batch's screened new changes, and the journal and rows of its transactions."""
+
+    fresh: DataFrame
+    history: DataFrame
+    stored: DataFrame
+
+
 def maintain_ledger(
     changes: DataFrame, store: LedgerStore, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the store's transactions, their audit entries and the refused changes current.
+    """Keep the store's transactions, its audit log and the refused changes current together.
 
-    The entries are keyed by ``seq``, since a late change would shift consecutive audit ids.
-    ``extend_audit_log`` gives them ids.
+    A change is judged against the users and categories of the moment it arrives. If it is late
+    and applies, the stream's own later entries for that transaction are withdrawn and logged
+    again behind it. Other jobs may change the ledger while the stream is stopped. Their audit
+    rows are never touched, and once one of them has altered a transaction, the stream's earlier
+    changes to it are ``settled``: whatever arrives afterwards applies on top.
     """
-    opening = _opening_ledger(store)
 
     def writes_for(batch: DataFrame, latest: Version) -> Writes:
-        _, staged = _resolve_again(opening, batch, latest)
-        journal = store.open(staged)
-        entries = change_feed.audit_entries(journal)
-        rows = change_feed.surviving_rows(journal)
+        ledger = ledger_at(latest)
+        arrival = _arrival(ledger, batch, latest)
+        history, bases = _settle(arrival)
+        replayed = _replayed(arrival.fresh, history.where(~F.col("settled")), bases)
+        replayed = materialize(_with_revisions(materialize(replayed, "replayed"), history), "revised")
+        revised = replayed.where("revised")
+        logged = materialize(with_audit_ids(ledger, revised.where(is_applied()), "seq"), "logged")
+        withdrawn = revised.select("audit_id").dropna()
+        journal = [
+            history.where("settled"),
+            replayed.where(~F.col("revised")),
+            revised.where(~is_applied()).drop("audit_id"),
+            logged,
+        ]
+        staged = _stage_journal(store, union_all(journal).drop("revised"))
+        rows = change_feed.surviving_rows(replayed)
+        entries = change_feed.audit_entries(logged, "audit_id")
         return {
             JOURNAL: Upsert(staged, _BY_ID),
-            TRANSACTIONS.name: Upsert(rows, _BY_ID, touched=entries.select(*_BY_ID)),
-            AUDIT_ENTRIES: Upsert(entries, _BY_ID, touched=staged),
-            REFUSED: Upsert(change_feed.refused_changes(journal), _BY_ID, touched=staged),
+            TRANSACTIONS.name: Upsert(rows, _BY_ID, replayed.where(is_applied()).select(*_BY_ID)),
+            AUDIT_LOG.name: Upsert(entries, ("audit_id",), withdrawn),
+            REFUSED: Upsert(change_feed.refused_changes(store.open(staged)), _BY_ID, staged),
         }
 
     return sink.start(changes, store, "ledger", writes_for, interval)
 
 
-def extend_audit_log(store: LedgerStore) -> Version:
-    """Number all streamed entries in ``seq`` order, and put them after the opening audit log.
-
-    Run this while the stream is stopped. Doing so again later revises the entries added before.
-    """
-    opening, latest = _opening_ledger(store), store.latest()
-    with scratch_space(store.spark):
-        entries = with_audit_ids(opening, materialize(latest.read(AUDIT_ENTRIES), "entries"), "seq")
-        log = opening.with_rows(AUDIT_LOG, entries).audit_log
-        return latest.commit({AUDIT_LOG.name: Replace(log)})
+def streamed_entries(version: Version) -> DataFrame:
+    """The rows that the stream has in the audit log, by ``seq`` instead of their ids."""
+    return change_feed.audit_entries(version.read(JOURNAL))
 
 
 def maintain_balances(
@@ -74,10 +95,9 @@ def maintain_balances(
     store.commit_once(Batch("opening"), lambda _: {BALANCES: Replace(_opening_balances(opening))})
 
     def writes_for(batch: DataFrame, latest: Version) -> Writes:
-        earlier, staged = _resolve_again(opening, batch, latest)
-        corrections = _posted(store.open(staged), 1)
-        if earlier is not None:
-            corrections = corrections.unionByName(_posted(earlier, -1))
+        arrival = _arrival(opening, batch, latest)
+        staged = _stage_journal(store, _replayed(*arrival))
+        corrections = _posted(store.open(staged), 1).unionByName(_posted(arrival.history, -1))
         balances = latest.read(BALANCES, matching=corrections.select("user_id").distinct())
         corrected = (
             union_all([balances, corrections])
@@ -94,22 +114,60 @@ def maintain_balances(
     return sink.start(changes, store, BALANCES, writes_for, interval)
 
 
-def _opening_ledger(store: LedgerStore) -> Ledger:
-    """The ledger as it was when its stream first started."""
-    return ledger_at(store.pin("ledger_stream"))
+def _arrival(ledger: Ledger, batch: DataFrame, latest: Version) -> _Arrival:
+    """Read what a micro-batch needs, in the store's session, where adaptive execution is on."""
+    nothing = empty_table(latest.store.spark, TRANSACTION_CHANGES.schema)
+    screened = materialize(change_feed.screen_changes(ledger, nothing.unionByName(batch)), "batch")
+    named, in_range = screened.select(*_BY_ID).distinct(), covering_ranges(screened, *_BY_ID)
+    stored = ledger.transactions.where(in_range).join(named, "transaction_id", "left_semi")
+    if JOURNAL not in latest.tables:
+        blank = change_feed.resolve_changes(ledger, nothing)
+        return _Arrival(screened, empty_table(latest.store.spark, blank.schema), stored)
+    history = materialize(latest.read(JOURNAL, named, in_range), "history")
+    return _Arrival(screened.join(history, "seq", "left_anti"), history, stored)
+
+
+def _settle(arrival: _Arrival) -> list[DataFrame]:
+    """The history with ``settled`` up to date, and the rows that the rest of it starts from.
+
+    A row that is as the stream left it is wound back. Any other row is taken as it is.
+    """
+    history = arrival.history
+    if "settled" not in history.columns:
+        unlogged = {"settled": F.lit(False), "audit_id": F.lit(None).cast(ID)}
+        return [history.withColumns(unlogged), arrival.stored]
+    ends = change_feed.end_states(history.where(~F.col("settled")))
+    ends = ends.withColumn("touched", F.lit(True))
+    now = arrival.stored.select("transaction_id", change_feed.row_state().alias("now"))
+    states = materialize(ends.join(now, "transaction_id", "full"), "states")
+    overtaken = F.col("touched") & ~F.col("after").eqNullSafe(F.col("now"))
+    flags = states.select("transaction_id", overtaken.alias("overtaken"))
+    settled = F.col("settled") | F.col("overtaken").eqNullSafe(True)
+    base = F.when(~overtaken, F.col("before")).otherwise(F.col("now"))
+    return materialize_all(
+        "settled",
+        skew_join(history, flags, _BY_ID, "left").withColumn("settled", settled).drop("overtaken"),
+        states.withColumn("base", base).dropna(subset="base").select("transaction_id", "base.*"),
+    )
+
+
+def _replayed(fresh: DataFrame, history: DataFrame, bases: DataFrame) -> DataFrame:
+    changes = materialize(fresh.unionByName(change_feed.reopened(history)), "changes")
+    return change_feed.replay(changes, bases, change_feed.histories(changes))
+
+
+def _with_revisions(replayed: DataFrame, history: DataFrame) -> DataFrame:
+    """Add each change's ``audit_id`` so far, and whether it is or follows a newly applied one."""
+    known = history.select("seq", "audit_id", "settled")
+    marked = replayed.join(known, "seq", "left")
+    firsts = marked.where(is_applied() & F.isnull("settled")).groupBy(*_BY_ID)
+    marked = skew_join(marked, firsts.agg(F.min("seq").alias("first_new")), _BY_ID, "left")
+    revised = (F.col("seq") >= F.col("first_new")).eqNullSafe(True)
+    return marked.withColumns({"revised": revised, "settled": F.lit(False)}).drop("first_new")
 
 
-def _resolve_again(
-    opening: Ledger, batch: DataFrame, latest: Version
-) -> tuple[DataFrame | None, Part]:
-    """The journal of the batch's transactions before the batch, if there is one, and after it."""
-    feed, earlier = batch, None
-    if JOURNAL in latest.tables:
-        history = latest.read(JOURNAL, matching=batch.select(*_BY_ID).distinct())
-        known = materialize(union_all([history, batch]), "history")
-        feed = known.select(TRANSACTION_CHANGES.columns)
-        earlier = known.where(F.isnotnull("outcome"))
-    return earlier, latest.store.stage(JOURNAL, change_feed.resolve_changes(opening, feed))
+def _stage_journal(store: TableStore, journal: DataFrame) -> Part:
+    return store.stage(JOURNAL, journal.sortWithinPartitions(*_BY_ID))
 
 
 def _opening_balances(ledger: Ledger) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cashloom import LedgerStore, build_session, read_ledger
+from cashloom.catalog import PLANS
 from tests.support import households, messy
 from tests.support.rows import write_tables
 
@@ -11,6 +12,7 @@ SMALL_TABLE_SETTINGS = {
     "spark.buffer.pageSize": "2m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.maxMetadataStringLength": "1000",
     "spark.sql.shuffle.partitions": "2",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -33,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,3 +65,13 @@ def store(spark, household_folder, tmp_path):
 def ledger_of(spark, tmp_path_factory):
     """Builds a ledger from lists of rows."""
     return lambda tables: read_ledger(spark, write_tables(tmp_path_factory.mktemp("built"), tables))
+
+
+@pytest.fixture
+def run_plan(spark, tmp_path_factory):
+    """Runs a plan on tables that are given as lists of rows."""
+
+    def run(name, tables, **options):
+        return PLANS[name](spark, write_tables(tmp_path_factory.mktemp("case"), tables), **options)
+
+    return run

@@ -19,6 +19,16 @@ def sorted_values(rows: DataFrame, column: str) -> list:
     return sorted(row[column] for row in rows.select(column).collect())
 
 
+def assert_table(rows: DataFrame, types: str, expected: str) -> None:
+    """The columns have the listed types, and the rows are the expected lines, in any order.
+
+    ``amount`` and ``total`` stand for the two decimal types, and ``time`` for a zoneless time.
+    """
+    short = {"decimal(12,2)": "amount", "decimal(22,2)": "total", "timestamp_ntz": "time"}
+    assert [short.get(kind, kind) for _, kind in rows.dtypes] == types.split()
+    assert sorted(listed(rows)) == sorted(line.strip() for line in expected.strip().splitlines())
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text. After an action, it shows what adaptive execution made of it."""
     return rows._jdf.queryExecution().executedPlan().toString()

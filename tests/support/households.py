@@ -1,4 +1,4 @@
-"""A made-up ledger of five households, small enough to work its reports out by hand."""
+"""The sample ledger of FIXTURES.md §2: five households, whose reports can be worked by hand."""
 
 from cashloom.schemas import AUDIT_LOG, CATEGORIES, TRANSACTIONS, USERS
 from tests.support.rows import category, logged_insert, transaction, user

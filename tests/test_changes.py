@@ -14,15 +14,26 @@ from cashloom.operators import audit, hierarchy, reconciliation, views
 from cashloom.operators.lookups import recent_audit
 from cashloom.plans import sql
 from cashloom.schemas import (
+    AUDIT_LOG,
     CATEGORY_CHANGES,
     DELETE_REQUESTS,
     INCOMING_TRANSACTIONS,
     TRANSACTION_CHANGES,
+    TRANSACTIONS,
+    USERS,
 )
 from cashloom.sources.store import TableStore
 from tests.support.comparing import assert_same_rows, listed, run_sql, sorted_values
 from tests.support.failures import Stopped, stopping_before_commit
-from tests.support.rows import NOW, change, delete_request, frame, transaction_line
+from tests.support.rows import (
+    NOW,
+    change,
+    delete_request,
+    frame,
+    transaction,
+    transaction_line,
+    user,
+)
 
 LOGGED = ("audit_id", "transaction_id", "action_type", "old_amount", "new_amount")
 
@@ -38,8 +49,8 @@ def test_a_transactions_life_is_logged_and_its_id_is_not_used_again(spark, ledge
         loads.load_lines(store, {INCOMING_TRANSACTIONS: lines})
 
     book(1)
-    changes.update_transactions(store, "transaction_id = 40", {"amount": 5500}, NOW, rewrite=False)
-    changes.delete_transactions_where(store, "transaction_id = 40", NOW, rewrite=False)
+    changes.update_transactions(store, "transaction_id = 40", {"amount": 5500}, NOW)
+    changes.delete_transactions_where(store, "transaction_id = 40", NOW)
     assert_same_rows(store.ledger().transactions, ledger.transactions)
     book(2)
     assert listed(recent_audit(store.ledger(), 4), *LOGGED) == [
@@ -54,8 +65,8 @@ class TestFeed:
     def test_consecutive_parts_have_the_effect_of_the_whole(self, spark, messy_store, messy_folder):
         feed = spark.read.parquet(f"{messy_folder}/transaction_changes.parquet")
         old_log = messy_store.ledger().audit_log
-        changes.apply_feed(messy_store, feed.where("seq < 700"), rewrite=False)
-        changes.apply_feed(messy_store, feed.where("seq >= 700"), rewrite=False)
+        changes.apply_feed(messy_store, feed.where("seq < 700"))
+        changes.apply_feed(messy_store, feed.where("seq >= 700"))
 
         whole, changed = sql.statements(), messy_store.ledger()
         assert_same_rows(changed.transactions, run_sql(messy_folder, whole["apply_changes"]))
@@ -129,10 +140,9 @@ class TestUpdate:
 
 
 class TestDelete:
-    @pytest.mark.parametrize("rewrite", [True, False])
-    def test_erasing_takes_the_history_along_but_frees_no_id(self, spark, store, rewrite):
+    def test_erasing_takes_the_history_along_but_frees_no_id(self, spark, store):
         requests = frame(spark, DELETE_REQUESTS, [delete_request(1, transaction_id=39)])
-        changes.erase_transactions(store, requests, rewrite)
+        changes.erase_transactions(store, requests)
         for rows in (store.ledger().transactions, store.ledger().audit_log):
             assert sorted_values(rows, "transaction_id") == list(range(1, 39))
         for name in ("transaction_id", "audit_id"):
@@ -170,3 +180,53 @@ def test_a_summary_merged_from_loads_equals_one_made_at_once(spark, ledger, tmp_
         summary.merge_load(store, f"load {remainder}", load)
     merged = summary.read_summary(store.latest()).drop("merge_action")
     assert_same_rows(merged, views.monthly_summary(ledger).drop("username"))
+
+
+def test_every_refresh_equals_a_summary_made_at_once(run_plan, tmp_path):
+    def refreshed(booked, cutoff):
+        tables = {USERS: [user(1)], TRANSACTIONS: booked}
+        merged = run_plan("refresh_monthly_summary", tables, entered_since=cutoff, output=str(tmp_path))
+        whole = run_plan("monthly_summary", tables).drop("username")
+        assert_same_rows(merged.drop("merge_action"), whole)
+        return listed(merged.orderBy("month"), "merge_action")
+
+    booked = [transaction(month, on=f"2025-0{month}-10") for month in (1, 2, 3)]
+    first = ["unchanged", "unchanged", "inserted"]
+    assert refreshed(booked, datetime(2025, 3, 1)) == first
+    assert refreshed(booked, datetime(2025, 7, 1)) == first
+    booked.append(transaction(4, 2, on="2025-01-20", created_at="2025-08-01"))
+    assert refreshed(booked, datetime(2025, 9, 1)) == ["updated", "unchanged", "unchanged"]
+    rewritten = [*booked[::3], transaction(3, amount="1.00", on="2025-03-10")]
+    assert refreshed(rewritten, datetime(2025, 2, 1)) == ["unchanged", "updated"]
+
+
+def test_a_change_writes_only_the_rows_that_it_touches(spark, store):
+    def written(version):
+        parts = version.tables[TRANSACTIONS.name]
+        assert parts[0].outside
+        return store.open(parts[-1]).count()
+
+    def requests(transaction_id):
+        return frame(spark, DELETE_REQUESTS, [delete_request(1, transaction_id=transaction_id)])
+
+    feed = frame(spark, TRANSACTION_CHANGES, [change(1, "UPDATE", 3), change(2, "DELETE", 4)])
+    assert written(changes.update_transactions(store, "transaction_id < 3", {"amount": 1}, NOW)) == 2
+    assert written(changes.apply_feed(store, feed)) == 1
+    assert written(changes.delete_transactions(store, requests(5))) == 0
+    assert written(erased := changes.erase_transactions(store, requests(6))) == 0
+    assert erased.latest_write(AUDIT_LOG.name).isEmpty()
+    assert store.ledger().transactions.count() == 36
+
+
+def test_batches_that_differ_only_in_where_their_nulls_are_both_run(spark, store):
+    for column in ("category_id", "transaction_id"):
+        requests = frame(spark, DELETE_REQUESTS, [delete_request(1, **{column: 5})])
+        changes.delete_transactions(store, requests)
+    assert store.ledger().transactions.where("transaction_id = 5").isEmpty()
+
+
+def test_erased_ids_stay_retired_in_a_copy(spark, store, tmp_path):
+    requests = frame(spark, DELETE_REQUESTS, [delete_request(1, transaction_id=39)])
+    changes.erase_transactions(store, requests)
+    copy = LedgerStore.continuing(spark, str(tmp_path / "copy"), store.root).ledger()
+    assert [copy.highest_id(name) for name in ("transaction_id", "audit_id")] == [39, 39]

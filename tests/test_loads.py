@@ -171,6 +171,22 @@ def test_a_transaction_without_an_id_or_user_cannot_enter_a_new_ledger(ledger):
     ]
 
 
+def test_repeated_ids_and_capital_types_cannot_enter_a_new_ledger(spark, ledger, tmp_path):
+    odd = [transaction(99, type="INCOME"), transaction(1, type="income")]
+    source = ledger.with_rows(TRANSACTIONS, frame(spark, TRANSACTIONS, odd))
+    store = LedgerStore(spark, str(tmp_path))
+    with pytest.raises(RuleViolationError, match="user_id 1 is on several rows"):
+        loads.build_ledger(source.with_rows(USERS, frame(spark, USERS, [user(1)])), store)
+    assert "Transactions 38 3" in listed(loads.build_ledger(source, store))
+    quarantined = store.latest().read(quarantine_of(TRANSACTIONS))
+    assert sorted_values(quarantined, "reasons") == [
+        *["transaction_id:primary_key"] * 2,
+        "type:lower_case",
+    ]
+    with pytest.raises(StorageError, match="already holds"):
+        loads.build_ledger(ledger, store)
+
+
 def test_building_does_not_replace_another_ledger(ledger, store):
     with pytest.raises(StorageError, match="already holds"):
         loads.build_ledger(ledger, store)

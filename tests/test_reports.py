@@ -14,7 +14,6 @@ from cashloom import (
 )
 from cashloom.jobs import reports
 from cashloom.operators import lookups, views
-from cashloom.operators.cash_flow import date_spine
 from cashloom.schemas import CATEGORIES, REPORT_REQUESTS, TRANSACTIONS, USERS
 from cashloom.sources.store import TableStore
 from tests.support.comparing import assert_same_rows, listed, plan_of
@@ -175,12 +174,11 @@ class TestBalanceOverTime:
         series = get_balance_over_time(ledger, "monthly", "2025-01-10", "2025-01-11", 1, compat)
         assert listed(series, "income") == [income]
 
-    @pytest.mark.parametrize(("compat", "days"), [(False, 1096), (True, 1000)])
-    def test_only_compat_cuts_a_long_series(self, spark, ledger, compat, days):
+    @pytest.mark.parametrize("compat", [False, True])
+    def test_a_long_series_is_never_cut(self, ledger, compat):
         years = date(2023, 1, 1), date(2025, 12, 31)
-        periods = listed(get_balance_over_time(ledger, "daily", *years, 1, compat), "period")
-        assert len(periods) == days
-        assert periods == listed(date_spine(spark, *years, compat))
+        assert get_balance_over_time(ledger, "daily", *years, 1, compat).count() == 1096
+        assert get_balance_over_time(ledger, "monthly", *years, 1, compat).count() == 36
 
     @pytest.mark.parametrize("granularity", ["daily", "weekly", "monthly"])
     def test_every_granularity_adds_up_to_the_same(self, ledger, granularity):

@@ -77,14 +77,18 @@ class TestCommits:
             seen_by_both.commit({"numbers": Replace(spark.range(2))})
         assert tables.latest().read("numbers").count() == 1
 
-    def test_a_pinned_version_stays_in_use(self, spark, tables):
+    def test_folders_of_older_versions_are_listed_as_unused(self, spark, tables):
         first = tables.latest().commit({"numbers": Replace(spark.range(1))})
-        second = first.commit({"numbers": Replace(spark.range(2))})
-        tables.pin("kept")
-        tables.latest().commit({"numbers": Replace(spark.range(3))})
-        assert_same_rows(tables.pin("kept").read("numbers"), second.read("numbers"))
+        first.commit({"numbers": Replace(spark.range(2))})
         assert tables.unused_folders() == [tables.path(first.tables["numbers"][0])]
 
+    def test_a_folder_is_scanned_for_its_highest_id_only_once(self, spark, tables, monkeypatch):
+        first = tables.latest().commit({"numbers": Replace(spark.range(8))})
+        assert first.highest("numbers", "id") == 7 and first.highest("absent", "id") is None
+        first.commit({"others": Replace(spark.range(1))})
+        monkeypatch.delattr(TableStore, "open")
+        assert tables.latest().highest("numbers", "id") == 7
+
     def test_a_table_takes_upserts_by_one_key_only(self, spark, tables):
         rows = spark.range(1).withColumn("label", F.lit("only"))
         for _ in range(2):

@@ -1,37 +1,22 @@
 """Streams give the batch result, whatever the batches, the order of arrival and the stops."""
 
-from pathlib import Path
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cashloom.catalog import PLANS
 from cashloom.errors import StorageError
+from cashloom.jobs.changes import update_transactions
+from cashloom.jobs.loads import load_lines
 from cashloom.operators import audit, views
 from cashloom.plans import sql
-from cashloom.schemas import TRANSACTION_CHANGES, TRANSACTIONS
+from cashloom.schemas import INCOMING_USERS, TRANSACTION_CHANGES, TRANSACTIONS
 from cashloom.sources.store import TableStore
-from cashloom.sources.streams import follow_table, read_stream
+from cashloom.sources.streams import follow_table
 from cashloom.streaming import changes, totals
 from tests.support.comparing import assert_same_rows, listed, run_sql, sorted_values
 from tests.support.failures import stopping_after_commit
-from tests.support.rows import arrow_table, change, transaction
-
-
-class Inbox:
-    """A folder in which files of one table arrive."""
-
-    def __init__(self, spark, folder: Path, table):
-        folder.mkdir()
-        self.folder, self.table = folder, table
-        self.stream = read_stream(spark, str(folder), table)
-
-    def deliver(self, *rows):
-        number = len(list(self.folder.iterdir()))
-        unfinished = self.folder / "_unfinished"
-        pq.write_table(arrow_table(self.table, rows), unfinished)
-        unfinished.rename(self.folder / f"{number}.parquet")
+from tests.support.inbox import Inbox
+from tests.support.rows import NOW, change, frame, transaction, user_line
 
 
 # Each plan with the number of the commit that holds its second micro-batch.
@@ -39,7 +24,7 @@ class Inbox:
     ("name", "commit"),
     [
         ("stream_validate", 3),
-        ("stream_audit", 5),
+        ("stream_audit", 4),
         ("stream_balances_from_changes", 4),
         ("stream_monthly_summary", 3),
         ("stream_user_balances", 3),
@@ -63,9 +48,12 @@ def test_a_late_change_revises_table_log_and_quarantine(spark, store, tmp_path):
         inbox.deliver(*arrivals)
         changes.maintain_ledger(inbox.stream, store).awaitTermination()
         rows = store.ledger().transactions.where("transaction_id IN (1, 50)")
-        entries, refused = map(store.latest().read, (changes.AUDIT_ENTRIES, changes.REFUSED))
+        entries = changes.streamed_entries(store.latest())
+        refused = store.latest().read(changes.REFUSED)
         logged = sorted(listed(entries, "seq", "old_amount"))
-        changes.extend_audit_log(store)
+        log = store.ledger().audit_log
+        assert_same_rows(log.where("audit_id > 39").drop("audit_id"), entries.drop("seq"))
+        assert audit.chain_breaks(log).isEmpty()
         assert audit.reconcile(store.ledger()).isEmpty()
         return listed(rows, "transaction_id", "amount"), logged, sorted_values(refused, "seq")
 
@@ -75,6 +63,26 @@ def test_a_late_change_revises_table_log_and_quarantine(spark, store, tmp_path):
     assert after(*late) == (["50 2.00"], ["2 5000.00", "3 None", "6 10.00"], [5])
 
 
+def test_a_stream_and_batch_jobs_can_take_turns(spark, store, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", TRANSACTION_CHANGES)
+    inbox.deliver(change(5, "UPDATE", 1, amount="1.00"), change(6, "UPDATE", 2, user_id=6))
+    changes.maintain_ledger(inbox.stream, store).awaitTermination()
+    update_transactions(store, "transaction_id = 1", {"amount": 2}, NOW)
+    load_lines(store, {INCOMING_USERS: frame(spark, INCOMING_USERS, [user_line(1, user_id=6)])})
+    inbox.deliver(change(4, "UPDATE", 1, amount="3.00"), change(7, "UPDATE", 2, user_id=6))
+    changes.maintain_ledger(inbox.stream, store).awaitTermination()
+
+    log = store.ledger().audit_log.where("audit_id > 39").orderBy("audit_id")
+    assert listed(log, "audit_id", "user_id", "old_amount", "new_amount") == [
+        "40 1 5000.00 1.00",
+        "41 1 1.00 2.00",
+        "42 1 2.00 3.00",
+        "43 6 1200.50 10.00",
+    ]
+    assert audit.reconcile(store.ledger()).isEmpty()
+    assert listed(store.latest().read(changes.REFUSED), "seq", "outcome") == ["6 unknown_user"]
+
+
 def test_a_stored_ledger_can_be_replayed(spark, ledger, store):
     balances = PLANS["stream_user_balances"](spark, store.root)
     assert_same_rows(balances, views.user_balances(ledger))
