@@ -36,12 +36,13 @@ class DistanceLimit:
 
     A histogram of fewer than ``min_count`` items is not judged. Above that, chance alone adds a
     divergence of about ``(bins - 1) / (8 ln 2 * count)``, and ``slack`` times that is allowed
-    on top of ``distance``, so short texts are not punished for being short.
+    on top of ``distance``, so short texts are not punished for being short. Characters come in
+    words and not one by one, so they need more slack than words do.
     """
 
     distance: float
     min_count: int
-    slack: float = 2.0
+    slack: float
 
     def used(self, histograms: np.ndarray, usual: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
         """Each histogram's distance, or NaN if it is not judged, and its share of the limit."""
@@ -93,8 +94,8 @@ def language_profiles(
 def judge_quality(
     docs: DataFrame,
     profiles: Sequence[LanguageProfile],
-    characters: DistanceLimit = DistanceLimit(0.2, min_count=60),
-    words: DistanceLimit = DistanceLimit(0.3, min_count=40),
+    characters: DistanceLimit = DistanceLimit(0.2, min_count=60, slack=10),
+    words: DistanceLimit = DistanceLimit(0.3, min_count=20, slack=1.25),
 ) -> DataFrame:
     """Add each document's counts, its distances from the nearest language, and ``kept``.
 
