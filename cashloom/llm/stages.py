@@ -25,11 +25,11 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what a model learned from ``labels`` finds likelier toxic than not.
 
-    Without labels the model is undecided, and every document stays.
+    Without examples of both labels, every document stays.
     """
     labels = training_labels(read_corpus_table(spark, folder, "labels"), "toxic")
     scored = score_toxicity(_set_aside(docs), train_toxicity(docs, labels))
-    return scored.where(F.col("toxicity") <= 0.5).select("row.*")
+    return scored.where(~F.col("toxic")).select("row.*")
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

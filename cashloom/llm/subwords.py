@@ -27,6 +27,8 @@ _BLANK_WORDS = 50
 # A subword's lean towards label 1 is judged as if it had also been seen this often without any.
 _PRIOR_SIGHTINGS = 10
 _MIN_RELATIVE_STEP = 1e-3
+# Before any example, label 1 is taken to be rare.
+_PRIOR_TEXTS = (9, 1)
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,11 @@ class SubwordClassifier:
 
         A few words mark a text, among hundreds that do not. With one step size for all subwords
         the model would memorise those hundreds, so each subword's step grows with its lean
-        towards label 1. Without examples of both labels, all texts get the smoothed base rate.
+        towards label 1. Without examples of both labels nothing is learned, and every text gets
+        a probability of 0.1.
         """
+        if len(set(labels)) < 2:
+            texts, labels = texts[:0], labels[:0]
         steps = _relative_steps(texts, labels)
         buckets = np.flatnonzero(steps >= _MIN_RELATIVE_STEP)
         owners, rows, shares = _design(texts, buckets)
@@ -61,7 +66,7 @@ class SubwordClassifier:
             buckets,
             np.zeros((len(buckets), dimensions)),
             np.random.default_rng(0).normal(0, 0.7, (dimensions, 2)),
-            np.log(targets.sum(axis=0) + 1),
+            np.log(targets.sum(axis=0) + _PRIOR_TEXTS),
         )
         optimizers = [
             _Adam(model.embeddings, step * steps[buckets, None]),

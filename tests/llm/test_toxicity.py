@@ -39,10 +39,15 @@ def test_odd_rows_get_a_low_score(spark, model):
     assert not score_toxicity(corpus(spark, []), model).collect()
 
 
-def test_a_model_without_examples_is_undecided(spark, examples):
-    nothing = train_toxicity(corpus(spark, []), table(spark, [], LABELS))
-    for model in (nothing, train_toxicity(*examples, sample_bytes=10)):
-        assert rows_of(score_toxicity(corpus(spark, [(1, "word")]), model), "toxicity") == [(0.5,)]
+def test_a_model_without_both_labels_rejects_nothing(spark, examples):
+    docs, labels = examples
+    for model in (
+        train_toxicity(corpus(spark, []), table(spark, [], LABELS)),
+        train_toxicity(docs, labels.where("label = 1")),
+        train_toxicity(docs, labels, sample_bytes=10),
+    ):
+        scored = score_toxicity(corpus(spark, [(1, INSULTS[0])]), model)
+        assert scored.first().toxicity == pytest.approx(0.1)
 
 
 def test_held_out_labels_are_not_learned_from(spark):
