@@ -67,9 +67,8 @@ def find_contamination(
 
 def _patterns(benchmark: DataFrame, window: int) -> DataFrame:
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    items = benchmark.select(
-        F.col("item_id").cast("string"), F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
-    ).where(F.size("words") > 0)
+    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
+    items = benchmark.select(F.col("item_id").cast("string"), words).where(F.size("words") > 0)
     length = F.least(F.size("words"), F.lit(window))
     windows = F.transform(
         F.sequence(F.lit(1), F.size("words") - length + 1),

@@ -67,7 +67,8 @@ def pack_documents(
     def pack_run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         next_id = 0
         for runs, doc_ids, texts in _stretches(batches):
-            pieces = _pack(pa.array(texts, pa.large_binary()), tokenizer.value, length, end_id, costs)
+            texts = pa.array(texts, pa.large_binary())
+            pieces = _pack(texts, tokenizer.value, length, end_id, costs)
             sequence_ids = max(next_id, runs[0] << 32) + pieces["sequence"]
             next_id = int(sequence_ids[-1]) + 1
             owners = pa.array(doc_ids, pa.int64()).take(pieces["document"])
@@ -126,11 +127,9 @@ def _in_runs(rows: DataFrame, run_bytes: int) -> DataFrame:
     spacing = max(max(run_bytes, total // _MAX_RUNS) // PROBES_PER_PIECE, 1)
     probes = rows.where(F.pmod(tie, spacing) < size).select(order).distinct().collect()
     cuts = sorted(probe for (probe,) in probes)[PROBES_PER_PIECE::PROBES_PER_PIECE]
-    literals = ", ".join(f"struct({a}L, {b}L)" for a, b in cuts)
+    listed = F.expr(f"array({', '.join(f'struct({a}L, {b}L)' for a, b in cuts)})")
     return (
-        with_cuts_below(
-            rows.withColumn("order", order), "run", F.expr(f"array({literals})"), F.col("order"), len(cuts)
-        )
+        with_cuts_below(rows.withColumn("order", order), "run", listed, F.col("order"), len(cuts))
         .repartitionById(len(cuts) + 1, "run")
         .sortWithinPartitions("order.col1", "order.col2")
         .select("run", "doc_id", "text")

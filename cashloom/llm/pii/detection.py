@@ -22,10 +22,8 @@ def train_span_models(docs: DataFrame) -> dict[str, SpanModel]:
     """A classifier for each voted kind, from the votes on every candidate in ``docs``."""
 
     def ballots(kind: VotedKind, found: Column) -> Column:
-        return F.transform(
-            found,
-            lambda one: F.struct(F.lit(kind.name).alias("kind"), kind.signals(one).alias("signals")),
-        )
+        name = F.lit(kind.name).alias("kind")
+        return F.transform(found, lambda one: F.struct(name, kind.signals(one).alias("signals")))
 
     counts = {kind.name: {} for kind in VOTED_KINDS}
     candidates = docs.select(F.inline(_over_kinds(VOTED_KINDS, ballots)))

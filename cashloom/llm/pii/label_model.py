@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from operator import add
 
 import numpy as np
 from pyspark.sql import Column
@@ -44,7 +45,7 @@ class SpanModel:
         """Fit to how often each combination of signals occurs. No counts give a majority vote."""
         voters, seen = len(kind.labelers), sorted(counts)
         signals = np.array(seen, np.int64).reshape(-1, voters + len(TRAITS))
-        one_hot, frequencies = np.eye(3)[signals + 1], np.array([counts[key] for key in seen], float)
+        one_hot, frequencies = np.eye(3)[signals + 1], np.array([*map(counts.get, seen)], float)
         chances, tallies = _expectation_maximisation(one_hot[:, :voters], frequencies)
 
         majority = _VOTE_WEIGHT * np.array([-0.5, *[-1, 0, 1] * voters, *[0, 0, 0] * len(TRAITS)])
@@ -58,7 +59,7 @@ class SpanModel:
     def probability(self, signals: Column) -> Column:
         weights = number_array(self.weights)
         terms = F.transform(signals, lambda value, index: F.get(weights, 3 * index + value + 1))
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.bias), lambda total, term: total + term)))
+        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.bias), add)))
 
 
 def _expectation_maximisation(
@@ -72,7 +73,8 @@ def _expectation_maximisation(
     supported = votes[:, :, 2].any(axis=1)
     chances, belonging = np.zeros(len(votes)), np.zeros((len(votes), 2))
     while True:
-        tallies = np.einsum("nc,nlv->clv", belonging, votes) + _PRIOR_STRENGTH * _PRIOR_VOTES[:, None]
+        tallies = np.einsum("nc,nlv->clv", belonging, votes)
+        tallies += _PRIOR_STRENGTH * _PRIOR_VOTES[:, None]
         sizes = belonging.sum(axis=0) + _PRIOR_STRENGTH
         harmless, personal = np.log(tallies / sizes[:, None, None])
         log_odds = np.einsum("nlv,lv->n", votes, personal - harmless) + np.log(sizes[1] / sizes[0])
@@ -85,7 +87,7 @@ def _expectation_maximisation(
 def _logistic_regression(
     features: np.ndarray, targets: np.ndarray, frequencies: np.ndarray, centre: np.ndarray
 ) -> np.ndarray:
-    """Weights for soft targets, by Newton's method with halved steps and a ridge around ``centre``."""
+    """Weights for soft targets, by damped Newton steps, with a ridge around ``centre``."""
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights
@@ -95,7 +97,8 @@ def _logistic_regression(
     weights = centre
     while True:
         predicted = _sigmoid(features @ weights)
-        gradient = features.T @ (frequencies * (predicted - targets)) + _PENALTY * (weights - centre)
+        errors = frequencies * (predicted - targets)
+        gradient = features.T @ errors + _PENALTY * (weights - centre)
         curvature = (features.T * frequencies * predicted * (1 - predicted)) @ features
         step = np.linalg.solve(curvature + _PENALTY * np.eye(len(centre)), gradient)
         while (moving := np.abs(step).max() > _TOLERANCE) and loss(weights - step) >= loss(weights):

@@ -22,7 +22,7 @@ SURNAMES = """
     Becker García Garcia Rodríguez González Fernández López Martínez Sánchez Pérez
 """
 INSTITUTIONS = "License Inc Ltd Company University Foundation Public City Université GmbH Banco"
-STREET_WORDS = "Street St Road Rd Avenue Ave Lane Drive Boulevard Rue Straße Weg Platz Calle Avenida"
+STREET_WORDS = "Street St Road Rd Avenue Ave Lane Drive Rue Straße Weg Platz Calle Avenida"
 MONTHS = "January February March April May June July August September October November December"
 MAIL_PROVIDERS = "gmail yahoo hotmail outlook icloud proton orange gmx"
 TOP_LEVEL_DOMAINS = "com org net edu gov io uk fr de es"
@@ -88,6 +88,8 @@ TRAITS = (
     Labeler("opens sentence", "before", r"(^|[.!?\n]) ?\z"),
 )
 
+_NO_PERSON = _listed(f"{INSTITUTIONS} {STREET_WORDS}")
+_HARMLESS = _announced_by(HARMLESS_CUES)
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,24}+(?!\p{L})"
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 
@@ -100,7 +102,7 @@ VOTED_KINDS = (
         (
             Labeler("regex", "value", opposes=r"(?<!\S)(\S+) \1(?!\S)"),
             Labeler("given names", "value", _listed(GIVEN_NAMES)),
-            Labeler("surnames", "value", _listed(SURNAMES), _listed(f"{INSTITUTIONS} {STREET_WORDS}")),
+            Labeler("surnames", "value", _listed(SURNAMES), _NO_PERSON),
             Labeler("context before", "before", _announced_by(f"{TITLES} {NAME_CUES}")),
             Labeler("context after", "after", rf"^,? (was )?{_listed(SPEECH_CUES)}"),
         ),
@@ -124,11 +126,12 @@ VOTED_KINDS = (
             Labeler(
                 "regex",
                 "value",
-                r"^(\d{3}-\d\d-\d{4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|0\d{1,4}([ ./-]\d{2,8}){1,4})$",
+                r"^(\d{3}-\d\d-\d{4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}"
+                r"|0\d{1,4}([ ./-]\d{2,8}){1,4})$",
                 r"^(\d+\.\d+|\d{4} ?- ?\d{4}|97[89][\d-]{10,14})$",
             ),
             Labeler("service lines", "value", opposes=r"^(1[ -])?\(?8(00|66|77|88)\b"),
-            Labeler("context before", "before", _announced_by(NUMBER_CUES), _announced_by(HARMLESS_CUES)),
+            Labeler("context before", "before", _announced_by(NUMBER_CUES), _HARMLESS),
             Labeler("context after", "after", opposes=r"^ ?([%€$]|(USD|EUR|km|kg|bytes)\b)"),
         ),
     ),
@@ -144,7 +147,7 @@ VOTED_KINDS = (
                 r"^([A-Za-z]++[_-]?\d{1,4}|\d{1,4}-?[a-z]++)$",
             ),
             Labeler("key prefixes", "value", f"^{_any_of(KEY_PREFIXES)}"),
-            Labeler("context before", "before", _announced_by(SECRET_CUES), _announced_by(HARMLESS_CUES)),
+            Labeler("context before", "before", _announced_by(SECRET_CUES), _HARMLESS),
         ),
     ),
     VotedKind(

@@ -101,10 +101,10 @@ def _stray_tiles(members: DataFrame, tile_points: int) -> DataFrame:
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    strays = members.where("group_id != main_group").withColumn("stray_block", _block("stray_blocks"))
-    return strays.withColumn("block", every("blocks")).unionByName(
-        members.withColumn("block", _block("blocks")).withColumn("stray_block", every("stray_blocks"))
-    )
+    across = {"stray_block": _block("stray_blocks"), "block": every("blocks")}
+    down = {"stray_block": every("stray_blocks"), "block": _block("blocks")}
+    strays = members.where("group_id != main_group")
+    return strays.withColumns(across).unionByName(members.withColumns(down))
 
 
 def _forest(points: DataFrame, tile: Column, max_distance: int) -> DataFrame:
@@ -113,7 +113,7 @@ def _forest(points: DataFrame, tile: Column, max_distance: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "tile"):
             tiles, counts, fingerprints = (column.to_numpy() for column in batch.columns)
-            roots = _sweep(tiles, counts.view(np.uint64), fingerprints.view(np.uint64), max_distance)
+            roots = _sweep(tiles, counts, fingerprints, max_distance)
             linked = fingerprints[roots] != fingerprints
             yield {"one": fingerprints[linked], "other": fingerprints[roots[linked]]}
 
@@ -131,6 +131,7 @@ def _sweep(
     tiles: np.ndarray, counts: np.ndarray, fingerprints: np.ndarray, max_distance: int
 ) -> np.ndarray:
     """The first point connected to each, for points in order of tile and coordinate sum."""
+    counts, bits = counts.view(np.uint64), fingerprints.view(np.uint64)
     line = np.cumsum(changes(tiles)) * 4 * _SEGMENTS + np.bitwise_count(counts)
     roots = left = np.arange(len(line))
     in_range = line.searchsorted(line + max_distance, "right") - left
@@ -139,7 +140,7 @@ def _sweep(
         if not len(left):
             return roots
         near = left[np.bitwise_count(counts[left] ^ counts[left + step]) <= max_distance]
-        near = near[np.bitwise_count(fingerprints[near] ^ fingerprints[near + step]) <= max_distance]
+        near = near[np.bitwise_count(bits[near] ^ bits[near + step]) <= max_distance]
         roots = _united(roots, near, near + step)
 
 

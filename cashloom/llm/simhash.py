@@ -50,10 +50,11 @@ def near_duplicate_groups(
     """
     prints = with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text")
     prints = store(prints, "fingerprints")
-    leaders = _leaders(prints, "doc_id", max_distance)
-    return salted_join(prints, leaders, "fingerprint", "inner", "doc_id").select(
-        "doc_id", "fingerprint", F.col("leader").alias("component_id")
-    )
+    points = _grouped_firsts(prints, "doc_id", max_distance)
+    components = points.groupBy("group_id").agg(F.min("first").alias("component_id"))
+    points = salted_join(points, components, "group_id", "inner", "fingerprint")
+    members = salted_join(prints, points, "fingerprint", "inner", "doc_id")
+    return members.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -65,7 +66,7 @@ def drop_near_duplicates(
     that share the id, a digest of the text decides.
     """
     key = unused_name(docs, "identity")
-    identity = digest(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), whole_text()))
+    identity = digest(F.format_string("%s:%s", "doc_id", whole_text()))
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", identity.alias("identity"))
     prints = with_fingerprints(docs.select(rank.alias("rank"), "text"), shingle_words)
     firsts = _grouped_firsts(prints, "rank", max_distance)
@@ -81,13 +82,6 @@ def _grouped_firsts(prints: DataFrame, order: str, max_distance: int) -> DataFra
     return grouped.withColumn("group_id", F.coalesce("group_id", "fingerprint"))
 
 
-def _leaders(prints: DataFrame, order: str, max_distance: int) -> DataFrame:
-    firsts = _grouped_firsts(prints, order, max_distance)
-    leaders = firsts.groupBy("group_id").agg(F.min("first").alias("leader"))
-    joined = salted_join(firsts, leaders, "group_id", "inner", "fingerprint")
-    return joined.select("fingerprint", "leader")
-
-
 def _fingerprints(texts: pa.Array, width: int) -> Columns:
     words = split_words(texts, _WORD_RULE)
     joined, lengths = words.data.tobytes(), np.minimum(words.counts, width)

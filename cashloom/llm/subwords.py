@@ -97,7 +97,8 @@ class _Bags:
         words = split_words(texts, _WORD_RULE)
         numbers, vocabulary = words.numbered()
         pairs, _ = np.unique(owners_of(words.bounds) << 32 | numbers, return_counts=True)
-        self.texts, self.words, self.vocabulary_size = pairs >> 32, pairs & 0xFFFFFFFF, len(vocabulary)
+        self.texts, self.words = pairs >> 32, pairs & 0xFFFFFFFF
+        self.vocabulary_size = len(vocabulary)
 
         # The spaces around a word mark its two ends.
         spellings, bounds = bytes_of(vocabulary)

@@ -34,8 +34,8 @@ CHARACTER_CLASSES = {
 }
 
 _WORD_RULE = word_rule(WHITESPACE, lower=False)
-_MEMBERSHIP = np.array([[code in kind for kind in CHARACTER_CLASSES.values()] for code in range(256)])
-_CLASS_OF_BYTE = (_MEMBERSHIP & (_MEMBERSHIP.cumsum(axis=1) == 1)).astype(np.int64)
+_LISTED = np.array([[code in kind for kind in CHARACTER_CLASSES.values()] for code in range(256)])
+_CLASS_OF_BYTE = (_LISTED & (_LISTED.cumsum(axis=1) == 1)).astype(np.int64)
 
 
 class TextStatistics:

@@ -24,7 +24,8 @@ def train_toxicity(
     spark = docs.sparkSession
     size = F.sum(F.length(text_bytes()) + _BYTES_PER_ROW).alias("size")
     with scratch_space(spark):
-        sizes = store(docs.groupBy("doc_id").agg(size).join(agreed_labels(labels), "doc_id"), "sizes")
+        sizes = docs.groupBy("doc_id").agg(size).join(agreed_labels(labels), "doc_id")
+        sizes = store(sizes, "labelled-sizes")
         drawn = (sample_by_id(sizes.where(sizes.label == label), sample_docs) for label in (0, 1))
         chosen = pa.concat_tables(_within(ids.toArrow(), sample_bytes) for ids in drawn)
     sample = (

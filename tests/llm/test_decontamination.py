@@ -5,7 +5,15 @@ import pytest
 
 from cashloom.llm.decontamination import find_contamination
 from cashloom.llm.queries import contamination_report, read_corpus_table
-from tests.llm.support import corpus, in_any_order, prose, rows_of, table, with_clashes, with_odd_rows
+from tests.llm.support import (
+    corpus,
+    in_any_order,
+    prose,
+    rows_of,
+    table,
+    with_clashes,
+    with_odd_rows,
+)
 from tests.support.comparing import plan_of
 
 ITEMS = "item_id long, text string"

@@ -52,20 +52,22 @@ def untrained(spark):
 
 def test_exact_spans_equal_plain_regular_expressions(spark, untrained):
     draw = random.Random(2)
-    scraps = [*"a@.+- (_1😀\n\x01", "b@c.de", "1.2.3.", "255", "0256", "4111 1111 1111 1111", "+1 555"]
+    scraps = [*"a@.+- (_1😀\n\x01", "b@c.de", "1.2.3.", "255", "0256"]
+    scraps += ["4111 1111 1111 1111", "+1 555"]
     docs = with_odd_rows(["".join(draw.choices(scraps, k=40)) for _ in range(1500)])
     found = find_personal_data(with_clashes(corpus(spark, docs), "pii_spans", "kind"), untrained)
     wanted = [(doc_id, plain_spans(text)) for doc_id, text in docs]
     assert {kind for _, spans in wanted for kind, *_ in spans} == set(PLAIN_RULES)
-    assert in_any_order((row.doc_id, exact_spans(row)) for row in found.collect()) == in_any_order(wanted)
+    listed = [(row.doc_id, exact_spans(row)) for row in found.collect()]
+    assert in_any_order(listed) == in_any_order(wanted)
     assert not re.search("Python|Arrow|Exchange", plan_of(found))
 
 
 def test_very_long_runs_and_very_many_spans(spark, untrained):
     runs = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "a@" + "b." * 150_000 + "c"]
     docs = corpus(spark, list(enumerate([*runs, "é a@b.cd " * 20_000])))
-    masked = dict(rows_of(mask_personal_data(find_personal_data(docs, untrained)), "doc_id", "text"))
-    assert [*masked.values()] == [*runs[:3], "<EMAIL>", "é <EMAIL> " * 20_000]
+    masked = mask_personal_data(find_personal_data(docs, untrained)).orderBy("doc_id").collect()
+    assert [row.text for row in masked] == [*runs[:3], "<EMAIL>", "é <EMAIL> " * 20_000]
 
 
 def test_voted_spans_are_added_and_look_alikes_are_left(spark):

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cashloom.llm.quality_rules import js_distances, judge_quality, language_profiles
 from cashloom.llm.queries import importance_sample, quality_verdicts, read_corpus_table
@@ -17,7 +18,6 @@ from cashloom.llm.resampling import fit_importance, resample, weigh_documents
 from cashloom.llm.text_statistics import TextStatistics
 from cashloom.scale.pieces import MIN_ROWS_SETTING
 from tests.llm.support import (
-    FUNCTION_WORDS,
     corpus,
     in_any_order,
     prose,
@@ -45,7 +45,7 @@ def plain_counts(text):
 
 def kept_shares(spark, folder, verdicts):
     judged = verdicts.join(read_corpus_table(spark, folder, "labels"), "doc_id")
-    return dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    return dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
 
 
 @settings(deadline=None)
@@ -63,7 +63,7 @@ def test_distances_of_known_histograms():
 
 def test_divergent_texts_go_and_odd_rows_are_counted(spark):
     good = prose(0, 600)
-    keywords = " ".join(word for word in good.split() if len(word) > 5 and word not in FUNCTION_WORDS)
+    keywords = " ".join(word for word in good.split() if len(word) > 5)
     junk = [good.upper(), good.replace(" ", "### "), keywords]
     docs = with_odd_rows([*junk, *(prose(n, 12 + 5 * n) for n in range(80)), prose(1, 200_000)])
     rows = [(*row, random.Random(n).choice(["xx", "xx", None])) for n, row in enumerate(docs)]
@@ -110,7 +110,8 @@ def test_draws_follow_the_weights(spark):
 
 def test_resampling_odd_rows_and_empty_tables(spark):
     docs = with_odd_rows([prose(1, 30), prose(2, 400_000)])
-    frame, nothing = with_clashes(corpus(spark, docs), "key", "kept", "in_target"), corpus(spark, [])
+    frame = with_clashes(corpus(spark, docs), "key", "kept", "in_target")
+    nothing = corpus(spark, [])
     drawn = resample(frame, fit_importance(frame, nothing), 0.5).collect()
     assert len(drawn) == len(docs) and {row.log_weight for row in drawn} == {0}
     assert len({row for row in drawn if row.doc_id == 0}) == 1

@@ -61,8 +61,8 @@ def test_odd_texts_equal_a_brute_force_search(spark):
         f"{prose(13, 9_000)} tail",
     ]
     docs = with_odd_rows(texts)
-    cleaned = remove_repeats(with_clashes(corpus(spark, docs), "kept", "removed", "content", "owner"))
-    assert outcome(cleaned) == brute_force(docs, 200)
+    frame = with_clashes(corpus(spark, docs), "kept", "removed", "content", "owner")
+    assert outcome(remove_repeats(frame)) == brute_force(docs, 200)
 
 
 @pytest.mark.parametrize("bucket_segments", [1024, 2])

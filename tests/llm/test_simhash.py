@@ -7,7 +7,15 @@ from xxhash import xxh64_intdigest
 from cashloom.llm import popcount_join
 from cashloom.llm.queries import near_duplicate_report, read_corpus_table
 from cashloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.support import corpus, in_any_order, prose, rows_of, table, with_clashes, with_odd_rows
+from tests.llm.support import (
+    corpus,
+    in_any_order,
+    prose,
+    rows_of,
+    table,
+    with_clashes,
+    with_odd_rows,
+)
 
 
 def simhash(text):
@@ -30,8 +38,9 @@ def components(fingerprints, max_distance=4):
 def brute_force(docs):
     prints = [(doc_id, simhash(text)) for doc_id, text in docs]
     linked = components({fingerprint for _, fingerprint in prints})
+    named = [row for row in prints if row[0] is not None]
     return in_any_order(
-        (doc_id, own, min((i for i, f in prints if f in linked[own] and i is not None), default=None))
+        (doc_id, own, min((other for other, its in named if its in linked[own]), default=None))
         for doc_id, own in prints
     )
 

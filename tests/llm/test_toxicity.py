@@ -17,7 +17,8 @@ def examples(spark):
     texts = [prose(n, 60) + f" {INSULTS[n % 3]}" * (n % 4 == 0) for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)]
     labels += [(0, 1), (5, 1), (6, None), (None, 1), (10**9, 1)]
-    return with_clashes(corpus(spark, with_odd_rows(texts)), "label", "size"), table(spark, labels, LABELS)
+    docs = with_clashes(corpus(spark, with_odd_rows(texts)), "label", "size")
+    return docs, table(spark, labels, LABELS)
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,8 @@ def test_held_out_labels_are_not_learned_from(spark):
 
 def test_held_out_accuracy(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    judged = toxicity_scores(spark, folder).join(read_corpus_table(spark, folder, "labels"), "doc_id")
+    labels = read_corpus_table(spark, folder, "labels")
+    judged = toxicity_scores(spark, folder).join(labels, "doc_id")
     pairs = rows_of(judged.where("held_out"), "predicted", "toxic")
     caught = pairs.count((1, 1))
     assert caught > 0.85 * (caught + pairs.count((0, 1)))
