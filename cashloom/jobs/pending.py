@@ -45,18 +45,20 @@ def process_pending(store: LedgerStore, inputs: Mapping[Table, DataFrame]) -> Da
     steps |= {table.name: load for table, load in loaded.items()}
     steps |= _delete(store, inputs[DELETE_REQUESTS])
     steps |= _answer(store, inputs[REPORT_REQUESTS])
+    names = ("done_count", "refused_count")
     tallies = (
-        rows.select(F.lit(number).alias("position"), F.lit(step).alias("step"), F.count("*").alias(n))
-        for number, (step, outcomes) in enumerate(steps.items(), start=1)
-        for n, rows in zip(("done_count", "refused_count"), outcomes, strict=True)
+        rows.select(F.lit(position), F.lit(step), F.count("*")).toDF("position", "step", name)
+        for position, (step, outcomes) in enumerate(steps.items(), start=1)
+        for name, rows in zip(names, outcomes, strict=True)
     )
-    counts = (F.sum(name).alias(name) for name in ("done_count", "refused_count"))
+    counts = (F.sum(name).alias(name) for name in names)
     return union_all(tallies).groupBy("position", "step").agg(*counts).orderBy("position")
 
 
 def _apply_feeds(store: LedgerStore, inputs: Mapping[Table, DataFrame]) -> Steps:
     moves = inputs[CATEGORY_CHANGES]
-    unmoved = changes.apply_category_feed(store, moves).latest_write(quarantine_of(CATEGORY_CHANGES))
+    moved = changes.apply_category_feed(store, moves)
+    unmoved = moved.latest_write(quarantine_of(CATEGORY_CHANGES))
     written = changes.apply_feed(store, inputs[TRANSACTION_CHANGES]).latest_write
     logged, refused = written(AUDIT_LOG.name), written(quarantine_of(TRANSACTION_CHANGES))
     return {

@@ -57,7 +57,7 @@ def refresh(store: TableStore, transactions: DataFrame) -> Version:
         shifts = _category_sums(transactions.where(is_new | month.isin(stale)))
         if stale:
             outdated = latest.read(USES, where=F.col(MONTH_FOLDER).isin(stale))
-            shifts = shifts.union(outdated.select(*CATEGORY_USE, -F.col("amount"), -F.col("entries")))
+            shifts = shifts.union(outdated.selectExpr(*CATEGORY_USE, "-amount", "-entries"))
         return latest.commit({**_merged(shifts, latest), _CONTROLS: Replace(controls)})
 
 

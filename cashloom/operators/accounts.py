@@ -10,6 +10,7 @@ from cashloom.errors import ArgumentError
 from cashloom.functions import text
 from cashloom.ledger import Ledger
 from cashloom.operators import hierarchy, rules
+from cashloom.operators.arguments import of_users
 from cashloom.operators.rules import REASONS, is_sound, with_reasons
 from cashloom.scale.joins import skew_join, union_all
 from cashloom.schemas import CATEGORIES, INCOMING_USERS, TEXT, USERS
@@ -123,8 +124,8 @@ def plan_closure(ledger: Ledger, requests: DataFrame) -> Closure:
     Their transactions go, with the whole history of each. Their other audit rows stay only with
     a transaction that remains, and their categories only where other users' books need them.
     """
-    closing = skew_join(ledger.users, requests.select("user_id").distinct(), ["user_id"], "left_semi")
-    closing, kept = materialize(closing.select("user_id"), "closing"), F.col("kept")
+    closing = materialize(of_users(ledger.users, requests).select("user_id"), "closing")
+    kept = F.col("kept")
 
     def theirs(rows: DataFrame, *columns: str) -> DataFrame:
         return skew_join(rows.select("user_id", *columns), closing, ["user_id"], "left_semi")

@@ -145,7 +145,8 @@ def end_states(journal: DataFrame) -> DataFrame:
             row_time("updated_at", ~unaltered),
         )
         .select("*", "final.*")
-        .select("transaction_id", "before", F.when(F.isnotnull("final"), row_state()).alias("after"))
+        .withColumn("after", F.when(F.isnotnull("final"), row_state()))
+        .select("transaction_id", "before", "after")
     )
 
 

@@ -212,16 +212,14 @@ def with_held_by_others(
     # A stored claim has no line, and so sorts before all others.
     moment = F.struct("line_id")
     in_turn = Window.partitionBy("value").orderBy("since", holder)
+    end = F.max(F.when(F.col("turn") == 2, F.col("since"))).alias("end")
     tenures = (
         claims.groupBy("value", holder)
         .agg(F.min(moment).alias("since"))
         .withColumn("turn", F.row_number().over(in_turn))
         .where(F.col("turn") <= 2)
         .groupBy("value")
-        .agg(
-            F.min_by(holder, "turn").alias(holder),
-            F.struct(F.max(F.when(F.col("turn") == 2, F.col("since"))).alias("end")).alias("tenure"),
-        )
+        .agg(F.min_by(holder, "turn").alias(holder), F.struct(end).alias("tenure"))
     )
     lost = F.isnull("tenure") | (moment > F.col("tenure.end")).eqNullSafe(True)
     held = skew_join(lines.select("*", value), tenures, ["value", holder], "left")

@@ -107,7 +107,8 @@ def archive_transactions(
     logged = version.latest_write(AUDIT_LOG.name).select("user_id", "audit_id")
     figures = []
     for side in sides:
-        figures += [F.count(side).alias(f"{side}_count"), money.total(side).alias(f"{side}_balance")]
+        figures.append(F.count(side).alias(f"{side}_count"))
+        figures.append(money.total(side).alias(f"{side}_balance"))
     figures += [F.min("audit_id").alias("first_audit_id"), F.max("audit_id").alias("last_audit_id")]
     users = ledger.users.select("user_id")
     totals = union_all([users, logged, *entries]).groupBy("user_id").agg(*figures)

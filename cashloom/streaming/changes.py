@@ -57,7 +57,7 @@ def maintain_ledger(
         arrival = _arrival(ledger, batch, latest)
         history, bases = _settle(arrival)
         replayed = _replayed(arrival.fresh, history.where(~F.col("settled")), bases)
-        replayed = materialize(_with_revisions(materialize(replayed, "replayed"), history), "revised")
+        replayed = materialize(_with_revisions(replayed, history), "revised")
         revised = replayed.where("revised")
         logged = materialize(with_audit_ids(ledger, revised.where(is_applied()), "seq"), "logged")
         withdrawn = revised.select("audit_id").dropna()
@@ -159,7 +159,7 @@ def _replayed(fresh: DataFrame, history: DataFrame, bases: DataFrame) -> DataFra
 def _with_revisions(replayed: DataFrame, history: DataFrame) -> DataFrame:
     """Add each change's ``audit_id`` so far, and whether it is or follows a newly applied one."""
     known = history.select("seq", "audit_id", "settled")
-    marked = replayed.join(known, "seq", "left")
+    marked = materialize(replayed.join(known, "seq", "left"), "replayed")
     firsts = marked.where(is_applied() & F.isnull("settled")).groupBy(*_BY_ID)
     marked = skew_join(marked, firsts.agg(F.min("seq").alias("first_new")), _BY_ID, "left")
     revised = (F.col("seq") >= F.col("first_new")).eqNullSafe(True)

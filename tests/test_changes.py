@@ -185,7 +185,8 @@ def test_a_summary_merged_from_loads_equals_one_made_at_once(spark, ledger, tmp_
 def test_every_refresh_equals_a_summary_made_at_once(run_plan, tmp_path):
     def refreshed(booked, cutoff):
         tables = {USERS: [user(1)], TRANSACTIONS: booked}
-        merged = run_plan("refresh_monthly_summary", tables, entered_since=cutoff, output=str(tmp_path))
+        options = {"entered_since": cutoff, "output": str(tmp_path)}
+        merged = run_plan("refresh_monthly_summary", tables, **options)
         whole = run_plan("monthly_summary", tables).drop("username")
         assert_same_rows(merged.drop("merge_action"), whole)
         return listed(merged.orderBy("month"), "merge_action")
@@ -210,7 +211,8 @@ def test_a_change_writes_only_the_rows_that_it_touches(spark, store):
         return frame(spark, DELETE_REQUESTS, [delete_request(1, transaction_id=transaction_id)])
 
     feed = frame(spark, TRANSACTION_CHANGES, [change(1, "UPDATE", 3), change(2, "DELETE", 4)])
-    assert written(changes.update_transactions(store, "transaction_id < 3", {"amount": 1}, NOW)) == 2
+    updated = changes.update_transactions(store, "transaction_id < 3", {"amount": 1}, NOW)
+    assert written(updated) == 2
     assert written(changes.apply_feed(store, feed)) == 1
     assert written(changes.delete_transactions(store, requests(5))) == 0
     assert written(erased := changes.erase_transactions(store, requests(6))) == 0

@@ -48,9 +48,8 @@ def test_no_path_text_is_built_around_a_long_cycle(spark, monkeypatch):
         return climb(links)
 
     monkeypatch.setattr(graphs, "climb", watched)
-    ring = spark.range(100_000).selectExpr(
-        "id AS category_id", "(id + 1) % 100000 AS parent_category_id", "1L AS user_id", "'x' AS name"
-    )
+    ring = spark.range(100_000).selectExpr("id", "(id + 1) % 100000", "1L", "'x'")
+    ring = ring.toDF("category_id", "parent_category_id", "user_id", "name")
     paths = hierarchy.category_paths(ring)
     assert paths.agg(F.count("*"), F.count("path")).first() == (100_000, 0) and not with_text
 

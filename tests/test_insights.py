@@ -5,10 +5,10 @@ from tests.support.comparing import assert_table
 from tests.support.rows import category, transaction, user
 
 
-def flows(*entries, **values):
+def flows(*entries):
     """Transactions, numbered from 1, from pairs of a signed amount and a date."""
     return [
-        transaction(n, 1, f"{abs(amount):.2f}", on, type="income" if amount > 0 else "expense") | values
+        transaction(n, 1, f"{abs(amount):.2f}", on, type="income" if amount > 0 else "expense")
         for n, (amount, on) in enumerate(entries, start=1)
     ]
 
@@ -49,8 +49,8 @@ def test_an_overdraft_ends_at_zero_and_ignores_dips_within_a_day(run_plan):
 
 
 def test_only_entries_of_a_later_month_restate_it(run_plan):
-    entered = {"1.00": "2024-12-01", "2.00": "2025-01-31 23:59:59", "4.00": "2025-02-03"}
-    booked = [transaction(n, 1, amount, created_at=at) for n, (amount, at) in enumerate(entered.items())]
+    entered = {1: "2024-12-01", 2: "2025-01-31 23:59:59", 4: "2025-02-03"}
+    booked = [transaction(n, 1, f"{n}.00", created_at=at) for n, at in entered.items()]
     restated = run_plan("late_entry_restatements", {TRANSACTIONS: booked})
     types = "bigint int int bigint int total total total"
     assert_table(restated, types, "1 2025 1 1 3 -3.00 -4.00 -7.00")
@@ -140,7 +140,8 @@ def test_a_standing_payment_crosses_years_and_ends_with_a_missed_month(run_plan)
         1 1 expense 9.00 202504 202506 3 3 2025-06-30 00:00:00
     """
     payment = "bigint bigint string amount"
-    assert_table(run_plan("recurring_payments", tables), f"{payment} int int int bigint time", expected)
+    recurring = run_plan("recurring_payments", tables)
+    assert_table(recurring, f"{payment} int int int bigint time", expected)
     upcoming = run_plan("upcoming_payments", tables)
     assert_table(upcoming, f"{payment} int date", "1 1 expense 9.00 3 2025-07-30")
 

@@ -28,7 +28,11 @@ from tests.support.rows import (
 
 BOOKS = {
     USERS: [user(1, is_active=False)],
-    CATEGORIES: [category(1, name="Food"), category(2, name="Rent"), category(3, 1, "income", name="Pay")],
+    CATEGORIES: [
+        category(1, name="Food"),
+        category(2, name="Rent"),
+        category(3, 1, "income", name="Pay"),
+    ],
     TRANSACTIONS: [
         transaction(1, 1, "4.00", "2025-01-15"),
         transaction(2, 1, "1.00", "2025-01-15 12:00", type="income"),
@@ -59,11 +63,15 @@ def test_a_call_is_refused_by_the_first_check_that_it_fails(run_plan):
         4 category_totals False Start date must be before end date
         5 monthly_report True None
     """
-    assert_table(run_plan("check_report_requests", tables), "bigint string boolean string", expected)
+    checked = run_plan("check_report_requests", tables)
+    assert_table(checked, "bigint string boolean string", expected)
 
 
 def test_a_monthly_report_credits_categories_with_others_bookings(run_plan):
-    months = (report_request(n, "monthly_report", report_year=2025, report_month=n) for n in (1, 13))
+    months = (
+        report_request(month, "monthly_report", report_year=2025, report_month=month)
+        for month in (1, 13)
+    )
     expected = """
         1 header 1 1 user1 -3.00 None 1.00 4.00
         1 income 3 1 Pay 0.00 0 None None
@@ -126,14 +134,21 @@ def test_a_legacy_series_multiplies_by_days_and_stops_after_a_thousand(run_plan)
 
 
 LINES = BOOKS | {
-    INCOMING_USERS: [user_line(1, user_id=1), user_line(2, user_id=5, email=None), user_line(3, user_id=5)],
+    INCOMING_USERS: [
+        user_line(1, user_id=1),
+        user_line(2, user_id=5, email=None),
+        user_line(3, user_id=5),
+    ],
     INCOMING_CATEGORIES: [
         category_line(1, category_id=1, name="FÖÖD", type="Expense"),
         category_line(2, category_id=8, name="Food ", parent_category_id=9),
         category_line(3, name="Food", type="income", parent_category_id=8),
         category_line(4, name="Food", user_id=6),
     ],
-    INCOMING_TRANSACTIONS: [transaction_line(1, user_id=5, category_id=9), transaction_line(2, user_id=None)],
+    INCOMING_TRANSACTIONS: [
+        transaction_line(1, user_id=5, category_id=9),
+        transaction_line(2, user_id=None),
+    ],
     AUDIT_LOG: [logged_insert(transaction(1)), logged_insert(transaction(4))],
 }
 
@@ -166,7 +181,8 @@ def test_keys_count_incoming_lines_whether_valid_or_not(run_plan, check, expecte
 
 
 def test_composed_and_combining_forms_clash_in_any_script(run_plan):
-    forms = {"\u304c": "\u304b\u3099", "\u0622": "\u0627\u0653", "\u0958": "\u0915\u093c", "e": "e\u1dc4"}
+    forms = {"\u304c": "\u304b\u3099", "\u0622": "\u0627\u0653", "\u0958": "\u0915\u093c"}
+    forms["e"] = "e\u1dc4"
     stored, sent = list(enumerate(forms)), list(enumerate([*forms.values(), "\u304d"]))
     tables = {
         USERS: [user(n, username=name) for n, name in stored],

@@ -59,9 +59,9 @@ def test_user_updates_apply_in_order_and_never_take_anothers_name(spark, run_pla
         2 bob b@x.y N 2025-01-01 00:00:00 None True 1 3
         3 user3 user3@example.com User 3 2025-01-01 00:00:00 None True 0 0
     """
+    types = "bigint string string string time time boolean bigint bigint"
     for _ in range(2):
-        updated = run_plan("update_users", tables, output=str(tmp_path))
-        assert_table(updated, "bigint string string string time time boolean bigint bigint", expected)
+        assert_table(run_plan("update_users", tables, output=str(tmp_path)), types, expected)
     refused = LedgerStore(spark, str(tmp_path)).latest().read(accounts.REFUSED_USER_UPDATES)
     assert sorted(listed(refused, "line_id", "reasons")) == [
         *(f"{number} username:unique_user" for number in (3, 4, 5)),
@@ -111,7 +111,8 @@ def test_archives_add_up_and_rows_with_a_null_condition_stay(spark, ledger, stor
 
 def test_closing_keeps_only_what_other_users_need(spark, run_plan, tmp_path):
     # Owner and parent by category. User 3 stays, books in 2 and hangs 8 below the cycle of 6 and 7.
-    tree = {1: (1, None), 2: (1, 1), 3: (1, 1), 4: (2, 5), 5: (2, 4), 6: (1, 7), 7: (1, 6), 8: (3, 7)}
+    tree = {1: (1, None), 2: (1, 1), 3: (1, 1), 4: (2, 5), 5: (2, 4)}
+    tree |= {6: (1, 7), 7: (1, 6), 8: (3, 7)}
     booked = [transaction(1, 2, user_id=3), transaction(2, 8), transaction(3, 4, user_id=2)]
     strays = [transaction(1, user_id=4), transaction(2, user_id=3), transaction(9, user_id=2)]
     tables = {
@@ -148,11 +149,12 @@ def test_exported_parts_equal_the_users_rows_of_the_whole(spark, messy_folder, t
 
 
 @pytest.mark.parametrize(
-    "name", ["monthly_summary", "monthly_category_summary", "top_income_categories", "user_balances"]
+    "name",
+    ["monthly_summary", "monthly_category_summary", "top_income_categories", "user_balances"],
 )
 def test_a_standing_report_can_be_asked_for_one_user(spark, household_folder, name):
-    everybody = PLANS[name](spark, household_folder)
-    assert_same_rows(PLANS[name](spark, household_folder, user_id=2), everybody.where("user_id = 2"))
+    theirs = PLANS[name](spark, household_folder).where("user_id = 2")
+    assert_same_rows(PLANS[name](spark, household_folder, user_id=2), theirs)
     with pytest.raises(ArgumentError, match="User does not exist"):
         PLANS[name](spark, household_folder, user_id=99)
 
