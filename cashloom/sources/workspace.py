@@ -12,7 +12,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar, copy_context
+from contextvars import Context, ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 from uuid import uuid4
@@ -48,13 +48,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Whatever is materialized within the block lasts only until the block ends."""
-    parent = _application_folder(spark)
+def scratch_space(spark: SparkSession) -> Iterator[Context]:
+    """Whatever is materialized within the block lasts only until the block ends.
+
+    The block gets the context outside it, in which it can ``run`` what is to outlast it.
+    """
+    parent, outside = _application_folder(spark), copy_context()
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
         outer = _scratch_folder.set(folder)
         try:
-            yield
+            yield outside
         finally:
             _scratch_folder.reset(outer)
 
