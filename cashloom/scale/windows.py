@@ -100,16 +100,21 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_id: str
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_id: str,
+        min_rows: int | None = None,
     ) -> OrderedGroups:
         """Find the large groups of ``rows``, in which ``row_id`` tells a group's rows apart.
 
         This counts the rows and scans the named columns once, so pass a stored table. The cuts
-        also serve any frame that is derived from it.
+        also serve any frame that is derived from it. ``min_rows`` overrides the smallest piece.
         """
         spark, keys, order = rows.sparkSession, list(keys), list(order)
         count = rows.count()
-        piece_rows = max(count // wanted_pieces(spark), min_piece_rows(spark))
+        piece_rows = max(count // wanted_pieces(spark), min_rows or min_piece_rows(spark))
         if count <= piece_rows:
             return cls(keys, order, row_id)
 
