@@ -1,11 +1,15 @@
 """From raw documents to packed training sequences.
 
 Toxic documents, near duplicates and documents that quote a benchmark are dropped, personal data
-is masked, and what is left is tokenized and packed.
+is masked, and what is left is tokenized and packed. Run it as
+``spark-submit corpus_pipeline.py SOURCE OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cashloom import build_session
 from cashloom.llm import stages
 
 STAGES = [
@@ -20,3 +24,15 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed pieces of the cleaned ``documents`` in ``sf_dir``."""
     return stages.run_stages(spark, sf_dir, STAGES)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("source", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
