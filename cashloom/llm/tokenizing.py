@@ -2,10 +2,12 @@
 
 import json
 import os
+import string
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cashloom.llm.ragged import binary_array, bounds_of, bytes_of
@@ -18,6 +20,12 @@ _SENTENCE_STOPS = (".", "!", "?", '."', '!"', '?"', ".)")
 _STOPS_WITHOUT_SPACE = ("\n", "。", "！", "？")
 # The bytes with which a whitespace character can begin in UTF-8.
 _WHITESPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# The two-byte endings of a text that are sure to end in a letter or digit.
+_ENDS_ALPHANUMERIC = np.zeros((256, 256), bool)
+_ENDS_ALPHANUMERIC[:, :0x80] = [chr(code).isalnum() for code in range(0x80)]
+_ENDS_ALPHANUMERIC[0xC3:0xD2, 0x80:0xC0] = np.reshape(
+    [chr(code).isalpha() for code in range(0xC0, 0x480)], (-1, 64)
+)
 
 
 def default_vocabulary() -> str:
@@ -30,7 +38,7 @@ def default_vocabulary() -> str:
 class CachedTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    Byte-level BPE never merges across the start of a word, so texts are cut there and each
+    Byte-level BPE never merges across either end of a word, so texts are cut there and each
     distinct piece is encoded once. Any other kind of tokenizer gets whole texts.
     """
 
@@ -39,7 +47,7 @@ class CachedTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_starts(json.loads(definition))
+        self._starts_word, self._ends_word = _word_edges(json.loads(definition))
         self._cache, self._cached_bytes = {}, 0
 
         numbers = range(self._tokenizer.get_vocab_size())
@@ -56,8 +64,9 @@ class CachedTokenizer:
         distinct = pieces.dictionary.to_pylist()
         if self._cached_bytes > _CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        self._learn([piece for piece in distinct if piece not in self._cache])
-        encoded = pa.array([self._cache[piece] for piece in distinct], pa.large_binary())
+        encoded = pa.array([*map(self._cache.get, distinct)], pa.large_binary())
+        new = encoded.is_null()
+        encoded = pc.replace_with_mask(encoded, new, self._learn(pieces.dictionary.filter(new)))
         ids, id_bounds = bytes_of(encoded.take(pieces.indices))
         return ids.view(TOKEN), id_bounds[cuts.searchsorted(bounds)] // TOKEN.itemsize
 
@@ -67,16 +76,20 @@ class CachedTokenizer:
         return places[self._breaks[ids[places]] | self._spaced[ids[places + 1]]] + 1
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cut before the space that leads a word, and around the line break that precedes one."""
+        """Cut at the space or line break before a word, and at the punctuation after one."""
         word_at = np.append(self._starts_word[data], False)
         word_at[bounds] = False
         line_break = (data == ord("\n")) & word_at[1:]
         cut = np.append((data == ord(" ")) & word_at[1:] | line_break, False)
         cut[1:] |= line_break
+        marks = np.flatnonzero(self._ends_word[data[2:]])
+        cut[marks[_ENDS_ALPHANUMERIC[data[marks], data[marks + 1]]] + 2] = True
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _learn(self, pieces: list[bytes]) -> None:
+    def _learn(self, new: pa.Array) -> pa.Array:
+        """Encode pieces, and remember the result."""
+        pieces = new.to_pylist()
         words = [piece.decode(errors="replace") for piece in pieces]
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, TOKEN)
@@ -85,10 +98,11 @@ class CachedTokenizer:
         self._cache.update(zip(pieces, encoded.to_pylist()))
         self._cached_bytes += ids.nbytes + sum(map(len, pieces))
         self._cached_bytes += _BYTES_PER_CACHE_ENTRY * len(pieces)
+        return encoded
 
 
-def _word_starts(definition: dict) -> np.ndarray:
-    """For each byte, whether the tokenizer is sure to start afresh when it follows whitespace."""
+def _word_edges(definition: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which the tokenizer is sure to start afresh after whitespace, or a letter."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
     splits_at_words = (
         splitter.get("type") == "ByteLevel"
@@ -99,4 +113,5 @@ def _word_starts(definition: dict) -> np.ndarray:
     )
     starts = np.full(256, bool(splits_at_words))
     starts[[*_WHITESPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return starts
+    marks = set(string.punctuation).difference(*(token["content"] for token in added))
+    return starts, np.isin(np.arange(256), [*map(ord, marks)]) & bool(splits_at_words)

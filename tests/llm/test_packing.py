@@ -13,6 +13,7 @@ from cashloom.llm.tokenizing import CachedTokenizer, default_vocabulary
 from tests.llm.support import corpus, in_any_order, prose, rows_of, with_clashes, with_odd_rows
 
 SCRAPS = [" ", " ", "\n", "\n", "\t", "\u00a0", "\u3000", "\x85", "a", "é", "'s", "1", ".", "😀"]
+SCRAPS += ["×", ",", "'", "|", "ж", "s"]
 
 
 @pytest.fixture(scope="module")
