@@ -77,11 +77,14 @@ def _without_echoes(segments: Segments, data: np.ndarray, width: int) -> Segment
     """Fold each run of equal segments into its first. A repeated byte would give one per byte."""
     firsts = np.flatnonzero(changes(segments.owner, segments.bucket, segments.windows))
     lengths = np.diff(firsts, append=len(segments.owner))
-    kept = np.ones(len(segments.owner), bool)
+    is_echo = np.zeros(len(segments.owner), bool)
     for first, length in zip(firsts[lengths > 1], lengths[lengths > 1]):
         start, period = segments.start[first], segments.windows[first]
         stretch = data[start : start + length * period + width - 1]
-        if np.array_equal(stretch[:-period], stretch[period:]):
-            segments.echoes[first] = (length - 1) * period
-            kept[first + 1 : first + length] = False
-    return segments.where(kept)
+        flaws = np.flatnonzero(stretch[:-period] != stretch[period:])
+        opens = np.arange(length - 1) * period
+        flawless = flaws.searchsorted(opens) == flaws.searchsorted(opens + period + width - 1)
+        is_echo[first + 1 : first + length] = flawless
+    heads = np.flatnonzero(~is_echo)
+    copies = np.diff(heads, append=len(is_echo)) - 1
+    return segments.where(heads)._replace(echoes=copies * segments.windows[heads])

@@ -43,10 +43,12 @@ def test_refinement_sorts_suffixes(parts, depth):
     assert pointers[suffixes].tolist() == [heads.index(head) + 1 for head in heads]
 
 
-def test_periodic_text_has_few_segments():
-    text = np.frombuffer(b"abc" * 100_000, np.uint8)
+@pytest.mark.parametrize("period", ["a", "-", "ab", "abc"])
+def test_periodic_text_has_few_segments(period):
+    text = np.frombuffer(f"{prose(1, 50)}{period * 100_000}{prose(2, 50)}".encode(), np.uint8)
     segments = find_segments(text, np.array([0, len(text)]), 200)
-    assert len(segments.start) < 5 and (segments.windows + segments.echoes).sum() == len(text) - 199
+    assert len(segments.start) < 200
+    assert (segments.windows + segments.echoes).sum() == len(text) - 199
 
 
 def test_odd_texts_equal_a_brute_force_search(spark):
@@ -73,6 +75,7 @@ def test_crowded_buckets_give_the_same_result(spark, bucket_segments):
         return "".join(draw.choices("ab", k=draw.randint(0, 60)))
 
     docs = [(n, f"{noise()}a line that all share{noise()}") for n in range(300)]
+    docs += [(n, noise() + noise()[: n % 5] * (n % 40) + noise()) for n in range(300, 500)]
     cleaned = remove_repeats(corpus(spark, docs), 30, bucket_segments)
     assert outcome(cleaned) == brute_force(docs, 30)
 
