@@ -83,7 +83,7 @@ def _announced_by(cues: str) -> str:
 # What the final classifier sees besides the votes. It lets the classifier go beyond them.
 TRAITS = (
     Labeler("long", "value", r"^.{16}"),
-    Labeler("mixed case", "value", r"\p{Ll}.*\p{Lu}"),
+    Labeler("mixed case", "value", r"^\P{Ll}*+\P{Lu}++\p{Lu}"),
     Labeler("field value", "before", r"[:=][ \"']{0,3}\z"),
     Labeler("opens sentence", "before", r"(^|[.!?\n]) ?\z"),
 )

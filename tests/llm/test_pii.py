@@ -65,9 +65,11 @@ def test_exact_spans_equal_plain_regular_expressions(spark, untrained):
 
 def test_very_long_runs_and_very_many_spans(spark, untrained):
     runs = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "a@" + "b." * 150_000 + "c"]
+    runs.append("a1" * 150_000)
     docs = corpus(spark, list(enumerate([*runs, "é a@b.cd " * 20_000])))
     masked = mask_personal_data(find_personal_data(docs, untrained)).orderBy("doc_id").collect()
-    assert [row.text for row in masked] == [*runs[:3], "<EMAIL>", "é <EMAIL> " * 20_000]
+    wanted = [*runs[:3], "<EMAIL>", "<SECRET>", "é <EMAIL> " * 20_000]
+    assert [row.text for row in masked] == wanted
 
 
 def test_voted_spans_are_added_and_look_alikes_are_left(spark):
