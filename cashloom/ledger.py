@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cashloom.functions.periods import within_days, year_and_month, year_month
-from cashloom.scale.joins import union_all
 from cashloom.schemas import AUDIT_LOG, CATEGORIES, MONTH_FOLDER, TRANSACTIONS, USERS, Table
 
 # The log counts for transaction ids too, because it remembers the deleted ones.

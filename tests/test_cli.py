@@ -58,3 +58,17 @@ def test_an_update_never_falls_back_on_example_values(household_folder, capsys):
 def test_a_mistake_in_sql_is_one_line(household_folder, capsys):
     assert main(["sql_views", household_folder, "--query", "SELECT amont FROM transactions"]) == 1
     assert "Did you mean" in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_renames_are_given_as_json(household_folder, capsys):
+    renames = '[["salary", "income", "Wages", "income"]]'
+    options = ["--renames", renames, "--user-id", "2", "--show", "50"]
+    assert main(["rename_categories", household_folder, *options]) == 0
+    assert capsys.readouterr().out.count("Wages") == 1
+
+
+def test_a_deletion_by_condition_is_logged_under_its_actor(household_folder, capsys):
+    options = ["--where", "amount < 50", "--actor", "ops"]
+    assert main(["delete_transactions", household_folder, *options]) == 0
+    (entry,) = [line for line in capsys.readouterr().out.splitlines() if "DELETE" in line]
+    assert "25.99" in entry and "ops" in entry
