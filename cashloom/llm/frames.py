@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cashloom.llm.ragged import chunks
+from cashloom.scale.joins import MAX_FILTER_KEYS
 from cashloom.sources.workspace import materialize
 
 # Tasks work through their texts this many bytes at a time.
@@ -137,6 +138,16 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, *spread:
     return salted.join(repeated, [key, salt], how).drop(salt)
 
 
+def with_figures(rows: DataFrame, figures: DataFrame, key: str, *spread: str) -> DataFrame:
+    """Left-join a stored table of a few numbers per ``key``.
+
+    It is broadcast if a count shows that it is small, and otherwise joined with salt.
+    """
+    if figures.count() <= MAX_FILTER_KEYS:
+        return rows.join(F.broadcast(figures), key, "left")
+    return salted_join(rows, figures, key, "left", *spread)
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in schema.names], schema=schema)
 
