@@ -33,6 +33,7 @@ from cashloom.llm.frames import (
     text_bytes,
     unused_name,
     whole_groups,
+    with_figures,
 )
 from cashloom.llm.ragged import (
     binary_array,
@@ -46,7 +47,13 @@ from cashloom.llm.ragged import (
     spread,
 )
 from cashloom.llm.suffixes import GRAM_BYTES, refine_buckets
+from cashloom.sources.workspace import scratch_space
 
+# A segment of the text, or of the larger segment, whose digest is ``owner``. It is ``copied`` if
+# the same bytes are known to occur again; ``anchors.Segments`` explains the other columns.
+_SEGMENTS = (
+    "owner binary, start long, echoes long, copied boolean, bucket long, lead int, bytes binary"
+)
 _DIGEST_BYTES = 16
 _ORDINAL = np.dtype("<u4")
 # Buckets are sorted together up to this size, at which the work stays in the processor's cache.
@@ -67,26 +74,29 @@ def remove_repeats(docs: DataFrame, width: int = 200, bucket_segments: int = 102
     """
     if width < GRAM_BYTES:
         raise ValueError(f"width must be at least {GRAM_BYTES}")
+    spans = _repeated_spans(docs, width, bucket_segments)
+    key = unused_name(docs, "content")
+    keyed = docs.drop("removed").withColumn(key, digest(text_bytes()))
+    marked = salted_join(keyed, spans.toDF(key, "removed"), key, "left", "doc_id").drop(key)
+    return annotate(marked, _cut, f"removed {SPANS}, kept binary", "removed")
+
+
+def _repeated_spans(docs: DataFrame, width: int, bucket_segments: int) -> DataFrame:
+    """A stored table of overlapping spans by text digest. The tables on the way are removed."""
     texts = docs.select(digest(text_bytes()).alias("owner"), text_bytes().alias("bytes"))
     texts = texts.where(F.length("bytes") >= width)
-    segments = store(_shared_segments(texts, width), "segments")
-    repeated = _repeated_windows(segments, width, bucket_segments, [width // 12 + 1, 1])
     copies = (
         texts.groupBy("owner", F.length("bytes").cast("long").alias("end"))
         .count()
         .where("count > 1")
         .select("owner", F.lit(0).cast("long").alias("start"), "end")
     )
-    key = unused_name(docs, "content")
-    spans = (
-        repeated.withColumn("end", F.col("end") + width - 1)
-        .union(copies)
-        .groupBy(F.col("owner").alias(key))
-        .agg(F.collect_list(F.struct("start", "end")).alias("removed"))
-    )
-    keyed = docs.drop("removed").withColumn(key, digest(text_bytes()))
-    marked = salted_join(keyed, store(spans, "repeated-spans"), key, "left", "doc_id").drop(key)
-    return annotate(marked, _cut, f"removed {SPANS}, kept binary", "removed")
+    with scratch_space(docs.sparkSession) as outside:
+        segments = store(_shared_segments(texts, width), "segments")
+        repeated = _repeated_windows(segments, width, bucket_segments, [width // 12 + 1, 1])
+        spans = repeated.withColumn("end", F.col("end") + width - 1).union(copies)
+        spans = spans.groupBy("owner").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        return outside.run(store, spans, "repeated-spans")
 
 
 def _shared_segments(texts: DataFrame, width: int) -> DataFrame:
@@ -103,7 +113,7 @@ def _shared_segments(texts: DataFrame, width: int) -> DataFrame:
     return map_batches(
         texts.dropDuplicates(["owner"]).join(store(lonely, "lonely-segments"), "owner", "left"),
         partial(_segments, width=width),
-        "owner binary, start long, echoes long, copied boolean, bucket long, lead int, bytes binary",
+        _SEGMENTS,
     )
 
 
@@ -130,7 +140,7 @@ def _repeated_windows(
     sizes = distinct.groupBy("bucket").count()
     crowded = store(sizes.where(F.col("count") > bucket_segments), "crowded-buckets")
     if bands and crowded.count():
-        sized = salted_join(distinct, crowded, "bucket", "left", "bytes")
+        sized = with_figures(distinct, crowded, "bucket", "bytes")
         parts = store(_split(sized.where("count IS NOT NULL"), width, bands[0]), "segment-parts")
         found = sort_buckets(sized.where("count IS NULL").drop("count")).union(
             _repeated_windows(parts, width, bucket_segments, bands[1:])
