@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cashloom.llm.frames import Columns, map_batches, salted_join, store, whole_groups
+from cashloom.llm.frames import Columns, map_batches, salted_join, store, whole_groups, with_figures
 from cashloom.llm.ragged import changes
 from cashloom.scale.graphs import connected_groups, undirected_edges
 from cashloom.scale.pieces import number_array
@@ -53,7 +53,7 @@ def hamming_groups(points: DataFrame, max_distance: int, tile_points: int = 1024
     if not crowded.count():
         return _groups(_forest(placed, F.col("cell"), max_distance))
 
-    placed = salted_join(placed, crowded, "cell", "left", "fingerprint")
+    placed = with_figures(placed, crowded, "cell", "fingerprint")
     forest = _forest(placed, F.xxhash64("cell", _block("blocks")), max_distance)
     members = placed.where("blocks > 1").join(_groups(forest), "fingerprint", "left")
     tiles = _stray_tiles(store(members, "crowded-points"), tile_points)
