@@ -1,9 +1,9 @@
 """Following a stream of inserts, updates and deletes that may come late, twice or out of order.
 
 A late change can alter what every later change of its transaction did. So the journal of all
-changes received is kept in order of id, and each micro-batch replays the transactions that it
-names. Their ids go into the scans of the journal and the ledger as ranges, and other
-transactions are neither resolved nor written again.
+changes received is kept, and each micro-batch replays the transactions that it names. The journal
+and a copy of the transactions, made once, are laid out by id, and the batch's ids go into their
+scans as ranges. Other transactions are neither resolved nor written again.
 """
 
 from typing import NamedTuple
@@ -29,6 +29,7 @@ from cashloom.streaming import sink
 JOURNAL = "change_journal"
 REFUSED = "quarantined_streamed_changes"
 BALANCES = "balances"
+ID_ORDERED = "transactions_by_id"
 _BY_ID = ("transaction_id",)
 
 
@@ -51,10 +52,12 @@ def maintain_ledger(
     rows are never touched, and once one of them has altered a transaction, the stream's earlier
     changes to it are ``settled``: whatever arrives afterwards applies on top.
     """
+    if parts := store.latest().tables.get(TRANSACTIONS.name):
+        store.commit_once(_ordering_of(parts[0]), lambda _: _ordered_by_id(store.open(parts[0])))
 
     def writes_for(batch: DataFrame, latest: Version) -> Writes:
         ledger = ledger_at(latest)
-        arrival = _arrival(ledger, batch, latest)
+        arrival = _arrival(ledger, _current_parts(latest), batch, latest)
         history, bases = _settle(arrival)
         replayed = _replayed(arrival.fresh, history.where(~F.col("settled")), bases)
         replayed = materialize(_with_revisions(replayed, history), "revised")
@@ -92,10 +95,11 @@ def maintain_balances(
 
     A batch takes back what its transactions' changes had posted, and posts what they do now.
     """
-    store.commit_once(Batch("opening"), lambda _: {BALANCES: Replace(_opening_balances(opening))})
+    start = {BALANCES: Replace(_opening_balances(opening)), **_ordered_by_id(opening.transactions)}
+    store.commit_once(Batch("opening"), lambda _: start)
 
     def writes_for(batch: DataFrame, latest: Version) -> Writes:
-        arrival = _arrival(opening, batch, latest)
+        arrival = _arrival(opening, latest.tables[ID_ORDERED], batch, latest)
         staged = _stage_journal(store, _replayed(*arrival))
         corrections = _posted(store.open(staged), 1).unionByName(_posted(arrival.history, -1))
         balances = latest.read(BALANCES, matching=corrections.select("user_id").distinct())
@@ -114,12 +118,30 @@ def maintain_balances(
     return sink.start(changes, store, BALANCES, writes_for, interval)
 
 
-def _arrival(ledger: Ledger, batch: DataFrame, latest: Version) -> _Arrival:
-    """Read what a micro-batch needs, in the store's session, where adaptive execution is on."""
+def _ordering_of(base: Part) -> Batch:
+    return Batch(f"order-by-id:{base.folder}")
+
+
+def _ordered_by_id(transactions: DataFrame) -> Writes:
+    return {ID_ORDERED: Replace(transactions.select(TRANSACTIONS.columns).orderBy(*_BY_ID))}
+
+
+def _current_parts(latest: Version) -> list[Part]:
+    """The transaction table's parts, with the copy in place of the first and largest."""
+    parts = latest.tables.get(TRANSACTIONS.name, [])
+    if parts and latest.holds(_ordering_of(parts[0])):
+        return [*latest.tables[ID_ORDERED], *parts[1:]]
+    return parts
+
+
+def _arrival(ledger: Ledger, parts: list[Part], batch: DataFrame, latest: Version) -> _Arrival:
+    """Read what a micro-batch needs. ``parts`` hold the ledger's transactions, if it has any."""
+    # Starting from the store's session brings back adaptive execution, which streams switch off.
     nothing = empty_table(latest.store.spark, TRANSACTION_CHANGES.schema)
     screened = materialize(change_feed.screen_changes(ledger, nothing.unionByName(batch)), "batch")
     named, in_range = screened.select(*_BY_ID).distinct(), covering_ranges(screened, *_BY_ID)
-    stored = ledger.transactions.where(in_range).join(named, "transaction_id", "left_semi")
+    stored = latest.store.combine(parts, named, in_range) if parts else ledger.transactions
+    stored = stored.select(TRANSACTIONS.columns)
     if JOURNAL not in latest.tables:
         blank = change_feed.resolve_changes(ledger, nothing)
         return _Arrival(screened, empty_table(latest.store.spark, blank.schema), stored)

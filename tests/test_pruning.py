@@ -61,7 +61,7 @@ def test_a_micro_batch_pushes_its_ids_into_ledger_and_journal(spark, store, tmp_
         earlier = [part.folder for part in store.latest().tables.get(changes.JOURNAL, [])]
         inbox.deliver(change(number, "DELETE", number))
         changes.maintain_ledger(inbox.stream, store).awaitTermination()
-        found = scans(f"ledger_transactions|{changes.JOURNAL}")
+        found = scans(f"{changes.ID_ORDERED}|data/ledger_transactions|{changes.JOURNAL}")
         found = [s for s in found if changes.JOURNAL not in s or any(name in s for name in earlier)]
         assert found and all(f"LessThanOrEqual(transaction_id,{number})" in scan for scan in found)
 
