@@ -67,12 +67,15 @@ def _expectation_maximisation(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each combination's chance of being personal, and the votes tallied by class and labeler.
 
-    This is the model of Dawid and Skene (1979): labelers vote independently, given the truth. A
-    candidate that nobody supports is taken as harmless, which ties the classes to their meaning.
+    This is the model of Dawid and Skene (1979): labelers vote independently, given the truth. It
+    starts from the majority vote. A candidate that nobody supports is always taken as harmless,
+    which ties the classes to their meaning. Where votes conflict, the labelers' record on other
+    candidates decides; if the corpus holds no such record, the supporting vote tends to win.
     """
-    supported = votes[:, :, 2].any(axis=1)
-    chances, belonging = np.zeros(len(votes)), np.zeros((len(votes), 2))
+    against, _, in_favour = votes.sum(axis=1).T
+    supported, chances = in_favour > 0, (in_favour > against).astype(float)
     while True:
+        belonging = frequencies[:, None] * np.column_stack([1 - chances, chances])
         tallies = np.einsum("nc,nlv->clv", belonging, votes)
         tallies += _PRIOR_STRENGTH * _PRIOR_VOTES[:, None]
         sizes = belonging.sum(axis=0) + _PRIOR_STRENGTH
@@ -81,7 +84,6 @@ def _expectation_maximisation(
         earlier, chances = chances, supported * _sigmoid(log_odds)
         if np.allclose(chances, earlier, rtol=0, atol=_TOLERANCE):
             return chances, tallies
-        belonging = frequencies[:, None] * np.column_stack([1 - chances, chances])
 
 
 def _logistic_regression(

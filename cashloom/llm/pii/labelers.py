@@ -130,6 +130,7 @@ VOTED_KINDS = (
                 r"|0\d{1,4}([ ./-]\d{2,8}){1,4})$",
                 r"^(\d+\.\d+|\d{4} ?- ?\d{4}|97[89][\d-]{10,14})$",
             ),
+            Labeler("country code", "before", r"\+\d{1,3}[ .-]?\z"),
             Labeler("service lines", "value", opposes=r"^(1[ -])?\(?8(00|66|77|88)\b"),
             Labeler("context before", "before", _announced_by(NUMBER_CUES), _HARMLESS),
             Labeler("context after", "after", opposes=r"^ ?([%€$]|(USD|EUR|km|kg|bytes)\b)"),

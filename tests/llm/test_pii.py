@@ -82,13 +82,22 @@ def test_voted_spans_are_added_and_look_alikes_are_left(spark):
         "call +1 (555) 010-0199 or 10.0.0.1@example.org": "call <PHONE> or <EMAIL>",
     }
     harmless = ["General Public License, version 3", "Kalo Kalo Kalo", "in 1914-1918", "", None]
-    harmless += ["commit 0123456789abcdef01", "pi is 3.14159265", prose(1, 300)]
+    harmless += ["pi is 3.14159265", prose(1, 300)]
+    # The votes on the long hash tie. The short ones show that the opposing labeler can be trusted.
+    harmless += ["commit 0123456789abcdef01", "commit 1a2b3c4d5e", "checksum 9f8e7d6c5b"]
     cases |= {text: text for text in harmless}
     docs = corpus(spark, list(enumerate(cases)) * 5)
     masked = mask_personal_data(find_personal_data(docs, train_span_models(docs)))
     assert dict(rows_of(masked, "doc_id", "text")) == dict(enumerate(cases.values()))
 
 
+def test_a_format_that_the_corpus_bears_out_is_believed_without_a_cue(spark):
+    texts = [f"see +1 (555) 010-{number:04}" for number in range(200)]
+    docs = corpus(spark, list(enumerate(["see (555) 010-0199", *texts])))
+    masked = mask_personal_data(find_personal_data(docs, train_span_models(docs)))
+    assert masked.where("doc_id = 0").first().text == "see <NUMBER>"
+
+
 def test_a_labeler_that_votes_at_random_is_found_out():
     draw, kind, counts = random.Random(4), VOTED_KINDS[0], Counter()
     for _ in range(20_000):
