@@ -19,6 +19,7 @@ CHUNK_BYTES = 2 << 20
 SPANS = "array<struct<start: long, end: long>>"
 
 _SALTS = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Equally long numpy arrays, Arrow arrays or lists, by column name.
@@ -70,6 +71,7 @@ def annotate(
         results = [_batch(compute(*part), arrow_schema).to_struct_array() for part in parts]
         return pa.chunked_array(results, pa.struct(arrow_schema)).combine_chunks()
 
+    _limit_batches(docs.sparkSession)
     return with_fields(docs, F.arrow_udf(run, fields)(text_bytes(), *others))
 
 
@@ -82,6 +84,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_batch(columns, arrow_schema) for columns in compute(batches))
 
+    _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -148,6 +151,15 @@ def with_figures(rows: DataFrame, figures: DataFrame, key: str, *spread: str) ->
     return salted_join(rows, figures, key, "left", *spread)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python a few chunks at a time.
+
+    The JVM and the worker each keep buffers as large as the largest batch that they have passed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in schema.names], schema=schema)
 

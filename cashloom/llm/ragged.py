@@ -23,6 +23,11 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def values_of(texts: pa.Array) -> list[bytes]:
+    """As ``to_pylist``, which is many times slower because it makes a scalar of each value."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def chunks(texts: pa.Array, size: int) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, which keep a task's working arrays small."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]

@@ -16,7 +16,16 @@ import numpy as np
 import pyarrow as pa
 
 from cashloom.llm.frames import CHUNK_BYTES
-from cashloom.llm.ragged import bounds_of, bytes_of, chunks, mixed, octets, owners_of, spread
+from cashloom.llm.ragged import (
+    bounds_of,
+    bytes_of,
+    chunks,
+    mixed,
+    octets,
+    owners_of,
+    spread,
+    values_of,
+)
 from cashloom.llm.words import NOT_ALPHANUMERIC, SPACE, split_words, word_rule
 
 _WORD_RULE = word_rule(NOT_ALPHANUMERIC, lower=True)
@@ -104,7 +113,7 @@ class _Bags:
         spellings, bounds = bytes_of(vocabulary)
         eight, everyone = octets(np.insert(spellings, 0, SPACE)), np.arange(len(vocabulary))
         hosts = [everyone]
-        grams = [~np.fromiter(map(crc32, vocabulary.to_pylist()), np.uint64)]
+        grams = [~np.fromiter(map(crc32, values_of(vocabulary)), np.uint64)]
         for size in _GRAM_BYTES:
             counts = np.maximum(np.diff(bounds) + 2 - size, 0)
             hosts.append(np.repeat(everyone, counts))
@@ -142,8 +151,9 @@ def _relative_steps(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     totals = sightings.sum(axis=1, keepdims=True)
     if not totals.all():
         return np.zeros(1 << _BUCKET_BITS)
-    against, towards = np.log(sightings * totals.sum() / totals + _PRIOR_SIGHTINGS)
-    leans = np.maximum(towards - against, 0)
+    sightings *= totals.sum() / totals
+    sightings += _PRIOR_SIGHTINGS
+    leans = np.maximum(np.log(sightings[1] / sightings[0]), 0)
     return (leans / (leans.max() or 1)) ** 4
 
 

@@ -1,6 +1,7 @@
 """Scoring documents for toxicity with a subword classifier that is learned from labels."""
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +29,15 @@ def train_toxicity(
         sizes = store(sizes, "labelled-sizes")
         drawn = (sample_by_id(sizes.where(sizes.label == label), sample_docs) for label in (0, 1))
         chosen = pa.concat_tables(_within(ids.toArrow(), sample_bytes) for ids in drawn)
-    sample = (
-        docs.select("doc_id", text_bytes().alias("text"))
-        .join(F.broadcast(spark.createDataFrame(chosen)), "doc_id")
-        .toArrow()
-        .sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    )
-    return SubwordClassifier.fit(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    sample = docs.select("doc_id", text_bytes().alias("text"))
+    sample = sample.join(F.broadcast(spark.createDataFrame(chosen)), "doc_id").toArrow()
+    texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    # Sorted, the sample gives the same model however the documents were partitioned.
+    order = pc.sort_indices(sample, [("doc_id", "ascending"), ("text", "ascending")])
+    del sample
+    texts = texts.take(order)
+    pa.default_memory_pool().release_unused()
+    return SubwordClassifier.fit(texts, labels[order])
 
 
 def score_toxicity(docs: DataFrame, model: SubwordClassifier, threshold: float = 0.5) -> DataFrame:
