@@ -3,19 +3,21 @@
 import json
 import os
 import string
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cashloom.llm.ragged import binary_array, bounds_of, bytes_of
+from cashloom.llm.ragged import binary_array, bounds_of, bytes_of, values_of
 
 TOKEN = np.dtype("<u4")
 
-_CACHE_BYTES = 96 << 20
+_CACHE_BYTES = 64 << 20
 _BYTES_PER_CACHE_ENTRY = 120
+# The tokenizer needs a kilobyte or two for each piece that it is working on.
+_PIECES_AT_ONCE = 1024
 _SENTENCE_STOPS = (".", "!", "?", '."', '!"', '?"', ".)")
 _STOPS_WITHOUT_SPACE = ("\n", "。", "！", "？")
 # The bytes with which a whitespace character can begin in UTF-8.
@@ -61,12 +63,13 @@ class CachedTokenizer:
         data, bounds = bytes_of(texts)
         cuts = self._cuts(data, bounds)
         pieces = binary_array(data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
         if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
+            self._forget()
+        distinct = values_of(pieces.dictionary)
+        new = [*filterfalse(self._cache.__contains__, distinct)]
+        for start in range(0, len(new), _PIECES_AT_ONCE):
+            self._learn(new[start : start + _PIECES_AT_ONCE])
         encoded = pa.array([*map(self._cache.get, distinct)], pa.large_binary())
-        new = encoded.is_null()
-        encoded = pc.replace_with_mask(encoded, new, self._learn(pieces.dictionary.filter(new)))
         ids, id_bounds = bytes_of(encoded.take(pieces.indices))
         return ids.view(TOKEN), id_bounds[cuts.searchsorted(bounds)] // TOKEN.itemsize
 
@@ -87,18 +90,21 @@ class CachedTokenizer:
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _learn(self, new: pa.Array) -> pa.Array:
-        """Encode pieces, and remember the result."""
-        pieces = new.to_pylist()
+    def _learn(self, pieces: list[bytes]) -> None:
         words = [piece.decode(errors="replace") for piece in pieces]
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, TOKEN)
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
         encoded = binary_array(ids, bounds_of(counts) * TOKEN.itemsize)
-        self._cache.update(zip(pieces, encoded.to_pylist()))
+        self._cache.update(zip(pieces, values_of(encoded)))
         self._cached_bytes += ids.nbytes + sum(map(len, pieces))
         self._cached_bytes += _BYTES_PER_CACHE_ENTRY * len(pieces)
-        return encoded
+
+    def _forget(self) -> None:
+        """Drop the newest quarter of the cache. Frequent words were met early, and so they stay."""
+        while self._cached_bytes > _CACHE_BYTES * 3 // 4:
+            piece, ids = self._cache.popitem()
+            self._cached_bytes -= len(piece) + len(ids) + _BYTES_PER_CACHE_ENTRY
 
 
 def _word_edges(definition: dict) -> tuple[np.ndarray, np.ndarray]:

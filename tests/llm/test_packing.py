@@ -34,6 +34,12 @@ def test_the_cache_changes_no_id(plain, cached, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [*map(plain, texts)]
 
 
+def test_a_full_cache_changes_no_id(plain, cached, monkeypatch):
+    monkeypatch.setattr("cashloom.llm.tokenizing._CACHE_BYTES", 5_000)
+    for text in (prose(seed, 200) for seed in range(5)):
+        assert cached.encode(pa.array([text.encode()]))[0].tolist() == plain(text)
+
+
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 12)), min_size=1, max_size=9))
 def test_no_choice_of_cuts_is_cheaper(steps):
     places = [0, *accumulate(gap for gap, _ in steps)]
