@@ -134,11 +134,11 @@ def importance_sample(spark: SparkSession, folder: str, fraction: float | None =
     """Draw the documents that most resemble those labelled as good, and tell each one's fate.
 
     By default the fraction that is kept is that of good documents among the labels, or all if
-    there are none. The labels of ``held_out`` rows are not used.
+    there are none. The labels of the held-out fifth are not used.
     """
     docs, labels = (read_corpus_table(spark, folder, t) for t in ("documents", "labels"))
     labels = agreed_labels(training_labels(labels, "quality"))
     if fraction is None:
         (fraction,) = labels.agg(F.coalesce(F.avg("label"), F.lit(1.0))).first()
     log_ratios = fit_importance(docs, labels.where("label = 1"))
-    return resample(docs, log_ratios, fraction).withColumn("held_out", held_out())
+    return resample(docs, log_ratios, fraction)

@@ -16,8 +16,9 @@ from xxhash import xxh3_64_intdigest
 
 from cashloom.llm.frames import Columns, annotate, in_chunks, map_batches, share, store, text_bytes
 from cashloom.llm.labels import sample_by_id
-from cashloom.llm.ragged import mixed, owners_of
+from cashloom.llm.ragged import mixed, owners_of, values_of
 from cashloom.llm.words import NOT_ALPHANUMERIC, WHITESPACE, split_words, word_rule
+from cashloom.scale.pieces import PROBES_PER_PIECE
 from cashloom.scale.windows import OrderedGroups, rank_from_top
 
 _WORDS = word_rule(NOT_ALPHANUMERIC, lower=False)
@@ -89,7 +90,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, fraction: float, seed: int
     key = F.col("log_weight") - F.log(-F.log((bits + 0.5) / 2.0**_UNIFORM_BITS))
     weighed = weigh_documents(docs.select("doc_id", "text"), log_ratios)
     keyed = store(weighed.withColumns({"key": key, "urn": F.lit(0)}).drop("text"), "gumbel-keys")
-    drawn = OrderedGroups.of(keyed, ["urn"], ["key"], "doc_id").scan(keyed, draw=rank_from_top())
+    ranges = OrderedGroups.of(keyed, ["urn"], ["key"], "doc_id", min_rows=PROBES_PER_PIECE)
+    drawn = ranges.scan(keyed, draw=rank_from_top())
     kept = F.col("draw") <= round(fraction * keyed.count())
     return drawn.select("doc_id", "log_weight", "draw", kept.alias("kept"))
 
@@ -103,7 +105,7 @@ def _hashed_grams(texts: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarra
     for rule in (_PUNCTUATION, _WORDS):
         tokens = split_words(texts, rule)
         numbers, vocabulary = tokens.numbered()
-        hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64)[numbers]
+        hashes = np.fromiter(map(xxh3_64_intdigest, values_of(vocabulary)), np.uint64)[numbers]
         owners = owners_of(tokens.bounds)
         yield owners, bucket(hashes)
         if rule == _WORDS:

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cashloom.llm.labels import held_out
 from cashloom.llm.quality_rules import js_distances, judge_quality, language_profiles
 from cashloom.llm.queries import importance_sample, quality_verdicts, read_corpus_table
 from cashloom.llm.resampling import fit_importance, resample, weigh_documents
@@ -120,5 +121,5 @@ def test_resampling_odd_rows_and_empty_tables(spark):
 
 def test_the_sample_agrees_with_held_out_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    kept = kept_shares(spark, folder, importance_sample(spark, folder).where("held_out"))
+    kept = kept_shares(spark, folder, importance_sample(spark, folder).where(held_out()))
     assert kept[1] > 0.96 and kept[0] < 0.2
