@@ -6,7 +6,7 @@ into q-gram buckets, and each task sorts a few buckets by bucket-pointer refinem
 1. Texts are cut into segments whose windows share an anchor q-gram (see ``anchors``).
 2. Anchors are counted by their hash. A segment that is alone in its bucket is already sorted.
 3. The other segments are shuffled to their buckets, each distinct one once.
-4. Their suffixes are refined to the window's width. Those that still share a bucket repeat.
+4. Their suffixes are sorted to the window's width. A window that equals its neighbour repeats.
 
 Hashes only decide where bytes are compared, so the result is exact.
 """
@@ -46,7 +46,7 @@ from cashloom.llm.ragged import (
     span_lists,
     spread,
 )
-from cashloom.llm.suffixes import GRAM_BYTES, refine_buckets
+from cashloom.llm.suffixes import GRAM_BYTES, repeated_starts
 from cashloom.sources.workspace import scratch_space
 
 # A segment of the text, or of the larger segment, whose digest is ``owner``. It is ``copied`` if
@@ -221,9 +221,8 @@ def _sorted_repeats(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[C
         repeats = np.zeros(len(data), bool)
         for first, stop in zip(cuts, cuts[1:]):
             origin, inner = bounds[first], bounds[first : stop + 1] - bounds[first]
-            _, pointers = refine_buckets(data[origin : bounds[stop]], width)
             starts = spread(inner[:-1], np.diff(inner) - width + 1)
-            repeats[origin + starts] = np.bincount(pointers[starts])[pointers[starts]] > 1
+            repeats[origin + repeated_starts(data[origin : bounds[stop]], starts, width)] = True
 
         starts, ends = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
         owners = owner_at(bounds, starts)

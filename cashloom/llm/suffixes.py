@@ -1,35 +1,58 @@
-"""Sorting suffixes by bucket-pointer refinement (Schürmann and Stoye, 2007)."""
+"""Sorting suffixes by bucket-pointer refinement (Schürmann and Stoye, 2007).
+
+Suffixes start in the buckets of their leading q-gram, and each has a pointer to its bucket. A
+bucket is refined by sorting it on the pointers of the suffixes q bytes later, its sub-buckets on
+those 2q bytes later, and so on down. Pointers are updated at every split, and buckets are
+finished from left to right. So the further the sort has come, the sooner a bucket meets finished
+pointers, which settle it in one step however long its suffixes agree.
+"""
 
 import numpy as np
 
 from cashloom.llm.ragged import changes, octets, shares_run
 
 GRAM_BYTES = 8
+# Neighbouring buckets are refined together, in this many batches, to keep numpy's calls large.
+_BATCHES = 4
+
 
+def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
+    """The suffix array of ``data``, sorted on at least the first ``depth`` bytes."""
+    suffixes = np.arange(len(data))
+    # The slot, from 1, at which each suffix's bucket begins. Past the end of the data it is 0.
+    pointers = np.zeros(len(data) + depth, np.int64)
+
+    def split(slots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Sort whole buckets into sub-buckets, and give the slots of those with several members."""
+        order = keys.argsort()
+        members, begins = suffixes[slots][order], changes(keys[order])
+        suffixes[slots] = members
+        pointers[members] = np.maximum.accumulate(slots * begins) + 1
+        return slots[shares_run(begins)]
 
-def refine_buckets(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array of ``data``, sorted on ``depth`` bytes, and each suffix's bucket pointer.
+    def refine(slots: np.ndarray) -> None:
+        last_finished, offset = slots[0], GRAM_BYTES
+        while len(slots) and offset < depth:
+            members = suffixes[slots]
+            slots = split(slots, pointers[members] << 32 | pointers[members + offset])
+            slots = slots[pointers[suffixes[slots] + offset] > last_finished]
+            offset += GRAM_BYTES
 
-    A pointer is the slot, from 1, at which the suffix's bucket begins in the array. Suffixes of
-    at least ``depth`` bytes share a pointer exactly if those bytes are equal.
+    tied = split(np.arange(len(data)), octets(data).byteswap())
+    batches = pointers[suffixes[tied]] * _BATCHES // (len(data) + 1)
+    for slots in np.split(tied, np.flatnonzero(changes(batches)))[1:]:
+        refine(slots)
+    return suffixes
 
-    The first buckets are those of the leading q-gram. If a bucket's suffixes agree on ``n``
-    bytes, sorting them by the pointers of the suffixes up to ``n`` bytes later settles as many
-    bytes again. Each pass reuses the pointers that the last one updated, and touches only the
-    buckets that still hold several suffixes. ``depth`` must be at least ``GRAM_BYTES``.
+
+def repeated_starts(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Those of ``starts`` whose ``width`` bytes, all within ``data``, also begin at another one.
+
+    Equal windows are neighbours in the suffix array, where they are compared byte by byte.
     """
-    suffixes, open_slots = np.arange(len(data)), np.arange(len(data))
-    pointers = np.zeros(len(data) + depth, np.int64)
-    members, keys, settled = open_slots, octets(data).byteswap(), GRAM_BYTES
-    while True:
-        order = keys.argsort()
-        members, begins = members[order], changes(keys[order])
-        suffixes[open_slots] = members
-        pointers[members] = np.maximum.accumulate(open_slots * begins) + 1
-        tied = shares_run(begins)
-        open_slots, members = open_slots[tied], members[tied]
-        offset = min(settled, depth - settled)
-        if not offset or not len(members):
-            return suffixes, pointers[: len(data)]
-        keys = pointers[members] << 32 | pointers[members + offset]
-        settled += offset
+    wanted = np.zeros(len(data), bool)
+    wanted[starts] = True
+    suffixes = sort_suffixes(data, width)
+    starts = suffixes[wanted[suffixes]]
+    windows = np.ndarray(len(data) - width + 1, f"S{width}", data, strides=(1,))
+    return starts[shares_run(changes(windows[starts]))]

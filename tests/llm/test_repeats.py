@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from cashloom.llm.anchors import find_segments
 from cashloom.llm.queries import read_corpus_table, repeat_removal_report
 from cashloom.llm.repeats import remove_repeats
-from cashloom.llm.suffixes import refine_buckets
+from cashloom.llm.suffixes import repeated_starts, sort_suffixes
 from tests.llm.support import corpus, in_any_order, prose, rows_of, with_clashes, with_odd_rows
 
 
@@ -37,10 +37,30 @@ def outcome(cleaned):
 @given(st.lists(st.sampled_from([b"a", b"b", b"ab" * 9, b"a" * 20])), st.integers(8, 70))
 def test_refinement_sorts_suffixes(parts, depth):
     text = b"".join(parts)
-    suffixes, pointers = refine_buckets(np.frombuffer(text, np.uint8), depth)
+    suffixes = sort_suffixes(np.frombuffer(text, np.uint8), depth)
     heads = [text[start : start + depth] for start in suffixes]
     assert heads == sorted(text[start : start + depth] for start in range(len(text)))
-    assert pointers[suffixes].tolist() == [heads.index(head) + 1 for head in heads]
+    assert sorted(suffixes) == list(range(len(text)))
+
+
+def test_finished_buckets_settle_later_ones_beyond_the_depth():
+    shared = b"zzzzzzzyabcdefghijkl"
+    text = shared + b"2" + shared + b"0" + shared + b"1"
+    suffixes = sort_suffixes(np.frombuffer(text, np.uint8), 16)
+    assert suffixes[-3:].tolist() == [21, 42, 0]
+
+
+@given(
+    st.lists(st.sampled_from([b"\0", b" ", b"\xff", b"\0" * 9, b"a \0" * 7, b"a" * 20])),
+    st.integers(8, 70),
+    st.integers(1, 3),
+)
+def test_only_the_given_starts_count_as_repeats(parts, width, step):
+    text = b"".join(parts).ljust(width, b"\0")
+    windows = {n: text[n : n + width] for n in range(0, len(text) - width + 1, step)}
+    seen = Counter(windows.values())
+    found = repeated_starts(np.frombuffer(text, np.uint8), np.array([*windows]), width)
+    assert sorted(found) == [start for start, window in windows.items() if seen[window] > 1]
 
 
 @pytest.mark.parametrize("period", ["a", "-", "ab", "abc"])
