@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -115,18 +116,24 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, read them back, and free the shuffles that made them.
+    """Write ``rows`` to the shared folder, read them back, and free the shuffles that made them."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize(rows, purpose)
+
 
-    Spark would keep those shuffles until some later garbage collection, although recovery now
-    starts from the written table.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a write frees its shuffles as soon as it has finished.
+
+    Spark would keep them until some later garbage collection, although recovery then starts from
+    the written table.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows, purpose)
+        yield
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, *spread: str) -> DataFrame:

@@ -2,30 +2,39 @@
 
 A stage takes a session, the documents that the stage before it kept, and the folder with the
 other tables. Filtering stages return the columns that they were given. Extra columns are carried
-along unchanged, even if an operator adds one of the same name.
+along unchanged, even if an operator adds one of the same name. Texts are read whole, however long,
+and an empty table gives an empty one.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cashloom.jobs.batches import identify
 from cashloom.llm.decontamination import find_contamination
-from cashloom.llm.frames import store
+from cashloom.llm.frames import releasing_shuffles, store
 from cashloom.llm.labels import training_labels
 from cashloom.llm.packing import pack_documents
 from cashloom.llm.pii import find_personal_data, mask_personal_data, train_span_models
 from cashloom.llm.queries import read_corpus_table, with_piece_checksums
 from cashloom.llm.simhash import drop_near_duplicates
 from cashloom.llm.toxicity import score_toxicity, train_toxicity
+from cashloom.sources.filesystem import join
+from cashloom.sources.store import Batch, Replace, TableStore, Version, Writes
+from cashloom.sources.workspace import scratch_space
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_SOURCE_TABLES = "{documents,labels,benchmark}.parquet"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop what a model learned from ``labels`` finds likelier toxic than not.
 
-    Without examples of both labels, every document stays.
+    Without examples of both labels, every document stays. Null and empty texts are judged as
+    texts with no telling word, and rows with equal texts stay or go together.
     """
     labels = training_labels(read_corpus_table(spark, folder, "labels"), "toxic")
     scored = score_toxicity(_set_aside(docs), train_toxicity(docs, labels))
@@ -33,18 +42,27 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates. Blank texts form one group."""
+    """Keep the first document of each group of near duplicates. Blank texts form one group.
+
+    Null texts are blank. The smallest id is first and a null id last. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more repeats items of ``benchmark``."""
+    """Drop the documents of which a twentieth or more repeats items of ``benchmark``.
+
+    Null and empty texts stay, and rows with equal texts stay or go together.
+    """
     found = find_contamination(_set_aside(docs), read_corpus_table(spark, folder, "benchmark"))
     return found.where(~F.col("contaminated")).select("row.*")
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by placeholders, and recount ``n_chars`` where the text changed."""
+    """Replace personal data by placeholders, and recount ``n_chars`` where the text changed.
+
+    Every row stays, repeated ones included, and null and empty texts are left as they are.
+    """
     masked = mask_personal_data(find_personal_data(_set_aside(docs), train_span_models(docs)))
 
     def column(name: str) -> Column:
@@ -57,16 +75,54 @@ def mask_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences, as pieces with their token ids."""
+    """Tokenize the documents and pack them into sequences, as pieces with their token ids.
+
+    A null or empty text is just its end token, and repeated rows are each packed.
+    """
     return with_piece_checksums(pack_documents(docs))
 
 
 def run_stages(spark: SparkSession, folder: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
-    """Apply named stages to the folder's documents. Each hands on Parquet in the shared folder."""
-    docs = read_corpus_table(spark, folder, "documents")
+    """Apply named stages to the folder's documents. Each hands on Parquet in the shared folder.
+
+    Once a stage has written its result, its working tables and the result of the stage before it
+    are removed, so copies of the corpus do not pile up.
+    """
+    if not stages:
+        return read_corpus_table(spark, folder, "documents")
+    *earlier, (name, stage) = stages
+    with scratch_space(spark) as outside:
+        return outside.run(store, stage(spark, run_stages(spark, folder, earlier), folder), name)
+
+
+def resume_stages(
+    spark: SparkSession, folder: str, stages: Sequence[tuple[str, Stage]], output: str
+) -> dict[str, DataFrame]:
+    """As ``run_stages``, but keep every stage's result in ``output`` and return them by name.
+
+    After a stop, call it again with the same ``output``. A stage is skipped if it has finished
+    after the same earlier stages and on the same source files. Stages are told apart by name, and
+    files by path, length and time of change.
+    """
+    files = spark.read.load(join(folder, _SOURCE_TABLES), "binaryFile", recursiveFileLookup=True)
+    batch = identify("corpus", None, files.drop("content"))
+    tables, docs = TableStore(spark, output), read_corpus_table(spark, folder, "documents")
+    results = {}
     for name, stage in stages:
-        docs = store(stage(spark, docs, folder), name)
-    return docs
+        batch = Batch(f"{batch.name}/{name}")
+        docs = results[name] = _kept_once(tables, batch, name, partial(stage, spark, docs, folder))
+    return results
+
+
+def _kept_once(
+    tables: TableStore, batch: Batch, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    def prepare(_: Version) -> Writes:
+        rows = compute()
+        with releasing_shuffles(tables.spark):
+            return {name: Replace(tables.stage(name, rows, in_subfolders=False))}
+
+    return tables.commit_once(batch, prepare).latest_write(name)
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:

@@ -1,13 +1,20 @@
 """The insults and addresses here are made up for the tests."""
 
+from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cashloom.llm.stages import resume_stages, run_stages
 from cashloom.llm.tokenizing import default_vocabulary
+from cashloom.sources.workspace import materialize
 from tests.llm.support import corpus, prose, rows_of, table, with_clashes, with_odd_rows
+from tests.support.failures import Stopped
 
 ITEM = prose(500, 30)
 PLANTED = {
@@ -59,3 +66,39 @@ def test_the_packed_tokens_spell_the_cleaned_corpus(spark, folder):
 
 def test_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))) == []
+
+
+def drop_lowest_id(spark, docs, folder):
+    return docs.where(F.col("doc_id") > docs.agg(F.min("doc_id")).first()[0])
+
+
+def test_only_the_source_and_the_last_result_stay_on_disk(spark, tmp_path):
+    folder, read = write_tables(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")], [], []), []
+
+    def watched(spark, docs, folder):
+        working = materialize(docs, "working")
+        read.extend(Path(urlparse(rows.inputFiles()[0]).path) for rows in (docs, working))
+        return drop_lowest_id(spark, working, folder)
+
+    result = run_stages(spark, folder, [("first", watched), ("second", watched)])
+    assert [file.exists() for file in read] == [True, False, False, False]
+    assert rows_of(result, "doc_id") == [(3,)]
+
+
+def test_a_stopped_run_resumes_unless_its_source_or_stages_changed(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, [(1, "a"), (2, "b"), (3, "c")], [], [])
+    first, second = Mock(wraps=drop_lowest_id), Mock(wraps=drop_lowest_id)
+
+    def kept_by(**stages):
+        results = resume_stages(spark, folder, [*stages.items()], str(tmp_path / "kept"))
+        return [[doc_id for (doc_id,) in rows_of(rows, "doc_id")] for rows in results.values()]
+
+    with pytest.raises(Stopped):
+        kept_by(first=first, second=Mock(side_effect=Stopped))
+    assert kept_by(first=first, second=second) == [[2, 3], [3]]
+    assert (first.call_count, second.call_count) == (1, 1)
+    assert kept_by(second=second) == [[2, 3]]
+
+    documents = f"{folder}/documents.parquet"
+    spark.read.parquet(documents).where("doc_id = 3").write.parquet(documents, mode="append")
+    assert kept_by(first=first, second=second) == [[2, 3, 3], [3, 3]]
