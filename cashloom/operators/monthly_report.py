@@ -11,7 +11,9 @@ from cashloom.ledger import Ledger
 from cashloom.operators.arguments import in_report_order, of_user, require_present, require_user
 from cashloom.operators.category_totals import EACH, totals_by_category
 from cashloom.operators.views import MONTH_TOTALS, labelled
+from cashloom.scale.joins import union_all
 from cashloom.schemas import EXPENSE, INCOME
+from cashloom.sources.workspace import materialize
 
 TOP_TRANSACTIONS = 10
 
@@ -100,13 +102,24 @@ def largest_transactions(
 ) -> DataFrame:
     """The ten largest transactions of each group; equal amounts go to the lower id.
 
-    Spark applies the limit in every task before the shuffle, so a busy user costs no more.
+    Spark applies the limit in every task before the shuffle, so a busy user costs no more, and
+    only the winners meet their categories. Transactions of an unknown category must not take a
+    place, so those few categories are looked up first, from the distinct ids alone.
     """
     names = labelled(categories).select("category_id", "category_name")
+    unknown = materialize(_unknown_categories(transactions, categories), "unknown-categories")
     largest_first = Window.partitionBy(*per).orderBy(F.desc("amount"), "transaction_id")
     return (
-        transactions.join(names, "category_id")
+        transactions.join(unknown, "category_id", "left_anti")
         .withColumn("_place", F.row_number().over(largest_first))
         .where(F.col("_place") <= TOP_TRANSACTIONS)
         .drop("_place")
+        .join(names, "category_id")
     )
+
+
+def _unknown_categories(transactions: DataFrame, categories: DataFrame) -> DataFrame:
+    """An aggregate, because Spark would move an anti-join ahead of the removal of repeated ids."""
+    stored = categories.select("category_id", F.lit(True).alias("stored"))
+    ids = union_all([transactions.select("category_id"), stored]).groupBy("category_id")
+    return ids.agg(F.count("stored").alias("stored")).where("stored = 0").drop("stored")

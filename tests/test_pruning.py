@@ -6,17 +6,20 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cashloom import read_ledger
 from cashloom.jobs import reports, summary
+from cashloom.learning.unusual_transactions import flag_unusual
 from cashloom.operators import lookups
+from cashloom.operators.monthly_report import top_part
 from cashloom.scale.joins import join_own_totals
 from cashloom.scale.pieces import covering_ranges
 from cashloom.scale.windows import OrderedGroups
-from cashloom.schemas import REPORT_REQUESTS, TRANSACTION_CHANGES
+from cashloom.schemas import CATEGORIES, REPORT_REQUESTS, TRANSACTION_CHANGES, TRANSACTIONS
 from cashloom.sources.store import TableStore
 from cashloom.streaming import changes
-from tests.support.comparing import plan_of
+from tests.support.comparing import plan_of, sorted_values
 from tests.support.inbox import Inbox
-from tests.support.rows import change, frame, report_request
+from tests.support.rows import category, change, frame, report_request, transaction, write_tables
 
 
 @pytest.fixture
@@ -87,12 +90,41 @@ def test_one_users_history_is_filtered_before_it_is_probed(ledger, monkeypatch):
     assert [lookups.user_transactions(ledger, 3).count()] == probed == [6]
 
 
-def test_a_key_with_a_third_of_the_rows_meets_its_totals_in_many_tasks(spark):
+def test_the_top_ten_are_picked_before_any_shuffle_and_skip_unknown_categories(ledger_of):
+    booked = [transaction(n, 1 if n < 20 else 2, f"{n}.00") for n in range(1, 25)]
+    top = top_part(ledger_of({CATEGORIES: [category(1)], TRANSACTIONS: booked}), 2025, 1)
+    below_limit = plan_of(top).partition("Partial")[2].partition("ledger_transactions")[0]
+    assert below_limit and "hashpartitioning" not in below_limit
+    assert sorted_values(top, "transaction_id") == list(range(10, 20))
+
+
+@pytest.fixture
+def session(spark):
+    """A session in which neither broadcasts nor adaptive execution hide a busy key."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.shuffle.partitions", 32)
+    return session
+
+
+def task_sizes(rows):
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count("*")).collect()]
+
+
+def test_a_key_with_a_third_of_the_rows_meets_its_totals_in_many_tasks(session):
     rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id % 5000) AS key")
     joined = join_own_totals(rows, rows.groupBy("key").count(), ["key"], "count", "id")
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("*")).collect()]
+    sizes = task_sizes(joined)
     assert sum(sizes) == 30_000 and max(sizes) < 3_000
+
+
+def test_a_category_with_a_third_of_the_transactions_is_judged_in_many_tasks(session, tmp_path):
+    owners = [0 if n % 3 == 0 else n % 1_000 for n in range(9_000)]
+    tables = {
+        CATEGORIES: [category(n, user_id=n) for n in range(1_000)],
+        TRANSACTIONS: [transaction(n, owner, user_id=owner) for n, owner in enumerate(owners)],
+    }
+    all_flagged = flag_unusual(read_ledger(session, write_tables(tmp_path, tables)), deviations=-1)
+    sizes = task_sizes(all_flagged)
+    assert sum(sizes) == 9_000 and max(sizes) < 900
