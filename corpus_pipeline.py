@@ -26,12 +26,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stages.run_stages(spark, sf_dir, STAGES)
 
 
-def main(arguments: list[str] | None = None) -> None:
+def main(arguments: list[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
     parser.add_argument("source", help="folder with documents, labels and benchmark")
     parser.add_argument("output", help="new folder for the packed pieces")
     parser.add_argument("--keep", help="folder for each stage's result, from which a rerun resumes")
-    options, spark = parser.parse_args(arguments), build_session()
+    options, spark = parser.parse_args(arguments), spark or build_session()
     if options.keep:
         results = stages.resume_stages(spark, options.source, STAGES, options.keep)
         for name, rows in results.items():
