@@ -68,6 +68,16 @@ def test_empty_tables(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], []))) == []
 
 
+def test_the_command_keeps_and_counts_every_stage(spark, folder, tmp_path, capsys):
+    packed = str(tmp_path / "packed")
+    corpus_pipeline.main([folder, packed, "--keep", str(tmp_path / "kept")], spark)
+    counts = dict(line.split(": ") for line in capsys.readouterr().out.splitlines())
+    assert [*counts] == [name for name, _ in corpus_pipeline.STAGES]
+    assert counts["packing"] == f"{spark.read.parquet(packed).count()} rows"
+    planted = spark.read.parquet(packed).where("doc_id BETWEEN 200 AND 203")
+    assert set(rows_of(planted, "doc_id")) == {(203,)}
+
+
 def drop_lowest_id(spark, docs, folder):
     return docs.where(F.col("doc_id") > docs.agg(F.min("doc_id")).first()[0])
 
