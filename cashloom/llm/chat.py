@@ -1,9 +1,8 @@
 """Turning conversations into training examples, one for each assistant turn.
 
-The examples of a conversation repeat its beginning, so their size is quadratic in its length.
-Conversations are therefore taken in sections of some hundred turns, of which nearly all have just
-one. An example holds its own section up to its reply, and shares the earlier sections with the
-other examples, so no conversation is ever gathered whole. ``whole_examples`` spells them out.
+An example holds its conversation from the first turn up to its reply. So a conversation must fit a
+row, and the size of its examples is quadratic in its length. A long one is therefore dealt out to
+many tasks, each of which writes the examples that end in one section of some hundred turns.
 
 Everything here is built from Spark's own functions; no row passes through Python.
 """
@@ -15,11 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cashloom.llm.frames import whole_text
-from cashloom.scale.joins import skew_join
-
-# A long section is dealt out to other tasks in bundles of this many examples.
-_BUNDLE = 16
-_UNNUMBERED = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -86,76 +80,59 @@ def expand_examples(
 ) -> DataFrame:
     """One ``trainable`` row per ``target_role`` turn of ``turns`` (conv_id, turn, role, text).
 
-    A row's ``text`` holds the first ``n_turns`` turns of its ``section``, ending in the reply.
+    A row's ``text`` holds the first ``n_turns`` turns of its conversation, ending in the reply.
     Only the code points from ``loss_start`` up to ``loss_end``, which are that reply, are under
-    the loss mask. The row that ``is_last`` in a section holds all of it, and is context for later
-    sections. If the section does not end in a reply, that is an extra row with an empty mask.
+    the loss mask. The row that ``is_last`` holds the whole conversation. If that does not end in a
+    reply, it is an extra row with an empty mask. Rows that end in the same ``section`` of
+    ``section_turns`` turns are written by one task, which spreads the work and changes no text.
 
-    Null roles and texts are empty. Turns without a number form the last section, ties are ordered
-    by role and text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one
-    conversation. Other columns are ignored, and an empty table gives no examples.
+    Null roles and texts are empty. Turns without a number come last, ties are ordered by role and
+    text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
+    Other columns are ignored, and an empty table gives no examples.
     """
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), whole_text().alias("text"))
-    section = F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(_UNNUMBERED))
+    role = F.coalesce("role", F.lit("")).alias("role")
+    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, whole_text().alias("text"))
+    in_order = F.sort_array(F.collect_list(turn))
+    conversations = turns.groupBy("conv_id").agg(
+        F.transform(in_order, lambda one: template.render(one.role, one.text)).alias("marked")
+    )
+    firsts = F.sequence(F.lit(1), F.size("marked"), F.lit(section_turns))
+    last = F.least(F.col("first").cast("long") - 1 + section_turns, F.size("marked"))
+    sections = (
+        conversations.select("*", F.posexplode(firsts).alias("section", "first"))
+        .withColumns({"all_turns": F.size("marked"), "marked": F.slice("marked", 1, last)})
+        .repartition("conv_id", "section")
+    )
+    header = template.header(F.lit(target_role))
 
     def ends_row(number: Column) -> Column:
-        return (F.element_at("turns", number).role == target_role) | (number == F.size("turns"))
+        return F.element_at("marked", number).startswith(header) | (number == F.col("all_turns"))
 
-    sections = (
-        turns.groupBy("conv_id", section.alias("section"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-        .withColumn("marked", F.transform("turns", lambda one: template.render(one.role, one.text)))
-        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size("turns")), ends_row))
-    )
-    firsts = F.sequence(F.lit(1), F.size("ends"), F.lit(_BUNDLE))
-    bundle = F.slice("ends", F.col("first"), _BUNDLE)
+    ends = F.filter(F.sequence("first", F.size("marked")), ends_row)
     examples = (
-        sections.withColumn("first", F.explode(firsts))
-        .select(
-            "conv_id",
-            "section",
-            F.size("marked").alias("all_turns"),
-            F.slice("marked", 1, F.element_at(bundle, -1)).alias("marked"),
-            bundle.alias("bundle"),
-        )
-        .repartition("conv_id", "section", F.col("bundle")[0])
-        .withColumn("n_turns", F.explode("bundle"))
+        sections.withColumn("n_turns", F.explode(ends))
         .withColumn("text", F.array_join(F.slice("marked", 1, F.col("n_turns")), ""))
+        .withColumn("loss_end", F.length("text").cast("long") - len(template.end))
     )
-    reply, header = F.element_at("marked", F.col("n_turns")), template.header(F.lit(target_role))
-    trainable, end = reply.startswith(header), F.length("text").cast("long") - len(template.end)
+    reply = F.element_at("marked", F.col("n_turns"))
+    trainable, end = reply.startswith(header), F.col("loss_end")
     reply_chars = F.length(reply) - F.length(header) - len(template.end)
     return examples.select(
         "conv_id",
-        "section",
+        F.col("section").cast("long"),
         "n_turns",
         "text",
         F.when(trainable, end - reply_chars).otherwise(end).alias("loss_start"),
-        end.alias("loss_end"),
+        "loss_end",
         trainable.alias("trainable"),
         (F.col("n_turns") == F.col("all_turns")).alias("is_last"),
     )
 
 
 def whole_examples(examples: DataFrame) -> DataFrame:
-    """The trainable examples, each with all earlier sections put in front of its own text.
-
-    An example is then one value, so this needs every conversation to fit a row.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy("section")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    contexts = examples.where("is_last").select(
-        "conv_id",
-        "section",
-        F.array_join(F.collect_list("text").over(earlier), "").alias("context"),
-        F.coalesce(F.sum("n_turns").over(earlier), F.lit(0)).alias("context_turns"),
-    )
-    in_context = skew_join(examples.where("trainable"), contexts, ["conv_id", "section"], "inner")
-    return in_context.select(
-        "conv_id",
-        (F.col("context_turns") + F.col("n_turns")).alias("n_turns"),
-        F.concat("context", "text").alias("text"),
-        *((F.length("context") + F.col(edge)).alias(edge) for edge in ("loss_start", "loss_end")),
+    """The trainable rows of ``expand_examples``, with only the columns that training needs."""
+    return examples.where("trainable").select(
+        "conv_id", F.col("n_turns").cast("long"), "text", "loss_start", "loss_end"
     )
 
 
@@ -163,26 +140,34 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     """Read ``expand_examples`` back into digests per conversation, to compare with its source.
 
     ``turns_sha256`` covers role, line break, text and line break of the ``n_turns`` turns that
-    are parsed from the sections' last rows. ``loss_chars`` and ``loss_sha256`` cover the unescaped
-    text under the masks, in order, and ``formatted_chars`` is the length of all rows. A SHA-256
-    cannot be put together from parts, so here a conversation's plain text is gathered, once.
+    are parsed from the last row. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under
+    the masks, in order, and ``formatted_chars`` is the length of all rows.
     """
     start, end = F.col("loss_start"), F.col("loss_end")
     parsed = examples.withColumn("turns", F.when(F.col("is_last"), template.parse(F.col("text"))))
     lines = F.transform("turns", lambda one: F.concat_ws("\n", one.role, one.text, F.lit("")))
     masked = template.unescape(F.substr("text", start + 1, end - start)).alias("loss")
-    part = F.struct("section", "n_turns", F.array_join(lines, "").alias("said"), masked)
-    conversations = parsed.groupBy("conv_id").agg(
-        F.sum(F.array_size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    # Grouping may sort and spill its input, so the examples' texts are dropped before it.
+    read_back = parsed.select(
+        "conv_id",
+        "trainable",
+        F.array_size("turns").alias("turns_read"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.struct("n_turns", masked).alias("part"),
+        F.length("text").alias("chars"),
+    )
+    conversations = read_back.groupBy("conv_id").agg(
+        F.sum("turns_read").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
+        F.sort_array(F.collect_list("part")).alias("parts"),
+        F.sum("chars").alias("formatted_chars"),
         F.count_if("trainable").alias("n_examples"),
     )
-    said, loss = (F.array_join(F.col("parts")[name], "") for name in ("said", "loss"))
+    loss = F.array_join("parts.loss", "")
     return conversations.select(
         "conv_id",
         "n_turns",
-        F.sha2(said, 256).alias("turns_sha256"),
+        "turns_sha256",
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
         "formatted_chars",

@@ -38,6 +38,28 @@ def test_each_reply_is_trained_once_after_its_whole_context(spark, section_turns
     assert "Python" not in plan_of(examples)
 
 
+@pytest.mark.parametrize(
+    "numbers",
+    [range(515), range(0, 5000, 1000), range(-2, 3), [0, 1, 2, None, None]],
+    ids=["long", "sparse", "negative", "unnumbered"],
+)
+def test_every_example_holds_all_earlier_turns(spark, numbers):
+    rows, expected, text = [], [], ""
+    for count, number in enumerate(numbers, 1):
+        role, said = "user" if count % 2 else "assistant", f"turn {count} \N{GRINNING FACE}"
+        rows.append((1, number, role, said))
+        text += f"<s>{role}[TEXT]{said}</s>"
+        end = len(text) - len("</s>")
+        if role == "assistant":
+            expected.append((count, text, end - len(said), end, True, False))
+    expected.append((len(rows), text, end, end, False, True))
+
+    examples = expand_examples(table(spark, rows[::-1], TURNS))
+    assert rows_of(examples.drop("conv_id", "section")) == in_any_order(expected)
+    sizes = sum(len(example[1]) for example in expected), len(rows) // 2
+    assert rows_of(audit_examples(examples)) == [(*digests(rows)[0], *sizes)]
+
+
 def test_odd_conversations_read_back_exactly(spark):
     draw = random.Random(1)
     scraps = r"<s> </s> [TEXT] [INST] [/INST] < [ \ s> /s> TEXT] $1".split()
@@ -61,7 +83,7 @@ def test_a_huge_conversation_is_never_held_in_one_row(spark):
         "1L AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "'ok' AS text"
     )
     count, longest = expand_examples(turns).agg(F.count("*"), F.max("n_turns")).first()
-    assert (count, longest) == (20_000, 512)
+    assert (count, longest) == (20_000, 40_000)
 
 
 def test_ordinary_text_is_not_escaped(spark):
